@@ -5,3 +5,22 @@ table concerned, so results do not depend on the wall clock. Jobs write to a new
 spark.checkpoint.dir; call the job itself to choose where. The `sql` folder states the same results
 in plain SQL, against which the tests compare them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from airward.queries import dashboard, records, streams, warehouse, weather
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by its name."""
+    return {
+        name: function
+        for module in (records, weather, streams, warehouse, dashboard)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
