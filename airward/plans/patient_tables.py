@@ -64,18 +64,14 @@ def build_features(
 
 
 def build_baseline(
-    spark: SparkSession, source: str | Extracts, output_dir: str, run_date: date | None = None
+    spark: SparkSession, source: str | CsvExport | Extracts, output_dir: str, run_date: date | None = None
 ) -> DataFrame:
     """Overwrite the baseline table, with ages as of the run date (today by default), and return it.
 
     `source` is a folder of CSV shards in either patient layout, or extracts that are already read.
     """
-    if isinstance(source, str):
-        export = CsvExport(spark, source)
-        patients, conditions = export.patients(), export.conditions()
-    else:
-        patients, conditions = source.patients, source.conditions
-    baseline = features.patient_baseline(patients, conditions, run_date or date.today())
+    export = CsvExport(spark, source) if isinstance(source, str) else source
+    baseline = features.patient_baseline(export.patients, export.conditions, run_date or date.today())
     table = stored.replace(baseline, output_dir)
     log.info("Wrote %d baseline rows to %s", table.count(), output_dir)
     return table

@@ -8,7 +8,7 @@ import csv
 import logging
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from airward import schemas
 from airward.operators.features import Extracts
-from airward.sources import files
+from airward.sources import files, stored
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,7 @@ class CsvExport:
     def _table(self, shards: dict[Header, list[str]], schema: T.StructType) -> DataFrame:
         return reduce(DataFrame.unionByName, (self._scan(*shard, schema) for shard in shards.items()))
 
+    @cached_property
     def patients(self) -> DataFrame:
         """Typed patients if the headers are of the modern layout, raw lines if of the legacy one."""
         shards = self._shards("patients")
@@ -97,26 +98,29 @@ class CsvExport:
         lines = self.spark.read.text([files.literal(path) for paths in shards.values() for path in paths])
         return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
+    @cached_property
     def conditions(self) -> DataFrame:
         """The diagnoses of all shards."""
         return self._table(self._shards("conditions"), schemas.CONDITIONS)
 
+    @cached_property
     def encounters(self) -> DataFrame:
         """The visits of all shards."""
         return self._table(self._shards("encounters"), schemas.ENCOUNTERS)
 
+    @cached_property
     def medications(self) -> DataFrame:
         """The prescriptions of all shards; ongoing where a shard has no stop column."""
         return self._table(self._shards("medications"), schemas.MEDICATIONS)
 
     def extracts(self) -> Extracts:
         """All four extracts."""
-        return Extracts(self.patients(), self.conditions(), self.encounters(), self.medications())
+        return Extracts(self.patients, self.conditions, self.encounters, self.medications)
 
 
 def read_towns(spark: SparkSession, path: str) -> DataFrame:
     """The town dictionary, from a .parquet table with a town column or from text with a name per line."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.TOWNS).parquet(files.literal(path)).distinct()
+        return stored.read(spark, path, schemas.TOWNS).distinct()
     names = spark.read.text(files.literal(path)).select(F.trim("value").alias("town"))
     return names.where(F.col("town") != "").distinct()

@@ -28,18 +28,21 @@ def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, read by a declared schema so that no file is opened beforehand."""
+    return spark.read.schema(schema).parquet(files.literal(path))
+
+
 def read_if_complete(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or no rows if it is missing or was left half written."""
-    if not files.is_complete(spark, folder):
-        return empty(spark, schema)
-    return spark.read.schema(schema).parquet(files.literal(folder))
+    return read(spark, folder, schema) if files.is_complete(spark, folder) else empty(spark, schema)
 
 
 def replace(rows: DataFrame, folder: str) -> DataFrame:
     """Overwrite a Parquet table that can be rebuilt from its inputs, and return it as stored."""
     rows.write.mode("overwrite").parquet(folder)
     files.mark_complete(rows.sparkSession, folder)
-    return read_if_complete(rows.sparkSession, folder, rows.schema)
+    return read(rows.sparkSession, folder, rows.schema)
 
 
 class Commits:

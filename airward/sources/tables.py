@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from airward import schemas
 from airward.operators.features import Extracts
-from airward.sources import files
+from airward.sources import files, stored
 
 
 class _Table:
@@ -18,7 +18,7 @@ class _Table:
         self.name = name
 
     def __get__(self, tables: "Tables", owner: type) -> DataFrame:
-        rows = tables.spark.read.schema(self.schema).parquet(files.literal(tables.path(self.name)))
+        rows = stored.read(tables.spark, tables.path(self.name), self.schema)
         setattr(tables, self.name, rows)
         return rows
 
