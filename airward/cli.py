@@ -201,7 +201,7 @@ def backfill(spark: SparkSession, *, messages: str, cohort_dir: str, output_dir:
 def rescore(spark: SparkSession, *, warehouse: str, cohort_dir: str, output_dir: str) -> DataFrame:
     """Write the history as scored with a rebuilt cohort to a new fact table."""
     cohort = stored.read(spark, cohort_dir, schemas.FEATURES)
-    return backfills.rescore(Warehouse(spark, warehouse).facts.read(), cohort, output_dir)
+    return backfills.rescore(Warehouse(spark, warehouse).facts.read(), cohort, output_dir).changes
 
 
 @command

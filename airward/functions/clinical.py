@@ -1,9 +1,10 @@
 """The clinical vocabulary that is looked for in upper-cased record descriptions."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# For each finding, the terms of which any one is enough.
+Vocabulary = dict[str, tuple[str, ...]]
 
 
 class WholeWord(str):
@@ -67,19 +68,14 @@ BASELINE_CONDITIONS = {
 }
 
 
-def _contains(text: Column, term: str) -> Column:
-    found = text.contains(str(term))
+def _contains(column: str, term: str) -> str:
+    found = f"contains({column}, '{term}')"
     if isinstance(term, WholeWord):
         # The substring test comes first, so the pattern runs only on the few candidate rows.
-        return found & text.rlike(f"(?<![A-Za-z0-9_]){term}(?![A-Za-z0-9_])")
+        return f"({found} AND {column} RLIKE '(?<![A-Za-z0-9_]){term}(?![A-Za-z0-9_])')"
     return found
 
 
-def mentions(text: Column, terms: tuple[str, ...]) -> Column:
-    """Whether upper-cased text holds any of the terms; null for null text."""
-    return reduce(or_, (_contains(text, term) for term in terms))
-
-
-def matches(text: Column, vocabulary: dict[str, tuple[str, ...]]) -> dict[str, Column]:
-    """One test of upper-cased text for each entry of a vocabulary."""
-    return {name: mentions(text, terms) for name, terms in vocabulary.items()}
+def matches(column: str, vocabulary: Vocabulary) -> dict[str, Column]:
+    """For each finding, whether a column of upper-cased text has it; null for null text."""
+    return {name: F.expr(" OR ".join(_contains(column, term) for term in terms)) for name, terms in vocabulary.items()}

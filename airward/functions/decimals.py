@@ -1,31 +1,37 @@
-"""Means and rounding on exact decimal values.
+"""Means and rounding that treat numbers as the decimals they were written as, to nine places.
 
 Adding doubles depends on the order of the rows, so a mean that lies on a half or on a threshold
-could differ from run to run. Decimal sums give one answer however the data is partitioned.
+could differ from run to run. Integer sums give one answer however the data is partitioned.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def exact(column: str) -> Column:
-    """The number as it is written, to ten decimals; null for NaN and from 10^14 on."""
-    return F.col(column).try_cast("decimal(24,10)")
+_LOW_BITS = 20
 
 
 def exact_mean(column: str) -> Column:
-    """The decimal mean of a column, skipping nulls."""
-    return F.avg(exact(column))
-
+    """The mean of a column, skipping nulls, as the double nearest to its decimal value.
 
-def rounded(value: Column, digits: int) -> Column:
-    """A decimal rounded with halves away from zero, as a double."""
-    return F.round(value, digits).cast("double")
+    Values are added as whole billionths, which is several times faster than wide decimals. High and
+    low bits are added apart, so that trillions of rows fit. A group that has a value without such a
+    form (NaN, or beyond nine billion) gets the plain mean.
+    """
+    billionths = f"try_cast(rint({column} * 1e9) AS BIGINT)"
+    high = f"CAST(try_sum(shiftright({billionths}, {_LOW_BITS})) AS DECIMAL(19))"
+    low = f"sum({billionths} & {2**_LOW_BITS - 1})"
+    mean = f"double(try_divide({high} * {2**_LOW_BITS} + {low}, count({column}))) / 1e9"
+    return F.expr(f"coalesce(CASE WHEN count({billionths}) = count({column}) THEN {mean} END, avg({column}))")
 
 
 def rounded_mean(column: str, digits: int) -> Column:
     """The exact mean of a column, rounded with halves away from zero."""
-    return rounded(exact_mean(column), digits)
+    return F.round(exact_mean(column), digits)
+
+
+def rounded(value: Column, digits: int) -> Column:
+    """A sum, difference or product rounded with halves away from zero, whatever noise it picked up."""
+    return F.round(F.rint(value * 1e9) / 1e9, digits)
 
 
 def fixed_text(column: str, digits: int) -> Column:

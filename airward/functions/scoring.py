@@ -4,9 +4,6 @@ The rules are tables of limits and points. The functions turn them into expressi
 with the standard names, so that batch jobs, streams and backfills all score alike.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,8 +14,8 @@ from airward.schemas import CONDITION_FLAGS, MEDICATION_FLAGS, SUB_SCORES
 LEVELS = ("high", "medium", "low")
 
 
-def _total(terms: Iterable[Column]) -> Column:
-    return reduce(add, terms)
+def _tests_passed(tests: list[str]) -> Column:
+    return F.expr(" + ".join(f"if({test}, 1, 0)" for test in tests))
 
 
 class Band(NamedTuple):
@@ -27,9 +24,11 @@ class Band(NamedTuple):
     above: tuple[int, ...]
     below: tuple[int, ...] = ()
 
-    def points(self, value: Column) -> Column:
-        crossed = [value > limit for limit in self.above] + [value < limit for limit in self.below]
-        return F.coalesce(_total(test.cast("int") for test in crossed), F.lit(0))
+    def points(self, measure: str) -> Column:
+        """The points of a row's value in that column."""
+        too_high = [f"{measure} > {limit}" for limit in self.above]
+        too_low = [f"{measure} < {limit}" for limit in self.below]
+        return _tests_passed(too_high + too_low)
 
 
 class Levels(NamedTuple):
@@ -39,6 +38,7 @@ class Levels(NamedTuple):
     high: float
 
     def of(self, value: Column) -> Column:
+        """'high', 'medium' or 'low'."""
         return F.when(value >= self.high, "high").when(value >= self.medium, "medium").otherwise("low")
 
 
@@ -81,7 +81,7 @@ BASELINE_RISKS = {"has_asthma": 0.18, "has_copd": 0.25, "has_heart_failure": 0.2
 
 
 def _weighted(weights: dict[str, float]) -> Column:
-    return _total(F.col(flag) * weight for flag, weight in weights.items())
+    return F.expr(" + ".join(f"{weight} * {flag}" for flag, weight in weights.items()))
 
 
 def copd_spectrum() -> Column:
@@ -91,25 +91,24 @@ def copd_spectrum() -> Column:
 
 def in_cohort() -> Column:
     """Whether a patient has any respiratory diagnosis or active respiratory medication."""
-    return F.greatest(*CONDITION_FLAGS, *MEDICATION_FLAGS) == 1
+    return F.expr(" OR ".join(f"{flag} = 1" for flag in CONDITION_FLAGS + MEDICATION_FLAGS))
 
 
 def record_sub_scores() -> dict[str, Column]:
     """The four parts of the record score, from a patient's age, flags and visit counts."""
-    age = _total((F.col("age") >= step).cast("int") for step in AGE_STEPS)
     chronic = copd_spectrum() * COPD_POINTS + F.col("has_asthma") * ASTHMA_POINTS
-    visits = _total(F.least(F.col(kind) * each, F.lit(cap)) for kind, (each, cap) in VISIT_POINTS.items())
+    visits = " + ".join(f"least({each} * {kind}, {cap})" for kind, (each, cap) in VISIT_POINTS.items())
     return {
-        "age_score": F.coalesce(age, F.lit(0)),
+        "age_score": _tests_passed([f"age >= {step}" for step in AGE_STEPS]),
         "condition_score": chronic + F.least(_weighted(INFECTION_POINTS), F.lit(INFECTION_CAP)),
-        "encounter_score": visits.cast("int"),
+        "encounter_score": F.expr(visits).cast("int"),
         "medication_score": _weighted(MEDICATION_POINTS),
     }
 
 
 def record_score() -> Column:
     """A patient's vulnerability from 0 to 25, from the four sub-score columns."""
-    return F.least(_total(map(F.col, SUB_SCORES)), F.lit(RECORD_CAP))
+    return F.least(F.expr(" + ".join(SUB_SCORES)), F.lit(RECORD_CAP))
 
 
 def baseline_risk() -> Column:
@@ -120,7 +119,7 @@ def baseline_risk() -> Column:
 
 def band_scores() -> dict[str, Column]:
     """The points of each weather band, from an event's measures."""
-    return {name: band.points(F.col(measure)) for name, (measure, band) in WEATHER_BANDS.items()}
+    return {name: band.points(measure) for name, (measure, band) in WEATHER_BANDS.items()}
 
 
 def particulate_score() -> Column:
@@ -130,7 +129,7 @@ def particulate_score() -> Column:
 
 def weather_score() -> Column:
     """How hostile the air is, from 0 to 15."""
-    return _total(map(F.col, ("particulate_score", "ozone_score", "humidity_score", "temp_score")))
+    return F.expr("particulate_score + ozone_score + humidity_score + temp_score")
 
 
 def interaction() -> Column:
@@ -141,12 +140,12 @@ def interaction() -> Column:
 
 def sensitivity_bonus() -> Column:
     """Ozone counts again with asthma, and particulates count again on the COPD spectrum."""
-    return F.col("has_asthma") * F.col("ozone_score") + F.col("copd_spectrum") * F.col("particulate_score")
+    return F.expr("has_asthma * ozone_score + copd_spectrum * particulate_score")
 
 
 def final_score() -> Column:
     """A patient's risk under one weather event, from 0 to 63."""
-    return _total(map(F.col, ("ehr_risk_score", "weather_risk_score", "interaction", "bonus")))
+    return F.expr("ehr_risk_score + weather_risk_score + interaction + bonus")
 
 
 def at_level(level: str) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airward.functions.decimals import exact, exact_mean, rounded, rounded_mean
+from airward.functions.decimals import exact_mean, rounded, rounded_mean
 from airward.functions.scoring import Levels, at_level
 from airward.functions.times import DAY, HOUR, period_number, utc_hour
 from airward.operators.ranking import top
@@ -68,54 +68,53 @@ def hourly_trend_by_location(scores: DataFrame, now: datetime) -> DataFrame:
     return _hourly_means(since(scores, now - DAY), "location_id").withColumns(ceilings)
 
 
-def by_location(scores: DataFrame, now: datetime) -> DataFrame:
-    """Each location's weather and air quality over the last day."""
+def daily_means(scores: DataFrame, now: datetime) -> DataFrame:
+    """Each location's unrounded means over the last day, from which its other figures follow."""
     return (
         since(scores, now - DAY)
         .groupBy("location_id")
         .agg(
-            rounded_mean("aqi", 1).alias("avg_aqi"),
+            exact_mean("aqi").alias("avg_aqi"),
             F.max("aqi").alias("max_aqi"),
-            rounded_mean("pm25", 1).alias("avg_pm25"),
-            rounded_mean("ozone", 1).alias("avg_ozone"),
-            rounded_mean("temperature_c", 1).alias("avg_temp_c"),
-            rounded_mean("humidity", 1).alias("avg_humidity"),
+            exact_mean("pm25").alias("avg_pm25"),
+            exact_mean("ozone").alias("avg_ozone"),
+            exact_mean("temperature_c").alias("avg_temp_c"),
+            exact_mean("humidity").alias("avg_humidity"),
             F.count("*").alias("events"),
         )
     )
 
 
-def worst_locations(scores: DataFrame, now: datetime, limit: int = 15) -> DataFrame:
-    """The locations with the worst mean AQI over the last day."""
-    air = by_location(scores, now).select("location_id", "avg_aqi", "avg_pm25")
-    return top(air, [F.desc_nulls_last("avg_aqi"), "location_id"], limit)
+def by_location(means: DataFrame) -> DataFrame:
+    """The `daily_means` as they are shown, to one decimal."""
+    return means.withColumns({name: F.round(name, 1) for name in means.columns if name.startswith("avg_")})
 
 
-def exposure(scores: DataFrame, current: DataFrame, now: datetime, limit: int = 15) -> DataFrame:
-    """The locations where the last day's mean AQI times the number of patients is greatest."""
+def _air(means: DataFrame) -> DataFrame:
+    return by_location(means.select("location_id", "avg_aqi", "avg_pm25"))
+
+
+def worst_locations(means: DataFrame, limit: int = 15) -> DataFrame:
+    """The locations with the worst AQI among the `daily_means`."""
+    return top(_air(means), [F.desc_nulls_last("avg_aqi"), "location_id"], limit)
+
+
+def exposure(means: DataFrame, current: DataFrame, limit: int = 15) -> DataFrame:
+    """The locations where the AQI of the `daily_means` times the number of patients is greatest."""
     patients = current.groupBy("location_id").agg(F.count("*").alias("patient_count"))
-    exposed = (
-        by_location(scores, now)
-        .select("location_id", "avg_aqi", "avg_pm25")
-        .join(patients, "location_id")
-        .withColumn("exposure_score", rounded(exact("avg_aqi") * F.col("patient_count"), 1))
-    )
+    score = rounded(F.col("avg_aqi") * F.col("patient_count"), 1)
+    exposed = _air(means).join(patients, "location_id").withColumn("exposure_score", score)
     return top(exposed, [F.desc_nulls_last("exposure_score"), "location_id"], limit)
 
 
-def guideline_breaches(scores: DataFrame, now: datetime) -> DataFrame:
-    """Per pollutant, how many locations had a mean over its guideline in the last day."""
-    means = (
-        since(scores, now - DAY)
-        .groupBy("location_id")
-        .agg(*[exact_mean(measure).alias(measure) for measure in DAILY_GUIDELINES])
-    )
+def guideline_breaches(means: DataFrame) -> DataFrame:
+    """Per pollutant, how many locations have one of their `daily_means` over its guideline."""
     lines = [
         F.struct(
             F.lit(measure).alias("pollutant"),
             F.lit(guideline).alias("threshold"),
             F.count("*").alias("total_locations"),
-            F.count_if(F.col(measure) > guideline).alias("locations_over"),
+            F.count_if(F.col(f"avg_{measure}") > guideline).alias("locations_over"),
         )
         for measure, guideline in DAILY_GUIDELINES.items()
     ]
@@ -125,6 +124,7 @@ def guideline_breaches(scores: DataFrame, now: datetime) -> DataFrame:
         .select(F.inline("lines"))
         .withColumn("share_over", F.try_divide("locations_over", "total_locations"))
         .withColumn("severity", F.when(share.isNull(), "info").otherwise(BREACH_LEVELS.of(share)))
+        .withColumn("share_text", F.concat(F.rint(share * 100).cast("int"), F.lit("% of locations")))
     )
 
 

@@ -9,9 +9,9 @@ from airward.functions.scoring import at_level
 from airward.functions.times import EPOCH, floor_div, micros, period_start
 from airward.operators.cooldown import firings
 from airward.operators.population import is_newly_high, movements
-from airward.operators.ranking import first_per_key
 from airward.operators.recency import since
-from airward.operators.scores import RECENCY
+from airward.operators.scores import STANDING
+from airward.operators.shaping import look_up
 from airward.schemas import ALERTS, SCORE_ALERTS
 
 QUIET_PERIOD = timedelta(hours=24)
@@ -48,12 +48,11 @@ def on_arrival(scores: DataFrame, log: DataFrame) -> DataFrame:
     arrival = F.unix_micros("kafka_timestamp")
     worst_first = [F.desc("final_risk_score"), F.desc("event_id")]
     moments = (
-        first_per_key(scores.where(at_level("high")), ["patient_id", "kafka_timestamp"], worst_first)
-        .join(_last_alerts(log), "patient_id", "left")
+        look_up(scores.where(at_level("high")), _last_alerts(log), "patient_id")
         .where(F.isnull("last_alert_time") | (arrival >= F.unix_micros("last_alert_time") + gap))
         .select("patient_id", arrival.alias("opens"), arrival.alias("closes"), *_CAUSE_COLUMNS)
     )
-    fired = firings(moments, "patient_id", gap)
+    fired = firings(moments, "patient_id", gap, ties=worst_first)
     return fired.withColumn("alert_time", F.timestamp_micros("fires_at")).select(SCORE_ALERTS.names)
 
 
@@ -71,7 +70,7 @@ def replay_schedule(scores: DataFrame, until: datetime, interval: timedelta = RU
         scores.withColumn("opens", first_seen)
         .where(F.col("opens") <= last_run)
         .groupBy("patient_id", "opens")
-        .agg(F.max(F.struct(*RECENCY, "location_id", "final_risk_level")).alias("newest"))
+        .agg(F.max(F.struct(*STANDING)).alias("newest"))
         .select(
             "patient_id",
             "opens",
@@ -82,7 +81,7 @@ def replay_schedule(scores: DataFrame, until: datetime, interval: timedelta = RU
         .where(at_level("high"))
         .select("patient_id", "opens", "closes", *_CAUSE_COLUMNS)
     )
-    fired = firings(high_spans, "patient_id", QUIET_PERIOD // interval + 1, RUNS_PER_PASS)
+    fired = firings(high_spans, "patient_id", QUIET_PERIOD // interval + 1, spans_per_pass=RUNS_PER_PASS)
     return fired.withColumn("alert_time", period_start(F.col("fires_at"), interval)).select(SCORE_ALERTS.names)
 
 

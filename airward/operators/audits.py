@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airward.functions.scoring import at_level
 from airward.functions.times import HOUR, MINUTE, SECOND, elapsed, floor_div, micros, minute_text, period_number
 from airward.operators.alerts import QUIET_PERIOD
-from airward.operators.events import POSITION
+from airward.operators.events import KEPT_VERDICTS, POSITION, with_verdict
 from airward.operators.features import Extracts
 from airward.operators.sequences import with_earlier_max
 from airward.session import materialize
@@ -68,6 +69,29 @@ def message_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def replay_counts(messages: DataFrame, replayed: DataFrame, scored: DataFrame) -> DataFrame:
+    """For every partition of a topic, where its replayed messages start and what they gave."""
+    read = (
+        with_verdict(replayed)
+        .groupBy("kafka_partition")
+        .agg(
+            F.min("kafka_offset").alias("start_offset"),
+            F.count("*").alias("messages_read"),
+            F.count_if(F.col("verdict").isin(*KEPT_VERDICTS)).alias("events_decoded"),
+        )
+    )
+    written = scored.groupBy("kafka_partition").agg(
+        F.count("*").alias("scored_rows"), F.count_if(at_level("high")).alias("high_rows")
+    )
+    return (
+        messages.select("kafka_partition")
+        .distinct()
+        .join(read, "kafka_partition", "left")
+        .join(written, "kafka_partition", "left")
+        .fillna(0, ["messages_read", "events_decoded", "scored_rows", "high_rows"])
+    )
+
+
 def topic_order(events: DataFrame) -> DataFrame:
     """Per location, whether its events came on one partition, in order, once and promptly."""
     events = materialize(events.select(*POSITION, "kafka_timestamp", "location_id", "event_id", "event_time"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airward.functions.times import floor_div
-from airward.operators.ranking import top_per_key
+from airward.operators.ranking import Order, top_per_key
 from airward.session import materialize
 
 SPANS_PER_PASS = 1000
@@ -26,22 +26,25 @@ def _walk(spans: Column, gap: int) -> Column:
     return F.aggregate(spans, start, step)
 
 
-def firings(spans: DataFrame, key: str, gap: int, spans_per_pass: int = SPANS_PER_PASS) -> DataFrame:
+def firings(
+    spans: DataFrame, key: str, gap: int, ties: Order = (), spans_per_pass: int = SPANS_PER_PASS
+) -> DataFrame:
     """Every time at which a key fires, as fires_at, with the other columns of the span it falls in.
 
-    A span runs from `opens` to `closes`, both whole numbers and included, and a key's spans do not
-    overlap. A key fires at the first time inside a span that is at least `gap` after it last fired.
+    A span runs from `opens` to `closes`, both whole numbers and included. A key's spans are either
+    apart or equal, and of equal ones the first in the order `ties` counts. A key fires at the first
+    time inside a span that is at least `gap` after it last fired.
 
     Each firing depends on the one before, so a key's spans have to be walked in order. One pass
     walks the earliest `spans_per_pass` of every key, which is usually all. Keys with more go on in
     further passes from where they stopped, so no task holds more than that of any key.
     """
     details = [column for column in spans.columns if column not in (key, "opens", "closes")]
-    in_order = F.sort_array(F.collect_list(F.struct("opens", "closes", *details))).alias("spans")
+    in_order = F.sort_array(F.collect_list(F.struct("list_rank", "opens", "closes", *details))).alias("spans")
     after_last = F.get("spans", spans_per_pass - 1)["closes"] + 1
     passes = []
     while True:
-        earliest = top_per_key(spans, [key], ["opens"], spans_per_pass).groupBy(key).agg(in_order)
+        earliest = top_per_key(spans, [key], ["opens", *ties], spans_per_pass).groupBy(key).agg(in_order)
         walked = materialize(
             earliest.select(key, _walk(F.col("spans"), gap).alias("walk"), after_last.alias("unseen"))
         )

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airward.operators.shaping import computed_once
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -15,7 +17,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.DataTyp
     # On its own, from_json overlooks trailing text and reads broken text as an empty object.
     # Inside a list, both make the whole result null.
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    # Filters cannot be pushed below a generator, so the text is parsed once however it is used.
-    parsed = rows.withColumn("_listed", F.explode(F.array(listed)))
+    parsed = computed_once(rows, "_listed", listed)
     whole = (F.size("_listed") == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
     return parsed.withColumn(name, F.when(whole, F.get("_listed", 0))).drop("_listed")

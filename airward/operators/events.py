@@ -7,6 +7,7 @@ from airward.functions import scoring
 from airward.functions.places import blank_to_null
 from airward.functions.times import iso_text, parse_instant
 from airward.operators.documents import with_json_object
+from airward.operators.shaping import look_up
 from airward.schemas import WEATHER_EVENT
 
 # The source tag of events that are made from provider readings.
@@ -21,7 +22,8 @@ def encode(readings: DataFrame, locations: DataFrame) -> DataFrame:
     written = {name: blank_to_null(F.col(name)) for name in ("city", "state", "zip")}
     written |= {"event_time": iso_text("event_time"), "source": F.lit(PROVIDER_SOURCE)}
     event = F.struct(*[written.get(name, F.col(name)).alias(name) for name in WEATHER_EVENT.names])
-    return readings.join(locations.select("location_id", "city", "state", "zip"), "location_id").select(
+    places = locations.select("location_id", "city", "state", "zip")
+    return look_up(readings, places, "location_id", how="inner").select(
         F.col("location_id").alias("message_key"),
         "polled_at",
         "event_id",

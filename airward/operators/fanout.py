@@ -1,30 +1,41 @@
 """Scoring every cohort patient against every weather event of their town.
 
-The result is far larger than either input, and one town may hold a third of the patients, so the
-work has to be spread by something finer than the town.
+The result is far larger than either input, and one town may hold a third of the patients or of the
+events, so the work has to be spread by something finer than the town.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airward.operators.events import POSITION, with_weather_scores
-from airward.operators.scores import patient_factors, with_final_score
+from airward.operators.scores import patient_factors, rescored, with_final_score
 from airward.schemas import MEASURES
 from airward.session import materialize
 
 # The largest cohort that is broadcast, and what a row is taken to weigh beyond its text.
-BROADCAST_BYTES = 16 * 1024**2
+BROADCAST_BYTES = 48 * 1024**2
 ROW_OVERHEAD_BYTES = 64
 
 # A larger cohort has its crowded towns cut into blocks of this many patients. Blocks grow with
 # the cohort where needed, so that there are never more than MAX_CROWDED_TOWNS such towns.
-BLOCK_ROWS = 2_000
+BLOCK_ROWS = 500
 MAX_CROWDED_TOWNS = 100_000
 
+# Every event turns into many rows, so a partition with a busy town's events is worth splitting long
+# before it has the size at which Spark would do so.
+SPLIT_BUSY_TOWNS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
+_BLOCK_KEY = ["location_id", "_block"]
+
 
 class ScoringCohort:
     """A cohort fixed at one moment, measured and laid out for joining with events.
@@ -32,51 +43,55 @@ class ScoringCohort:
     It keeps a narrow copy in the shared folder, so the cohort table can be rebuilt meanwhile.
     """
 
-    def __init__(
-        self, cohort: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, block_rows: int = BLOCK_ROWS
-    ) -> None:
+    def __init__(self, cohort: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, block_rows: int = BLOCK_ROWS) -> None:
         patients = materialize(cohort.select("location_id", *patient_factors(), "last_updated"))
         row_bytes = F.octet_length(F.concat_ws("", "location_id", "patient_id")) + ROW_OVERHEAD_BYTES
         self.size, size_bytes, self.built_for = patients.agg(
             F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0)), F.max("last_updated")
         ).first()
         self.is_broadcast = size_bytes <= broadcast_bytes
+        self._block_rows = max(block_rows, math.ceil(self.size / MAX_CROWDED_TOWNS))
         self._patients = patients.drop("last_updated")
-        if not self.is_broadcast:
-            self._cut_into_blocks(max(block_rows, math.ceil(self.size / MAX_CROWDED_TOWNS)))
+        self._cached: DataFrame | None = None
 
-    def _cut_into_blocks(self, block_rows: int) -> None:
-        blocks = F.ceil(F.count("*") / block_rows).alias("_blocks")
-        towns = self._patients.groupBy("location_id").agg(blocks)
-        self._crowded_towns = materialize(towns.where(F.col("_blocks") > 1))
-        block = F.pmod(F.xxhash64("patient_id"), "_blocks")
-        self._patients = self._with_block_count(self._patients).withColumn("_block", block).drop("_blocks")
+    @cached_property
+    def _crowded_towns(self) -> DataFrame:
+        blocks = F.ceil(F.count("*") / self._block_rows).alias("_blocks")
+        return materialize(self._patients.groupBy("location_id").agg(blocks).where(F.col("_blocks") > 1))
 
     def _with_block_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._crowded_towns), "location_id", "left").fillna(1, ["_blocks"])
 
+    def _laid_out(self) -> DataFrame:
+        """The patients as the join takes them: as they are for a broadcast, else each in a block."""
+        if self._cached is not None:
+            return self._cached
+        if self.is_broadcast:
+            return self._patients
+        block = F.pmod(F.xxhash64("patient_id"), "_blocks")
+        return self._with_block_count(self._patients).withColumn("_block", block).drop("_blocks")
+
     @contextmanager
-    def kept_in_memory(self) -> Iterator["ScoringCohort"]:
-        """Cache the cohort for a stream, partitioned so that only the events move in each batch."""
-        stored = self._patients
+    def kept_in_memory(self) -> Iterator[None]:
+        """Cache the cohort for many small batches, partitioned so that only the events move in each."""
+        patients = self._laid_out()
         if not self.is_broadcast:
-            keys = ("location_id", "_block")
-            self._patients = stored.repartition(*keys).sortWithinPartitions(*keys)
-        self._patients.cache()
+            patients = patients.repartition(*_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
+        self._cached = patients.cache()
         try:
-            yield self
+            yield
         finally:
-            self._patients.unpersist()
-            self._patients = stored
+            self._cached = None
+            patients.unpersist()
 
     def _pair_with(self, events: DataFrame) -> DataFrame:
         if self.is_broadcast:
             # A topic keeps a town's events together; dealing them out evens the output per task.
             tasks = events.sparkSession.sparkContext.defaultParallelism
-            return events.repartition(tasks, *POSITION).join(F.broadcast(self._patients), "location_id")
+            return events.repartition(tasks, *POSITION).join(F.broadcast(self._laid_out()), "location_id")
         every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
         copies = self._with_block_count(events).withColumn("_block", every_block)
-        return copies.join(self._patients, ["location_id", "_block"]).drop("_block", "_blocks")
+        return copies.join(self._laid_out().hint("merge"), _BLOCK_KEY).drop("_block", "_blocks")
 
     def score(self, events: DataFrame) -> DataFrame:
         """One row per decoded event and patient of its town, with every term of the final score.
@@ -86,3 +101,8 @@ class ScoringCohort:
         needed = events.select(*POSITION, "kafka_timestamp", "event_id", "event_time", "location_id", *MEASURES)
         scored = with_final_score(self._pair_with(with_weather_scores(needed)))
         return scored.withColumn("cohort_date", F.lit(self.built_for).cast("date"))
+
+    def rescore(self, facts: DataFrame) -> DataFrame:
+        """Stored rows scored anew, as `scores.rescored` gives them. Patients match wherever they live now."""
+        factors = self._patients.drop("location_id")
+        return rescored(facts, F.broadcast(factors) if self.is_broadcast else factors)

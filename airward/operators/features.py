@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airward import schemas
-from airward.functions import scoring
+from airward.functions import clinical, scoring
 from airward.functions.decimals import percent
 from airward.functions.places import location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy, records
 from airward.operators.patients import is_legacy, residents, with_age
 from airward.operators.records import AsOf
+from airward.operators.shaping import look_up
 
 
 class Extracts(NamedTuple):
@@ -25,21 +26,22 @@ class Extracts(NamedTuple):
     medications: DataFrame
 
 
-def patient_features(extracts: Extracts, towns: DataFrame, as_of: AsOf, lenient: bool = False) -> DataFrame:
-    """One scored row per resident of a dictionary town and day of the view, named in last_updated.
+def _with_findings(people: DataFrame, findings: DataFrame, keys: tuple[str, ...], shared_ids: bool) -> DataFrame:
+    """Add each person's flags and counts, 0 where they have none.
 
-    Records are reduced to one row per patient before they are joined, so a patient with very many
-    records does not skew the joins, and the joins reuse the partitioning of those aggregations.
+    Modern patients are one row per id, so their join reuses the partitioning of both sides. Any
+    number of legacy lines may share an id.
     """
-    rows = with_age(as_of.view(residents(extracts.patients, towns, lenient)), as_of.day())
-    for summary in (
-        records.condition_flags(extracts.conditions, as_of),
-        records.encounter_counts(extracts.encounters, as_of),
-        records.medication_flags(extracts.medications, as_of),
-    ):
-        rows = rows.join(summary, list(as_of.keys), "left")
+    joined = look_up(people, findings, *keys) if shared_ids else people.join(findings, list(keys), "left")
+    return joined.fillna(0, [name for name in findings.columns if name not in keys])
+
+
+def patient_features(extracts: Extracts, towns: DataFrame, as_of: AsOf, lenient: bool = False) -> DataFrame:
+    """One scored row per resident of a dictionary town and day of the view, named in last_updated."""
+    people = with_age(as_of.view(residents(extracts.patients, towns, lenient)), as_of.day())
+    findings = records.all_findings(extracts.conditions, extracts.encounters, extracts.medications, as_of)
     return (
-        rows.fillna(0, [*schemas.CONDITION_FLAGS, *schemas.ENCOUNTER_COUNTS, *schemas.MEDICATION_FLAGS])
+        _with_findings(people, findings, as_of.keys, shared_ids=is_legacy(extracts.patients))
         .withColumns(scoring.record_sub_scores())
         .withColumns({"ehr_risk_score": scoring.record_score(), "last_updated": as_of.day()})
         .withColumn("ehr_risk_level", scoring.RECORD_LEVELS.of(F.col("ehr_risk_score")))
@@ -47,6 +49,12 @@ def patient_features(extracts: Extracts, towns: DataFrame, as_of: AsOf, lenient:
     )
 
 
+def chronic_conditions(patients: DataFrame, conditions: DataFrame, towns: DataFrame) -> DataFrame:
+    """The residents with those flags of the feature table that need neither a date nor other records."""
+    flags = records.lasting_flags(conditions, clinical.CHRONIC_CONDITIONS)
+    return _with_findings(residents(patients, towns), flags, AsOf.keys, shared_ids=is_legacy(patients))
+
+
 def cohort(features: DataFrame) -> DataFrame:
     """The patients worth scoring against the weather. Age and visits alone never qualify."""
     return features.where(scoring.in_cohort())
@@ -91,15 +99,13 @@ def level_moves(old: DataFrame, new: DataFrame) -> DataFrame:
 def patient_baseline(patients: DataFrame, conditions: DataFrame, run_date: date) -> DataFrame:
     """Demographics, four chronic diagnoses and a coarse risk for everybody, in any town or state."""
     people = legacy.loose_patients(patients) if is_legacy(patients) else patients.dropDuplicates(["id"])
-    return (
-        people.select(
-            F.col("id").alias("patient_id"),
-            F.col("birthdate").alias("birth_date"),
-            *["gender", "race", "ethnicity", "city", "state", "county", "zip", "lat", "lon"],
-            age_in_years(F.col("birthdate"), F.lit(run_date)).alias("age"),
-            location_id(F.col("city"), F.col("state")).alias("location_id"),
-        )
-        .join(records.baseline_flags(conditions), "patient_id", "left")
-        .fillna(0, list(scoring.BASELINE_RISKS))
-        .withColumn("baseline_risk", scoring.baseline_risk())
+    described = people.select(
+        F.col("id").alias("patient_id"),
+        F.col("birthdate").alias("birth_date"),
+        *["gender", "race", "ethnicity", "city", "state", "county", "zip", "lat", "lon"],
+        age_in_years(F.col("birthdate"), F.lit(run_date)).alias("age"),
+        location_id(F.col("city"), F.col("state")).alias("location_id"),
     )
+    flags = records.lasting_flags(conditions, clinical.BASELINE_CONDITIONS)
+    flagged = _with_findings(described, flags, AsOf.keys, shared_ids=is_legacy(patients))
+    return flagged.withColumn("baseline_risk", scoring.baseline_risk())

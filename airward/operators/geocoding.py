@@ -8,6 +8,7 @@ from airward import schemas
 from airward.functions.places import blank_to_null
 from airward.operators.documents import STRICT_JSON, with_json_object
 from airward.operators.ranking import first_per_key
+from airward.operators.shaping import computed_once
 
 GEOCODE_COLUMNS = ("location_id", "lat", "lon", "timezone", "resolved_name")
 
@@ -52,9 +53,9 @@ def pick_results(responses: DataFrame) -> DataFrame:
     results = F.transform("body.results", lambda text: F.from_json(text, schemas.GEOCODE_RESULT, STRICT_JSON))
     zip_code = blank_to_null(F.trim("zip"))
     has_zip = F.transform("results", lambda result: F.array_contains(result["postcodes"], zip_code))
+    answers = with_json_object(responses, "body", F.col("response_body"), body)
     picks = (
-        with_json_object(responses, "body", F.col("response_body"), body)
-        .withColumn("results", F.explode(F.array(results)))
+        computed_once(answers, "results", results)
         .withColumn("zip_position", F.array_position(has_zip, True).cast("int"))
         .withColumn("result_number", F.greatest("zip_position", F.lit(1)))
         .select("*", *_place(F.try_element_at("results", "result_number"), "name"))

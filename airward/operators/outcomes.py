@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airward.functions.clinical import EMERGENCY_VISIT, mentions
+from airward.functions.clinical import EMERGENCY_VISIT
 from airward.operators.features import Extracts, patient_features
-from airward.operators.records import Snapshots, normalized
+from airward.operators.records import Snapshots, with_findings
 
 HORIZON_DAYS = 90
 
 
 def labelled_snapshots(extracts: Extracts, towns: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Past feature rows, with had_emergency 1 if an emergency visit followed within the horizon."""
-    visits = normalized(extracts.encounters).where(mentions(F.col("description"), EMERGENCY_VISIT))
+    later = extracts.encounters.where(F.col("encounter_date") > snapshots.days_before(max(snapshots.days_back)))
+    visits = with_findings(later, description={"is_emergency": EMERGENCY_VISIT}).where("is_emergency")
     emergencies = (
         snapshots.view(visits)
         .where(F.datediff("encounter_date", snapshots.day()).between(1, HORIZON_DAYS))

@@ -1,4 +1,4 @@
-"""Checking patients against the town dictionary."""
+"""Checking patients against the town dictionary, a table with one row per `town`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airward.functions.places import HOME_STATE, location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy
+from airward.operators.shaping import look_up
 
 
 def is_legacy(patients: DataFrame) -> bool:
@@ -13,8 +14,16 @@ def is_legacy(patients: DataFrame) -> bool:
     return "line_text" in patients.columns
 
 
-def _in_town() -> Column:
-    return (F.col("state") == HOME_STATE) & (F.initcap("city") == F.col("town"))
+def _with_town(people: DataFrame, towns: DataFrame, lenient: bool, how: str) -> DataFrame:
+    """Add the dictionary town that each city names, and its location id."""
+    if lenient:
+        spelling = F.lower(F.trim("city"))
+        dictionary = towns.groupBy(F.lower(F.trim("town")).alias("spelling")).agg(F.min("town").alias("town"))
+    else:
+        spelling = F.initcap("city")
+        dictionary = towns.select(F.col("town").alias("spelling"), "town")
+    dictionary = dictionary.withColumn("location_id", location_id(F.col("town"), F.lit(HOME_STATE)))
+    return look_up(people.withColumn("spelling", spelling), dictionary, "spelling", how=how)
 
 
 def residents(patients: DataFrame, towns: DataFrame, lenient: bool = False) -> DataFrame:
@@ -24,18 +33,22 @@ def residents(patients: DataFrame, towns: DataFrame, lenient: bool = False) -> D
     all differences of case are forgiven and the city takes the dictionary's spelling.
     """
     people = legacy.strict_patients(patients) if is_legacy(patients) else patients
-    if lenient:
-        known = _with_near_town(people, towns).withColumn("city", F.col("near_town"))
-        known = known.where((F.col("state") == HOME_STATE) & F.col("city").isNotNull())
-    else:
-        known = people.join(towns, _in_town(), "left_semi").withColumn("city", F.initcap("city"))
+    known = _with_town(people.where(F.col("state") == HOME_STATE), towns, lenient, "inner")
     if not is_legacy(patients):
         # Done last, so that the joins on patient id that follow reuse this shuffle.
         known = known.dropDuplicates(["id"])
     return known.select(
         F.col("id").alias("patient_id"),
-        *["birthdate", "gender", "race", "ethnicity", "city", "state", "zip", "lat", "lon"],
-        location_id(F.col("city"), F.col("state")).alias("location_id"),
+        "birthdate",
+        "gender",
+        "race",
+        "ethnicity",
+        F.col("town").alias("city"),
+        "state",
+        "zip",
+        "lat",
+        "lon",
+        "location_id",
     )
 
 
@@ -45,19 +58,18 @@ def with_age(people: DataFrame, on: Column) -> DataFrame:
     return aged.withColumnRenamed("birthdate", "age")
 
 
-def _with_near_town(people: DataFrame, towns: DataFrame) -> DataFrame:
-    spellings = towns.groupBy(F.lower(F.trim("town")).alias("_plain")).agg(F.min("town").alias("near_town"))
-    return people.join(spellings, F.lower(F.trim("city")) == F.col("_plain"), "left").drop("_plain")
-
-
 def rejections(patients: DataFrame, towns: DataFrame) -> DataFrame:
     """The modern-layout patients that `residents` drops, with the reason and the likely town."""
     reason = (
         F.when(~F.col("state").eqNullSafe(HOME_STATE), "state")
-        .when(F.col("city").isNull(), "no_city")
-        .otherwise("unknown_city")
+        .when(F.isnull("city"), "no_city")
+        .when(F.isnull("town"), "unknown_city")
     )
-    rejected = patients.join(towns, _in_town(), "left_anti").select("id", "city", "state").distinct()
-    return _with_near_town(rejected, towns).select(
-        F.col("id").alias("patient_id"), "city", "state", reason.alias("reason"), "near_town"
+    rejected = (
+        _with_town(patients, towns, lenient=False, how="left")
+        .select(F.col("id").alias("patient_id"), "city", "state", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+        .distinct()
     )
+    near = _with_town(rejected, towns, lenient=True, how="left")
+    return near.select(*rejected.columns, F.col("town").alias("near_town"))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airward.functions.decimals import exact, exact_mean, percent, rounded, rounded_mean
+from airward.functions.decimals import exact_mean, percent, rounded, rounded_mean
 from airward.functions.scoring import FINAL_LEVELS, LEVELS, at_level, level_counts
 from airward.functions.times import DAY, second_text, utc_hour
 from airward.functions.wording import flag_names, lookup
@@ -76,16 +76,17 @@ def headline(moves: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def fastest_rising(moves: DataFrame, limit: int = 15) -> DataFrame:
     """The patients whose score rose most within the rise window, from `movements`."""
-    now, before = exact("final_risk_score"), exact("prev_score")
-    changes = moves.where(F.col("prev_score").isNotNull()).select(
+    now, before = F.col("final_risk_score"), F.col("prev_score")
+    changes = moves.where(before.isNotNull()).withColumn("delta_score", rounded(now - before, 2))
+    return top(changes, [F.desc("delta_score"), "patient_id"], limit).select(
+        "list_rank",
         "patient_id",
         "location_id",
         F.col("final_risk_level").alias("now_level"),
         rounded(now, 2).alias("now_score"),
         rounded(before, 2).alias("prev_score"),
-        rounded(now - before, 2).alias("delta_score"),
+        "delta_score",
     )
-    return top(changes, [F.desc("delta_score"), "patient_id"], limit)
 
 
 def hourly_levels(scores: DataFrame, now: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ from airward import schemas
 from airward.functions.places import blank_to_null
 from airward.functions.times import parse_local_time
 from airward.operators.documents import with_json_object
+from airward.operators.shaping import computed_once, look_up
 
 POLL_KEY = ("location_id", "polled_at")
 
@@ -62,11 +63,11 @@ def resolve_polls(answers: DataFrame, geocodes: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), "bad_time")
         .otherwise("ok")
     )
+    located = look_up(answers, geocodes.select("location_id", "lat", "lon", "timezone"), "location_id")
+    polls = located.withColumns({"local_time": local_time, **measures})
     return (
-        answers.join(geocodes.select("location_id", "lat", "lon", "timezone"), "location_id", "left")
-        .withColumns({"local_time": local_time, **measures})
+        computed_once(polls, "event_time", F.when(F.isnull("local_time"), F.col("polled_at")).otherwise(observed))
         .withColumn("event_id", F.concat_ws("-", "location_id", F.unix_millis("polled_at")))
-        .withColumn("event_time", F.when(F.isnull("local_time"), F.col("polled_at")).otherwise(observed))
         .withColumn("outcome", outcome)
         .select(schemas.POLLS.names)
     )

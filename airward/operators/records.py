@@ -1,16 +1,20 @@
 """Per-patient flags and counts from diagnoses, visits and prescriptions.
 
-Each is one scan and one aggregation, which every task applies to its own rows before the shuffle.
+Each record is first turned into findings: true or false for every entry of a clinical vocabulary.
+Every task then sums up its own findings before the shuffle, so a patient with very many records
+costs no more than any other.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airward.functions import clinical
+from airward.operators.shaping import computed_once
+from airward.schemas import CONDITION_FLAGS, ENCOUNTER_COUNTS, MEDICATION_FLAGS
 
 LOOKBACK_DAYS = 90
 
@@ -24,7 +28,7 @@ class AsOf:
 
     keys = ("patient_id",)
 
-    def days_before(self, days: int) -> Column:
+    def days_before(self, days: Column | int) -> Column:
         """The date that many days before the reference date."""
         return F.date_sub(F.lit(self.reference_date).cast("date"), days)
 
@@ -40,6 +44,10 @@ class AsOf:
         """The rows that the view sees, which for a single day is all of them."""
         return rows
 
+    def recent_view(self, rows: DataFrame, dated_by: str) -> DataFrame:
+        """The recent rows among those that the view sees."""
+        return self.view(rows, dated_by).where(self.is_recent(dated_by))
+
 
 @dataclass(frozen=True)
 class Snapshots(AsOf):
@@ -47,72 +55,96 @@ class Snapshots(AsOf):
 
     days_back: tuple[int, ...] = (0, 90, 180, 270)
 
-    keys = ("patient_id", "snapshot_date")
+    keys = ("patient_id", "days_back")
 
     def day(self) -> Column:
-        return F.col("snapshot_date")
+        return self.days_before(F.col("days_back"))
 
     def view(self, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
-        """One copy of each row per snapshot_date, unless the row is dated after that day."""
-        days = F.array(*[self.days_before(days) for days in self.days_back])
-        copies = rows.withColumn("snapshot_date", F.explode(days))
+        """One copy of each row per snapshot, unless the row is dated after that snapshot's day."""
+        copies = rows.withColumn("days_back", F.explode(F.lit(list(self.days_back))))
         if dated_by is None:
             return copies
         return copies.where(F.col(dated_by).isNull() | (F.col(dated_by) <= self.day()))
 
+    def recent_view(self, rows: DataFrame, dated_by: str) -> DataFrame:
+        """Rows that are too old for every snapshot are skipped in the scan."""
+        oldest = self.days_before(max(self.days_back) + self.lookback_days)
+        return super().recent_view(rows.where(F.col(dated_by) >= oldest), dated_by)
+
 
 def latest_encounter_date(encounters: DataFrame) -> date | None:
     """The default reference date of a build."""
     return encounters.agg(F.max("encounter_date")).first()[0]
 
 
-def normalized(records: DataFrame) -> DataFrame:
-    """Records that name a patient, as patient_id, with the description in upper case."""
-    return (
-        records.where(F.col("patient").isNotNull())
-        .withColumnRenamed("patient", "patient_id")
-        .withColumn("description", F.upper("description"))
-    )
+def with_findings(records: DataFrame, **vocabularies: clinical.Vocabulary) -> DataFrame:
+    """The records that name a patient, with the findings in each text column that has a vocabulary."""
+    rows = records.where(F.isnotnull("patient")).withColumnRenamed("patient", "patient_id")
+    for column, vocabulary in vocabularies.items():
+        rows = computed_once(rows, column, F.upper(column)).withColumns(clinical.matches(column, vocabulary))
+    return rows
+
+
+def _diagnoses(conditions: DataFrame, as_of: AsOf) -> DataFrame:
+    found = with_findings(conditions, description=clinical.CHRONIC_CONDITIONS | clinical.ACUTE_CONDITIONS)
+    recent = as_of.is_recent("start_date")
+    acute = {name: F.col(name) & recent for name in clinical.ACUTE_CONDITIONS}
+    return as_of.view(found, "start_date").withColumns(acute).select(*as_of.keys, *CONDITION_FLAGS)
+
 
+def _visits(encounters: DataFrame, as_of: AsOf) -> DataFrame:
+    found = with_findings(encounters, description=clinical.VISIT_KINDS, reasondescription=clinical.VISIT_REASONS)
+    return as_of.recent_view(found, "encounter_date").select(*as_of.keys, *ENCOUNTER_COUNTS)
 
-def _any_row(test: Column) -> Column:
-    return F.max(F.when(test, 1).otherwise(0))
+
+def _prescriptions(medications: DataFrame, as_of: AsOf) -> DataFrame:
+    found = with_findings(medications, description=clinical.DRUG_CLASSES)
+    started = F.col("start_date") <= as_of.day()
+    lasting = F.isnull("stop_date") | as_of.is_recent("stop_date")
+    return as_of.view(found).where(started & lasting).select(*as_of.keys, *MEDICATION_FLAGS)
 
 
-def _summarize(
-    rows: DataFrame, keys: tuple[str, ...], aggregate: Callable[[Column], Column], tests: dict[str, Column]
-) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[aggregate(test).alias(name) for name, test in tests.items()])
+def _positive(findings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return findings.where(" OR ".join(name for name in findings.columns if name not in keys))
+
+
+def _summed_up(findings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per key, the number of visits of each kind, and 1 or 0 for every other finding."""
+    totals = [
+        F.expr(f"{'sum' if name in ENCOUNTER_COUNTS else 'max'}(if({name}, 1, 0)) AS {name}")
+        for name in findings.columns
+        if name not in keys
+    ]
+    return findings.groupBy(*keys).agg(*totals)
 
 
 def condition_flags(conditions: DataFrame, as_of: AsOf) -> DataFrame:
     """Each patient's chronic and recent respiratory diagnoses, as 0 or 1."""
-    text = F.col("description")
-    recent = as_of.is_recent("start_date")
-    chronic = clinical.matches(text, clinical.CHRONIC_CONDITIONS)
-    acute = {name: recent & test for name, test in clinical.matches(text, clinical.ACUTE_CONDITIONS).items()}
-    return _summarize(as_of.view(normalized(conditions), "start_date"), as_of.keys, _any_row, chronic | acute)
+    return _summed_up(_diagnoses(conditions, as_of), as_of.keys)
 
 
 def encounter_counts(encounters: DataFrame, as_of: AsOf) -> DataFrame:
     """Each patient's recent emergency, hospital, follow-up and respiratory visits."""
-    visits = normalized(encounters).withColumn("reason", F.upper("reasondescription"))
-    recent = as_of.view(visits, "encounter_date").where(as_of.is_recent("encounter_date"))
-    kinds = clinical.matches(F.col("description"), clinical.VISIT_KINDS)
-    reasons = clinical.matches(F.col("reason"), clinical.VISIT_REASONS)
-    return _summarize(recent, as_of.keys, F.count_if, kinds | reasons)
+    return _summed_up(_visits(encounters, as_of), as_of.keys)
 
 
 def medication_flags(medications: DataFrame, as_of: AsOf) -> DataFrame:
     """Each patient's classes of respiratory medication that are ongoing or were stopped recently."""
-    started = F.col("start_date") <= as_of.day()
-    lasting = F.col("stop_date").isNull() | as_of.is_recent("stop_date")
-    active = as_of.view(normalized(medications)).where(started & lasting)
-    drugs = clinical.matches(F.col("description"), clinical.DRUG_CLASSES)
-    return _summarize(active, as_of.keys, _any_row, drugs)
+    return _summed_up(_prescriptions(medications, as_of), as_of.keys)
+
+
+def all_findings(conditions: DataFrame, encounters: DataFrame, medications: DataFrame, as_of: AsOf) -> DataFrame:
+    """All flags and counts in one row, for the patients who have any that is not 0.
+
+    Most records have no finding and are left behind in the scan. The others share one shuffle.
+    """
+    parts = (_diagnoses(conditions, as_of), _visits(encounters, as_of), _prescriptions(medications, as_of))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return _summed_up(reduce(union, (_positive(part, as_of.keys) for part in parts)), as_of.keys)
 
 
-def baseline_flags(conditions: DataFrame) -> DataFrame:
-    """Each patient's four chronic diagnoses of the coarse baseline, whatever their date."""
-    diagnoses = clinical.matches(F.col("description"), clinical.BASELINE_CONDITIONS)
-    return _summarize(normalized(conditions), AsOf.keys, _any_row, diagnoses)
+def lasting_flags(conditions: DataFrame, vocabulary: clinical.Vocabulary) -> DataFrame:
+    """The vocabulary's diagnoses, whatever their date, for the patients who have any of them."""
+    found = with_findings(conditions, description=vocabulary).select(*AsOf.keys, *vocabulary)
+    return _summed_up(_positive(found, AsOf.keys), AsOf.keys)

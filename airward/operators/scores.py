@@ -14,6 +14,8 @@ from airward.schemas import SCORES
 # Of two scored rows the newer is the one that is greater in these columns, nulls being least.
 # Observation time leads, so a late arrival never displaces a newer observation.
 RECENCY = ("event_time", "event_id", "kafka_timestamp", "final_risk_score")
+# All that tells where a patient stands, in an order in which the greater struct is the newer.
+STANDING = (*RECENCY, "location_id", "final_risk_level")
 
 
 def patient_factors() -> list[Column | str]:
@@ -46,7 +48,7 @@ def standings(scores: DataFrame, **cutoffs: datetime) -> DataFrame:
     Every keyword names a struct column for the newest row observed strictly before its time, null
     without one. One scan and one shuffle serve any number of cutoffs.
     """
-    row = F.struct(*RECENCY, "location_id", "final_risk_level")
+    row = F.struct(*STANDING)
     earlier = [F.max(F.when(F.col("event_time") < time, row)).alias(name) for name, time in cutoffs.items()]
     per_patient = scores.groupBy("patient_id").agg(F.max(row).alias("newest"), *earlier)
     return per_patient.select("patient_id", "newest.*", *cutoffs)

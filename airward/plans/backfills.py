@@ -1,15 +1,24 @@
 """Jobs that go over retained history in batch."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from airward.functions.scoring import at_level
 from airward.operators import scores, sketches
 from airward.operators.events import decode
-from airward.operators.fanout import ScoringCohort
+from airward.operators.fanout import SPLIT_BUSY_TOWNS, ScoringCohort
+from airward.operators.recency import dated
 from airward.schemas import SCORES
-from airward.session import materialize
-from airward.sources import files
-from airward.sources.stored import AppendTable
+from airward.session import defaults
+from airward.sources import files, stored
+
+
+class Rescoring(NamedTuple):
+    """The new fact table as stored, and how the rows moved between levels."""
+
+    facts: DataFrame
+    changes: DataFrame
 
 
 def _replace_days(rows: DataFrame, folder: str) -> DataFrame:
@@ -19,13 +28,14 @@ def _replace_days(rows: DataFrame, folder: str) -> DataFrame:
     writer = rows.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="event_date")
     files.make_folder(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    return stored.read(spark, folder, rows.schema).select(rows.columns)
 
 
 def backfill_components(messages: DataFrame, cohort: DataFrame, output_dir: str) -> DataFrame:
     """Score retained messages as the stream would, and store each term's share per patient and day."""
     scored = ScoringCohort(cohort).score(decode(messages))
-    return _replace_days(scores.daily_components(scored), output_dir)
+    with defaults(messages.sparkSession, SPLIT_BUSY_TOWNS):
+        return _replace_days(scores.daily_components(scored), output_dir)
 
 
 def summarize_reach(facts: DataFrame, output_dir: str) -> DataFrame:
@@ -33,14 +43,14 @@ def summarize_reach(facts: DataFrame, output_dir: str) -> DataFrame:
     return _replace_days(sketches.daily_reach(facts), output_dir)
 
 
-def rescore(facts: DataFrame, cohort: DataFrame, output_dir: str) -> DataFrame:
-    """Write the history as scored with this cohort to a new fact table; return how levels changed.
+def rescore(facts: DataFrame, cohort: DataFrame, output_dir: str) -> Rescoring:
+    """Write the history as scored with this cohort to a folder that must not exist yet.
 
-    Rows of patients outside the cohort are counted as 'dropped' and left out of the new table.
+    The new fact table is its part `dropped=false`, split by event date. Rows of patients outside
+    the cohort go to `dropped=true`. All keep their old score and level, so the changes are counted
+    from what was written and the history is joined only once.
     """
-    table = AppendTable(facts.sparkSession, output_dir, SCORES, dated_by="event_time")
-    if table.finished():
-        raise FileExistsError(f"{output_dir} holds a fact table already")
-    rows = scores.rescored(facts, materialize(cohort.select(scores.patient_factors())))
-    table.append(rows.where(~at_level("dropped")), commit=0)
-    return scores.level_changes(rows)
+    rows = dated(ScoringCohort(cohort).rescore(facts)).withColumn("dropped", at_level("dropped"))
+    rows.write.parquet(output_dir, mode="errorifexists", partitionBy=["dropped", "event_date"])
+    written = stored.read(facts.sparkSession, output_dir, rows.schema)
+    return Rescoring(written.where("NOT dropped").select(*SCORES.names, "event_date"), scores.level_changes(written))

@@ -58,7 +58,7 @@ def refresh_overview(
         risk_trend_24h=population.hourly_levels(facts, now),
         risk_map=population.risk_map(moves, locations),
         risk_by_condition_pivot=population.condition_pivot(moves, features),
-        risk_weighted_exposure=air_quality.exposure(facts, moves, now, OVERVIEW_LIST_LENGTH),
+        risk_weighted_exposure=air_quality.exposure(air_quality.daily_means(facts, now), moves, OVERVIEW_LIST_LENGTH),
         fastest_rising_patients=population.fastest_rising(moves, OVERVIEW_LIST_LENGTH),
         recent_alerts=recent_alerts,
         recent_events=population.recent_events(facts),
@@ -69,12 +69,13 @@ def refresh_weather(
     facts: DataFrame, current: DataFrame, locations: DataFrame, now: datetime, page_dir: str
 ) -> DataFrame:
     """Write the weather page and return how many locations break each guideline."""
+    means = materialize(air_quality.daily_means(facts, now))
     return _publish(
         facts.sparkSession,
         page_dir,
-        guideline_breaches=air_quality.guideline_breaches(facts, now),
-        weather_by_location=air_quality.by_location(facts, now),
-        worst_air_locations=air_quality.worst_locations(facts, now),
+        guideline_breaches=air_quality.guideline_breaches(means),
+        weather_by_location=air_quality.by_location(means),
+        worst_air_locations=air_quality.worst_locations(means),
         pollutant_trend_24h=air_quality.hourly_trend(facts, now),
         monitored_locations=population.monitored_locations(current, locations),
     )["guideline_breaches"]

@@ -80,7 +80,7 @@ class Warehouse:
         if not force and files.exists(self.spark, receipt):
             return False
         staged = self.spark.read.schema(widened(schemas.FEATURES)).options(**data_files).parquet(staged_dir)
-        stored.replace(stored.conformed(staged, schemas.FEATURES), self.features_dir)
+        stored.replace(staged.to(schemas.FEATURES), self.features_dir)
         files.touch(self.spark, receipt)
         return True
 

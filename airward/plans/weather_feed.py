@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airward.operators import audits, events, geocoding, locations, readings
+from airward.operators.shaping import look_up
 from airward.session import materialize
 from airward.sources import stored
 from airward.sources.geocache import add_to_cache, read_cache_files
@@ -58,8 +59,8 @@ def publish_events(
 ) -> Publication:
     """Publish one event for each successful poll of a manifest location, or with `dry_run` only make them."""
     places = locations.dimension(read_locations_to_poll(payloads.sparkSession, manifest_dir, min_patients))
-    wanted = payloads.join(places, "location_id", "left_semi")
-    polls = materialize(readings.resolve_polls(readings.latest_answers(wanted), geocodes))
+    wanted = look_up(readings.latest_answers(payloads), places, "location_id", how="left_semi")
+    polls = materialize(readings.resolve_polls(wanted, geocodes))
     log.info("Polls by outcome: %s", dict(polls.groupBy("outcome").count().collect()))
     messages = events.encode(readings.successful(polls), places)
     if not dry_run:

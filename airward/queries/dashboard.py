@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airward.operators import air_quality, explorer, locations, population
+from airward.operators.features import chronic_conditions
 from airward.operators.recency import latest_time
 from airward.operators.scores import current
 from airward.plans import pages
@@ -24,6 +25,11 @@ def _current_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return current(tables.score_history), features_of(tables)
 
 
+def _current_and_conditions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = Tables(spark, data_dir)
+    return current(tables.score_history), chronic_conditions(tables.patients, tables.conditions, tables.towns)
+
+
 def _locations(tables: Tables) -> DataFrame:
     return locations.dimension(residents_of(tables))
 
@@ -60,12 +66,12 @@ def fastest_rising_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and their mean score per chronic condition and current level."""
-    return population.by_condition(*_current_and_features(spark, data_dir))
+    return population.by_condition(*_current_and_conditions(spark, data_dir))
 
 
 def risk_by_condition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per chronic condition, with one column for each risk level."""
-    return population.condition_pivot(*_current_and_features(spark, data_dir))
+    return population.condition_pivot(*_current_and_conditions(spark, data_dir))
 
 
 def risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,7 @@ def town_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_weighted_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 locations where bad air meets the most patients."""
     facts, now = _facts_and_now(spark, data_dir)
-    return air_quality.exposure(facts, current(facts), now)
+    return air_quality.exposure(air_quality.daily_means(facts, now), current(facts))
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,8 @@ def refresh_weather_page(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     facts = tables.score_history
     page_dir = new_folder(spark, "weather-page")
-    return pages.refresh_weather(facts, current(facts), _locations(tables), latest_time(facts), page_dir)
+    breaches = pages.refresh_weather(facts, current(facts), _locations(tables), latest_time(facts), page_dir)
+    return breaches.drop("share_text")
 
 
 def pollutant_trend_24h(spark: SparkSession, data_dir: str, location_id: str | None = None) -> DataFrame:
@@ -121,12 +128,12 @@ def monitored_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's weather and air quality over the last 24 hours."""
-    return air_quality.by_location(*_facts_and_now(spark, data_dir))
+    return air_quality.by_location(air_quality.daily_means(*_facts_and_now(spark, data_dir)))
 
 
 def worst_air_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 locations with the worst mean AQI in the last 24 hours."""
-    return air_quality.worst_locations(*_facts_and_now(spark, data_dir))
+    return air_quality.worst_locations(air_quality.daily_means(*_facts_and_now(spark, data_dir)))
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Queries that run a streaming job over a stored table and return what it ends up with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airward.functions.times import DAY
-from airward.operators import events, scores
+from airward.operators import audits, scores
 from airward.operators.recency import latest_time
 from airward.queries.records import cohort_of
 from airward.queries.weather import geocodes_of
@@ -37,27 +36,11 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic's last day again from each partition's offset, and count what each gave."""
     tables = Tables(spark, data_dir)
-    topic = FolderTopic(tables.path("weather_messages"))
-    offsets = topic.offsets_at(spark, latest_time(tables.weather_messages) - DAY)
+    topic, messages = FolderTopic(tables.path("weather_messages")), tables.weather_messages
+    offsets = topic.offsets_at(spark, latest_time(messages) - DAY)
     stream = new_scoring_stream(topic, cohort_of(tables), offsets)
     stream.run(spark)
-    read = (
-        events.with_verdict(from_offsets(tables.weather_messages, offsets))
-        .groupBy("kafka_partition")
-        .agg(
-            F.min("kafka_offset").alias("start_offset"),
-            F.count("*").alias("messages_read"),
-            F.count_if(F.col("verdict").isin(*events.KEPT_VERDICTS)).alias("events_decoded"),
-        )
-    )
-    written = scores.totals(stream.scored(spark), "kafka_partition")
-    return (
-        tables.weather_messages.select("kafka_partition")
-        .distinct()
-        .join(read, "kafka_partition", "left")
-        .join(written.select("kafka_partition", "scored_rows", "high_rows"), "kafka_partition", "left")
-        .fillna(0, ["messages_read", "events_decoded", "scored_rows", "high_rows"])
-    )
+    return audits.replay_counts(messages, from_offsets(messages, offsets), stream.scored(spark))
 
 
 def _replayed(job: live_tables.LiveTable, archive: DataFrame, arrival: str = "kafka_timestamp") -> DataFrame:
@@ -65,6 +48,10 @@ def _replayed(job: live_tables.LiveTable, archive: DataFrame, arrival: str = "ka
     return job.read()
 
 
+def _standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).score_history.select("patient_id", *scores.STANDING)
+
+
 def stream_provider_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair weather and air-quality answers as they arrive, and keep one reading per poll."""
     tables = Tables(spark, data_dir)
@@ -75,13 +62,13 @@ def stream_provider_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every patient's latest score and running totals up to date as scored rows arrive."""
     job = live_tables.CurrentScores(spark, new_folder(spark, "current-scores"))
-    return _replayed(job, Tables(spark, data_dir).score_history)
+    return _replayed(job, _standings(spark, data_dir))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a high score arrives, at most once per patient in 24 hours."""
     job = live_tables.ArrivalAlerts(spark, new_folder(spark, "alerts"))
-    return _replayed(job, Tables(spark, data_dir).score_history)
+    return _replayed(job, _standings(spark, data_dir))
 
 
 def stream_hourly_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:

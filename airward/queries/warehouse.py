@@ -91,7 +91,7 @@ def backfill_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the stored history with the rebuilt cohort, and count how the levels change."""
     tables = Tables(spark, data_dir)
-    return backfills.rescore(tables.score_history, cohort_of(tables), new_folder(spark, "rescored"))
+    return backfills.rescore(tables.score_history, cohort_of(tables), new_folder(spark, "rescored")).changes
 
 
 def approx_patients_reached(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -34,7 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     file_system, location = _locate(spark, child(literal(folder), pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, a listing of any length comes over in one call.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(_java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -62,9 +71,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file, without reading the rest."""
     file_system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
     with closing(file_system.open(location)) as stream:
-        line = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+        text = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        line = _java(spark, "java.io.BufferedReader")(text).readLine()
     return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 

@@ -20,12 +20,7 @@ from airward.sources import files
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table of that schema without rows."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-
-
-def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The schema's columns, in its order and with its types."""
-    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -87,7 +82,7 @@ class AppendTable(Commits):
         """Add the rows and return their commit number. Repeating a finished number does nothing."""
         commit = self.upcoming() if commit is None else commit
         if not self.has(commit):
-            rows = conformed(rows, self.schema)
+            rows = rows.to(self.schema)
             writer = (dated(rows, self.dated_by) if self.dated_by else rows).write
             writer.option("partitionOverwriteMode", "static").parquet(
                 self.folder(commit), mode="overwrite", partitionBy=self._split_by or None

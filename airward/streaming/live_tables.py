@@ -16,7 +16,7 @@ from airward.functions.times import utc_hour
 from airward.operators import alerts, readings
 from airward.operators.events import POSITION, decode
 from airward.operators.recency import from_micros, since
-from airward.operators.scores import RECENCY
+from airward.operators.scores import STANDING
 from airward.session import materialize
 from airward.sources.stored import AppendTable, KeyedTable
 from airward.streaming.runner import start_into
@@ -41,7 +41,7 @@ class CurrentScores:
     def follow(self, scores: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start updating the table from a stream of scored rows."""
         running = scores.groupBy("patient_id").agg(
-            F.max(F.struct(*RECENCY, "location_id", "final_risk_level")).alias("newest"),
+            F.max(F.struct(*STANDING)).alias("newest"),
             F.count("*").alias("rows_seen"),
             F.max("final_risk_score").alias("peak_score"),
         )

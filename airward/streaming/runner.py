@@ -23,7 +23,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, restart_dir: str, conti
     """Start a stream that runs until it is stopped, or else until it has drained its source."""
     if not continuous:
         writer = writer.trigger(availableNow=True)
-    with defaults(spark, STATE_DEFAULTS):
+    # State is never repartitioned at run time, so it starts with one partition per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, STATE_DEFAULTS | partitions):
         return writer.option("checkpointLocation", restart_dir).start()
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airward import schemas
 from airward.operators.events import decode
-from airward.operators.fanout import ScoringCohort
+from airward.operators.fanout import BROADCAST_BYTES, SPLIT_BUSY_TOWNS, ScoringCohort
+from airward.session import defaults
+from airward.sources import stored
 from airward.sources.topics import Position, Topic
 from airward.streaming import runner
 
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 _PROVENANCE = schemas.struct(kafka_partition=schemas.LONG, kafka_offset=schemas.LONG, cohort_date=schemas.DATE)
 OUTPUT = T.StructType([*schemas.SCORES, *_PROVENANCE])
 
+# Spark sends a broadcast anew for every batch, which pays off only for a small cohort.
+CONTINUOUS_BROADCAST_BYTES = 8 * 1024**2
+
 
 @dataclass(frozen=True)
 class ScoringStream:
@@ -39,13 +44,19 @@ class ScoringStream:
 
     @contextmanager
     def running(self, spark: SparkSession, continuous: bool = True) -> Iterator[StreamingQuery]:
-        """Start the stream, and stop it when the block ends."""
-        cohort = ScoringCohort(spark.read.schema(schemas.FEATURES).parquet(self.cohort_dir))
+        """Start the stream, and stop it when the block ends.
+
+        A continuous stream has many small batches and keeps the cohort in memory between them. One
+        that drains a backlog has few large ones, in which the events of a busy town are split up.
+        """
+        patients = stored.read(spark, self.cohort_dir, schemas.FEATURES)
+        cohort = ScoringCohort(patients, CONTINUOUS_BROADCAST_BYTES if continuous else BROADCAST_BYTES)
         log.info("Scoring against %d cohort patients, built for %s", cohort.size, cohort.built_for)
-        with cohort.kept_in_memory():
+        with cohort.kept_in_memory() if continuous else nullcontext():
             events = decode(self.topic.stream(spark, self.start, self.restart_dir))
             writer = cohort.score(events).select(OUTPUT.names).writeStream.format("parquet")
-            query = runner.start(spark, writer.option("path", self.output_dir), self.restart_dir, continuous)
+            with defaults(spark, SPLIT_BUSY_TOWNS):
+                query = runner.start(spark, writer.option("path", self.output_dir), self.restart_dir, continuous)
             try:
                 yield query
             finally:
@@ -58,4 +69,4 @@ class ScoringStream:
 
     def scored(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches that have finished."""
-        return spark.read.schema(OUTPUT).parquet(self.output_dir)
+        return stored.read(spark, self.output_dir, OUTPUT)
