@@ -11,7 +11,9 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from airward import schemas
-from airward.operators import audits, geocoding, locations
+from airward.models import aqi, emergency
+from airward.operators import audits, events, geocoding, locations
+from airward.operators.recency import latest_time
 from airward.operators.records import LOOKBACK_DAYS
 from airward.plans import backfills, pages, patient_tables, weather_feed
 from airward.plans.bootstrap import Deployment
@@ -78,7 +80,7 @@ def build_manifest(spark: SparkSession, *, input_dir: str, output_dir: str) -> N
 @command
 def poll_targets(spark: SparkSession, *, manifest_dir: str, output_dir: str, min_patients: int = 1) -> DataFrame:
     """Write the locations to poll, each with the text to search for its coordinates."""
-    return stored.replace(locations.poll_targets(read_locations_to_poll(spark, manifest_dir, min_patients)), output_dir)
+    return stored.create(locations.poll_targets(read_locations_to_poll(spark, manifest_dir, min_patients)), output_dir)
 
 
 @command
@@ -153,10 +155,16 @@ def follow_provider(
 
 @command
 def cycle(
-    spark: SparkSession, *, warehouse: str, staged_scores: str, staged_features: str, now: datetime | None = None
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    staged_scores: str,
+    staged_features: str,
+    now: datetime | None = None,
+    dashboard_url: str | None = None,
 ) -> DataFrame:
     """Load what is staged, raise alerts and post the digest. Meant to be run every ten minutes."""
-    return Warehouse(spark, warehouse).run_cycle(staged_scores, staged_features, now or _clock())
+    return Warehouse(spark, warehouse, dashboard_url).run_cycle(staged_scores, staged_features, now or _clock())
 
 
 @command
@@ -204,6 +212,33 @@ def rescore(spark: SparkSession, *, warehouse: str, cohort_dir: str, output_dir:
     return backfills.rescore(Warehouse(spark, warehouse).facts.read(), cohort, output_dir).changes
 
 
+@command
+def train_aqi(spark: SparkSession, *, messages: str, model_dir: str) -> None:
+    """Learn AQI from the other measures of archived messages, and report the held-out error."""
+    archive = stored.read(spark, messages, schemas.MESSAGES)
+    aqi.learn(events.decode(archive), latest_time(archive), model_dir)
+
+
+@command
+def fill_aqi(spark: SparkSession, *, messages: str, model_dir: str, output_dir: str) -> None:
+    """Write the events of archived messages with a saved model's predicted AQI."""
+    decoded = events.decode(stored.read(spark, messages, schemas.MESSAGES))
+    stored.create(aqi.with_predicted_aqi(decoded, aqi.load(model_dir)), output_dir)
+
+
+@command
+def train_emergency(spark: SparkSession, *, input_dir: str, towns: str, model_dir: str) -> None:
+    """Learn the chance of an emergency from CSV extracts, and compare it with the record score."""
+    emergency.learn(CsvExport(spark, input_dir).extracts(), read_towns(spark, towns), model_dir)
+
+
+@command
+def predict_emergency(spark: SparkSession, *, features_dir: str, model_dir: str, output_dir: str) -> None:
+    """Write a feature table with a saved model's chance of an emergency for each patient."""
+    features = stored.read(spark, features_dir, schemas.FEATURES)
+    stored.create(emergency.with_probability(features, emergency.load(model_dir)), output_dir)
+
+
 @command
 def query(spark: SparkSession, *, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables, and save all its rows if asked to."""
@@ -211,7 +246,7 @@ def query(spark: SparkSession, *, name: str, data_dir: str, output_dir: str | No
     if name not in known:
         raise ValueError(f"No query is called {name}. There are: {', '.join(sorted(known))}")
     rows = known[name](spark, data_dir)
-    return stored.replace(rows, output_dir) if output_dir else rows
+    return stored.create(rows, output_dir) if output_dir else rows
 
 
 def _clock() -> datetime:
@@ -238,6 +273,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="airward", description="Respiratory risk scoring on Spark.")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function in COMMANDS:
         summary = inspect.getdoc(function)
@@ -248,9 +284,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
     chosen = vars(parser.parse_args(arguments))
-    run = chosen.pop("run")
+    run, web_ui = chosen.pop("run"), chosen.pop("web_ui")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airward").setLevel(logging.INFO)
-    result = run(get_session(f"airward-{run.__name__}"), **chosen)
+    result = run(get_session(f"airward-{run.__name__}", web_ui), **chosen)
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)

@@ -34,9 +34,9 @@ def rounded(value: Column, digits: int) -> Column:
     return F.round(F.rint(value * 1e9) / 1e9, digits)
 
 
-def fixed_text(column: str, digits: int) -> Column:
+def fixed_text(number: Column, digits: int) -> Column:
     """The number as text with exactly that many decimals."""
-    return F.col(column).try_cast(f"decimal(38,{digits})").cast("string")
+    return number.try_cast(f"decimal(38,{digits})").cast("string")
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -67,7 +67,7 @@ def learn(events: DataFrame, now: datetime, model_dir: str) -> DataFrame:
     usable = events.where(F.col("pm25").isNotNull())
     rows = materialize(usable.select(*POSITION, row_use.alias("row_use"), *MEASURES))
     model = train(rows.where(F.col("row_use") == "train"))
-    model.write().overwrite().save(model_dir)
+    model.save(model_dir)
     predicted = with_predicted_aqi(rows, model)
     error = F.avg(F.abs(F.col("predicted_aqi") - F.col("aqi")))
     held_out = predicted.where(F.col("row_use") == "test").agg(F.count("*"), error).first()

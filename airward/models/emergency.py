@@ -71,7 +71,7 @@ def learn(extracts: Extracts, towns: DataFrame, model_dir: str, reference_date:
     labelled = materialize(labelled_snapshots(extracts, towns, snapshots))
     is_held_out = F.col("last_updated") == snapshots.days_before(HORIZON_DAYS)
     model = train(labelled.where(~is_held_out))
-    model.write().overwrite().save(model_dir)
+    model.save(model_dir)
     held_out = with_probability(labelled.where(is_held_out), model)
     log.info(
         "Area under the ROC curve on the held-out snapshot: model %s, hand-made score %s",

@@ -59,7 +59,7 @@ def _section(ranked: DataFrame, key: str, line: Column) -> Column:
     return ranked.agg(F.sort_array(F.collect_list(entry))).scalar()
 
 
-def message(log: DataFrame, run_time: datetime) -> DataFrame:
+def message(log: DataFrame, run_time: datetime, dashboard_url: str | None = None) -> DataFrame:
     """The summary message for a run's new alerts: one row, or none if there are no new alerts."""
     place = sentence("  %s: %s alerted, mean score %s, mean AQI %s", "location_id", "patients", "avg_score", "avg_aqi")
     case = sentence(
@@ -74,6 +74,8 @@ def message(log: DataFrame, run_time: datetime) -> DataFrame:
         F.array_join("places.line", "\n"),
         F.array_join("cases.line", "\n"),
     )
+    if dashboard_url:
+        body = F.concat(body, F.lit(f"\n\nMore at {dashboard_url}"))
     return (
         _new(log, run_time)
         .agg(F.count("*").alias("new_alerts"))

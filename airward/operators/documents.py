@@ -14,9 +14,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.DataTyp
 
     A field of the wrong type is null and leaves the other fields intact.
     """
-    # On its own, from_json overlooks trailing text and reads broken text as an empty object.
-    # Inside a list, both make the whole result null.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    parsed = computed_once(rows, "_listed", listed)
-    whole = (F.size("_listed") == 1) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return parsed.withColumn(name, F.when(whole, F.get("_listed", 0))).drop("_listed")
+    # On its own, from_json overlooks trailing text and reads broken text as an empty object. As the
+    # first of two list items, such text spoils the list or keeps the parser from reaching the second.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), STRICT_JSON)
+    whole = F.expr("size(_listed) = 2 AND get(_listed, 1) IS NULL") & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return computed_once(rows, "_listed", listed).withColumn(name, F.when(whole, F.get("_listed", 0))).drop("_listed")

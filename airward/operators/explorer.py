@@ -136,7 +136,7 @@ def advice(current: DataFrame) -> DataFrame:
         "%s %s (%s %s).",
         "pollutant.driver",
         wording.lookup(F.col("pollutant.severity"), wording.SEVERITY_PHRASES),
-        fixed_text("pollutant.reading", 1),
+        fixed_text(F.col("pollutant.reading"), 1),
         "pollutant.unit",
     )
     opening = F.format_string("Today your risk is %s.", F.upper("final_risk_level"))
@@ -168,7 +168,7 @@ def page_fields(current: DataFrame, features: DataFrame) -> DataFrame:
             "Location": F.col("location_id"),
             "AQI": F.col("aqi"),
             "Weather Score": F.col("weather_risk_score"),
-            "Final Score": fixed_text("final_risk_score", 2),
+            "Final Score": fixed_text(F.col("final_risk_score"), 2),
             "Risk Level": F.col("final_risk_level"),
         },
     }

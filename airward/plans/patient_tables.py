@@ -86,8 +86,8 @@ def inspect_table(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
 
 
 def quarantine_patients(patients: DataFrame, towns: DataFrame, output_dir: str) -> DataFrame:
-    """Overwrite the table of patients whom town validation drops, and return it."""
-    return stored.replace(rejections(patients, towns), output_dir)
+    """Write the patients whom town validation drops to a new table, and return it."""
+    return stored.create(rejections(patients, towns), output_dir)
 
 
 def build_manifest(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:

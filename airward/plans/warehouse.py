@@ -28,8 +28,9 @@ def create_current_view(facts: DataFrame, name: str = "current_scores") -> DataF
 class Warehouse:
     """The tables below one root folder. Every step can be repeated, or retried after a failure."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, dashboard_url: str | None = None) -> None:
         self.spark = spark
+        self.dashboard_url = dashboard_url
         self.facts = AppendTable(spark, files.child(root, "scores"), schemas.SCORES, "event_time")
         self.latest = KeyedTable(spark, files.child(root, "latest_scores"), schemas.SCORES, ["patient_id"])
         self.alerts = AppendTable(spark, files.child(root, "alerts"), schemas.ALERTS, "alert_time")
@@ -119,7 +120,7 @@ class Warehouse:
 
     def post_digest(self, alert_log: DataFrame, run_time: datetime) -> DataFrame:
         """Put the run's summary message in the outbox as JSON, if it has new alerts, and return it."""
-        message = materialize(digest.message(alert_log, run_time))
+        message = materialize(digest.message(alert_log, run_time, self.dashboard_url))
         if not message.isEmpty():
             folder = files.child(self.outbox_dir, f"{run_time.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}")
             message.write.mode("overwrite").json(folder)

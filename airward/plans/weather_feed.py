@@ -69,10 +69,10 @@ def publish_events(
 
 
 def audit_messages(messages: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Overwrite the table of messages that scoring drops, and count all by partition and verdict."""
+    """Write the messages that scoring drops to a new table, and count all by partition and verdict."""
     dropped = ~F.col("verdict").isin(*events.KEPT_VERDICTS)
     # One parse serves both results; only the text of the dropped messages is carried along.
     judged = events.with_verdict(messages)
     judged = materialize(judged.withColumn("message_value", F.when(dropped, F.col("message_value"))))
-    stored.replace(judged.where(dropped), quarantine_dir)
+    stored.create(judged.where(dropped), quarantine_dir)
     return audits.message_counts(judged)

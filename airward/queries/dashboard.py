@@ -38,10 +38,9 @@ def refresh_overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the overview page's frames, and give its headline counts."""
     tables = Tables(spark, data_dir)
     facts = tables.score_history
+    conditions = chronic_conditions(tables.patients, tables.conditions, tables.towns)
     page_dir = new_folder(spark, "overview-page")
-    return pages.refresh_overview(
-        facts, features_of(tables), _locations(tables), tables.alert_log, latest_time(facts), page_dir
-    )
+    return pages.refresh_overview(facts, conditions, _locations(tables), tables.alert_log, latest_time(facts), page_dir)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,13 @@ DEFAULTS = {
 }
 
 
-def get_session(app_name: str = "airward") -> SparkSession:
+def get_session(app_name: str = "airward", web_ui: bool = False) -> SparkSession:
     """A session with the library's defaults for whatever the cluster has left unset.
 
-    The master, the resources and the credentials for object stores come from the cluster.
+    The master, the resources and the credentials for object stores come from the cluster. Spark's
+    web page stays off unless asked for, because the plans that it shows can name patients.
     """
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
     for key, value in _unset(spark, DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

@@ -33,13 +33,22 @@ def read_if_complete(spark: SparkSession, folder: str, schema: T.StructType) ->
     return read(spark, folder, schema) if files.is_complete(spark, folder) else empty(spark, schema)
 
 
-def replace(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a Parquet table that can be rebuilt from its inputs, and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder)
+def _written(rows: DataFrame, folder: str, mode: str) -> DataFrame:
+    rows.write.parquet(folder, mode)
     files.mark_complete(rows.sparkSession, folder)
     return read(rows.sparkSession, folder, rows.schema)
 
 
+def create(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a Parquet table to a folder that must not exist yet, and return it as stored."""
+    return _written(rows, folder, "errorifexists")
+
+
+def replace(rows: DataFrame, folder: str) -> DataFrame:
+    """Overwrite a Parquet table that can be rebuilt from its inputs, and return it as stored."""
+    return _written(rows, folder, "overwrite")
+
+
 class Commits:
     """The numbered folders below a path."""
 

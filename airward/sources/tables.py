@@ -1,48 +1,41 @@
 """A folder that holds the system's inputs as Parquet tables named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from airward import schemas
 from airward.operators.features import Extracts
 from airward.sources import files, stored
 
-
-class _Table:
-    """An attribute that reads the table of its own name on first use."""
-
-    def __init__(self, schema: T.StructType) -> None:
-        self.schema = schema
-
-    def __set_name__(self, owner: type, name: str) -> None:
-        self.name = name
-
-    def __get__(self, tables: "Tables", owner: type) -> DataFrame:
-        rows = stored.read(tables.spark, tables.path(self.name), self.schema)
-        setattr(tables, self.name, rows)
-        return rows
+SCHEMAS = {
+    "towns": schemas.TOWNS,
+    "patients": schemas.PATIENTS,
+    "patient_lines": schemas.PATIENT_LINES,
+    "conditions": schemas.CONDITIONS,
+    "encounters": schemas.ENCOUNTERS,
+    "medications": schemas.MEDICATIONS,
+    "weather_messages": schemas.MESSAGES,
+    "provider_payloads": schemas.PROVIDER_PAYLOADS,
+    "geocode_responses": schemas.GEOCODE_RESPONSES,
+    "geocode_cache": schemas.GEOCODE_CACHE,
+    "score_history": schemas.SCORES,
+    "alert_log": schemas.ALERTS,
+}
 
 
 class Tables:
-    """The tables of a data folder, read by their declared schemas."""
-
-    towns = _Table(schemas.TOWNS)
-    patients = _Table(schemas.PATIENTS)
-    patient_lines = _Table(schemas.PATIENT_LINES)
-    conditions = _Table(schemas.CONDITIONS)
-    encounters = _Table(schemas.ENCOUNTERS)
-    medications = _Table(schemas.MEDICATIONS)
-    weather_messages = _Table(schemas.MESSAGES)
-    provider_payloads = _Table(schemas.PROVIDER_PAYLOADS)
-    geocode_responses = _Table(schemas.GEOCODE_RESPONSES)
-    geocode_cache = _Table(schemas.GEOCODE_CACHE)
-    score_history = _Table(schemas.SCORES)
-    alert_log = _Table(schemas.ALERTS)
+    """The tables of a data folder. Each name in SCHEMAS is an attribute, which is read on first use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(f"There is no table called {name}")
+        rows = stored.read(self.spark, self.path(name), SCHEMAS[name])
+        setattr(self, name, rows)
+        return rows
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return files.child(self.folder, f"{name}.parquet")

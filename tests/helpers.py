@@ -69,6 +69,22 @@ def message(offset: int, event: dict | str | None, arrived: datetime = NOW, part
     }
 
 
+def legacy_line(person: str, address: str, born: str = "1950-01-01") -> str:
+    """A well-formed patient line of the legacy layout."""
+    return ",".join([person, born, *[""] * 10, "white", "", "F", "Birthplace", address])
+
+
+def cohort_patient(patient: str, location_id: str = "alder_ma", **others) -> dict:
+    """A feature row with all that scoring reads, by default of somebody without any risk."""
+    flags = dict.fromkeys(["has_asthma", "has_copd", "has_emphysema", "has_chronic_bronchitis"], 0)
+    return {"patient_id": patient, "location_id": location_id, "ehr_risk_score": 0} | flags | others
+
+
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""
