@@ -13,13 +13,14 @@ from airward.operators.features import Extracts
 from airward.operators.outcomes import HORIZON_DAYS, labelled_snapshots
 from airward.operators.records import Snapshots, latest_encounter_date
 from airward.schemas import ENCOUNTER_COUNTS, SUB_SCORES
-from airward.session import materialize
+from airward.session import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
 # Days before the reference date of the training snapshots. Their outcomes are all known by the day
 # of the held-out snapshot, so nothing later than that can leak into the model.
 TRAINING_DAYS_BACK = (2 * HORIZON_DAYS, 3 * HORIZON_DAYS)
+SCORE_INPUTS = ("ehr_risk_score", *SUB_SCORES)
 REGULARIZATION = 0.03
 # Probabilities stay this far from 0 and 1, also when training saw only one outcome.
 CERTAINTY_MARGIN = 1e-6
@@ -28,14 +29,21 @@ RANKING_STEPS = 10_000
 
 def _with_inputs(features: DataFrame) -> DataFrame:
     """The model reads the hand-made score, its parts, and the uncapped visit counts on a log scale."""
-    inputs = F.array("ehr_risk_score", *SUB_SCORES, *map(F.log1p, ENCOUNTER_COUNTS))
+    inputs = F.array(*SCORE_INPUTS, *map(F.log1p, ENCOUNTER_COUNTS))
     return features.withColumn("features", array_to_vector(inputs))
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to feature rows with a had_emergency column."""
-    regression = LogisticRegression(labelCol="had_emergency", regParam=REGULARIZATION, tol=1e-4, maxIter=50)
-    return regression.fit(_with_inputs(labelled))
+    """Fit a logistic regression to feature rows with a had_emergency column.
+
+    The inputs are small whole numbers, so most patients are alike. Each kind becomes one weighted
+    row, and the solver's many passes go over those instead of over the population.
+    """
+    kinds = labelled.groupBy(*SCORE_INPUTS, *ENCOUNTER_COUNTS, "had_emergency").count()
+    regression = LogisticRegression(
+        labelCol="had_emergency", weightCol="count", regParam=REGULARIZATION, tol=1e-4, maxIter=50
+    )
+    return regression.fit(_with_inputs(materialize(kinds)))
 
 
 def with_probability(features: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -71,11 +79,12 @@ def learn(extracts: Extracts, towns: DataFrame, model_dir: str, reference_date:
     labelled = materialize(labelled_snapshots(extracts, towns, snapshots))
     is_held_out = F.col("last_updated") == snapshots.days_before(HORIZON_DAYS)
     model = train(labelled.where(~is_held_out))
-    model.save(model_dir)
     held_out = with_probability(labelled.where(is_held_out), model)
-    log.info(
-        "Area under the ROC curve on the held-out snapshot: model %s, hand-made score %s",
-        area_under_roc(held_out, F.col("probability")),
-        area_under_roc(held_out, F.col("ehr_risk_score") / RECORD_CAP),
+    _, of_model, of_score = side_by_side(
+        labelled.sparkSession,
+        lambda: model.save(model_dir),
+        lambda: area_under_roc(held_out, F.col("probability")),
+        lambda: area_under_roc(held_out, F.col("ehr_risk_score") / RECORD_CAP),
     )
+    log.info("Area under the ROC curve on the held-out snapshot: model %s, hand-made score %s", of_model, of_score)
     return held_out

@@ -115,7 +115,7 @@ def topic_order(events: DataFrame) -> DataFrame:
 
 def coverage_gaps(events: DataFrame, cohort: DataFrame, now: datetime) -> DataFrame:
     """For each town with cohort patients, whether its weather is 'fresh', 'stale' or 'never' came."""
-    times = events.select("location_id", "event_time").dropna().distinct()
+    times = materialize(events.select("location_id", "event_time").dropna().distinct())
     observed = (
         _with_previous_time(times, "location_id", "event_time")
         .groupBy("location_id")

@@ -7,7 +7,7 @@ from airward.functions import scoring
 from airward.functions.places import blank_to_null
 from airward.functions.times import iso_text, parse_instant
 from airward.operators.documents import with_json_object
-from airward.operators.shaping import look_up
+from airward.operators.shaping import computed_once, look_up
 from airward.schemas import WEATHER_EVENT
 
 # The source tag of events that are made from provider readings.
@@ -39,12 +39,8 @@ def _with_event(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Typed events from the messages that are a JSON object with a location. Never raises."""
-    return (
-        _with_event(messages)
-        .select(*POSITION, "kafka_timestamp", "event.*")
-        .where(F.col("location_id").isNotNull())
-        .withColumn("event_time", parse_instant(F.col("event_time")))
-    )
+    located = _with_event(messages).select(*POSITION, "kafka_timestamp", "event.*").where("location_id IS NOT NULL")
+    return computed_once(located, "event_time", parse_instant(F.col("event_time")))
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:

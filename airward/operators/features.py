@@ -13,6 +13,7 @@ from airward.functions.places import location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy, records
 from airward.operators.patients import is_legacy, residents, with_age
+from airward.operators.ranking import without_copies
 from airward.operators.records import AsOf
 from airward.operators.shaping import look_up
 
@@ -98,7 +99,7 @@ def level_moves(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def patient_baseline(patients: DataFrame, conditions: DataFrame, run_date: date) -> DataFrame:
     """Demographics, four chronic diagnoses and a coarse risk for everybody, in any town or state."""
-    people = legacy.loose_patients(patients) if is_legacy(patients) else patients.dropDuplicates(["id"])
+    people = legacy.loose_patients(patients) if is_legacy(patients) else without_copies(patients, "id")
     described = people.select(
         F.col("id").alias("patient_id"),
         F.col("birthdate").alias("birth_date"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airward.functions.places import HOME_STATE, location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy
+from airward.operators.ranking import without_copies
 from airward.operators.shaping import look_up
 
 
@@ -36,7 +37,7 @@ def residents(patients: DataFrame, towns: DataFrame, lenient: bool = False) -> D
     known = _with_town(people.where(F.col("state") == HOME_STATE), towns, lenient, "inner")
     if not is_legacy(patients):
         # Done last, so that the joins on patient id that follow reuse this shuffle.
-        known = known.dropDuplicates(["id"])
+        known = without_copies(known, "id")
     return known.select(
         F.col("id").alias("patient_id"),
         "birthdate",

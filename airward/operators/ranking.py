@@ -25,6 +25,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1).drop("list_rank")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row of every key, where rows with the same key are copies of each other.
+
+    This keeps whole rows, which is faster than `dropDuplicates` aggregating each text column.
+    """
+    return first_per_key(rows, [key], [key])
+
+
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first rows of all, numbered from 1 in a leading list_rank column.
 

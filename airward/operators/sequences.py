@@ -15,7 +15,8 @@ def with_earlier_max(
     never fall as `order` rises, cuts each key into pieces that are scanned in parallel, and one
     summary row per piece carries the maximum on to the later ones.
 
-    Keys and `order` must not be null, and `order` must be unique within a key.
+    Keys and `order` must not be null, and `order` must be unique within a key. The rows are read
+    twice, so materialize them first if they are costly to compute.
     """
     pieces = [*keys, "_stretch"]
     rows = rows.withColumns({"_stretch": stretch, "_value": value})

@@ -10,6 +10,7 @@ from airward.operators.audits import row_counts
 from airward.operators.features import Extracts
 from airward.plans.patient_tables import build_features, build_manifest, cohort_folder
 from airward.plans.warehouse import Warehouse
+from airward.session import side_by_side
 from airward.sources import files, stored
 from airward.sources.manifest import read_manifest
 from airward.sources.topics import Topic
@@ -44,9 +45,10 @@ class Deployment:
             build_features(self.spark, source, self.features_dir, towns)
         else:
             log.info("Keeping the features and the cohort in %s", self.features_dir)
+        steps = [lambda: self.scoring.run(self.spark)]
         if new_patients or self._lacks(self.manifest_dir):
-            build_manifest(self.spark, self.features_dir, self.manifest_dir)
-        self.scoring.run(self.spark)
+            steps.append(lambda: build_manifest(self.spark, self.features_dir, self.manifest_dir))
+        side_by_side(self.spark, *steps)
         self.warehouse.run_cycle(self.scoring.output_dir, self.features_dir, now)
         return self.inventory()
 

@@ -21,6 +21,14 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that cannot be changed once the session is up.
+AT_START = {
+    # A stream that runs for months would otherwise keep the working files of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "airward", web_ui: bool = False) -> SparkSession:
     """A session with the library's defaults for whatever the cluster has left unset.
@@ -28,7 +36,8 @@ def get_session(app_name: str = "airward", web_ui: bool = False) -> SparkSession
     The master, the resources and the credentials for object stores come from the cluster. Spark's
     web page stays off unless asked for, because the plans that it shows can name patients.
     """
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=AT_START).config("spark.ui.enabled", web_ui)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in _unset(spark, DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

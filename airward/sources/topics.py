@@ -77,7 +77,9 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start: Position, restart_dir: str) -> DataFrame:
         """The messages from `start` on. Progress recorded in `restart_dir` overrides the start."""
-        return kafka_messages(spark.readStream.format("kafka").options(**self.source_options(start)).load())
+        reader = spark.readStream.format("kafka").options(**self.source_options(start))
+        # Spark cuts the offsets into even ranges, so the partition of a busy town is read by many tasks.
+        return kafka_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages, each at least once."""

@@ -21,6 +21,9 @@ from airward.session import materialize
 from airward.sources.stored import AppendTable, KeyedTable
 from airward.streaming.runner import start_into
 
+# A table with time in its key only grows, and a batch touches a sliver of it, so it is seldom copied.
+GROWING_TABLE_COPY_EVERY = 500
+
 
 class LiveTable(Protocol):
     """What the tables of this module have in common."""
@@ -57,7 +60,8 @@ class HourlyPollutants:
     """Air quality per location and hour straight from the topic, each event weighing the same."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, schemas.HOURLY_POLLUTANTS, ["location_id", "hour_start"])
+        keys = ["location_id", "hour_start"]
+        self.table = KeyedTable(spark, path, schemas.HOURLY_POLLUTANTS, keys, GROWING_TABLE_COPY_EVERY)
 
     def follow(self, messages: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start updating the table from a stream of topic messages."""
@@ -82,7 +86,7 @@ class ProviderReadings:
     """One reading per poll, paired from answers that may arrive any time apart and be revised."""
 
     def __init__(self, spark: SparkSession, path: str, geocodes: DataFrame) -> None:
-        self.table = KeyedTable(spark, path, schemas.POLLS, readings.POLL_KEY)
+        self.table = KeyedTable(spark, path, schemas.POLLS, readings.POLL_KEY, GROWING_TABLE_COPY_EVERY)
         self.geocodes = materialize(geocodes)
 
     def follow(self, payloads: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -90,11 +94,8 @@ class ProviderReadings:
 
         Failed polls are stored too, so that a revision can withdraw a reading as well as supply one.
         """
-
-        def write(answers: DataFrame, commit: int) -> None:
-            self.table.upsert(readings.resolve_polls(answers, self.geocodes), commit)
-
-        return start_into(readings.latest_answers(payloads), self.table.changes, write, continuous, "update")
+        polls = readings.resolve_polls(readings.latest_answers(payloads), self.geocodes)
+        return start_into(polls, self.table.changes, self.table.upsert, continuous, "update")
 
     def read(self) -> DataFrame:
         """The polls that have a reading now."""
