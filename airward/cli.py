@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airward import schemas
 from airward.models import aqi, emergency
 from airward.operators import audits, events, geocoding, locations
-from airward.operators.recency import latest_time
 from airward.operators.records import LOOKBACK_DAYS
 from airward.plans import backfills, pages, patient_tables, weather_feed
 from airward.plans.bootstrap import Deployment
@@ -24,7 +23,8 @@ from airward.sources import files, stored
 from airward.sources.extracts import CsvExport, read_towns
 from airward.sources.geocache import read_cache_files
 from airward.sources.manifest import read_locations_to_poll
-from airward.sources.topics import open_topic, parquet_stream
+from airward.sources.staging import parquet_stream
+from airward.sources.topics import open_topic
 from airward.streaming import live_tables
 from airward.streaming.scoring import ScoringStream
 
@@ -201,22 +201,21 @@ def start(
 @command
 def backfill(spark: SparkSession, *, messages: str, cohort_dir: str, output_dir: str) -> None:
     """Score archived messages in batch, and store each term's share per patient and day."""
-    cohort = stored.read(spark, cohort_dir, schemas.FEATURES)
+    cohort = stored.read_complete(spark, cohort_dir, schemas.FEATURES)
     backfills.backfill_components(stored.read(spark, messages, schemas.MESSAGES), cohort, output_dir)
 
 
 @command
 def rescore(spark: SparkSession, *, warehouse: str, cohort_dir: str, output_dir: str) -> DataFrame:
     """Write the history as scored with a rebuilt cohort to a new fact table."""
-    cohort = stored.read(spark, cohort_dir, schemas.FEATURES)
+    cohort = stored.read_complete(spark, cohort_dir, schemas.FEATURES)
     return backfills.rescore(Warehouse(spark, warehouse).facts.read(), cohort, output_dir).changes
 
 
 @command
 def train_aqi(spark: SparkSession, *, messages: str, model_dir: str) -> None:
     """Learn AQI from the other measures of archived messages, and report the held-out error."""
-    archive = stored.read(spark, messages, schemas.MESSAGES)
-    aqi.learn(events.decode(archive), latest_time(archive), model_dir)
+    aqi.learn(stored.read(spark, messages, schemas.MESSAGES), model_dir)
 
 
 @command
@@ -235,7 +234,7 @@ def train_emergency(spark: SparkSession, *, input_dir: str, towns: str, model_di
 @command
 def predict_emergency(spark: SparkSession, *, features_dir: str, model_dir: str, output_dir: str) -> None:
     """Write a feature table with a saved model's chance of an emergency for each patient."""
-    features = stored.read(spark, features_dir, schemas.FEATURES)
+    features = stored.read_complete(spark, features_dir, schemas.FEATURES)
     stored.create(emergency.with_probability(features, emergency.load(model_dir)), output_dir)
 
 

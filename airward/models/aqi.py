@@ -5,16 +5,17 @@ all of that where a straight line does not.
 """
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airward.operators.events import POSITION
+from airward.operators.events import POSITION, decode
+from airward.operators.recency import latest_time
 from airward.schemas import MEASURES
-from airward.session import materialize
+from airward.session import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -54,22 +55,22 @@ def load(model_dir: str) -> RandomForestRegressionModel:
     return RandomForestRegressionModel.load(model_dir)
 
 
-def learn(events: DataFrame, now: datetime, model_dir: str) -> DataFrame:
-    """Train on all but the last hours, save the model, and predict for every event that has PM2.5.
+def learn(messages: DataFrame, model_dir: str) -> DataFrame:
+    """Train on all but a topic's last hours, save the model, and predict for every event that has PM2.5.
 
     row_use tells whether an event served to 'train' or to 'test', or is one to 'fill'.
     """
     row_use = (
         F.when(F.col("aqi").isNull(), "fill")
-        .when(F.col("kafka_timestamp") >= now - HELD_OUT, "test")
+        .when(F.col("kafka_timestamp") >= latest_time(messages) - HELD_OUT, "test")
         .otherwise("train")
     )
-    usable = events.where(F.col("pm25").isNotNull())
+    usable = decode(messages, MEASURES).where(F.col("pm25").isNotNull())
     rows = materialize(usable.select(*POSITION, row_use.alias("row_use"), *MEASURES))
     model = train(rows.where(F.col("row_use") == "train"))
-    model.save(model_dir)
     predicted = with_predicted_aqi(rows, model)
     error = F.avg(F.abs(F.col("predicted_aqi") - F.col("aqi")))
-    held_out = predicted.where(F.col("row_use") == "test").agg(F.count("*"), error).first()
+    test_error = predicted.where(F.col("row_use") == "test").agg(F.count("*"), error)
+    _, held_out = side_by_side(rows.sparkSession, lambda: model.save(model_dir), test_error.first)
     log.info("Mean absolute AQI error on %d held-out events: %s", *held_out)
     return predicted

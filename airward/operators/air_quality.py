@@ -16,6 +16,7 @@ from airward.functions.times import DAY, HOUR, period_number, utc_hour
 from airward.operators.ranking import top
 from airward.operators.recency import since
 from airward.operators.sequences import with_earlier_max
+from airward.session import working_table
 
 
 class Pollutant(NamedTuple):
@@ -135,13 +136,12 @@ def episodes(scores: DataFrame, limit: float = EPISODE_PM25) -> DataFrame:
     """
     observation = ["location_id", "event_time"]
     measured = scores.where(F.col("event_time").isNotNull() & F.col("pm25").isNotNull())
-    observations = measured.groupBy(*observation).agg(F.max("pm25").alias("reading"))
+    observations = working_table(measured.groupBy(*observation).agg(F.max("pm25").alias("reading")))
     clean_time = F.when(F.col("reading") <= limit, F.col("event_time"))
-    polluted = with_earlier_max(
-        observations, "last_clean", clean_time, ["location_id"], "event_time", period_number("event_time", HOUR)
-    ).where(F.col("reading") > limit)
+    hour = period_number("event_time", HOUR)
+    placed = with_earlier_max(observations, "last_clean", clean_time, ["location_id"], "event_time", hour)
     # Wrapped in a struct, the null of a location's first episode can be joined on like any time.
-    polluted = polluted.withColumn("episode", F.struct("last_clean"))
+    polluted = working_table(placed.where(F.col("reading") > limit).withColumn("episode", F.struct("last_clean")))
 
     episode = ["location_id", "episode"]
     extents = polluted.groupBy(*episode).agg(

@@ -1,14 +1,17 @@
 """Weather events on the wire: encoding, decoding and their weather score."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airward.functions import scoring
 from airward.functions.places import blank_to_null
 from airward.functions.times import iso_text, parse_instant
 from airward.operators.documents import with_json_object
-from airward.operators.shaping import computed_once, look_up
-from airward.schemas import WEATHER_EVENT
+from airward.operators.shaping import computed_once
+from airward.schemas import MEASURES, WEATHER_EVENT
 
 # The source tag of events that are made from provider readings.
 PROVIDER_SOURCE = "open-meteo"
@@ -16,14 +19,16 @@ PROVIDER_SOURCE = "open-meteo"
 POSITION = ("kafka_partition", "kafka_offset")
 KEPT_VERDICTS = ("ok", "no_time")
 
+ALL_DETAILS = tuple(WEATHER_EVENT.names)
+ID_AND_MEASURES = ("event_id", *MEASURES)
+
 
-def encode(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """The readings of known locations as JSON messages keyed by location."""
+def encode(readings: DataFrame) -> DataFrame:
+    """Readings that have their city, state and zip, as JSON messages keyed by location."""
     written = {name: blank_to_null(F.col(name)) for name in ("city", "state", "zip")}
     written |= {"event_time": iso_text("event_time"), "source": F.lit(PROVIDER_SOURCE)}
-    event = F.struct(*[written.get(name, F.col(name)).alias(name) for name in WEATHER_EVENT.names])
-    places = locations.select("location_id", "city", "state", "zip")
-    return look_up(readings, places, "location_id", how="inner").select(
+    event = F.struct(*[written[name].alias(name) if name in written else name for name in WEATHER_EVENT.names])
+    return readings.select(
         F.col("location_id").alias("message_key"),
         "polled_at",
         "event_id",
@@ -33,13 +38,18 @@ def encode(readings: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _with_event(messages: DataFrame) -> DataFrame:
-    return with_json_object(messages, "event", F.col("message_value"), WEATHER_EVENT)
+def _with_event(messages: DataFrame, details: Collection[str]) -> DataFrame:
+    fields = [field for field in WEATHER_EVENT if field.name in ("event_time", "location_id", *details)]
+    return with_json_object(messages, "event", F.col("message_value"), T.StructType(fields))
+
 
+def decode(messages: DataFrame, details: Collection[str] = ALL_DETAILS) -> DataFrame:
+    """Typed events from the messages that are a JSON object with a location. Never raises.
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Typed events from the messages that are a JSON object with a location. Never raises."""
-    located = _with_event(messages).select(*POSITION, "kafka_timestamp", "event.*").where("location_id IS NOT NULL")
+    Each has its position, arrival, time and location. Of the other fields only `details` are parsed.
+    """
+    events = _with_event(messages, details).select(*POSITION, "kafka_timestamp", "event.*")
+    located = events.where(F.isnotnull("location_id"))
     return computed_once(located, "event_time", parse_instant(F.col("event_time")))
 
 
@@ -52,7 +62,7 @@ def with_verdict(messages: DataFrame) -> DataFrame:
         .when(parse_instant(F.col("event.event_time")).isNull(), "no_time")
         .otherwise("ok")
     )
-    return _with_event(messages).withColumn("verdict", verdict).drop("event")
+    return _with_event(messages, details=()).withColumn("verdict", verdict).drop("event")
 
 
 def with_weather_scores(events: DataFrame) -> DataFrame:

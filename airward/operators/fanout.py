@@ -9,12 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airward.operators.events import POSITION, with_weather_scores
+from airward.operators.events import ID_AND_MEASURES, POSITION, decode, with_weather_scores
 from airward.operators.scores import patient_factors, rescored, with_final_score
-from airward.schemas import MEASURES
 from airward.session import materialize
 
 # The largest cohort that is broadcast, and what a row is taken to weigh beyond its text.
@@ -37,6 +36,11 @@ SPLIT_BUSY_TOWNS = {
 _BLOCK_KEY = ["location_id", "_block"]
 
 
+def _task_count(spark: SparkSession) -> int:
+    """As many tasks as the cluster has set for a shuffle, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
+
+
 class ScoringCohort:
     """A cohort fixed at one moment, measured and laid out for joining with events.
 
@@ -86,20 +90,20 @@ class ScoringCohort:
 
     def _pair_with(self, events: DataFrame) -> DataFrame:
         if self.is_broadcast:
-            # A topic keeps a town's events together; dealing them out evens the output per task.
-            tasks = events.sparkSession.sparkContext.defaultParallelism
-            return events.repartition(tasks, *POSITION).join(F.broadcast(self._laid_out()), "location_id")
+            return events.join(F.broadcast(self._laid_out()), "location_id")
         every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
         copies = self._with_block_count(events).withColumn("_block", every_block)
         return copies.join(self._laid_out().hint("merge"), _BLOCK_KEY).drop("_block", "_blocks")
 
-    def score(self, events: DataFrame) -> DataFrame:
-        """One row per decoded event and patient of its town, with every term of the final score.
+    def score(self, messages: DataFrame) -> DataFrame:
+        """One row per event among the topic messages and patient of its town, with every term of the score.
 
         The weather is scored before the join, once per event. Works on tables and on streams.
         """
-        needed = events.select(*POSITION, "kafka_timestamp", "event_id", "event_time", "location_id", *MEASURES)
-        scored = with_final_score(self._pair_with(with_weather_scores(needed)))
+        if self.is_broadcast:
+            # A topic keeps a town's messages together; dealing them out evens the output per task.
+            messages = messages.repartition(_task_count(messages.sparkSession), *POSITION)
+        scored = with_final_score(self._pair_with(with_weather_scores(decode(messages, ID_AND_MEASURES))))
         return scored.withColumn("cohort_date", F.lit(self.built_for).cast("date"))
 
     def rescore(self, facts: DataFrame) -> DataFrame:

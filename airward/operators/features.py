@@ -13,7 +13,7 @@ from airward.functions.places import location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy, records
 from airward.operators.patients import is_legacy, residents, with_age
-from airward.operators.ranking import without_copies
+from airward.operators.ranking import first_per_key, without_copies
 from airward.operators.records import AsOf
 from airward.operators.shaping import look_up
 
@@ -61,6 +61,12 @@ def cohort(features: DataFrame) -> DataFrame:
     return features.where(scoring.in_cohort())
 
 
+def one_per_patient(features: DataFrame) -> DataFrame:
+    """Each identified patient's row of the newest build, and of several legacy lines the most at risk."""
+    order = [F.desc("last_updated"), F.desc("ehr_risk_score"), "location_id", "age"]
+    return first_per_key(features.where(F.isnotnull("patient_id")), ["patient_id"], order)
+
+
 def level_summary(features: DataFrame) -> DataFrame:
     """Patients and cohort members for each record level and for 'all', from a single pass."""
     groups = {level: F.col("ehr_risk_level") == level for level in scoring.LEVELS} | {"all": F.lit(True)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from airward.functions.scoring import at_level
 from airward.operators import scores, sketches
-from airward.operators.events import decode
 from airward.operators.fanout import SPLIT_BUSY_TOWNS, ScoringCohort
 from airward.operators.recency import dated
 from airward.schemas import SCORES
@@ -33,7 +32,7 @@ def _replace_days(rows: DataFrame, folder: str) -> DataFrame:
 
 def backfill_components(messages: DataFrame, cohort: DataFrame, output_dir: str) -> DataFrame:
     """Score retained messages as the stream would, and store each term's share per patient and day."""
-    scored = ScoringCohort(cohort).score(decode(messages))
+    scored = ScoringCohort(cohort).score(messages)
     with defaults(messages.sparkSession, SPLIT_BUSY_TOWNS):
         return _replace_days(scores.daily_components(scored), output_dir)
 

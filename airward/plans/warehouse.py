@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from airward import schemas
 from airward.functions.wording import lookup
 from airward.operators import alerts, audits, digest, locations, scores
-from airward.operators.features import level_moves
+from airward.operators.features import level_moves, one_per_patient
 from airward.operators.recency import latest_time
 from airward.session import materialize, side_by_side
-from airward.sources import files, stored
+from airward.sources import files, staging, stored
 from airward.sources.stored import AppendTable, KeyedTable
-from airward.streaming.loading import load_new_files, widened
+from airward.streaming.loading import load_new_files
 
 log = logging.getLogger(__name__)
 
@@ -68,20 +68,18 @@ class Warehouse:
         )
 
     def load_features(self, staged_dir: str, force: bool = False) -> bool:
-        """Replace the features with all staged files, matching columns by name in any case.
+        """Replace the features with those of all staged files, one row per patient.
 
         Unless forced, nothing is done if exactly these files were loaded last. Returns whether it loaded.
         """
-        data_files = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
-        listing = self.spark.read.format("binaryFile").options(**data_files).load(staged_dir)
-        stamp = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-        if stamp is None:
+        fingerprint = staging.fingerprint(self.spark, staged_dir)
+        if fingerprint is None:
             raise FileNotFoundError(f"No Parquet file is staged in {staged_dir}")
-        receipt = files.child(self.features_dir, f"_LOADED_{stamp}")
+        receipt = files.child(self.features_dir, f"_LOADED_{fingerprint}")
         if not force and files.exists(self.spark, receipt):
             return False
-        staged = self.spark.read.schema(widened(schemas.FEATURES)).options(**data_files).parquet(staged_dir)
-        stored.replace(staged.to(schemas.FEATURES), self.features_dir)
+        staged = staging.read_all(self.spark, staged_dir, schemas.FEATURES)
+        stored.replace(one_per_patient(staged), self.features_dir)
         files.touch(self.spark, receipt)
         return True
 
@@ -131,23 +129,31 @@ class Warehouse:
         tables = {"scores": self.facts.read(), "features": self.features(), "alerts": self.alerts.read()}
         return audits.row_counts(tables)
 
+    def _update_scores(self, staged_dir: str) -> None:
+        load_new_files(staged_dir, self.facts)
+        self.refresh_latest()
+
+    def _update_patients(self, staged_dir: str) -> None:
+        try:
+            self.load_features(staged_dir)
+        except FileNotFoundError:
+            # The stage is empty while a rebuild runs, which must not hold up the alerts.
+            if not files.is_complete(self.spark, self.features_dir):
+                raise
+            log.warning("Nothing is staged in %s; going on with the features loaded before", staged_dir)
+        self.refresh_locations()
+
     def run_cycle(self, staged_scores: str, staged_features: str, now: datetime | None = None) -> DataFrame:
         """Load what is staged, raise alerts and post the digest; return each table's gain and size.
 
         Alerts are drawn from the latest-score table, so a cycle's work follows the new rows and the
-        number of patients, not the length of the history. `now` defaults to the last arrival.
+        number of patients. Of the history only the row counts in the file footers are read, and the
+        arrival times if `now` is left to default to the last of them.
         """
         before = dict(self.row_counts().collect())
-
-        def scores_branch() -> None:
-            self.load_scores(staged_scores)
-            self.refresh_latest()
-
-        def patients_branch() -> None:
-            self.load_features(staged_features)
-            self.refresh_locations()
-
-        side_by_side(self.spark, scores_branch, patients_branch)
+        side_by_side(
+            self.spark, lambda: self._update_scores(staged_scores), lambda: self._update_patients(staged_features)
+        )
         now = now or latest_time(self.facts.read())
         self.raise_alerts(self.latest.read(), self.features(), now)
         self.post_digest(self.alerts.read(), now)

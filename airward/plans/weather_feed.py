@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airward.operators import audits, events, geocoding, locations, readings
 from airward.operators.shaping import look_up
-from airward.session import materialize
+from airward.session import materialize, side_by_side, working_table
 from airward.sources import stored
 from airward.sources.geocache import add_to_cache, read_cache_files
 from airward.sources.manifest import read_locations_to_poll
@@ -39,13 +39,17 @@ def refresh_cache(responses: DataFrame, cache_dir: str, start_from: DataFrame |
     They go to new files, so a failed run cannot harm what is cached. With `start_from`, the cache
     files of other pollers are merged instead, and the whole result is saved in `cache_dir`.
     """
-    in_place = start_from is None
-    cache_files = read_cache_files(responses.sparkSession, cache_dir) if in_place else start_from
-    geocodes = materialize(geocoding.merged_cache(cache_files, responses))
-    saved = add_to_cache(geocodes.where(F.col("origin") == "added") if in_place else geocodes, cache_dir)
-    unresolved = materialize(geocoding.unresolved(responses, geocodes))
-    names = [row.location_id for row in unresolved.orderBy("location_id").take(NAMES_IN_LOG)]
-    log.info("Saved %d locations; %d are unresolved, starting with %s", saved, unresolved.count(), names)
+    spark, in_place = responses.sparkSession, start_from is None
+    cache_files = read_cache_files(spark, cache_dir) if in_place else start_from
+    geocodes = working_table(geocoding.merged_cache(cache_files, responses))
+    unresolved = geocoding.unresolved(responses, geocodes)
+    saved, failed, first_failed = side_by_side(
+        spark,
+        lambda: add_to_cache(geocodes.where(F.col("origin") == "added") if in_place else geocodes, cache_dir),
+        unresolved.count,
+        lambda: [row.location_id for row in unresolved.orderBy("location_id").take(NAMES_IN_LOG)],
+    )
+    log.info("Saved %d locations; %d are unresolved, starting with %s", saved, failed, first_failed)
     return CacheRefresh(geocodes, unresolved)
 
 
@@ -59,10 +63,10 @@ def publish_events(
 ) -> Publication:
     """Publish one event for each successful poll of a manifest location, or with `dry_run` only make them."""
     places = locations.dimension(read_locations_to_poll(payloads.sparkSession, manifest_dir, min_patients))
-    wanted = look_up(readings.latest_answers(payloads), places, "location_id", how="left_semi")
-    polls = materialize(readings.resolve_polls(wanted, geocodes))
+    resolved = readings.resolve_polls(readings.latest_answers(payloads), geocodes)
+    polls = materialize(look_up(resolved, places.drop("lat", "lon"), "location_id", how="inner"))
     log.info("Polls by outcome: %s", dict(polls.groupBy("outcome").count().collect()))
-    messages = events.encode(readings.successful(polls), places)
+    messages = events.encode(readings.successful(polls))
     if not dry_run:
         topic.publish(messages)
     return Publication(messages, readings.failures(polls))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airward.operators import alerts, audits, digest, scores, sketches
-from airward.operators.events import decode
 from airward.operators.fanout import ScoringCohort
 from airward.operators.recency import latest_time
 from airward.plans import backfills
@@ -45,7 +44,7 @@ def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the scoring stream would write for the retained topic, computed in one batch."""
     tables = Tables(spark, data_dir)
-    return ScoringCohort(cohort_of(tables)).score(decode(tables.weather_messages)).select(SCORES.names)
+    return ScoringCohort(cohort_of(tables)).score(tables.weather_messages).select(SCORES.names)
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,12 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's latest scores, then upsert the newly scored topic into them."""
     warehouse = new_warehouse(spark)
-    warehouse.latest.upsert(scores.current(Tables(spark, data_dir).score_history))
-    return warehouse.merge_latest(batch_risk_scores(spark, data_dir)).select(
+    _, arrivals = side_by_side(
+        spark,
+        lambda: warehouse.latest.upsert(scores.current(Tables(spark, data_dir).score_history)),
+        lambda: batch_risk_scores(spark, data_dir),
+    )
+    return warehouse.merge_latest(arrivals).select(
         *["patient_id", "event_id", "event_time", "kafka_timestamp", "location_id"],
         *["final_risk_score", "final_risk_level", "merge_action"],
     )

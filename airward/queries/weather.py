@@ -95,7 +95,8 @@ def weather_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's points for particulates, ozone, humidity and temperature."""
-    return events.with_weather_scores(weather_events_decoded(spark, data_dir)).select(
+    decoded = events.decode(Tables(spark, data_dir).weather_messages, events.ID_AND_MEASURES)
+    return events.with_weather_scores(decoded).select(
         *events.POSITION,
         *["event_id", "location_id", "aqi_score", "pm25_score", "particulate_score"],
         *["ozone_score", "humidity_score", "temp_score", "weather_risk_score"],
@@ -106,16 +107,16 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each town with cohort patients, whether its weather is fresh, stale or missing."""
     tables = Tables(spark, data_dir)
     messages = tables.weather_messages
-    return audits.coverage_gaps(events.decode(messages), cohort_of(tables), latest_time(messages))
+    return audits.coverage_gaps(events.decode(messages, details=()), cohort_of(tables), latest_time(messages))
 
 
 def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, whether events arrive on one partition, in order, once and promptly."""
-    return audits.topic_order(weather_events_decoded(spark, data_dir))
+    return audits.topic_order(events.decode(Tables(spark, data_dir).weather_messages, ["event_id"]))
 
 
 def learn_missing_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn AQI from the other measures, and predict it for every event that has PM2.5."""
     messages = Tables(spark, data_dir).weather_messages
-    predicted = aqi.learn(events.decode(messages), latest_time(messages), new_folder(spark, "aqi-model"))
+    predicted = aqi.learn(messages, new_folder(spark, "aqi-model"))
     return predicted.select(*events.POSITION, "row_use", "aqi", "predicted_aqi")

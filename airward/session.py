@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from airward.sources.files import child
+from airward.sources.files import child, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -87,6 +87,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that Spark plans later joins by the rows' real size."""
+    folder = new_folder(rows.sparkSession, "work")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together and return their results in order, or raise the first error."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -28,6 +28,13 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(files.literal(path))
 
 
+def read_complete(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table that must have been written to its end."""
+    if not files.is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} is missing or half written: it has no {files.SUCCESS_MARKER} marker")
+    return read(spark, folder, schema)
+
+
 def read_if_complete(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or no rows if it is missing or was left half written."""
     return read(spark, folder, schema) if files.is_complete(spark, folder) else empty(spark, schema)

@@ -11,30 +11,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airward.functions.wording import lookup
 from airward.operators.ranking import numbered
 from airward.schemas import MESSAGES
-from airward.sources import files, stored
+from airward.sources import files, staging, stored
 
 # Where a new stream starts: at either end of the topic, or at an offset in each partition.
 Position = Literal["earliest", "latest"] | dict[int, int]
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at or below a path as a stream, each file once; other files are ignored."""
-    if not files.exists(spark, path):
-        files.make_folder(spark, path)
-    # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
 def from_offsets(messages: DataFrame, offsets: dict[int, int]) -> DataFrame:
     """The messages from each partition's offset on. Partitions that are not listed are kept whole."""
     if not offsets:
@@ -99,8 +85,7 @@ class FolderTopic:
         """All messages that the topic holds now."""
         if not files.exists(spark, self.path):
             return stored.empty(spark, MESSAGES)
-        reader = spark.read.schema(MESSAGES).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-        return reader.parquet(self.path)
+        return staging.read_all(spark, self.path, MESSAGES)
 
     def offsets_at(self, spark: SparkSession, time: datetime | None = None) -> dict[int, int]:
         """Each partition's first offset that arrived at or after the time, else the offset past its end."""
@@ -119,7 +104,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, start: Position, restart_dir: str) -> DataFrame:
         """The messages from `start` on. Progress recorded in `restart_dir` overrides the start."""
-        messages = parquet_stream(spark, self.path, MESSAGES, self.files_per_batch)
+        messages = staging.parquet_stream(spark, self.path, MESSAGES, self.files_per_batch)
         return from_offsets(messages, self._first_offsets(spark, start, restart_dir))
 
     def publish(self, messages: DataFrame) -> None:

@@ -14,10 +14,10 @@ from airward import schemas
 from airward.functions.scoring import at_level
 from airward.functions.times import utc_hour
 from airward.operators import alerts, readings
-from airward.operators.events import POSITION, decode
+from airward.operators.events import ID_AND_MEASURES, POSITION, decode
 from airward.operators.recency import from_micros, since
 from airward.operators.scores import STANDING
-from airward.session import materialize
+from airward.session import working_table
 from airward.sources.stored import AppendTable, KeyedTable
 from airward.streaming.runner import start_into
 
@@ -65,13 +65,14 @@ class HourlyPollutants:
 
     def follow(self, messages: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start updating the table from a stream of topic messages."""
+        pollutants = ("pm25", "ozone", "aqi")
         hourly = (
-            decode(messages)
+            decode(messages, pollutants)
             .where(F.col("event_time").isNotNull())
             .groupBy("location_id", utc_hour("event_time").alias("hour_start"))
             .agg(
                 F.count("*").alias("events"),
-                *[F.avg(measure).alias(f"avg_{measure}") for measure in ("pm25", "ozone", "aqi")],
+                *[F.avg(measure).alias(f"avg_{measure}") for measure in pollutants],
                 F.max("aqi").alias("max_aqi"),
             )
         )
@@ -87,7 +88,7 @@ class ProviderReadings:
 
     def __init__(self, spark: SparkSession, path: str, geocodes: DataFrame) -> None:
         self.table = KeyedTable(spark, path, schemas.POLLS, readings.POLL_KEY, GROWING_TABLE_COPY_EVERY)
-        self.geocodes = materialize(geocodes)
+        self.geocodes = working_table(geocodes)
 
     def follow(self, payloads: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start updating the table from a stream of the provider's answers.
@@ -118,7 +119,7 @@ class DistinctEvents:
         event = F.struct(*arrival, *[name for name in self.table.schema.names if name not in arrival])
         lone_position = F.when(F.col("event_id").isNull(), F.concat_ws(":", *POSITION))
         first_seen = (
-            decode(messages)
+            decode(messages, ID_AND_MEASURES)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("event_id", lone_position.alias("lone_position"))
             .agg(F.min(event).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))

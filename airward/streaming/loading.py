@@ -1,16 +1,11 @@
-"""Loading staged Parquet files into warehouse tables."""
+"""Loading staged Parquet files into a table that only grows."""
 
-from pyspark.sql import types as T
-
-from airward import schemas
+from airward.sources.staging import parquet_stream, widened
 from airward.sources.stored import AppendTable
-from airward.sources.topics import parquet_stream
 from airward.streaming import runner
 
-
-def widened(schema: T.StructType) -> T.StructType:
-    """The schema with 64-bit integers, by which files with integers of either width can be read."""
-    return schemas.struct(**{f.name: schemas.LONG if f.dataType == schemas.INT else f.dataType for f in schema})
+# A backlog is loaded in commits of this many files, so that a failure loses little work.
+FILES_PER_COMMIT = 10_000
 
 
 def load_new_files(staged_dir: str, table: AppendTable) -> list[int]:
@@ -19,6 +14,6 @@ def load_new_files(staged_dir: str, table: AppendTable) -> list[int]:
     Columns are matched by name, whatever their case and order; a missing column loads as null.
     """
     before = set(table.finished())
-    staged = parquet_stream(table.spark, staged_dir, widened(table.schema))
+    staged = parquet_stream(table.spark, staged_dir, widened(table.schema), FILES_PER_COMMIT)
     runner.start_into(staged, table, table.append, continuous=False).awaitTermination()
     return [commit for commit in table.finished() if commit not in before]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airward.operators.recency import from_micros
-from airward.sources.topics import parquet_stream
+from airward.sources.staging import parquet_stream
 
 
 def time_slices(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:

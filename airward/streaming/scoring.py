@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airward import schemas
-from airward.operators.events import decode
 from airward.operators.fanout import BROADCAST_BYTES, SPLIT_BUSY_TOWNS, ScoringCohort
 from airward.session import defaults
 from airward.sources import stored
@@ -49,12 +48,12 @@ class ScoringStream:
         A continuous stream has many small batches and keeps the cohort in memory between them. One
         that drains a backlog has few large ones, in which the events of a busy town are split up.
         """
-        patients = stored.read(spark, self.cohort_dir, schemas.FEATURES)
+        patients = stored.read_complete(spark, self.cohort_dir, schemas.FEATURES)
         cohort = ScoringCohort(patients, CONTINUOUS_BROADCAST_BYTES if continuous else BROADCAST_BYTES)
         log.info("Scoring against %d cohort patients, built for %s", cohort.size, cohort.built_for)
         with cohort.kept_in_memory() if continuous else nullcontext():
-            events = decode(self.topic.stream(spark, self.start, self.restart_dir))
-            writer = cohort.score(events).select(OUTPUT.names).writeStream.format("parquet")
+            messages = self.topic.stream(spark, self.start, self.restart_dir)
+            writer = cohort.score(messages).select(OUTPUT.names).writeStream.format("parquet")
             with defaults(spark, SPLIT_BUSY_TOWNS):
                 query = runner.start(spark, writer.option("path", self.output_dir), self.restart_dir, continuous)
             try:

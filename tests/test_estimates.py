@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airward.models import aqi, emergency
 from airward.operators import events, legacy, sketches
-from airward.operators.recency import latest_time
 from airward.operators.records import latest_encounter_date
 from airward.plans import backfills
 from airward.queries import records, warehouse, weather
@@ -87,8 +86,7 @@ def test_a_location_in_several_files_counts_once(spark):
 
 
 def test_the_aqi_model_beats_a_line_on_held_out_events_and_is_saved(sample, tmp_path):
-    messages = sample.weather_messages
-    predicted = aqi.learn(events.decode(messages), latest_time(messages), f"{tmp_path}/model")
+    predicted = aqi.learn(sample.weather_messages, f"{tmp_path}/model")
     rows = predicted.toPandas()
     train, test = (rows[rows.row_use == use] for use in ("train", "test"))
     assert len(train) >= 1000 and len(test) >= 200

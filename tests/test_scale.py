@@ -41,7 +41,7 @@ def test_a_cohort_too_large_to_broadcast_scores_the_same(odd, as_if_large):
     cohort = session.materialize(cohort_of(odd))
     small, large = ScoringCohort(cohort), ScoringCohort(cohort, broadcast_bytes=100, block_rows=2)
     assert small.is_broadcast and not large.is_broadcast
-    events, columns = decode(odd.weather_messages), schemas.SCORES.names
+    events, columns = odd.weather_messages, schemas.SCORES.names
     expected = small.score(events).select(columns).toArrow()
     assert_same(large.score(events).select(columns), expected)
     with large.kept_in_memory():
@@ -51,7 +51,7 @@ def test_a_cohort_too_large_to_broadcast_scores_the_same(odd, as_if_large):
 
 def test_one_event_in_a_crowded_town_is_scored_by_many_tasks(spark, as_if_large):
     patients = table(spark, schemas.FEATURES, [cohort_patient(f"p{number}") for number in range(3000)])
-    event = decode(table(spark, schemas.MESSAGES, [message(0, {"location_id": "alder_ma"})]))
+    event = table(spark, schemas.MESSAGES, [message(0, {"location_id": "alder_ma"})])
     scored = ScoringCohort(patients, broadcast_bytes=0, block_rows=30).score(event)
     assert scored.count() == 3000
     assert largest_task_share(scored, "patient_id") < 0.25

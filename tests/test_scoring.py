@@ -6,7 +6,7 @@ import pytest
 
 from airward import schemas
 from airward.operators import features
-from airward.operators.events import decode, with_weather_scores
+from airward.operators.events import with_weather_scores
 from airward.operators.fanout import ScoringCohort
 from airward.operators.features import Extracts
 from airward.operators.records import AsOf, Snapshots
@@ -72,7 +72,7 @@ def test_final_score_adds_interaction_and_sensitivity(spark):
         cohort_patient("both", ehr_risk_score=25, has_asthma=1, has_copd=1, has_emphysema=1),
     ]
     cohort = ScoringCohort(table(spark, schemas.FEATURES, patients))
-    scored = cohort.score(decode(table(spark, schemas.MESSAGES, messages)))
+    scored = cohort.score(table(spark, schemas.MESSAGES, messages))
     assert set(values(scored, "patient_id", "event_id", "final_risk_score", "final_risk_level")) >= {
         ("healthy", "clean", 0, "low"),
         ("healthy", "smoke", 8, "medium"),

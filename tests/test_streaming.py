@@ -1,6 +1,7 @@
 """Streams under late rows, restarts and crashes."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from airward import schemas
 from airward.sources import stored
+from airward.sources.staging import parquet_stream
 from airward.sources.stored import AppendTable, Commits
-from airward.sources.topics import FolderTopic, parquet_stream
+from airward.sources.topics import FolderTopic
 from airward.streaming import live_tables
 from airward.streaming.loading import load_new_files
 from airward.streaming.replay import time_slices
@@ -109,8 +111,7 @@ def test_a_rebuilt_cohort_takes_effect_at_the_next_start(spark, topic, scoring):
         rebuilt = [cohort_patient("p", ehr_risk_score=9, last_updated=date(2025, 2, 2))]
         stored.replace(table(spark, schemas.FEATURES, rebuilt), stream.cohort_dir)
         topic.deliver(event(0))
-        while not any(progress.numInputRows for progress in query.recentProgress):
-            query.processAllAvailable()
+        query.processAllAvailable()
     topic.deliver(event(1))
     stream.run(spark)
     assert values(stream.scored(spark), "kafka_offset", "final_risk_score", "cohort_date") == [
@@ -119,6 +120,16 @@ def test_a_rebuilt_cohort_takes_effect_at_the_next_start(spark, topic, scoring):
     ]
 
 
+def test_a_half_written_cohort_stops_the_start_before_any_message_is_used_up(spark, tmp_path, topic, scoring):
+    topic.deliver(event(0))
+    (tmp_path / "rebuilding/_temporary").mkdir(parents=True)
+    stream = scoring("earliest")
+    with pytest.raises(FileNotFoundError, match="half written"):
+        replace(stream, cohort_dir=f"{tmp_path}/rebuilding").run(spark)
+    stream.run(spark)
+    assert values(stream.scored(spark), "kafka_offset") == [0]
+
+
 def test_files_of_an_unfinished_batch_reach_neither_readers_nor_the_load(spark, tmp_path, topic, scoring):
     stream = scoring("earliest")
     topic.deliver(event(0))

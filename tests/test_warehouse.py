@@ -11,7 +11,7 @@ from airward import schemas
 from airward.operators import scores
 from airward.plans import backfills
 from airward.plans.warehouse import Warehouse, create_current_view
-from airward.streaming.loading import widened
+from airward.sources.staging import widened
 from tests.helpers import NOW, ago, arrow_table, assert_same, cohort_patient, dicts, message, score, table, values
 
 
@@ -59,6 +59,14 @@ def test_a_reload_leaves_nothing_of_the_older_build(warehouse, tmp_path):
     assert values(warehouse.refresh_locations(), "location_id") == ["stays_ma"]
 
 
+def test_a_patient_who_is_staged_twice_is_loaded_once(warehouse, tmp_path):
+    for month, points in ((1, 9), (2, 4)):
+        build = [cohort_patient(name, ehr_risk_score=points, last_updated=date(2025, month, 1)) for name in ("p", None)]
+        stage(tmp_path / f"staged/{month}.parquet", schemas.FEATURES, build * 2)
+    warehouse.load_features(f"{tmp_path}/staged")
+    assert values(warehouse.features(), "patient_id", "ehr_risk_score") == [("p", 4)]
+
+
 def test_an_empty_stage_does_not_wipe_the_features(warehouse, tmp_path):
     stage(tmp_path / "staged/1.parquet", schemas.FEATURES, [cohort_patient("p")])
     warehouse.load_features(f"{tmp_path}/staged")
@@ -132,6 +140,16 @@ def test_a_repeated_cycle_adds_nothing(cycle, warehouse, tmp_path):
     assert posted["body"].endswith(warehouse.dashboard_url)
 
 
+def test_alerts_go_on_while_the_features_are_being_rebuilt(cycle, warehouse, tmp_path):
+    def cycle_without_features():
+        return values(warehouse.run_cycle(f"{tmp_path}/scores", f"{tmp_path}/not_yet"), "*")
+
+    with pytest.raises(FileNotFoundError, match="No Parquet file"):
+        cycle_without_features()
+    warehouse.load_features(f"{tmp_path}/features")
+    assert cycle_without_features() == [("alerts", 1, 1), ("features", 0, 2), ("scores", 0, 3)]
+
+
 def test_a_cycle_that_fails_at_each_step_in_turn_ends_with_the_same_totals(cycle, monkeypatch):
     def fail(*_):
         raise OSError("machine lost")
