@@ -176,11 +176,7 @@ def reload_features(spark: SparkSession, *, warehouse: str, staged_features: str
 @command
 def refresh_pages(spark: SparkSession, *, warehouse: str, pages_dir: str, now: datetime | None = None) -> None:
     """Write the frames of the overview, weather and patient pages."""
-    store, now = Warehouse(spark, warehouse), now or _clock()
-    facts, current, features, places = store.facts.read(), store.latest.read(), store.features(), store.locations()
-    pages.refresh_overview(facts, features, places, store.alerts.read(), now, files.child(pages_dir, "overview"))
-    pages.refresh_weather(facts, current, places, now, files.child(pages_dir, "weather"))
-    pages.refresh_patients(current, features, files.child(pages_dir, "patients"))
+    pages.refresh_all(Warehouse(spark, warehouse), pages_dir, now or _clock())
 
 
 @command

@@ -47,10 +47,10 @@ def extract_profile(extracts: Extracts) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """The number of rows in each of the named tables."""
+def row_counts(tables: dict[str, DataFrame], *figures: Column) -> DataFrame:
+    """The number of rows in each of the named tables, after any other aggregates of them."""
     counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows"))
+        rows.agg(F.lit(name).alias("table_name"), *figures, F.count("*").alias("total_rows"))
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)

@@ -17,6 +17,7 @@ from airward.operators.recency import since
 from airward.operators.scores import newest_first, standings
 
 RISE_WINDOW = timedelta(hours=6)
+RECENT_EVENTS = 200
 
 CONDITION_NAMES = {"has_asthma": "Asthma", "has_copd": "COPD"}
 
@@ -99,7 +100,7 @@ def hourly_levels(scores: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def recent_events(scores: DataFrame, limit: int = 200) -> DataFrame:
+def recent_events(scores: DataFrame, limit: int = RECENT_EVENTS) -> DataFrame:
     """The newest scored rows, with their times in the viewers' zone."""
     return top(scores, [*newest_first(), F.desc("patient_id")], limit).select(
         "list_rank",

@@ -4,13 +4,16 @@ A refresh writes all frames of a page into one new commit folder, from one listi
 and one value of `now`. A reader of `latest_frames` thus never mixes frames of different moments.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airward.operators import air_quality, digest, explorer, population
+from airward.functions.times import DAY
+from airward.operators import air_quality, digest, explorer, population, scores
+from airward.operators.recency import since
+from airward.plans.warehouse import Warehouse
 from airward.session import materialize, side_by_side
 from airward.sources import files, stored
 from airward.sources.stored import Commits
@@ -82,8 +85,7 @@ def refresh_weather(
 
 
 def refresh_patients(current: DataFrame, features: DataFrame, page_dir: str) -> DataFrame:
-    """Write every patient's page and return its field and value rows."""
-    current = materialize(current)
+    """Write every patient's page and return its field and value rows. `current` is read three times."""
     return _publish(
         current.sparkSession,
         page_dir,
@@ -93,6 +95,23 @@ def refresh_patients(current: DataFrame, features: DataFrame, page_dir: str) ->
     )["patient_fields"]
 
 
+def _history_for_pages(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The condensed history, unless the last day is so quiet that the list of recent events reaches beyond it."""
+    facts, day_ago = warehouse.facts.read(), now - DAY
+    if since(facts, day_ago).limit(population.RECENT_EVENTS).count() < population.RECENT_EVENTS:
+        return facts
+    return warehouse.condensed.since(day_ago.astimezone(timezone.utc).date())
+
+
+def refresh_all(warehouse: Warehouse, pages_dir: str, now: datetime) -> None:
+    """Write the pages overview, weather and patients, from two days of scores and one older row per patient."""
+    facts, features, places = _history_for_pages(warehouse, now), warehouse.features(), warehouse.locations()
+    current = materialize(scores.current(facts))
+    refresh_overview(facts, features, places, warehouse.alerts.read(), now, files.child(pages_dir, "overview"))
+    refresh_weather(facts, current, places, now, files.child(pages_dir, "weather"))
+    refresh_patients(current, features, files.child(pages_dir, "patients"))
+
+
 def patient_page(spark: SparkSession, page_dir: str, patient_id: str) -> DataFrame:
     """One patient's fields. They are stored in id order, so Parquet statistics skip all other rows."""
     [fields] = latest_frames(spark, page_dir, "patient_fields")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airward import schemas
-from airward.functions.wording import lookup
 from airward.operators import alerts, audits, digest, locations, scores
 from airward.operators.features import level_moves, one_per_patient
 from airward.operators.recency import latest_time
+from airward.plans.condensed import CondensedHistory
 from airward.session import materialize, side_by_side
 from airward.sources import files, staging, stored
 from airward.sources.stored import AppendTable, KeyedTable
@@ -33,6 +33,7 @@ class Warehouse:
         self.dashboard_url = dashboard_url
         self.facts = AppendTable(spark, files.child(root, "scores"), schemas.SCORES, "event_time")
         self.latest = KeyedTable(spark, files.child(root, "latest_scores"), schemas.SCORES, ["patient_id"])
+        self.condensed = CondensedHistory(self.facts, files.child(root, "condensed_scores"))
         self.alerts = AppendTable(spark, files.child(root, "alerts"), schemas.ALERTS, "alert_time")
         self.features_dir = files.child(root, "features")
         self.locations_dir = files.child(root, "locations")
@@ -60,7 +61,7 @@ class Warehouse:
         Returns one row, computed only if used, with the rows loaded and the table's control totals.
         """
         loaded = F.col("commit").isin(load_new_files(staged_dir, self.facts))
-        return self.facts.read_with_commit(self.facts.finished()).agg(
+        return self.facts.read_with_commit().agg(
             F.count_if(loaded).alias("rows_loaded"),
             F.count("*").alias("total_rows"),
             F.max("event_time").alias("latest_event"),
@@ -124,39 +125,44 @@ class Warehouse:
             message.write.mode("overwrite").json(folder)
         return message
 
-    def row_counts(self) -> DataFrame:
-        """The sizes of the fact, feature and alert tables."""
-        tables = {"scores": self.facts.read(), "features": self.features(), "alerts": self.alerts.read()}
-        return audits.row_counts(tables)
-
-    def _update_scores(self, staged_dir: str) -> None:
-        load_new_files(staged_dir, self.facts)
+    def _update_scores(self, staged_dir: str) -> list[int]:
+        loads = load_new_files(staged_dir, self.facts)
         self.refresh_latest()
+        return loads
 
-    def _update_patients(self, staged_dir: str) -> None:
+    def _update_patients(self, staged_dir: str) -> bool:
         try:
-            self.load_features(staged_dir)
+            loaded = self.load_features(staged_dir)
         except FileNotFoundError:
             # The stage is empty while a rebuild runs, which must not hold up the alerts.
             if not files.is_complete(self.spark, self.features_dir):
                 raise
             log.warning("Nothing is staged in %s; going on with the features loaded before", staged_dir)
+            loaded = False
         self.refresh_locations()
+        return loaded
 
     def run_cycle(self, staged_scores: str, staged_features: str, now: datetime | None = None) -> DataFrame:
-        """Load what is staged, raise alerts and post the digest; return each table's gain and size.
+        """Load what is staged, raise alerts and post the digest; return each table's new and total rows.
 
         Alerts are drawn from the latest-score table, so a cycle's work follows the new rows and the
         number of patients. Of the history only the row counts in the file footers are read, and the
         arrival times if `now` is left to default to the last of them.
         """
-        before = dict(self.row_counts().collect())
-        side_by_side(
+        loads, has_new_features = side_by_side(
             self.spark, lambda: self._update_scores(staged_scores), lambda: self._update_patients(staged_features)
         )
-        now = now or latest_time(self.facts.read())
-        self.raise_alerts(self.latest.read(), self.features(), now)
-        self.post_digest(self.alerts.read(), now)
+        facts, features = self.facts.read_with_commit(), self.features()
+        now = now or latest_time(facts)
+        alert_commit = self.alerts.upcoming()
+        self.raise_alerts(self.latest.read(), features, now)
+        alert_log = self.alerts.read_with_commit()
+        self.post_digest(alert_log, now)
         log.info("Finished the warehouse cycle of %s", now)
-        gain = F.col("total_rows") - lookup(F.col("table_name"), before)
-        return materialize(self.row_counts().select("table_name", gain.alias("rows_added"), "total_rows"))
+
+        tables = {
+            "scores": facts.withColumn("is_new", F.col("commit").isin(loads)),
+            "features": features.withColumn("is_new", F.lit(has_new_features)),
+            "alerts": alert_log.withColumn("is_new", F.col("commit") == alert_commit),
+        }
+        return materialize(audits.row_counts(tables, F.count_if("is_new").alias("rows_added")))

@@ -11,7 +11,7 @@ from airward.operators.recency import latest_time
 from airward.operators.scores import current
 from airward.plans import pages
 from airward.queries.records import features_of, residents_of
-from airward.session import new_folder
+from airward.session import materialize, new_folder, side_by_side
 from airward.sources.tables import Tables
 
 
@@ -142,7 +142,11 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_patient_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every patient's profile and current snapshot as field and value rows."""
-    return pages.refresh_patients(*_current_and_features(spark, data_dir), new_folder(spark, "patient-page"))
+    tables = Tables(spark, data_dir)
+    latest, features = side_by_side(
+        spark, lambda: materialize(current(tables.score_history)), lambda: materialize(features_of(tables))
+    )
+    return pages.refresh_patients(latest, features, new_folder(spark, "patient-page"))
 
 
 def patient_list(

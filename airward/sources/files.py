@@ -38,7 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     file_system, location = _locate(spark, child(literal(folder), pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, a listing of any length comes over in one call.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

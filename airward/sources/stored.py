@@ -106,8 +106,9 @@ class AppendTable(Commits):
             self.finish(commit)
         return commit
 
-    def read_with_commit(self, commits: Sequence[int]) -> DataFrame:
-        """The rows of these commits, each with its number in a `commit` column."""
+    def read_with_commit(self, commits: Sequence[int] | None = None) -> DataFrame:
+        """The same as `read`, with each row's commit number in a `commit` column."""
+        commits = self.finished() if commits is None else commits
         folder_columns = schemas.struct(commit=schemas.LONG, **dict.fromkeys(self._split_by, schemas.DATE))
         schema = T.StructType([*self.schema, *folder_columns])
         if not commits:
@@ -117,7 +118,7 @@ class AppendTable(Commits):
 
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its commits. Later commits do not show in the result."""
-        return self.read_with_commit(self.finished() if commits is None else commits).drop("commit")
+        return self.read_with_commit(commits).drop("commit")
 
 
 class KeyedTable:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from airward import schemas
 from airward.operators import air_quality, explorer, locations, scores
 from airward.plans import pages
+from airward.plans.warehouse import Warehouse
 from airward.queries import catalog, dashboard, warehouse
 from airward.queries.records import features_of
 from airward.session import materialize
+from airward.sources import stored
 from tests.helpers import NOW, ago, assert_same, cohort_patient, dicts, score, table, values
 
 
@@ -26,11 +28,15 @@ def assert_frames_equal_queries(tables, page_dir, *names):
         assert_same(frame, expected.where("list_rank <= 10") if is_shortened else expected)
 
 
-def test_the_overview_page_holds_its_frames(odd, features, tmp_path):
-    pages.refresh_overview(odd.score_history, features, locations.dimension(features), odd.alert_log, NOW, str(tmp_path))
+def test_the_overview_page_holds_its_frames_when_made_from_the_condensed_history(spark, odd, features, tmp_path):
+    store = Warehouse(spark, f"{tmp_path}/warehouse")
+    store.take_over(odd.score_history, odd.alert_log)
+    store.refresh_locations(stored.create(features, store.features_dir))
+    pages.refresh_all(store, str(tmp_path), NOW)
+    assert (tmp_path / "warehouse/condensed_scores/before=2025-11-01").exists()
     charts = ["risk_distribution", "risk_trend_24h", "risk_map", "risk_by_condition_pivot"]
     lists = ["risk_weighted_exposure", "fastest_rising_patients", "recent_alerts", "recent_events"]
-    assert_frames_equal_queries(odd, str(tmp_path), *charts, *lists)
+    assert_frames_equal_queries(odd, f"{tmp_path}/overview", *charts, *lists)
 
 
 def test_a_failed_refresh_leaves_the_last_whole_page(spark, odd, features, tmp_path):

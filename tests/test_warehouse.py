@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from airward import schemas
-from airward.operators import scores
+from airward.operators import population, scores
+from airward.operators.recency import since
 from airward.plans import backfills
 from airward.plans.warehouse import Warehouse, create_current_view
 from airward.sources.staging import widened
@@ -97,6 +98,27 @@ def test_merging_load_by_load_ends_like_the_view_over_all_rows(spark, warehouse,
     assert_same(warehouse.latest.read().select(schemas.SCORES.names), spark.sql("SELECT * FROM newest"))
 
 
+def test_the_condensed_history_answers_like_the_whole_one_despite_late_loads(warehouse, odd):
+    assert warehouse.condensed.since(NOW.date()).count() == 0
+    # Every load holds rows of all days. The present moves on, stands still and finally goes back.
+    for load, days_back in enumerate([6, 0, 0, 1]):
+        warehouse.facts.append(odd.score_history.where(f"pmod(hash(event_id), 4) = {load}"))
+        now, day_ago = ago(days=days_back), ago(days=days_back + 1)
+        whole, condensed = warehouse.facts.read(), warehouse.condensed.since(day_ago.date())
+        assert_same(population.movements(condensed, now), population.movements(whole, now))
+        assert_same(since(condensed, day_ago), since(whole, day_ago))
+        assert condensed.count() < whole.count()
+
+
+def test_a_condensed_day_is_never_read_again(spark, warehouse, tmp_path):
+    warehouse.facts.append(table(spark, schemas.SCORES, [score("p", 1, ago(days=9)), score("p", 2, NOW)]))
+    warehouse.condensed.since(ago(days=2).date())
+    # Spoilt on purpose: opening this file would fail the test.
+    [old_file] = (tmp_path / "warehouse/scores").glob(f"*/event_date={ago(days=9).date()}/*.parquet")
+    old_file.write_text("unreadable")
+    assert values(warehouse.condensed.since(NOW.date()), "final_risk_score") == [1, 2]
+
+
 def test_alerts_respect_the_quiet_period_and_are_not_raised_twice(spark, warehouse):
     last_alerts = {"quiet": ago(hours=24), "due": ago(hours=24, microseconds=1), None: NOW}
     log = [{"patient_id": patient, "alert_time": time} for patient, time in last_alerts.items()]
