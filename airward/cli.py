@@ -49,20 +49,16 @@ def build_features(
     lookback_days: int = LOOKBACK_DAYS,
     reference_date: date | None = None,
     lenient: bool = False,
-    single_line: bool = False,
 ) -> None:
     """Turn CSV extracts into the scored feature table, with the cohort beside it."""
-    extracts = CsvExport(spark, input_dir, multiline=not single_line).extracts()
     dictionary = read_towns(spark, towns)
-    patient_tables.build_features(spark, extracts, output_dir, dictionary, lookback_days, reference_date, lenient)
+    patient_tables.build_features(spark, input_dir, output_dir, dictionary, lookback_days, reference_date, lenient)
 
 
 @command
-def build_baseline(
-    spark: SparkSession, *, input_dir: str, output_dir: str, run_date: date | None = None, single_line: bool = False
-) -> None:
+def build_baseline(spark: SparkSession, *, input_dir: str, output_dir: str, run_date: date | None = None) -> None:
     """Turn the patient and condition extracts into the coarse baseline table."""
-    patient_tables.build_baseline(spark, CsvExport(spark, input_dir, multiline=not single_line), output_dir, run_date)
+    patient_tables.build_baseline(spark, input_dir, output_dir, run_date)
 
 
 @command

@@ -9,12 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airward.operators.events import ID_AND_MEASURES, POSITION, decode, with_weather_scores
 from airward.operators.scores import patient_factors, rescored, with_final_score
-from airward.session import materialize
+from airward.session import materialize, partition_count
 
 # The largest cohort that is broadcast, and what a row is taken to weigh beyond its text.
 BROADCAST_BYTES = 48 * 1024**2
@@ -36,11 +36,6 @@ SPLIT_BUSY_TOWNS = {
 _BLOCK_KEY = ["location_id", "_block"]
 
 
-def _task_count(spark: SparkSession) -> int:
-    """As many tasks as the cluster has set for a shuffle, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
-
-
 class ScoringCohort:
     """A cohort fixed at one moment, measured and laid out for joining with events.
 
@@ -56,6 +51,7 @@ class ScoringCohort:
         self.is_broadcast = size_bytes <= broadcast_bytes
         self._block_rows = max(block_rows, math.ceil(self.size / MAX_CROWDED_TOWNS))
         self._patients = patients.drop("last_updated")
+        self._partitions = partition_count(cohort.sparkSession)
         self._cached: DataFrame | None = None
 
     @cached_property
@@ -80,7 +76,7 @@ class ScoringCohort:
         """Cache the cohort for many small batches, partitioned so that only the events move in each."""
         patients = self._laid_out()
         if not self.is_broadcast:
-            patients = patients.repartition(*_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
+            patients = patients.repartition(self._partitions, *_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
         self._cached = patients.cache()
         try:
             yield
@@ -102,7 +98,7 @@ class ScoringCohort:
         """
         if self.is_broadcast:
             # A topic keeps a town's messages together; dealing them out evens the output per task.
-            messages = messages.repartition(_task_count(messages.sparkSession), *POSITION)
+            messages = messages.repartition(self._partitions, *POSITION)
         scored = with_final_score(self._pair_with(with_weather_scores(decode(messages, ID_AND_MEASURES))))
         return scored.withColumn("cohort_date", F.lit(self.built_for).cast("date"))
 

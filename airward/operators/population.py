@@ -41,6 +41,7 @@ def distribution(current: DataFrame) -> DataFrame:
     """Patients at each current level, with their share of all."""
     order = {level: place for place, level in enumerate(LEVELS, start=1)}
     per_level = current.groupBy("final_risk_level").agg(F.count("*").alias("patient_count"))
+    # The window sees one row per level.
     everybody = F.sum("patient_count").over(Window.partitionBy())
     return per_level.select(
         "final_risk_level",

@@ -9,6 +9,7 @@ from airward.functions import scoring
 from airward.operators.events import with_weather_scores
 from airward.operators.ranking import first_per_key
 from airward.operators.recency import dated
+from airward.operators.shaping import look_up
 from airward.schemas import SCORES
 
 # Of two scored rows the newer is the one that is greater in these columns, nulls being least.
@@ -93,7 +94,7 @@ def rescored(scores: DataFrame, factors: DataFrame) -> DataFrame:
     `factors` are the cohort's `patient_factors`. Other patients get the level 'dropped' and no score.
     """
     kept = scores.withColumnsRenamed({"final_risk_score": "old_score", "final_risk_level": "old_level"})
-    pairs = with_weather_scores(kept.join(factors, "patient_id", "left"))
+    pairs = with_weather_scores(look_up(kept, factors, "patient_id"))
     level = F.when(F.col("ehr_risk_score").isNull(), "dropped").otherwise(F.col("final_risk_level"))
     return (
         with_final_score(pairs)

@@ -21,8 +21,9 @@ log = logging.getLogger(__name__)
 
 def create_current_view(facts: DataFrame, name: str = "current_scores") -> DataFrame:
     """Make each patient's latest row of the fact table available to SQL under that name."""
-    scores.current(facts).createOrReplaceTempView(name)
-    return facts.sparkSession.table(name)
+    current = scores.current(facts)
+    current.createOrReplaceTempView(name)
+    return current
 
 
 class Warehouse:

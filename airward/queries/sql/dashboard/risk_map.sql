@@ -2,7 +2,8 @@
 SELECT
     location_id, city, state,
     round(sum(score) * 100 / count(*)) / 100 AS avg_risk_score,
-    CASE WHEN sum(score) >= 18 * count(*) THEN 'high' WHEN sum(score) >= 8 * count(*) THEN 'medium' ELSE 'low' END AS dominant_risk,
+    CASE WHEN sum(score) >= 18 * count(*) THEN 'high' WHEN sum(score) >= 8 * count(*) THEN 'medium'
+        ELSE 'low' END AS dominant_risk,
     count(*) AS patient_count,
     count(*) FILTER (final_risk_level = 'high') AS high_count,
     count(*) FILTER (final_risk_level = 'medium') AS medium_count,

@@ -4,7 +4,8 @@ SELECT
     count(*) AS patient_count,
     count(*) FILTER (had_emergency) AS emergency_patients,
     emergency_patients / patient_count AS emergency_rate,
-    sum(emergency_patients) OVER (ORDER BY ehr_risk_score DESC) / nullif(sum(emergency_patients) OVER (), 0) AS caught_share
+    sum(emergency_patients) OVER (ORDER BY ehr_risk_score DESC)
+        / nullif(sum(emergency_patients) OVER (), 0) AS caught_share
 FROM (
     SELECT *, EXISTS (
         FROM encounters

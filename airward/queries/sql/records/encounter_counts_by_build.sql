@@ -2,7 +2,8 @@
 SELECT
     build,
     patient AS patient_id,
-    count(*) FILTER (upper(description) LIKE '%EMERGENCY HOSPITAL ADMISSION FOR ASTHMA%') AS asthma_emergency_admission_count,
+    count(*) FILTER (upper(description) LIKE '%EMERGENCY HOSPITAL ADMISSION FOR ASTHMA%')
+        AS asthma_emergency_admission_count,
     count(*) FILTER (upper(description) LIKE '%EMERGENCY%') AS emergency_encounter_count,
     count(*) FILTER (regexp_matches(upper(description), 'INPATIENT|HOSPITAL ADMISSION')) AS hospital_admission_count,
     count(*) FILTER (upper(description) LIKE '%ASTHMA FOLLOW%') AS asthma_followup_count,

@@ -1,4 +1,5 @@
--- uses: town_residents, legacy_residents, builds, condition_flags_by_build, encounter_counts_by_build, medication_flags_by_build
+-- uses: town_residents, legacy_residents, builds
+-- uses: condition_flags_by_build, encounter_counts_by_build, medication_flags_by_build
 WITH people AS (
     SELECT *, unnest((SELECT list(build) FROM builds)) AS build
     FROM (SELECT 'modern' AS layout, * FROM town_residents UNION ALL SELECT 'legacy', * FROM legacy_residents)

@@ -1,4 +1,5 @@
--- uses: town_residents, respiratory_cohort, build_location_manifest, stream_risk_scores, refresh_dim_location, merge_current_scores
+-- uses: town_residents, respiratory_cohort, build_location_manifest
+-- uses: stream_risk_scores, refresh_dim_location, merge_current_scores
 WITH facts AS (FROM score_history UNION ALL FROM stream_risk_scores),
 quiet AS (FROM alert_log WHERE alert_time >= (SELECT max(kafka_timestamp) FROM facts) - INTERVAL 24 HOURS)
 SELECT 'features' AS artifact, count(*) AS total_rows FROM town_residents

@@ -9,5 +9,6 @@ SELECT
 FROM (SELECT *, true AS is_stored FROM current_scores UNION ALL SELECT *, false FROM stream_risk_scores)
 QUALIFY row_number() OVER (
     PARTITION BY patient_id
-    ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST, kafka_timestamp DESC, final_risk_score DESC, is_stored DESC
+    ORDER BY event_time DESC NULLS LAST, event_id DESC NULLS LAST, kafka_timestamp DESC, final_risk_score DESC,
+        is_stored DESC
 ) = 1

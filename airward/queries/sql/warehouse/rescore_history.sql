@@ -9,7 +9,8 @@ WITH rescored AS (
         len([x FOR x IN [70, 85, 105, 125, 200] IF ozone > x]) AS smog,
         particles + smog
             + CASE WHEN humidity > 85 THEN 2 WHEN humidity NOT BETWEEN 25 AND 70 THEN 1 ELSE 0 END
-            + CASE WHEN temperature_c NOT BETWEEN -10 AND 38 THEN 2 WHEN temperature_c NOT BETWEEN 0 AND 32 THEN 1 ELSE 0 END
+            + CASE WHEN temperature_c NOT BETWEEN -10 AND 38 THEN 2
+                WHEN temperature_c NOT BETWEEN 0 AND 32 THEN 1 ELSE 0 END
             AS weather,
         ehr_risk_score + weather + least(ehr_risk_score * weather / 20, 12)
             + has_asthma * smog + greatest(has_copd, has_emphysema, has_chronic_bronchitis) * particles AS new_score
@@ -17,7 +18,8 @@ WITH rescored AS (
 )
 SELECT
     old_level,
-    CASE WHEN new_score IS NULL THEN 'dropped' WHEN new_score >= 18 THEN 'high' WHEN new_score >= 8 THEN 'medium' ELSE 'low' END AS new_level,
+    CASE WHEN new_score IS NULL THEN 'dropped' WHEN new_score >= 18 THEN 'high'
+        WHEN new_score >= 8 THEN 'medium' ELSE 'low' END AS new_level,
     count(*) AS scored_rows,
     count(DISTINCT patient_id) AS patients,
     avg(old_score) AS avg_old_score,

@@ -1,6 +1,7 @@
 -- uses: weather_events_decoded, respiratory_cohort
 WITH gaps AS (
-    SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY location_id ORDER BY event_time) AS gap
+    SELECT
+        *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY location_id ORDER BY event_time) AS gap
     FROM (SELECT DISTINCT location_id, event_time FROM weather_events_decoded WHERE event_time IS NOT NULL)
 )
 SELECT

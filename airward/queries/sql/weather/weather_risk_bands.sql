@@ -6,6 +6,7 @@ SELECT
     greatest(aqi_score, pm25_score) AS particulate_score,
     len([x FOR x IN [70, 85, 105, 125, 200] IF ozone > x])::INT AS ozone_score,
     CASE WHEN humidity > 85 THEN 2 WHEN humidity NOT BETWEEN 25 AND 70 THEN 1 ELSE 0 END AS humidity_score,
-    CASE WHEN temperature_c NOT BETWEEN -10 AND 38 THEN 2 WHEN temperature_c NOT BETWEEN 0 AND 32 THEN 1 ELSE 0 END AS temp_score,
+    CASE WHEN temperature_c NOT BETWEEN -10 AND 38 THEN 2
+        WHEN temperature_c NOT BETWEEN 0 AND 32 THEN 1 ELSE 0 END AS temp_score,
     particulate_score + ozone_score + humidity_score + temp_score AS weather_risk_score
 FROM weather_events_decoded

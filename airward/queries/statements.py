@@ -1,13 +1,14 @@
 """What the queries return, stated independently as SQL for DuckDB.
 
-Each file in `sql` is one SELECT over the tables of a data folder. A first line like
-`-- uses: a, b` names the other files that it reads as if they were tables.
+Each file in `sql` is one SELECT over the tables of a data folder. Lines like `-- uses: a, b`
+name the other files that it reads as if they were tables.
 """
 
+import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = "-- uses: "
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 class Statements:
@@ -23,8 +24,7 @@ class Statements:
         return name in self._bodies
 
     def _graph(self, name: str) -> dict[str, list[str]]:
-        first_line = self._bodies[name].partition("\n")[0]
-        used = first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else []
+        used = [other for names in _USES.findall(self._bodies[name]) for other in names.split(", ")]
         graph = {name: used}
         for other in used:
             graph |= self._graph(other)

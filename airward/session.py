@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airward.sources.files import child, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +61,22 @@ def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions to make where Spark will not adjust their number later.
+
+    That is the session's setting, or else one per core. A cluster may still be growing, and so never
+    gets fewer than Spark's own default.
+    """
+    if chosen := spark.conf.get(PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in spark.checkpoint.dir.
 
@@ -68,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="airward-")
     if not context.getCheckpointDir():

@@ -1,7 +1,7 @@
 """Health-record extracts delivered as CSV shards, whose headers differ from export to export.
 
-Only the header line of each shard is looked at beforehand. Shards with equal headers are scanned
-together, as text by a declared schema, so there is no inference pass and zips keep their zeros.
+Shards with equal header lines are scanned together, as text by a declared schema, so there is no
+inference pass and zips keep their zeros.
 """
 
 import csv
@@ -29,33 +29,39 @@ OPTIONAL_COLUMNS = {"stop_date", "county"}
 LEGACY_COLUMNS = {"id", "birthdate", "race", "ethnicity", "gender", "birthplace", "address"}
 
 HEADER_READERS = 16
+LARGE_SHARD_BYTES = 512 * 1024**2
 
 
 class ExtractError(ValueError):
     """An extract's header is not one that can be read."""
 
 
-def _position(header: Header, column: str) -> int | None:
-    return next((header.index(name) for name in (column, *ALIASES.get(column, ())) if name in header), None)
+def _title(header: Header, column: str) -> str | None:
+    return next((name for name in (column, *ALIASES.get(column, ())) if name in header), None)
 
 
 def _typed(header: Header, field: T.StructField) -> Column:
-    position = _position(header, field.name)
-    text = F.lit(None) if position is None else F.col(f"field_{position}")
-    return text.try_cast(field.dataType).alias(field.name)
+    title = _title(header, field.name)
+    return (F.col(title) if title else F.lit(None)).try_cast(field.dataType).alias(field.name)
+
+
+def _as_text(header: Header) -> T.StructType:
+    """A text column for every title, of which blank and repeated ones are named by their place."""
+    names = [title if title and title not in header[:place] else f"_{place}" for place, title in enumerate(header)]
+    return schemas.struct(**dict.fromkeys(names, schemas.STRING))
 
 
 class CsvExport:
     """A folder with patients.csv, conditions.csv, encounters.csv and medications.csv at any depth.
 
-    Quoted values may span lines, which makes every shard the work of one task. For an export that
-    has no such values, pass `multiline=False` and Spark splits large shards as well.
+    Quoted values may span lines, and a shard with such values cannot be split among tasks. Shards
+    above `large_shard_bytes` are searched for them first, and are split if they have none.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True) -> None:
+    def __init__(self, spark: SparkSession, folder: str, large_shard_bytes: int = LARGE_SHARD_BYTES) -> None:
         self.spark = spark
         self.folder = folder
-        self.multiline = multiline
+        self.large_shard_bytes = large_shard_bytes
 
     def _shards(self, name: str) -> dict[Header, list[str]]:
         paths = files.find(self.spark, self.folder, f"{name}.csv")
@@ -67,14 +73,28 @@ class CsvExport:
         # A shard without even a header has no rows, and is a fault only if there is no other.
         return {header: paths for header, paths in shards.items() if header} or shards
 
+    def _worth_splitting(self, paths: list[str]) -> set[str]:
+        """The large shards, unless a line in one of them leaves a quote open."""
+        large = {path for path in paths if files.size(self.spark, path) > self.large_shard_bytes}
+        if not large:
+            return large
+        lines = self.spark.read.text([files.literal(path) for path in large])
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        return large if lines.where(quotes % 2 == 1).isEmpty() else set()
+
     def _scan(self, header: Header, paths: list[str], schema: T.StructType) -> DataFrame:
         required = [name for name in schema.names if name not in OPTIONAL_COLUMNS]
-        if missing := [name for name in required if _position(header, name) is None]:
+        if missing := [name for name in required if not _title(header, name)]:
             titles = ("/".join(ALIASES.get(name, [name])).upper() for name in missing)
             raise ExtractError(f"{paths[0]} lacks required columns: {', '.join(titles)}")
-        as_text = schemas.struct(**{f"field_{position}": schemas.STRING for position in range(len(header))})
-        reader = self.spark.read.schema(as_text).options(header=True, escape='"', multiLine=self.multiline)
-        return reader.csv(list(map(files.literal, paths))).select([_typed(header, field) for field in schema])
+        split = self._worth_splitting(paths)
+        reader = self.spark.read.schema(_as_text(header)).options(header=True, escape='"')
+        scans = [
+            reader.csv(sorted(map(files.literal, shards)), multiLine=read_whole)
+            for shards, read_whole in ((split, False), (set(paths) - split, True))
+            if shards
+        ]
+        return reduce(DataFrame.union, scans).select([_typed(header, field) for field in schema])
 
     def _table(self, shards: dict[Header, list[str]], schema: T.StructType) -> DataFrame:
         return reduce(DataFrame.unionByName, (self._scan(*shard, schema) for shard in shards.items()))

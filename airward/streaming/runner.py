@@ -1,11 +1,12 @@
 """Starting streams and writing their batches to stored tables exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airward.session import defaults
+from airward.session import PARTITIONS_SETTING, defaults, partition_count
 from airward.sources import files
 from airward.sources.stored import Commits
 
@@ -18,14 +19,20 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream takes its settings from the session as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
-def start(spark: SparkSession, writer: DataStreamWriter, restart_dir: str, continuous: bool) -> StreamingQuery:
-    """Start a stream that runs until it is stopped, or else until it has drained its source."""
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, restart_dir: str, continuous: bool, settings: dict[str, str]
+) -> StreamingQuery:
+    """Start a stream that runs until it is stopped, or else until it has drained its source.
+
+    It keeps those of the `settings` that the session has left open.
+    """
     if not continuous:
         writer = writer.trigger(availableNow=True)
-    # State is never repartitioned at run time, so it starts with one partition per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults(spark, STATE_DEFAULTS | partitions):
+    with _STARTING, defaults(spark, settings | {PARTITIONS_SETTING: str(partition_count(spark))}):
         return writer.option("checkpointLocation", restart_dir).start()
 
 
@@ -58,4 +65,4 @@ def start_into(
             write(batch, number + 1)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    return start(rows.sparkSession, writer, progress_folder(table), continuous)
+    return start(rows.sparkSession, writer, progress_folder(table), continuous, STATE_DEFAULTS)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airward import schemas
 from airward.operators.fanout import BROADCAST_BYTES, SPLIT_BUSY_TOWNS, ScoringCohort
-from airward.session import defaults
 from airward.sources import stored
 from airward.sources.topics import Position, Topic
 from airward.streaming import runner
@@ -53,9 +52,9 @@ class ScoringStream:
         log.info("Scoring against %d cohort patients, built for %s", cohort.size, cohort.built_for)
         with cohort.kept_in_memory() if continuous else nullcontext():
             messages = self.topic.stream(spark, self.start, self.restart_dir)
-            writer = cohort.score(messages).select(OUTPUT.names).writeStream.format("parquet")
-            with defaults(spark, SPLIT_BUSY_TOWNS):
-                query = runner.start(spark, writer.option("path", self.output_dir), self.restart_dir, continuous)
+            scored = cohort.score(messages).select(OUTPUT.names)
+            writer = scored.writeStream.format("parquet").option("path", self.output_dir)
+            query = runner.start(spark, writer, self.restart_dir, continuous, SPLIT_BUSY_TOWNS)
             try:
                 yield query
             finally:

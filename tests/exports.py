@@ -35,5 +35,6 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
 
 def write_export(folder: Path, legacy: bool = False) -> str:
     """Write the four extracts as one nested shard, and return the folder."""
-    write_files(folder / "export_1/batch_1/csv", RECORDS | {"patients.csv": LEGACY_PATIENTS if legacy else MODERN_PATIENTS})
+    patients = LEGACY_PATIENTS if legacy else MODERN_PATIENTS
+    write_files(folder / "export_1/batch_1/csv", RECORDS | {"patients.csv": patients})
     return str(folder)

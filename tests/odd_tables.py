@@ -70,8 +70,8 @@ def _body(rng: Random, document: dict) -> str | None:
 
 def _people(rng: Random, modern: list[str], legacy: list[str]) -> dict[str, list[dict]]:
     births = [date(1949, 2, 28), date(1949, 3, 1), date(1960, 2, 29), date(1960, 11, 1), date(2030, 1, 31), None]
-    pools = {"birthdate": births, "gender": ["F", "M", None], "zip": ["01001", " 02002 ", "", None], "lat": [42.5, None]}
-    pools |= {"city": CITIES + BAD_CITIES, "state": [*["MA"] * 20, "ma", "NH", None]}
+    pools = {"birthdate": births, "gender": ["F", "M", None], "zip": ["01001", " 02002 ", "", None]}
+    pools |= {"city": CITIES + BAD_CITIES, "state": [*["MA"] * 20, "ma", "NH", None], "lat": [42.5, None]}
     born = ["1950-01-01", "1950-02-30", "1950-1-1", ""]
     lines = [legacy_line(person, rng.choice(ADDRESSES), rng.choice(born)) for person in legacy * 2]
     lines += ["", "Id,BIRTHDATE", lines[0][:50], lines[1] + ",extra", legacy_line("", ADDRESSES[0])]

@@ -1,4 +1,4 @@
-"""The commands, from a CSV export to alerts and pages."""
+"""The commands, from a CSV export to alerts and pages. All input is made up for the tests."""
 
 import json
 
@@ -36,7 +36,7 @@ def test_the_commands_chain_from_extracts_to_pages(spark, run, tmp_path):
     answers = [poll | {"feed": feed} for feed in ("weather", "air")]
     pq.write_table(arrow_table(schemas.PROVIDER_PAYLOADS, answers), tmp_path / "answers.parquet")
 
-    run("build-features --input-dir @export --towns @towns.txt --output-dir @features --single-line")
+    run("build-features --input-dir @export --towns @towns.txt --output-dir @features")
     run("build-manifest --input-dir @features --output-dir @manifest")
     assert "|alder_ma|Alder|1|01001|false|" in run("poll-targets --manifest-dir @manifest --output-dir @targets")
     run("refresh-geocodes --responses @lookups.parquet --cache-dir @cache")

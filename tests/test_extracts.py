@@ -11,7 +11,7 @@ from airward.sources import files
 from airward.sources.extracts import CsvExport, ExtractError, read_towns
 from airward.sources.manifest import read_locations_to_poll
 from tests.exports import ANN, BOB, LEGACY_PATIENTS, write_export, write_files
-from tests.helpers import assert_same, table, values
+from tests.helpers import assert_same, settings, table, values
 
 
 @pytest.fixture
@@ -20,7 +20,8 @@ def towns(spark):
 
 
 def test_a_file_in_the_folder_itself_hides_nested_ones(spark, tmp_path):
-    folder = write_files(tmp_path, dict.fromkeys(["a/b/x.csv", "c d/[e]/x.csv", "a/not_x.csv", "y.csv", "a/y.csv"], "1"))
+    names = ["a/b/x.csv", "c d/[e]/x.csv", "a/not_x.csv", "y.csv", "a/y.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "1"))
 
     def found(name):
         return [path.partition(f"{folder}/")[2] for path in files.find(spark, folder, name)]
@@ -32,7 +33,8 @@ def test_a_file_in_the_folder_itself_hides_nested_ones(spark, tmp_path):
 def test_shards_are_read_by_their_own_headers(spark, tmp_path):
     shards = {
         "1/medications.csv": 'START,STOP,PATIENT,DESCRIPTION\n2025-01-01,2025-02-01,a," Café, ""x""\nC:\\ "\n',
-        "[2]/medications.csv": "\N{BYTE ORDER MARK}description,Patient,CODE,DATE\r\nOxygen,b,7,2025-03-01T23:30:00Z\r\n",
+        "[2]/medications.csv": "\N{BYTE ORDER MARK}description,Patient,CODE,DATE\r\n"
+        "Oxygen,b,7,2025-03-01T23:30:00Z\r\n",
         "3/medications.csv": "START,STOP,PATIENT,DESCRIPTION\n2025-02-30,,c,\n",
         "4/medications.csv": "",
     }
@@ -43,6 +45,18 @@ def test_shards_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_large_shard_is_split_unless_its_values_span_lines(spark, tmp_path, note, is_split):
+    def shard(text, count):
+        return "START,PATIENT,DESCRIPTION\n" + f'2025-01-01,a,"{text}"\n' * count
+
+    write_files(tmp_path, {"large/conditions.csv": shard(note, 500), "small/conditions.csv": shard("a\nb", 1)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        conditions = CsvExport(spark, str(tmp_path), large_shard_bytes=1000).conditions
+        assert (conditions.rdd.getNumPartitions() > 2) == is_split
+        assert values(conditions, "description") == ["a\nb"] + [note] * 500
+
+
 @pytest.mark.parametrize(
     ("replaced", "complaint"),
     [

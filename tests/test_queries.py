@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airward.queries import catalog
@@ -24,25 +26,27 @@ ON_EMPTY_TABLES = [
     "stream_current_scores",
     "warehouse_status",
 ]
+CASES = [(folder, name) for folder in ("sample", "odd") for name in EXACT]
+CASES += [("empty", name) for name in ON_EMPTY_TABLES]
 
 
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     assert_same(QUERIES[name](spark, str(data_dir)), run_sql(STATEMENTS.text(name), data_dir))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, name, sample_dir):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables(spark, name, odd_dir):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The outcome of each selected case. Several run at a time, since one leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(folder, name): pool.submit(compare, spark, name, folders[folder]) for folder, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_only_estimates_models_and_free_text_lack_a_statement():

@@ -58,7 +58,8 @@ def test_one_event_in_a_crowded_town_is_scored_by_many_tasks(spark, as_if_large)
 
 
 def test_a_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large):
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) AS key", "md5(string(id)) x")
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) AS key", "md5(string(id)) AS x")
     joined = look_up(rows, rows.groupBy("key").count(), "key")
     assert largest_task_share(joined, F.concat("x", "count")) < 0.2
 

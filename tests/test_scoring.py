@@ -1,4 +1,4 @@
-"""The risk rules, at and around every limit."""
+"""The risk rules, at and around every limit. All health records are made up for the tests."""
 
 from datetime import date, timedelta
 

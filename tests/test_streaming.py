@@ -1,4 +1,4 @@
-"""Streams under late rows, restarts and crashes."""
+"""Streams under late rows, restarts and crashes. All messages, the broken ones too, are made up for the tests."""
 
 import json
 from dataclasses import replace
