@@ -1,247 +1,53 @@
-"""The command line. Each command is a function, and its keyword parameters are its options."""
+"""The command line, which offers every function of `airward.commands`."""
 
 import argparse
 import inspect
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
-
-from airward import schemas
-from airward.models import aqi, emergency
-from airward.operators import audits, events, geocoding, locations
-from airward.operators.records import LOOKBACK_DAYS
-from airward.plans import backfills, pages, patient_tables, weather_feed
-from airward.plans.bootstrap import Deployment
-from airward.plans.warehouse import Warehouse
-from airward.queries import catalog
+from airward.commands import COMMANDS
 from airward.session import get_session
-from airward.sources import files, stored
-from airward.sources.extracts import CsvExport, read_towns
-from airward.sources.geocache import read_cache_files
-from airward.sources.manifest import read_locations_to_poll
-from airward.sources.staging import parquet_stream
-from airward.sources.topics import open_topic
-from airward.streaming import live_tables
-from airward.streaming.scoring import ScoringStream
 
 ROWS_SHOWN = 50
 
-COMMANDS: list[Callable[..., DataFrame | None]] = []
-
-
-def command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer the function on the command line. The first rows of a DataFrame that it returns are shown."""
-    COMMANDS.append(function)
-    return function
-
-
-@command
-def build_features(
-    spark: SparkSession,
-    *,
-    input_dir: str,
-    output_dir: str,
-    towns: str,
-    lookback_days: int = LOOKBACK_DAYS,
-    reference_date: date | None = None,
-    lenient: bool = False,
-) -> None:
-    """Turn CSV extracts into the scored feature table, with the cohort beside it."""
-    dictionary = read_towns(spark, towns)
-    patient_tables.build_features(spark, input_dir, output_dir, dictionary, lookback_days, reference_date, lenient)
-
-
-@command
-def build_baseline(spark: SparkSession, *, input_dir: str, output_dir: str, run_date: date | None = None) -> None:
-    """Turn the patient and condition extracts into the coarse baseline table."""
-    patient_tables.build_baseline(spark, input_dir, output_dir, run_date)
-
-
-@command
-def inspect_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
-    """Show a patient table's size, columns and first ten patients."""
-    return patient_tables.inspect_table(spark, table_dir)
-
-
-@command
-def build_manifest(spark: SparkSession, *, input_dir: str, output_dir: str) -> None:
-    """Summarise a feature or baseline table into the CSV manifest of locations."""
-    patient_tables.build_manifest(spark, input_dir, output_dir)
-
-
-@command
-def poll_targets(spark: SparkSession, *, manifest_dir: str, output_dir: str, min_patients: int = 1) -> DataFrame:
-    """Write the locations to poll, each with the text to search for its coordinates."""
-    return stored.create(locations.poll_targets(read_locations_to_poll(spark, manifest_dir, min_patients)), output_dir)
-
-
-@command
-def refresh_geocodes(spark: SparkSession, *, responses: str, cache_dir: str) -> DataFrame:
-    """Add the place search's answers to the geocode cache, and show what stays unresolved."""
-    return weather_feed.refresh_cache(stored.read(spark, responses, schemas.GEOCODE_RESPONSES), cache_dir).unresolved
-
-
-@command
-def publish(
-    spark: SparkSession,
-    *,
-    payloads: str,
-    cache_dir: str,
-    manifest_dir: str,
-    topic: str,
-    min_patients: int = 1,
-    dry_run: bool = False,
-) -> DataFrame:
-    """Publish the provider's answers as weather events, or with --dry-run only show them."""
-    answers = stored.read(spark, payloads, schemas.PROVIDER_PAYLOADS)
-    geocodes = geocoding.cache_entries(read_cache_files(spark, cache_dir))
-    run = weather_feed.publish_events(answers, geocodes, manifest_dir, open_topic(topic), min_patients, dry_run)
-    return run.messages if dry_run else run.skipped
-
-
-@command
-def score(
-    spark: SparkSession,
-    *,
-    topic: str,
-    cohort_dir: str,
-    output_dir: str,
-    restart_dir: str,
-    start: str = "latest",
-    drain: bool = False,
-) -> None:
-    """Score the topic against the cohort, from earliest, latest or offsets like {"0": 120, "1": 95}."""
-    if start not in ("earliest", "latest"):
-        start = {int(partition): offset for partition, offset in json.loads(start).items()}
-    ScoringStream(open_topic(topic), cohort_dir, output_dir, restart_dir, start).run(spark, continuous=not drain)
-
-
-@command
-def follow_topic(
-    spark: SparkSession, *, table: Literal["hourly", "distinct"], topic: str, output_dir: str, drain: bool = False
-) -> None:
-    """Keep the hourly pollutant figures, or the distinct events, up to date from the topic."""
-    job = {"hourly": live_tables.HourlyPollutants, "distinct": live_tables.DistinctEvents}[table](spark, output_dir)
-    messages = open_topic(topic).stream(spark, "earliest", files.child(output_dir, "_start"))
-    job.follow(messages, continuous=not drain).awaitTermination()
-
-
-@command
-def follow_scores(
-    spark: SparkSession, *, table: Literal["current", "alerts"], scored_dir: str, output_dir: str, drain: bool = False
-) -> None:
-    """Keep the current scores, or the alerts on arrival, up to date from the scoring stream's output."""
-    job = {"current": live_tables.CurrentScores, "alerts": live_tables.ArrivalAlerts}[table](spark, output_dir)
-    job.follow(parquet_stream(spark, scored_dir, schemas.SCORES), continuous=not drain).awaitTermination()
-
-
-@command
-def follow_provider(
-    spark: SparkSession, *, payloads: str, cache_dir: str, output_dir: str, drain: bool = False
-) -> None:
-    """Keep one reading per poll up to date from a folder of the provider's answers."""
-    geocodes = geocoding.cache_entries(read_cache_files(spark, cache_dir))
-    answers = parquet_stream(spark, payloads, schemas.PROVIDER_PAYLOADS)
-    live_tables.ProviderReadings(spark, output_dir, geocodes).follow(answers, continuous=not drain).awaitTermination()
-
-
-@command
-def cycle(
-    spark: SparkSession,
-    *,
-    warehouse: str,
-    staged_scores: str,
-    staged_features: str,
-    now: datetime | None = None,
-    dashboard_url: str | None = None,
-) -> DataFrame:
-    """Load what is staged, raise alerts and post the digest. Meant to be run every ten minutes."""
-    return Warehouse(spark, warehouse, dashboard_url).run_cycle(staged_scores, staged_features, now or _clock())
-
-
-@command
-def reload_features(spark: SparkSession, *, warehouse: str, staged_features: str) -> DataFrame:
-    """Replace the warehouse's features in full, and show how patients moved between levels."""
-    return Warehouse(spark, warehouse).reload_features(staged_features)
-
-
-@command
-def refresh_pages(spark: SparkSession, *, warehouse: str, pages_dir: str, now: datetime | None = None) -> None:
-    """Write the frames of the overview, weather and patient pages."""
-    pages.refresh_all(Warehouse(spark, warehouse), pages_dir, now or _clock())
-
-
-@command
-def status(spark: SparkSession, *, warehouse: str, now: datetime | None = None) -> DataFrame:
-    """Show the warehouse's size and freshness."""
-    store = Warehouse(spark, warehouse)
-    return audits.status(store.facts.read(), store.features(), store.alerts.read(), now or _clock())
-
-
-@command
-def start(
-    spark: SparkSession, *, root: str, input_dir: str, towns: str, topic: str, now: datetime | None = None
-) -> DataFrame:
-    """Build whatever is missing below the root, score the unread messages and run one cycle."""
-    return Deployment(spark, root, open_topic(topic)).start(input_dir, read_towns(spark, towns), now or _clock())
-
-
-@command
-def backfill(spark: SparkSession, *, messages: str, cohort_dir: str, output_dir: str) -> None:
-    """Score archived messages in batch, and store each term's share per patient and day."""
-    cohort = stored.read_complete(spark, cohort_dir, schemas.FEATURES)
-    backfills.backfill_components(stored.read(spark, messages, schemas.MESSAGES), cohort, output_dir)
-
-
-@command
-def rescore(spark: SparkSession, *, warehouse: str, cohort_dir: str, output_dir: str) -> DataFrame:
-    """Write the history as scored with a rebuilt cohort to a new fact table."""
-    cohort = stored.read_complete(spark, cohort_dir, schemas.FEATURES)
-    return backfills.rescore(Warehouse(spark, warehouse).facts.read(), cohort, output_dir).changes
-
-
-@command
-def train_aqi(spark: SparkSession, *, messages: str, model_dir: str) -> None:
-    """Learn AQI from the other measures of archived messages, and report the held-out error."""
-    aqi.learn(stored.read(spark, messages, schemas.MESSAGES), model_dir)
-
-
-@command
-def fill_aqi(spark: SparkSession, *, messages: str, model_dir: str, output_dir: str) -> None:
-    """Write the events of archived messages with a saved model's predicted AQI."""
-    decoded = events.decode(stored.read(spark, messages, schemas.MESSAGES))
-    stored.create(aqi.with_predicted_aqi(decoded, aqi.load(model_dir)), output_dir)
-
-
-@command
-def train_emergency(spark: SparkSession, *, input_dir: str, towns: str, model_dir: str) -> None:
-    """Learn the chance of an emergency from CSV extracts, and compare it with the record score."""
-    emergency.learn(CsvExport(spark, input_dir).extracts(), read_towns(spark, towns), model_dir)
-
-
-@command
-def predict_emergency(spark: SparkSession, *, features_dir: str, model_dir: str, output_dir: str) -> None:
-    """Write a feature table with a saved model's chance of an emergency for each patient."""
-    features = stored.read_complete(spark, features_dir, schemas.FEATURES)
-    stored.create(emergency.with_probability(features, emergency.load(model_dir)), output_dir)
-
-
-@command
-def query(spark: SparkSession, *, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables, and save all its rows if asked to."""
-    known = catalog()
-    if name not in known:
-        raise ValueError(f"No query is called {name}. There are: {', '.join(sorted(known))}")
-    rows = known[name](spark, data_dir)
-    return stored.create(rows, output_dir) if output_dir else rows
-
-
-def _clock() -> datetime:
-    return datetime.now(timezone.utc)
+# An option means the same in every command that has it.
+OPTION_HELP = {
+    "cache_dir": "folder of the geocode cache",
+    "cohort_dir": "cohort table, which build-features writes beside the feature table",
+    "dashboard_url": "link to put at the end of the digest",
+    "data_dir": "folder of <table>.parquet inputs",
+    "drain": "stop once everything that has arrived is done",
+    "dry_run": "show the messages and publish nothing",
+    "features_dir": "feature table",
+    "input_dir": "folder to read",
+    "lenient": "forgive padding and any case in town names",
+    "lookback_days": "days before the reference date that count as recent (default: %(default)s)",
+    "manifest_dir": "folder of the location manifest",
+    "messages": "Parquet table of archived topic messages",
+    "min_patients": "skip locations with fewer patients (default: %(default)s)",
+    "model_dir": "folder of the saved model",
+    "name": "a name that list-queries shows",
+    "now": "ISO-8601 time to take as the present, in UTC unless it has an offset (default: the clock)",
+    "output_dir": "folder to write",
+    "pages_dir": "folder of the dashboard's pages",
+    "payloads": "Parquet table of the weather provider's answers",
+    "reference_date": "day from which the records are viewed (default: that of the latest encounter)",
+    "responses": "Parquet table of the place search's answers",
+    "restart_dir": "folder in which the stream records its progress",
+    "root": "folder that holds everything the system stores",
+    "run_date": "day on which ages are taken (default: today)",
+    "scored_dir": "output folder of the scoring stream",
+    "staged_features": "folder of a feature build",
+    "staged_scores": "folder to which scored files are delivered",
+    "start": 'where a new stream begins: earliest, latest (default) or offsets like {"0": 120, "1": 95}',
+    "table": "which table to maintain",
+    "table_dir": "Parquet table with a patient_id column",
+    "topic": "kafka://host:port/name, or a folder of Parquet messages",
+    "towns": "valid town names, one per line or in the town column of a .parquet table",
+    "warehouse": "root folder of the warehouse",
+}
 
 
 def _instant(text: str) -> datetime:
@@ -261,8 +67,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     return presence | {"type": {date: date.fromisoformat, datetime: _instant}.get(kind, kind)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airward", description="Respiratory risk scoring on Spark.")
     parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -270,14 +75,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summary = inspect.getdoc(function)
         options = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         options.set_defaults(run=function)
-        for parameter in inspect.signature(function).parameters.values():
+        for name, parameter in inspect.signature(function).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                options.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+                options.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name], **_option(parameter))
+    return parser
 
-    chosen = vars(parser.parse_args(arguments))
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    chosen = vars(_parser().parse_args(arguments))
     run, web_ui = chosen.pop("run"), chosen.pop("web_ui")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airward").setLevel(logging.INFO)
-    result = run(get_session(f"airward-{run.__name__}", web_ui), **chosen)
+    if "spark" in inspect.signature(run).parameters:
+        chosen["spark"] = get_session(f"airward-{run.__name__}", web_ui)
+    result = run(**chosen)
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)

@@ -7,6 +7,7 @@ import pytest
 
 from airward import schemas
 from airward.cli import main
+from airward.models.emergency import CERTAINTY_MARGIN
 from airward.plans import pages
 from airward.plans.warehouse import Warehouse
 from airward.streaming import live_tables
@@ -57,6 +58,32 @@ def test_the_commands_chain_from_extracts_to_pages(spark, run, tmp_path):
     assert values(live_tables.ArrivalAlerts(spark, f"{tmp_path}/instant").read(), "patient_id") == [ANN]
     run("follow-topic --table hourly --topic @topic --output-dir @hourly --drain")
     assert values(live_tables.HourlyPollutants(spark, f"{tmp_path}/hourly").read(), "avg_ozone") == [130]
+    run("follow-provider --payloads @answers.parquet --cache-dir @cache --output-dir @paired --drain")
+    assert values(spark.read.parquet(f"{tmp_path}/paired/changes"), "ozone", "outcome") == [(130, "ok")]
+
+    run("build-features --input-dir @export --towns @towns.txt --output-dir @later --reference-date 2026-01-01")
+    assert "|high|medium|1|1|" in run("reload-features --warehouse @store --staged-features @later")
+    assert "|high|high|1|1|22.4|20.0|" in run("rescore --warehouse @store --cohort-dir @later_cohort --output-dir @new")
+    run("backfill --messages @topic --cohort-dir @later_cohort --output-dir @terms")
+    assert values(spark.read.parquet(f"{tmp_path}/terms"), "ehr_risk_score", "avg_bonus") == [(10, 4)]
+
+
+def test_a_baseline_is_built_and_inspected(run):
+    run("build-baseline --input-dir @export --output-dir @baseline --run-date 2000-01-01")
+    assert "|55|alder_ma|1|0|0|0|0.23|3|" in run("inspect-table --table-dir @baseline")
+
+
+def test_models_are_trained_once_and_applied_later(spark, run, odd_dir, tmp_path):
+    messages = odd_dir / "weather_messages.parquet"
+    run(f"train-aqi --messages {messages} --model-dir @aqi")
+    run(f"fill-aqi --messages {messages} --model-dir @aqi --output-dir @filled")
+    assert min(values(spark.read.parquet(f"{tmp_path}/filled").where("aqi IS NULL"), "predicted_aqi")) >= 0
+
+    # Nobody in the export had an emergency after one of the training snapshots.
+    run("train-emergency --input-dir @export --towns @towns.txt --model-dir @emergency")
+    run("build-features --input-dir @export --towns @towns.txt --output-dir @features")
+    run("predict-emergency --features-dir @features --model-dir @emergency --output-dir @chances")
+    assert values(spark.read.parquet(f"{tmp_path}/chances"), "probability") == [CERTAINTY_MARGIN] * 2
 
 
 def test_start_builds_only_what_is_missing_and_resumes_the_stream(spark, run, tmp_path):
@@ -78,6 +105,7 @@ def test_start_builds_only_what_is_missing_and_resumes_the_stream(spark, run, tm
 
 
 def test_a_query_is_run_by_name(spark, run, odd_dir, tmp_path):
+    assert "risk_distribution" in run("list-queries")
     assert "|high|1|" in run(f"query --name risk_distribution --data-dir {odd_dir} --output-dir @levels")
     assert spark.read.parquet(f"{tmp_path}/levels").count() == 3
     with pytest.raises(ValueError, match="No query is called nonsense"):
