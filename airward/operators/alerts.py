@@ -31,7 +31,7 @@ def due(current: DataFrame, features: DataFrame, log: DataFrame, now: datetime)
         .join(alerted, "patient_id", "left_anti")
         .join(features.select(*_PATIENT_COLUMNS), "patient_id")
         .withColumn("alert_time", F.lit(now))
-        .select(ALERTS.names)
+        .to(ALERTS)
     )
 
 
@@ -53,7 +53,7 @@ def on_arrival(scores: DataFrame, log: DataFrame) -> DataFrame:
         .select("patient_id", arrival.alias("opens"), arrival.alias("closes"), *_CAUSE_COLUMNS)
     )
     fired = firings(moments, "patient_id", gap, ties=worst_first)
-    return fired.withColumn("alert_time", F.timestamp_micros("fires_at")).select(SCORE_ALERTS.names)
+    return fired.withColumn("alert_time", F.timestamp_micros("fires_at")).to(SCORE_ALERTS)
 
 
 def replay_schedule(scores: DataFrame, until: datetime, interval: timedelta = RUN_INTERVAL) -> DataFrame:
@@ -82,7 +82,7 @@ def replay_schedule(scores: DataFrame, until: datetime, interval: timedelta = RU
         .select("patient_id", "opens", "closes", *_CAUSE_COLUMNS)
     )
     fired = firings(high_spans, "patient_id", QUIET_PERIOD // interval + 1, spans_per_pass=RUNS_PER_PASS)
-    return fired.withColumn("alert_time", period_start(F.col("fires_at"), interval)).select(SCORE_ALERTS.names)
+    return fired.withColumn("alert_time", period_start(F.col("fires_at"), interval)).to(SCORE_ALERTS)
 
 
 def outreach(scores: DataFrame, log: DataFrame, now: datetime) -> DataFrame:

@@ -46,7 +46,7 @@ def patient_features(extracts: Extracts, towns: DataFrame, as_of: AsOf, lenient:
         .withColumns(scoring.record_sub_scores())
         .withColumns({"ehr_risk_score": scoring.record_score(), "last_updated": as_of.day()})
         .withColumn("ehr_risk_level", scoring.RECORD_LEVELS.of(F.col("ehr_risk_score")))
-        .select(schemas.FEATURES.names)
+        .to(schemas.FEATURES)
     )
 
 
@@ -70,19 +70,20 @@ def one_per_patient(features: DataFrame) -> DataFrame:
 def level_summary(features: DataFrame) -> DataFrame:
     """Patients and cohort members for each record level and for 'all', from a single pass."""
     groups = {level: F.col("ehr_risk_level") == level for level in scoring.LEVELS} | {"all": F.lit(True)}
-    lines = []
-    for level, member in groups.items():
-        patients, in_cohort = F.count_if(member), F.count_if(member & scoring.in_cohort())
-        lines.append(
-            F.struct(
-                F.lit(level).alias("ehr_risk_level"),
-                patients.alias("patient_count"),
-                percent(patients, F.count("*")).alias("percent_of_all"),
-                in_cohort.alias("cohort_count"),
-                percent(in_cohort, patients).alias("cohort_percent"),
-            )
+    in_cohort = scoring.in_cohort()
+    lines = [F.struct(F.lit(name), F.count_if(group), F.count_if(group & in_cohort)) for name, group in groups.items()]
+    patients, members = F.col("patient_count"), F.col("cohort_count")
+    return (
+        features.agg(F.array(*lines).alias("lines"), F.count("*").alias("everybody"))
+        .select(F.inline("lines").alias("ehr_risk_level", "patient_count", "cohort_count"), "everybody")
+        .select(
+            "ehr_risk_level",
+            patients,
+            percent(patients, F.col("everybody")).alias("percent_of_all"),
+            members,
+            percent(members, patients).alias("cohort_percent"),
         )
-    return features.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    )
 
 
 def level_moves(old: DataFrame, new: DataFrame) -> DataFrame:

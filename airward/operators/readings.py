@@ -69,7 +69,7 @@ def resolve_polls(answers: DataFrame, geocodes: DataFrame) -> DataFrame:
         computed_once(polls, "event_time", F.when(F.isnull("local_time"), F.col("polled_at")).otherwise(observed))
         .withColumn("event_id", F.concat_ws("-", "location_id", F.unix_millis("polled_at")))
         .withColumn("outcome", outcome)
-        .select(schemas.POLLS.names)
+        .to(schemas.POLLS)
     )
 
 

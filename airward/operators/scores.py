@@ -40,7 +40,7 @@ def newest_first() -> list[Column]:
 
 def current(scores: DataFrame) -> DataFrame:
     """Each patient's newest scored row."""
-    return first_per_key(scores.select(SCORES.names), ["patient_id"], newest_first())
+    return first_per_key(scores.to(SCORES), ["patient_id"], newest_first())
 
 
 def standings(scores: DataFrame, **cutoffs: datetime) -> DataFrame:

@@ -35,11 +35,7 @@ class Deployment:
     def _lacks(self, *folders: str) -> bool:
         return not all(files.is_complete(self.spark, folder) for folder in folders)
 
-    def start(self, source: str | Extracts, towns: DataFrame, now: datetime | None = None) -> DataFrame:
-        """Build missing tables, score the unread messages and run one cycle; return `inventory`.
-
-        `source` is read only if the features or the cohort are missing or were left half written.
-        """
+    def _build_and_score(self, source: str | Extracts, towns: DataFrame) -> None:
         new_patients = self._lacks(self.features_dir, self.cohort_dir)
         if new_patients:
             build_features(self.spark, source, self.features_dir, towns)
@@ -49,6 +45,25 @@ class Deployment:
         if new_patients or self._lacks(self.manifest_dir):
             steps.append(lambda: build_manifest(self.spark, self.features_dir, self.manifest_dir))
         side_by_side(self.spark, *steps)
+
+    def start(
+        self,
+        source: str | Extracts,
+        towns: DataFrame,
+        now: datetime | None = None,
+        earlier_scores: DataFrame | None = None,
+        earlier_alerts: DataFrame | None = None,
+    ) -> DataFrame:
+        """Build missing tables, score the unread messages and run one cycle; return `inventory`.
+
+        `source` is read only if the features or the cohort are missing or were left half written, and
+        the scores and alerts of an earlier system only until the warehouse has taken them over.
+        """
+        side_by_side(
+            self.spark,
+            lambda: self._build_and_score(source, towns),
+            lambda: self.warehouse.take_over(earlier_scores, earlier_alerts),
+        )
         self.warehouse.run_cycle(self.scoring.output_dir, self.features_dir, now)
         return self.inventory()
 

@@ -116,7 +116,7 @@ class Warehouse:
     def raise_alerts(self, current: DataFrame, features: DataFrame, now: datetime) -> DataFrame:
         """Append the alerts that are due at that time to the log, and return them."""
         due = alerts.due(current, features, self.alerts.read(), now)
-        return self.alerts.read([self.alerts.append(due)]).select(schemas.ALERTS.names)
+        return self.alerts.read([self.alerts.append(due)]).to(schemas.ALERTS)
 
     def post_digest(self, alert_log: DataFrame, run_time: datetime) -> DataFrame:
         """Put the run's summary message in the outbox as JSON, if it has new alerts, and return it."""

@@ -30,7 +30,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stream = new_scoring_stream(FolderTopic(tables.path("weather_messages")), cohort_of(tables))
     stream.run(spark)
-    return stream.scored(spark).select(SCORES.names)
+    return stream.scored(spark).to(SCORES)
 
 
 def stream_replay_from_position(spark: SparkSession, data_dir: str) -> DataFrame:

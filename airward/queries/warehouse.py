@@ -25,8 +25,9 @@ def bootstrap_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the whole system up on top of the stored scores and alerts, and count what it holds."""
     tables = Tables(spark, data_dir)
     deployment = Deployment(spark, new_folder(spark, "system"), FolderTopic(tables.path("weather_messages")))
-    deployment.warehouse.take_over(tables.score_history, tables.alert_log)
-    return deployment.start(tables.extracts(), tables.towns)
+    return deployment.start(
+        tables.extracts(), tables.towns, earlier_scores=tables.score_history, earlier_alerts=tables.alert_log
+    )
 
 
 def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the scoring stream would write for the retained topic, computed in one batch."""
     tables = Tables(spark, data_dir)
-    return ScoringCohort(cohort_of(tables)).score(tables.weather_messages).select(SCORES.names)
+    return ScoringCohort(cohort_of(tables)).score(tables.weather_messages).to(SCORES)
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +114,13 @@ def generate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     facts = tables.score_history
     warehouse = new_warehouse(spark)
-    warehouse.take_over(alert_log=tables.alert_log)
-    return warehouse.raise_alerts(scores.current(facts), features_of(tables), latest_time(facts))
+    _, features, now = side_by_side(
+        spark,
+        lambda: warehouse.take_over(alert_log=tables.alert_log),
+        lambda: features_of(tables),
+        lambda: latest_time(facts),
+    )
+    return warehouse.raise_alerts(scores.current(facts), features, now)
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,6 @@ def working_table(rows: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps together and return their results in order, or raise the first error."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

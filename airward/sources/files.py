@@ -84,7 +84,7 @@ def first_line(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a path that is not taken yet."""
+    """Give a file or folder a path that is not taken yet."""
     file_system, target = _locate(spark, new_path)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):

@@ -155,4 +155,4 @@ class ArrivalAlerts:
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.table.read().select(schemas.SCORE_ALERTS.names)
+        return self.table.read().to(schemas.SCORE_ALERTS)

@@ -1,12 +1,15 @@
 """Bringing a streaming job up to date from an archived table, in the order in which its rows arrived."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airward.operators.recency import from_micros
+from airward.session import side_by_side
+from airward.sources import files
 from airward.sources.staging import parquet_stream
 
 
@@ -30,8 +33,13 @@ def replay(
     """Feed the archive to a job through an empty inbox folder, one span of arrival time per batch.
 
     The files of an archive are in no particular order, so streaming them as they lie would not do.
-    Each span is written in parallel, and the job drains it before the next one appears.
+    The spans are written side by side under names that Spark overlooks, and each is revealed once
+    the job has drained the one before.
     """
-    for span in time_slices(archive, arrival, batches):
-        span.write.mode("append").parquet(inbox)
-        follow(parquet_stream(archive.sparkSession, inbox, archive.schema)).awaitTermination()
+    spark = archive.sparkSession
+    spans = dict(enumerate(time_slices(archive, arrival, batches)))
+    waiting = {number: files.child(inbox, f"_span_{number}") for number in spans}
+    side_by_side(spark, *[partial(span.write.parquet, waiting[number]) for number, span in spans.items()])
+    for number, folder in waiting.items():
+        files.move(spark, folder, files.child(inbox, f"span_{number}"))
+        follow(parquet_stream(spark, inbox, archive.schema)).awaitTermination()

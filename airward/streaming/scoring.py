@@ -52,7 +52,7 @@ class ScoringStream:
         log.info("Scoring against %d cohort patients, built for %s", cohort.size, cohort.built_for)
         with cohort.kept_in_memory() if continuous else nullcontext():
             messages = self.topic.stream(spark, self.start, self.restart_dir)
-            scored = cohort.score(messages).select(OUTPUT.names)
+            scored = cohort.score(messages).to(OUTPUT)
             writer = scored.writeStream.format("parquet").option("path", self.output_dir)
             query = runner.start(spark, writer, self.restart_dir, continuous, SPLIT_BUSY_TOWNS)
             try:
