@@ -11,7 +11,7 @@ from airward.functions.times import HOUR, MINUTE, SECOND, elapsed, floor_div, mi
 from airward.operators.alerts import QUIET_PERIOD
 from airward.operators.events import KEPT_VERDICTS, POSITION, with_verdict
 from airward.operators.features import Extracts
-from airward.operators.sequences import with_earlier_max
+from airward.operators.sequences import with_earlier_max, with_previous
 from airward.session import materialize
 
 STALE_AFTER = timedelta(minutes=60)
@@ -57,7 +57,7 @@ def row_counts(tables: dict[str, DataFrame], *figures: Column) -> DataFrame:
 
 
 def _with_previous_time(rows: DataFrame, key: str, time: str) -> DataFrame:
-    return with_earlier_max(rows, "previous", F.col(time), [key], time, period_number(time, HOUR))
+    return with_previous(rows, "previous", key, time, period_number(time, HOUR))
 
 
 def message_counts(judged: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def topic_order(events: DataFrame) -> DataFrame:
 
 def coverage_gaps(events: DataFrame, cohort: DataFrame, now: datetime) -> DataFrame:
     """For each town with cohort patients, whether its weather is 'fresh', 'stale' or 'never' came."""
-    times = materialize(events.select("location_id", "event_time").dropna().distinct())
+    times = events.select("location_id", "event_time").dropna().distinct()
     observed = (
         _with_previous_time(times, "location_id", "event_time")
         .groupBy("location_id")

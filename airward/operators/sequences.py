@@ -1,4 +1,9 @@
-"""Looking back along a key's rows in order, without holding the whole key in one task."""
+"""Looking back along a key's rows in order, without holding the whole key in one task.
+
+A window over the key alone would sort a hot key in one task. Here a `stretch`, which must never fall
+as `order` rises, cuts each key into pieces that are scanned in parallel, and only one row per piece
+carries on to the later ones. Keys and `order` must not be null, and `order` is unique within a key.
+"""
 
 from collections.abc import Sequence
 
@@ -6,17 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_previous(rows: DataFrame, name: str, key: str, order: str, stretch: Column) -> DataFrame:
+    """Add the `order` of the row of the same key that comes just before each row."""
+    piece = Window.partitionBy(key, "_stretch")
+    # The first rows of a key's pieces meet in one partition, and all others stay with their piece.
+    firsts = Window.partitionBy(key, F.when(F.isnotnull(name), F.col("_stretch"))).orderBy(order)
+    return (
+        rows.withColumn("_stretch", stretch)
+        .withColumns({name: F.lag(order).over(piece.orderBy(order)), "_last": F.max(order).over(piece)})
+        .withColumn(name, F.coalesce(name, F.lag("_last").over(firsts)))
+        .drop("_stretch", "_last")
+    )
+
+
 def with_earlier_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: str, stretch: Column
 ) -> DataFrame:
     """Add the greatest `value` among the rows of the same key that come before each row.
 
-    A window over the key alone would sort a hot key in one task. Here `stretch`, which must
-    never fall as `order` rises, cuts each key into pieces that are scanned in parallel, and one
-    summary row per piece carries the maximum on to the later ones.
-
-    Keys and `order` must not be null, and `order` must be unique within a key. The rows are read
-    twice, so materialize them first if they are costly to compute.
+    The rows are read twice, so materialize them first if they are costly to compute.
     """
     pieces = [*keys, "_stretch"]
     rows = rows.withColumns({"_stretch": stretch, "_value": value})

@@ -22,17 +22,19 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings that cannot be changed once the session is up.
+# Settings that a session can only be given as it starts.
 AT_START = {
     # A stream that runs for months would otherwise keep the working files of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every column takes longer than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many plan fragments, more than the hundred that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(app_name: str = "airward", web_ui: bool = False) -> SparkSession:
-    """A session with the library's defaults for whatever the cluster has left unset.
+    """The running session or a new one, with the DEFAULTS that the cluster has left unset.
 
     The master, the resources and the credentials for object stores come from the cluster. Spark's
     web page stays off unless asked for, because the plans that it shows can name patients.

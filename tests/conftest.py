@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from airward.session import AT_START
 from airward.sources.tables import Tables
 from tests.odd_tables import odd_rows, write_tables
 
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # The tests run many tiny jobs, which end before the optimising compiler could pay off.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=AT_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airward.operators.cooldown import firings
 from airward.operators.ranking import numbered, top, top_per_key
-from airward.operators.sequences import with_earlier_max
+from airward.operators.sequences import with_earlier_max, with_previous
 from tests.helpers import settings, values
 
 KEYS = ["hot"] * 4 + ["a", "b", "c", "d"]
@@ -51,6 +51,15 @@ def test_earlier_max_does_not_depend_on_the_stretches(frame, rows, stretch_lengt
     assert dict(values(found, "place", "before")) == {place: earlier_max(key, place) for key, place, _ in rows}
 
 
+@pytest.mark.parametrize("stretch_length", [1, 25, 10_000])
+def test_the_previous_row_is_found_across_stretches(frame, rows, stretch_length):
+    def previous(key, place):
+        return max((row[1] for row in rows if row[0] == key and row[1] < place), default=None)
+
+    found = with_previous(frame, "before", "key", "place", F.floor(F.col("place") / stretch_length))
+    assert dict(values(found, "place", "before")) == {place: previous(key, place) for key, place, _ in rows}
+
+
 @pytest.mark.parametrize("spans_per_pass", [7, 1000])
 def test_firings_agree_with_trying_every_moment(spark, spans_per_pass):
     rng, gap = Random(5), 40
