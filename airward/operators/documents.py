@@ -8,6 +8,9 @@ from airward.operators.shaping import computed_once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A closing brace and white space. Written bare, the brace would break Spark's printing of generated code.
+_PADDED_END = r"\x7D\s+\z"
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.DataType) -> DataFrame:
     """Add the parsed text, or null unless it is exactly one complete JSON object.
@@ -17,6 +20,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.DataTyp
     # On its own, from_json overlooks trailing text and reads broken text as an empty object. As the
     # first of two list items, such text spoils the list or keeps the parser from reaching the second.
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), STRICT_JSON)
-    closed = text.endswith("}") | text.rlike(r"\}\s+\z")
+    closed = text.endswith("}") | text.rlike(_PADDED_END)
     whole = F.expr("size(_listed) = 2 AND get(_listed, 1) IS NULL") & closed
     return computed_once(rows, "_listed", listed).withColumn(name, F.when(whole, F.get("_listed", 0))).drop("_listed")

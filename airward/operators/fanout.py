@@ -105,4 +105,5 @@ class ScoringCohort:
     def rescore(self, facts: DataFrame) -> DataFrame:
         """Stored rows scored anew, as `scores.rescored` gives them. Patients match wherever they live now."""
         factors = self._patients.drop("location_id")
-        return rescored(facts, F.broadcast(factors) if self.is_broadcast else factors)
+        # With one row per patient the cohort spreads evenly, so it can be hashed and the facts need no sort.
+        return rescored(facts, F.broadcast(factors) if self.is_broadcast else factors.hint("shuffle_hash"))

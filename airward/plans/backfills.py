@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from airward.functions.scoring import at_level
 from airward.operators import scores, sketches
 from airward.operators.fanout import SPLIT_BUSY_TOWNS, ScoringCohort
+from airward.operators.features import one_per_patient
 from airward.operators.recency import dated
 from airward.schemas import SCORES
 from airward.session import defaults
 from airward.sources import files, stored
 
+# Without a broadcast the whole history is shuffled, which makes a larger one than usual worth sending.
+RESCORING_BROADCAST_BYTES = 192 * 1024**2
+
 
 class Rescoring(NamedTuple):
     """The new fact table as stored, and how the rows moved between levels."""
@@ -49,7 +53,8 @@ def rescore(facts: DataFrame, cohort: DataFrame, output_dir: str) -> Rescoring:
     the cohort go to `dropped=true`. All keep their old score and level, so the changes are counted
     from what was written and the history is joined only once.
     """
-    rows = dated(ScoringCohort(cohort).rescore(facts)).withColumn("dropped", at_level("dropped"))
+    rescored = ScoringCohort(one_per_patient(cohort), RESCORING_BROADCAST_BYTES).rescore(facts)
+    rows = dated(rescored).withColumn("dropped", at_level("dropped"))
     rows.write.parquet(output_dir, mode="errorifexists", partitionBy=["dropped", "event_date"])
     written = stored.read(facts.sparkSession, output_dir, rows.schema)
     return Rescoring(written.where("NOT dropped").select(*SCORES.names, "event_date"), scores.level_changes(written))

@@ -89,8 +89,17 @@ def test_the_feature_build_shuffles_the_records_once_and_the_patients_once(odd):
     assert text.count("FileScan") == 5
 
 
-def test_a_message_is_parsed_once(odd):
+def test_a_message_is_parsed_once(spark, odd):
     assert plan(decode(odd.weather_messages)).count("from_json") == 1
+    assert plan(catalog()["weather_coverage_gaps"](spark, odd.folder)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("name", ["weather_events_decoded", "batch_risk_scores", "respiratory_cohort"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd, capsys, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        catalog()[name](spark, odd.folder).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) and max(sizes) <= 8000
 
 
 @pytest.mark.parametrize(

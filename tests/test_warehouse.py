@@ -199,7 +199,8 @@ def test_a_backfill_replaces_its_own_days_and_keeps_the_others(spark, tmp_path):
 def test_rescoring_writes_a_new_table_and_refuses_to_overwrite_one(spark, tmp_path):
     facts = table(spark, schemas.SCORES, [score("moved", 3, NOW, ozone=71.0), score("left", 20, None)])
     cohort = table(spark, schemas.FEATURES, [cohort_patient("moved", "birch_ma", ehr_risk_score=20, has_asthma=1)])
-    result = backfills.rescore(facts, cohort, f"{tmp_path}/rescored")
+    # A cohort built from legacy lines can hold an id twice, which must not double that patient's rows.
+    result = backfills.rescore(facts, cohort.union(cohort), f"{tmp_path}/rescored")
     [row] = dicts(result.facts)
     assert (row["location_id"], row["weather_risk_score"], row["final_risk_score"]) == ("alder_ma", 1, 23)
     changes = values(result.changes, "old_level", "new_level", "avg_new_score")
