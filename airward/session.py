@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from airward.sources.files import child, literal
+from airward.sources.files import child, literal, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -32,6 +32,11 @@ AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Once rows lie in a table, the shuffle files that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def get_session(app_name: str = "airward", web_ui: bool = False) -> SparkSession:
     """The running session or a new one, with the DEFAULTS that the cluster has left unset.
@@ -108,7 +113,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def working_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark plans later joins by the rows' real size."""
-    folder = new_folder(rows.sparkSession, "work")
+    return _as_table(rows, new_folder(rows.sparkSession, "work"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `working_table` whose tables are removed when the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder, defaults(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: _as_table(rows, child(folder, uuid.uuid4().hex))
+
+
+def _as_table(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 

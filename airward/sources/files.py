@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name inside the parent, and remove that folder when the block ends."""
+    folder = child(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, location = _locate(spark, path)
@@ -91,15 +104,20 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
-def write_line(spark: SparkSession, path: str, line: str) -> None:
-    """Create a file of one line, which appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, location = _locate(spark, draft)
     with closing(file_system.create(location)) as stream:
-        stream.write(f"{line}\n".encode())
+        stream.write(content)
     move(spark, draft, path)
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file of one line, which appears whole or not at all."""
+    write_bytes(spark, path, f"{line}\n".encode())
+
+
 def find(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The file directly in the folder if there is one, else every nested file of that name."""
     found = matching(spark, folder, file_name)
