@@ -64,22 +64,21 @@ def _needed_overlap(threshold: Fraction) -> Column:
 def _ranked(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """The sets that share enough to link, each with its `shared` shingles from rare to frequent.
 
-    `reach` is the length of the prefix in which it meets any partner, `scan_cost` the entries in the
-    inverted lists of that prefix, and `twins` a key that is equal for interchangeable sets.
+    `reach` is the length of the prefix in which it meets any partner. The inverted lists of that prefix are
+    scanned together, so `scan_cost` is the length of the longest. `twins` is equal for interchangeable sets.
     """
     entries = sets.select("set_id", "size", "copies", F.explode("shingles").alias("shingle"))
     frequencies = store(entries.groupBy("shingle").count().where(F.col("count") > 1))
     by_set = entries.join(frequencies, "shingle").groupBy("set_id", "size", "copies")
     ordered = by_set.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
     shared, reach = F.col("ordered.shingle"), (F.size("ordered") - _needed_overlap(threshold) + 1).cast("int")
-    scan_cost = F.aggregate(F.slice("ordered.count", 1, reach), F.lit(0.0), lambda total, count: total + count)
     return ordered.where(reach > 0).select(
         "set_id",
         "size",
         "copies",
         shared.alias("shared"),
         reach.alias("reach"),
-        scan_cost.alias("scan_cost"),
+        F.element_at("ordered.count", reach).alias("scan_cost"),
         F.concat_ws(":", "size", F.xxhash64(shared), F.xxhash64("size", shared)).alias("twins"),
     )
 
