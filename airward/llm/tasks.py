@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,11 +22,20 @@ from airward.sources import files
 
 # Working arrays take some twenty times the bytes of the texts that they describe.
 SLICE_BYTES = 1 << 20
+# Spark's own 64 MB are held several times over, in buffers outside the heap and in the worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and make their batches small unless the session sizes them."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, also on those that join later."""
     package = Path(airward.__file__).parent
     # A package that is not a folder came as an archive, which Spark hands out by itself.
@@ -41,6 +51,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the system back what the block frees. Arrow's usual allocator would keep it in the idle worker."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        for pool in (usual, pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about that much text. A longer text is a slice of its own, and whole."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
@@ -53,7 +76,7 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies `compute` to slices of its arguments, the first of which is a text."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices(columns[0])])

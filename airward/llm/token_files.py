@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airward.llm.frames import doc_id, valid_text
-from airward.llm.tasks import create_file, open_file, ship_library, slices
+from airward.llm.tasks import create_file, open_file, prepare_workers, returning_memory, slices
 from airward.llm.tokenizing import encoder_for
 from airward.llm.words import lists
 from airward.session import partition_count
@@ -54,7 +54,7 @@ def _write_shard(
     name = f"shard-{shard:06}-{uuid.uuid4().hex[:12]}"
     encoder, n_documents, n_tokens = encoder_for(definition), 0, 0
     stem = files.child(folder, name)
-    with create_file(f"{stem}.bin") as id_file, create_file(f"{stem}.idx") as index_file:
+    with returning_memory(), create_file(f"{stem}.bin") as id_file, create_file(f"{stem}.idx") as index_file:
         for batch in chain([first], batches):
             for rows in slices(batch["text"], _ENCODED_BYTES):
                 encoded = encoder.encode(batch["text"][rows])
@@ -91,7 +91,7 @@ def write_tokens(
     with open_file(tokenizer_path) as file:
         definition = file.read().decode()
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    ship_library(spark)
+    prepare_workers(spark)
     files.make_folder(spark, folder)
 
     order = ["doc_id", F.xxhash64("text")]
@@ -138,7 +138,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     The columns are doc_id; start, the number of ids before it; n_tokens, with the end id; ids_crc32, of
     its ids as little-endian unsigned 32-bit integers; and, unless `with_ids` is off, the ids.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     columns = {"doc_id": "long", "start": "long", "n_tokens": "long", "ids_crc32": "long"}
     columns |= {"ids": "array<int>"} if with_ids else {}
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from airward.llm import warc_records
 from airward.llm.frames import valid_text
-from airward.llm.tasks import create_file, open_file, ship_library
+from airward.llm.tasks import create_file, open_file, prepare_workers
 from airward.llm.warc_records import RESPONSE, REVISIT, Capture, base32
 from airward.session import partition_count, working_table
 from airward.sources import files
@@ -106,7 +106,7 @@ def write_archives(
     empty table an empty index. Other columns are ignored. Records are dated `captured_at`, or now.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     files.make_folder(spark, folder)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -163,7 +163,7 @@ def read_records(folder: str, selected: DataFrame, with_payload: bool = True, ga
 
     Every payload is read and checked against its digest, even if `with_payload` leaves that column out.
     """
-    ship_library(selected.sparkSession)
+    prepare_workers(selected.sparkSession)
     schema = _RECORDS if with_payload else _RECORDS.remove(_RECORDS.get_field_index("payload"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
