@@ -12,14 +12,14 @@ from airward.functions.decimals import percent
 from airward.functions.places import location_id
 from airward.functions.times import age_in_years
 from airward.operators import legacy, records
-from airward.operators.patients import is_legacy, residents, with_age
+from airward.operators.patients import by_layout, is_legacy, residents, with_age
 from airward.operators.ranking import first_per_key, without_copies
 from airward.operators.records import AsOf
 from airward.operators.shaping import look_up
 
 
 class Extracts(NamedTuple):
-    """The four health-record extracts. Patients may be in the modern or the legacy layout."""
+    """The four health-record extracts. Patients may be in the modern layout, the legacy one or both."""
 
     patients: DataFrame
     conditions: DataFrame
@@ -106,7 +106,7 @@ def level_moves(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def patient_baseline(patients: DataFrame, conditions: DataFrame, run_date: date) -> DataFrame:
     """Demographics, four chronic diagnoses and a coarse risk for everybody, in any town or state."""
-    people = legacy.loose_patients(patients) if is_legacy(patients) else without_copies(patients, "id")
+    people = by_layout(patients, lambda modern: without_copies(modern, "id"), legacy.loose_patients)
     described = people.select(
         F.col("id").alias("patient_id"),
         F.col("birthdate").alias("birth_date"),

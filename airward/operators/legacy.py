@@ -1,5 +1,7 @@
 """The legacy patient layout: unquoted comma-separated lines with the place inside one address."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,26 @@ from airward.operators.sketches import distinct_sketch
 FIELD_COUNT = 17
 FIELD_NUMBERS = {"id": 1, "birthdate": 2, "race": 13, "ethnicity": 14, "gender": 15, "address": 17}
 LEADING_ID = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12},"
+_SPARE_FIELD = 3
+
+
+def in_usual_order(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Lines whose fields are titled by the header, with the fields in use moved to their FIELD_NUMBERS.
+
+    The other fields share one spare place, so lines that differ still do. A line with too few or too many
+    fields still has.
+    """
+    fields = F.col("_fields")
+    places = {number: header.index(name) for name, number in FIELD_NUMBERS.items()}
+    unused = F.array_join(F.filter(fields, lambda _, place: ~place.isin(*places.values())), "\n")
+    moved = {number: F.get(fields, place) for number, place in places.items()} | {_SPARE_FIELD: unused}
+    usual = F.concat_ws(",", *(moved.get(number, F.lit("")) for number in range(1, FIELD_COUNT + 1)))
+    line = (
+        F.when(F.size(fields) == len(header), usual)
+        .when(F.size(fields) > len(header), F.concat(usual, F.lit(",")))
+        .otherwise(F.substring_index(usual, ",", _SPARE_FIELD))
+    )
+    return lines.withColumn("_fields", F.split("line_text", ",")).withColumn("line_text", line).drop("_fields")
 
 
 def _verdict() -> Column:
@@ -31,7 +53,8 @@ def _verdict() -> Column:
     )
 
 
-def _accepted(lines: DataFrame) -> DataFrame:
+def accepted(lines: DataFrame) -> DataFrame:
+    """The lines that begin with an id and have the right number of fields."""
     return lines.where(_verdict() == "accepted")
 
 
@@ -79,7 +102,7 @@ def loose_patients(lines: DataFrame) -> DataFrame:
 
     Empty fields stay empty, and an unreadable address gives an empty city, state and zip.
     """
-    return _modern_layout(_with_fields(_distinct(_accepted(lines))), _loose_place())
+    return _modern_layout(_with_fields(_distinct(accepted(lines))), _loose_place())
 
 
 def line_audit(lines: DataFrame) -> DataFrame:
@@ -100,7 +123,7 @@ def compare_address_rules(lines: DataFrame, towns: DataFrame) -> DataFrame:
         for rule, place in (("loose", loose_address(address)), ("strict", strict_address(address)))
     ]
     cities = (
-        _with_fields(_distinct(_accepted(lines)))
+        _with_fields(_distinct(accepted(lines)))
         .select(F.inline(F.array(*readings)))
         .where(F.col("state") == HOME_STATE)
         .groupBy("rule", "city")
@@ -125,7 +148,7 @@ def location_cardinality(lines: DataFrame) -> DataFrame:
     """Estimate the location ids that each file, and all files together, would create."""
     place = _loose_place()
     per_file = (
-        _with_fields(_accepted(lines))
+        _with_fields(accepted(lines))
         .select("file_path", location_id(place.city, place.state).alias("location_id"))
         .groupBy("file_path")
         .agg(F.count("*").alias("line_count"), distinct_sketch("location_id").alias("sketch"))

@@ -1,5 +1,7 @@
 """Checking patients against the town dictionary, a table with one row per `town`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,26 @@ from airward.functions.times import age_in_years
 from airward.operators import legacy
 from airward.operators.ranking import without_copies
 from airward.operators.shaping import look_up
+from airward.schemas import PATIENT_LINES, PATIENTS
 
 
 def is_legacy(patients: DataFrame) -> bool:
-    """Whether a patient extract holds raw lines of the legacy layout."""
+    """Whether a patient extract holds raw lines of the legacy layout, be it beside modern patients."""
     return "line_text" in patients.columns
 
 
+def by_layout(
+    patients: DataFrame, from_modern: Callable[[DataFrame], DataFrame], from_lines: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply to the modern patients and to the legacy lines of an extract each their own step, and unite them."""
+    if not is_legacy(patients):
+        return from_modern(patients)
+    if "id" not in patients.columns:
+        return from_lines(patients)
+    modern, lines = patients.where(F.isnull("line_text")), patients.where(F.isnotnull("line_text"))
+    return from_modern(modern.select(PATIENTS.names)).unionByName(from_lines(lines.select(PATIENT_LINES.names)))
+
+
 def _with_town(people: DataFrame, towns: DataFrame, lenient: bool, how: str) -> DataFrame:
     """Add the dictionary town that each city names, and its location id."""
     if lenient:
@@ -33,11 +48,16 @@ def residents(patients: DataFrame, towns: DataFrame, lenient: bool = False) -> D
     A city matches when its title case equals a town exactly. With `lenient`, outer spaces and
     all differences of case are forgiven and the city takes the dictionary's spelling.
     """
-    people = legacy.strict_patients(patients) if is_legacy(patients) else patients
-    known = _with_town(people.where(F.col("state") == HOME_STATE), towns, lenient, "inner")
-    if not is_legacy(patients):
-        # Done last, so that the joins on patient id that follow reuse this shuffle.
-        known = without_copies(known, "id")
+
+    def in_towns(people: DataFrame) -> DataFrame:
+        return _with_town(people.where(F.col("state") == HOME_STATE), towns, lenient, "inner")
+
+    # Copies go last, so that the joins on patient id that follow reuse that shuffle.
+    known = by_layout(
+        patients,
+        lambda modern: without_copies(in_towns(modern), "id"),
+        lambda lines: in_towns(legacy.strict_patients(lines)),
+    )
     return known.select(
         F.col("id").alias("patient_id"),
         "birthdate",

@@ -12,7 +12,7 @@ from airward.operators.features import Extracts
 from airward.operators.patients import rejections
 from airward.operators.ranking import top
 from airward.operators.records import LOOKBACK_DAYS, AsOf, latest_encounter_date
-from airward.session import side_by_side
+from airward.session import side_by_side, working_table
 from airward.sources import stored
 from airward.sources.extracts import CsvExport
 from airward.sources.manifest import read_manifest, write_manifest
@@ -44,10 +44,13 @@ def build_features(
 ) -> FeatureBuild:
     """Overwrite the feature table and its cohort, and report how they split over the levels.
 
-    `source` is a folder of CSV shards in either patient layout, or extracts that are already read.
+    `source` is a folder of CSV shards in any mix of patient layouts, or extracts that are already read.
     The reference date defaults to that of the latest encounter; giving it saves one scan of them.
     """
     extracts = CsvExport(spark, source).extracts() if isinstance(source, str) else source
+    if isinstance(source, str) and reference_date is None:
+        # They are read for the date and again for the build, but should be parsed only once.
+        extracts = extracts._replace(encounters=working_table(extracts.encounters))
     as_of = AsOf(reference_date or latest_encounter_date(extracts.encounters), lookback_days)
     table = stored.replace(features.patient_features(extracts, towns, as_of, lenient), output_dir)
     cohort, levels = side_by_side(
@@ -68,7 +71,7 @@ def build_baseline(
 ) -> DataFrame:
     """Overwrite the baseline table, with ages as of the run date (today by default), and return it.
 
-    `source` is a folder of CSV shards in either patient layout, or extracts that are already read.
+    `source` is a folder of CSV shards in any mix of patient layouts, or extracts that are already read.
     """
     export = CsvExport(spark, source) if isinstance(source, str) else source
     baseline = features.patient_baseline(export.patients, export.conditions, run_date or date.today())

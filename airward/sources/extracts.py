@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airward import schemas
+from airward.operators import legacy
 from airward.operators.features import Extracts
+from airward.session import side_by_side
 from airward.sources import files, stored
+from airward.sources.csv_records import ExtractError, read_records
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +32,6 @@ OPTIONAL_COLUMNS = {"stop_date", "county"}
 LEGACY_COLUMNS = {"id", "birthdate", "race", "ethnicity", "gender", "birthplace", "address"}
 
 HEADER_READERS = 16
-LARGE_SHARD_BYTES = 512 * 1024**2
-
-
-class ExtractError(ValueError):
-    """An extract's header is not one that can be read."""
 
 
 def _title(header: Header, column: str) -> str | None:
@@ -54,14 +52,12 @@ def _as_text(header: Header) -> T.StructType:
 class CsvExport:
     """A folder with patients.csv, conditions.csv, encounters.csv and medications.csv at any depth.
 
-    Quoted values may span lines, and a shard with such values cannot be split among tasks. Shards
-    above `large_shard_bytes` are searched for them first, and are split if they have none.
+    Each shard is read by the names in its own header, so shards may differ in layout and column order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, large_shard_bytes: int = LARGE_SHARD_BYTES) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.large_shard_bytes = large_shard_bytes
 
     def _shards(self, name: str) -> dict[Header, list[str]]:
         paths = files.find(self.spark, self.folder, f"{name}.csv")
@@ -73,50 +69,33 @@ class CsvExport:
         # A shard without even a header has no rows, and is a fault only if there is no other.
         return {header: paths for header, paths in shards.items() if header} or shards
 
-    def _worth_splitting(self, paths: list[str]) -> set[str]:
-        """The large shards, unless a line in one of them leaves a quote open."""
-        large = {path for path in paths if files.size(self.spark, path) > self.large_shard_bytes}
-        if not large:
-            return large
-        lines = self.spark.read.text([files.literal(path) for path in large])
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        return large if lines.where(quotes % 2 == 1).isEmpty() else set()
-
     def _scan(self, header: Header, paths: list[str], schema: T.StructType) -> DataFrame:
         required = [name for name in schema.names if name not in OPTIONAL_COLUMNS]
         if missing := [name for name in required if not _title(header, name)]:
             titles = ("/".join(ALIASES.get(name, [name])).upper() for name in missing)
             raise ExtractError(f"{paths[0]} lacks required columns: {', '.join(titles)}")
-        split = self._worth_splitting(paths)
-        reader = self.spark.read.schema(_as_text(header)).options(header=True, escape='"')
-        scans = [
-            reader.csv(sorted(map(files.literal, shards)), multiLine=read_whole)
-            for shards, read_whole in ((split, False), (set(paths) - split, True))
-            if shards
-        ]
-        return reduce(DataFrame.union, scans).select([_typed(header, field) for field in schema])
+        return read_records(self.spark, paths, _as_text(header)).select([_typed(header, field) for field in schema])
+
+    def _legacy_lines(self, header: Header, paths: list[str]) -> DataFrame:
+        if lacking := ", ".join(sorted(LEGACY_COLUMNS.difference(header))).upper():
+            raise ExtractError(
+                f"{paths[0]} has an unrecognised patient layout: "
+                f"it lacks CITY for the modern one and {lacking} for the legacy one"
+            )
+        lines = self.spark.read.text([files.literal(path) for path in paths])
+        return legacy.in_usual_order(lines.select("_metadata.file_path", F.col("value").alias("line_text")), header)
 
     def _table(self, shards: dict[Header, list[str]], schema: T.StructType) -> DataFrame:
         return reduce(DataFrame.unionByName, (self._scan(*shard, schema) for shard in shards.items()))
 
     @cached_property
     def patients(self) -> DataFrame:
-        """Typed patients if the headers are of the modern layout, raw lines if of the legacy one."""
-        shards = self._shards("patients")
-        without_city = [header for header in shards if "city" not in header]
-        if not without_city:
-            return self._table(shards, schemas.PATIENTS)
-        for header in without_city:
-            if not LEGACY_COLUMNS.issubset(header):
-                lacking = ", ".join(sorted(LEGACY_COLUMNS.difference(header))).upper()
-                raise ExtractError(
-                    f"{shards[header][0]} has an unrecognised patient layout: "
-                    f"it lacks CITY for the modern one and {lacking} for the legacy one"
-                )
-        if len(without_city) < len(shards):
-            raise ExtractError(f"{self.folder} mixes modern and legacy patient files")
-        lines = self.spark.read.text([files.literal(path) for paths in shards.values() for path in paths])
-        return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
+        """Typed patients from shards of the modern layout, and lines from those of the legacy one."""
+        parts = [
+            self._scan(header, paths, schemas.PATIENTS) if "city" in header else self._legacy_lines(header, paths)
+            for header, paths in self._shards("patients").items()
+        ]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     @cached_property
     def conditions(self) -> DataFrame:
@@ -135,7 +114,7 @@ class CsvExport:
 
     def extracts(self) -> Extracts:
         """All four extracts."""
-        return Extracts(self.patients, self.conditions, self.encounters, self.medications)
+        return Extracts(*side_by_side(self.spark, *(partial(getattr, self, name) for name in Extracts._fields)))
 
 
 def read_towns(spark: SparkSession, path: str) -> DataFrame:

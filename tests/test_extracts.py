@@ -10,7 +10,7 @@ from airward.plans import patient_tables
 from airward.sources import files
 from airward.sources.extracts import CsvExport, ExtractError, read_towns
 from airward.sources.manifest import read_locations_to_poll
-from tests.exports import ANN, BOB, LEGACY_PATIENTS, write_export, write_files
+from tests.exports import ANN, BOB, CY, LEGACY_PATIENTS, write_export, write_files
 from tests.helpers import assert_same, settings, table, values
 
 
@@ -45,16 +45,37 @@ def test_shards_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_shard_is_split_unless_its_values_span_lines(spark, tmp_path, note, is_split):
-    def shard(text, count):
-        return "START,PATIENT,DESCRIPTION\n" + f'2025-01-01,a,"{text}"\n' * count
-
-    write_files(tmp_path, {"large/conditions.csv": shard(note, 500), "small/conditions.csv": shard("a\nb", 1)})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        conditions = CsvExport(spark, str(tmp_path), large_shard_bytes=1000).conditions
-        assert (conditions.rdd.getNumPartitions() > 2) == is_split
-        assert values(conditions, "description") == ["a\nb"] + [note] * 500
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_the_same_bytes_give_the_same_rows_however_shards_are_split(spark, tmp_path, split_bytes):
+    notes = {"plain": ['one, ""line""'] * 60, "spanning": ["two\nlines", "a\r\n\n2025-01-01,b,c\n" * 40, "x"] * 4}
+    # The header ends in LF and the records in CRLF.
+    records = {name: "".join(f'2025-01-01,"{note}",a\r\n' for note in own) for name, own in notes.items()}
+    write_files(tmp_path, {f"{name}/conditions.csv": f"START,DESCRIPTION,PATIENT\n{records[name]}\n" for name in notes})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        conditions = CsvExport(spark, str(tmp_path)).conditions
+        assert (conditions.rdd.getNumPartitions() > 6) == (split_bytes == "300")
+        expected = sorted(("a", note.replace('""', '"')) for own in notes.values() for note in own)
+        assert values(conditions, "patient", "description") == expected
+
+
+@pytest.mark.parametrize("broken", ['"cut note', '5" tube,"cut note', '"cut note\n2025-01-01,b,"cut note'])
+def test_a_stray_or_unclosed_quote_is_reported(spark, tmp_path, broken):
+    text = f"START,PATIENT,DESCRIPTION\n2025-01-01,a,{broken}\n" + "2025-01-01,c,Asthma\n" * 1000
+    with pytest.raises(ExtractError, match="conditions.csv has a stray or unclosed quote.*cut note"):
+        CsvExport(spark, write_files(tmp_path, {"conditions.csv": text})).conditions.count()
+
+
+def test_legacy_shards_are_read_by_name_and_may_lie_beside_modern_ones(spark, tmp_path, towns):
+    narrow = f"ADDRESS,GENDER,ID,BIRTHPLACE,ETHNICITY,RACE,BIRTHDATE\n3 Way Alder MA 01003 US,F,{CY},,,,1950-01-01\n"
+    export = write_files(tmp_path / "in", {"old/patients.csv": narrow + "4 Way Alder MA 01004 US,M\n"})
+    write_export(tmp_path / "in")
+    build = patient_tables.build_features(spark, export, f"{tmp_path}/features", towns)
+    assert values(build.features, "patient_id", "zip", "age") == [
+        (ANN, "01001", 80),
+        (BOB, "01002", 35),
+        (CY, "01003", 75),
+    ]
+    assert patient_tables.build_baseline(spark, export, f"{tmp_path}/baseline").count() == 4
 
 
 @pytest.mark.parametrize(
@@ -62,7 +83,7 @@ def test_a_large_shard_is_split_unless_its_values_span_lines(spark, tmp_path, no
     [
         ({"encounters.csv": "PATIENT,DESCRIPTION\n"}, "lacks required columns: DATE/START, REASONDESCRIPTION"),
         ({"patients.csv": "Id,BIRTHDATE,GENDER\n"}, "unrecognised patient layout"),
-        ({"old/patients.csv": LEGACY_PATIENTS}, "mixes modern and legacy"),
+        ({"old/patients.csv": "ID,ADDRESS\n"}, "old/patients.csv has an unrecognised .* BIRTHDATE, BIRTHPLACE"),
     ],
 )
 def test_an_unreadable_header_is_explained(spark, tmp_path, replaced, complaint):
