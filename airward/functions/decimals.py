@@ -1,27 +1,25 @@
-"""Means and rounding that treat numbers as the decimals they were written as, to nine places.
+"""Means and rounding that treat numbers as the decimals they were written as.
 
 Adding doubles depends on the order of the rows, so a mean that lies on a half or on a threshold
-could differ from run to run. Integer sums give one answer however the data is partitioned.
+could differ from run to run. Decimal sums give one answer however the data is partitioned.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOW_BITS = 20
+_WIDE = "decimal(28,18)"
 
 
 def exact_mean(column: str) -> Column:
     """The mean of a column, skipping nulls, as the double nearest to its decimal value.
 
-    Values are added as whole billionths, which is several times faster than wide decimals. High and
-    low bits are added apart, so that trillions of rows fit. A group that has a value without such a
-    form (NaN, or beyond nine billion) gets the plain mean.
+    Each value is added as a decimal of 18 places. Whatever of it that cannot hold, which for a real
+    reading is nothing, is added beside it as a double, so no value changes how the others are taken.
     """
-    billionths = f"try_cast(rint({column} * 1e9) AS BIGINT)"
-    high = f"CAST(try_sum(shiftright({billionths}, {_LOW_BITS})) AS DECIMAL(19))"
-    low = f"sum({billionths} & {2**_LOW_BITS - 1})"
-    mean = f"double(try_divide({high} * {2**_LOW_BITS} + {low}, count({column}))) / 1e9"
-    return F.expr(f"coalesce(CASE WHEN count({billionths}) = count({column}) THEN {mean} END, avg({column}))")
+    value, count = F.col(column), F.count(column)
+    written = value.try_cast(_WIDE)
+    rest = value - F.coalesce(written.cast("double"), F.lit(0.0))
+    return F.try_divide(F.coalesce(F.sum(written), F.lit(0)), count).cast("double") + F.try_divide(F.sum(rest), count)
 
 
 def rounded_mean(column: str, digits: int) -> Column:

@@ -142,6 +142,11 @@ def test_exact_mean_copes_with_nulls_and_extreme_values(spark):
     assert dict(means.collect()) == {"none": None, "some": 0.15, "huge": 2e300, "endless": math.inf}
 
 
+def test_a_mean_keeps_every_written_digit(spark):
+    row = spark.sql("SELECT 15.0000000004D AS pm25, 0.04999999996D AS ozone")
+    assert tuple(row.agg(decimals.exact_mean("pm25"), decimals.rounded_mean("ozone", 1)).first()) == (15.0000000004, 0)
+
+
 def test_fixed_text_rounds_halves_away_from_zero(check):
     cases = {1.005: "1.01", -1.005: "-1.01", 18.0: "18.00", 12345678.9: "12345678.90", None: None}
     check(lambda number: decimals.fixed_text(number, 2), ["double"], cases)
