@@ -1,5 +1,9 @@
 """Strict but never failing JSON parsing."""
 
+import json
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,18 +12,32 @@ from airward.operators.shaping import computed_once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A closing brace and white space. Written bare, the brace would break Spark's printing of generated code.
-_PADDED_END = r"\x7D\s+\z"
+# No text can foresee this, and so none can end its own wrapper convincingly.
+_END_FIELD, _END_MARK = "_end", uuid.uuid4().hex
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.DataType) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: T.StructType | T.MapType) -> DataFrame:
     """Add the parsed text, or null unless it is exactly one complete JSON object.
 
-    A field of the wrong type is null and leaves the other fields intact.
+    A field of the wrong type is null and leaves the other fields intact. A map's values must be text,
+    and a struct gains a last field that is of no use to the caller.
     """
     # On its own, from_json overlooks trailing text and reads broken text as an empty object. As the
     # first of two list items, such text spoils the list or keeps the parser from reaching the second.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), STRICT_JSON)
-    closed = text.endswith("}") | text.rlike(_PADDED_END)
-    whole = F.expr("size(_listed) = 2 AND get(_listed, 1) IS NULL") & closed
-    return computed_once(rows, "_listed", listed).withColumn(name, F.when(whole, F.get("_listed", 0))).drop("_listed")
+    is_struct = isinstance(schema, T.StructType)
+    marked = T.StructType([*schema, T.StructField(_END_FIELD, T.StringType())]) if is_struct else schema
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps({_END_FIELD: _END_MARK})}]"))
+    parsed = computed_once(rows, "_listed", F.from_json(wrapped, T.ArrayType(marked), STRICT_JSON))
+    whole = F.when(F.get("_listed", 1)[_END_FIELD] == _END_MARK, F.get("_listed", 0))
+    return parsed.withColumn(name, whole).drop("_listed")
+
+
+def only_objects(text: Column, items_of: Callable[[Column], Column], items: Column) -> Column:
+    """The `items` that `items_of` finds in a JSON text, with null for those that are strings there.
+
+    Read as text, a string that spells an object looks like the object. But it needs escaped quotes for
+    that, so it has no quotes left when the JSON is read once more without its escapes.
+    """
+    plain = items_of(F.regexp_replace(text, r"\\.", "_"))
+    checked = F.zip_with(items, plain, lambda item, again: F.when(again.contains('"'), item))
+    return F.when(text.contains("\\"), checked).otherwise(items)

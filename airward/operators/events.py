@@ -38,9 +38,12 @@ def encode(readings: DataFrame) -> DataFrame:
     )
 
 
+def _event_schema(details: Collection[str]) -> T.StructType:
+    return T.StructType([field for field in WEATHER_EVENT if field.name in ("event_time", "location_id", *details)])
+
+
 def _with_event(messages: DataFrame, details: Collection[str]) -> DataFrame:
-    fields = [field for field in WEATHER_EVENT if field.name in ("event_time", "location_id", *details)]
-    return with_json_object(messages, "event", F.col("message_value"), T.StructType(fields))
+    return with_json_object(messages, "event", F.col("message_value"), _event_schema(details))
 
 
 def decode(messages: DataFrame, details: Collection[str] = ALL_DETAILS) -> DataFrame:
@@ -48,7 +51,8 @@ def decode(messages: DataFrame, details: Collection[str] = ALL_DETAILS) -> DataF
 
     Each has its position, arrival, time and location. Of the other fields only `details` are parsed.
     """
-    events = _with_event(messages, details).select(*POSITION, "kafka_timestamp", "event.*")
+    fields = [f"event.{name}" for name in _event_schema(details).names]
+    events = _with_event(messages, details).select(*POSITION, "kafka_timestamp", *fields)
     located = events.where(F.isnotnull("location_id"))
     return computed_once(located, "event_time", parse_instant(F.col("event_time")))
 

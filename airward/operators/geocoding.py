@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from airward import schemas
 from airward.functions.places import blank_to_null
-from airward.operators.documents import STRICT_JSON, with_json_object
+from airward.operators.documents import STRICT_JSON, only_objects, with_json_object
 from airward.operators.ranking import first_per_key
 from airward.operators.shaping import computed_once
 
@@ -32,8 +32,13 @@ def cache_entries(cache_files: DataFrame) -> DataFrame:
     Entries are parsed one by one, so that a bad entry does not spoil the rest of its file.
     """
     by_location = T.MapType(schemas.STRING, schemas.STRING)
-    listed = with_json_object(cache_files, "entries", F.col("file_body"), by_location).select(
-        "file_path", F.posexplode("entries").alias("position", "location_id", "entry")
+    body = F.col("file_body")
+    objects = only_objects(body, lambda text: F.map_values(F.from_json(text, by_location)), F.map_values("entries"))
+    pairs = F.arrays_zip(F.map_keys("entries").alias("location_id"), objects.alias("entry"))
+    listed = (
+        with_json_object(cache_files, "entries", body, by_location)
+        .select("file_path", F.posexplode(pairs).alias("position", "pair"))
+        .select("file_path", "position", "pair.*")
     )
     entry = F.from_json("entry", schemas.GEOCODE_ENTRY, STRICT_JSON)
     usable = (
@@ -50,7 +55,8 @@ def pick_results(responses: DataFrame) -> DataFrame:
     The earliest answer whose pick has coordinates counts.
     """
     body = schemas.struct(results=T.ArrayType(schemas.STRING))
-    results = F.transform("body.results", lambda text: F.from_json(text, schemas.GEOCODE_RESULT, STRICT_JSON))
+    objects = only_objects(F.col("response_body"), lambda text: F.from_json(text, body).results, F.col("body.results"))
+    results = F.transform(objects, lambda text: F.from_json(text, schemas.GEOCODE_RESULT, STRICT_JSON))
     zip_code = blank_to_null(F.trim("zip"))
     has_zip = F.transform("results", lambda result: F.array_contains(result["postcodes"], zip_code))
     answers = with_json_object(responses, "body", F.col("response_body"), body)

@@ -16,8 +16,6 @@ from airward.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-NAMES_IN_LOG = 20
-
 
 class CacheRefresh(NamedTuple):
     """The merged cache, and all locations that were looked up in vain."""
@@ -37,20 +35,21 @@ def refresh_cache(responses: DataFrame, cache_dir: str, start_from: DataFrame |
     """Add newly resolved locations to the geocode cache, which need not exist yet.
 
     They go to new files, so a failed run cannot harm what is cached. With `start_from`, the cache
-    files of other pollers are merged instead, and the whole result is saved in `cache_dir`.
+    files of other pollers are merged instead, and the whole result is saved in `cache_dir`. All
+    locations that stay unresolved are reported in the table `<cache_dir>_unresolved`.
     """
     spark, in_place = responses.sparkSession, start_from is None
     cache_files = read_cache_files(spark, cache_dir) if in_place else start_from
     geocodes = working_table(geocoding.merged_cache(cache_files, responses))
     unresolved = geocoding.unresolved(responses, geocodes)
-    saved, failed, first_failed = side_by_side(
+    report = stored.ReplacedTable(spark, f"{cache_dir.rstrip('/')}_unresolved", unresolved.schema)
+    saved, reported = side_by_side(
         spark,
         lambda: add_to_cache(geocodes.where(F.col("origin") == "added") if in_place else geocodes, cache_dir),
-        unresolved.count,
-        lambda: [row.location_id for row in unresolved.orderBy("location_id").take(NAMES_IN_LOG)],
+        lambda: report.replace(unresolved),
     )
-    log.info("Saved %d locations; %d are unresolved, starting with %s", saved, failed, first_failed)
-    return CacheRefresh(geocodes, unresolved)
+    log.info("Saved %d locations; %d are unresolved, see %s", saved, reported.count(), report.versions.path)
+    return CacheRefresh(geocodes, reported)
 
 
 def publish_events(
@@ -61,15 +60,19 @@ def publish_events(
     min_patients: int = 1,
     dry_run: bool = False,
 ) -> Publication:
-    """Publish one event for each successful poll of a manifest location, or with `dry_run` only make them."""
+    """Publish one event for each successful poll of a manifest location, or with `dry_run` only make them.
+
+    A real run appends its report of the skipped polls to the table `<manifest_dir>_skipped_polls`.
+    """
     places = locations.dimension(read_locations_to_poll(payloads.sparkSession, manifest_dir, min_patients))
     resolved = readings.resolve_polls(readings.latest_answers(payloads), geocodes)
     polls = materialize(look_up(resolved, places.drop("lat", "lon"), "location_id", how="inner"))
     log.info("Polls by outcome: %s", dict(polls.groupBy("outcome").count().collect()))
-    messages = events.encode(readings.successful(polls))
+    messages, skipped = events.encode(readings.successful(polls)), readings.failures(polls)
     if not dry_run:
-        topic.publish(messages)
-    return Publication(messages, readings.failures(polls))
+        report = stored.AppendTable(polls.sparkSession, f"{manifest_dir.rstrip('/')}_skipped_polls", skipped.schema)
+        side_by_side(polls.sparkSession, lambda: topic.publish(messages), lambda: report.append(skipped))
+    return Publication(messages, skipped)
 
 
 def audit_messages(messages: DataFrame, quarantine_dir: str) -> DataFrame:

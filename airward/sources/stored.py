@@ -6,7 +6,7 @@ replaces only its own leftovers, and a finished one is never touched again. A ta
 writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +67,28 @@ class Commits:
         """Where a commit is written."""
         return files.child(self.path, f"commit={commit}")
 
-    def finished(self) -> list[int]:
-        """The numbers of the commits that are complete, ascending."""
+    def begun(self) -> list[int]:
+        """The numbers of all commit folders, complete or not, ascending. This takes one listing."""
+        return sorted(int(folder.rpartition("=")[2]) for folder in files.matching(self.spark, self.path, "commit=*"))
+
+    def newest_first(self) -> Iterator[int]:
+        """The numbers of the commits that are complete. A commit's marker is looked for only when it is reached."""
+        return filter(self.has, reversed(self.begun()))
+
+    def finished(self, after: int | None = None) -> list[int]:
+        """The numbers of the commits that are complete, or of those after a given one, ascending."""
+        if after is not None:
+            return [commit for commit in self.begun() if commit > after and self.has(commit)]
         markers = files.matching(self.spark, self.path, f"commit=*/{files.SUCCESS_MARKER}")
         return sorted(int(marker.split("/")[-2].removeprefix("commit=")) for marker in markers)
 
+    def last(self) -> int | None:
+        """The number of the newest complete commit, if there is one."""
+        return next(self.newest_first(), None)
+
     def upcoming(self) -> int:
         """The number after the last finished one. 0 is kept for the rows that a table began with."""
-        return max(self.finished(), default=0) + 1
+        return (self.last() or 0) + 1
 
     def has(self, commit: int) -> bool:
         """Whether that commit is complete."""
@@ -99,8 +113,10 @@ class AppendTable(Commits):
         commit = self.upcoming() if commit is None else commit
         if not self.has(commit):
             rows = rows.to(self.schema)
-            writer = (dated(rows, self.dated_by) if self.dated_by else rows).write
-            writer.option("partitionOverwriteMode", "static").parquet(
+            if self.dated_by:
+                # Without this every task would write a file for every date.
+                rows = dated(rows, self.dated_by).hint("rebalance", *self._split_by)
+            rows.write.option("partitionOverwriteMode", "static").parquet(
                 self.folder(commit), mode="overwrite", partitionBy=self._split_by or None
             )
             self.finish(commit)
@@ -121,6 +137,39 @@ class AppendTable(Commits):
         return self.read_with_commit(commits).drop("commit")
 
 
+class ReplacedTable:
+    """A table that is only ever replaced in full. Readers keep seeing one version until the next is complete."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+        self.versions = AppendTable(spark, path, schema)
+
+    def _receipt(self, version: int, source: str) -> str:
+        return files.child(self.versions.folder(version), f"_FROM_{source}")
+
+    def replace(self, rows: DataFrame, source: str | None = None) -> DataFrame:
+        """Store a new version and return it. `source` is a short name for what it was made from."""
+        version = self.versions.append(rows)
+        if source:
+            files.touch(self.versions.spark, self._receipt(version, source))
+        return self.versions.read([version])
+
+    def is_from(self, source: str) -> bool:
+        """Whether the present version was made from that source."""
+        version = self.versions.last()
+        return version is not None and files.exists(self.versions.spark, self._receipt(version, source))
+
+    def read(self) -> DataFrame:
+        """The present version, or no rows before the first."""
+        version = self.versions.last()
+        return self.versions.read([] if version is None else [version])
+
+    def read_required(self) -> DataFrame:
+        """The present version, for jobs that must not go on without one."""
+        if self.versions.last() is None:
+            raise FileNotFoundError(f"{self.versions.path} has not been loaded yet")
+        return self.read()
+
+
 class KeyedTable:
     """A table with one row per key, in which an upsert costs only the rows that it changes.
 

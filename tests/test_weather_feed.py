@@ -40,6 +40,8 @@ def test_every_message_gets_a_verdict_and_the_dropped_ones_are_kept_unchanged(sp
         '{"location_id": "a"},{"location_id": "b"}': "malformed",
         '{"location_id": "a"}]}': "malformed",
         '{"location_id": "a"},null]': "malformed",
+        '{"location_id": "a"},null] junk}': "malformed",
+        '{"location_id": "a"},{"_end": "guess"}] junk}': "malformed",
         '[{"location_id": "a"}]': "malformed",
         "{'location_id': 'a'}": "malformed",
         "null": "malformed",
@@ -71,6 +73,7 @@ def test_the_last_entry_of_the_greatest_complete_cache_file_wins(spark):
     bodies = {
         "1.json": f'{{"a": {entry(1)}, "b": {entry(1)}, "c": {entry(1)}}}',
         "2.json": f'{{"a": {entry(2)}, "x": 5, "a": {entry(3)}, "b": {entry(2)}, "b": {{}}, "c": {entry("2")}}}',
+        "4.json": json.dumps({"a": entry(5), "d": {"latitude": 6, "longitude": 0, "resolved_name": 'é"'}}),
         "3.json": f'{{"a": {entry(4)}, "b": ',
     }
     cache = table(spark, schemas.GEOCODE_CACHE, [{"file_path": path, "file_body": bodies[path]} for path in bodies])
@@ -78,6 +81,7 @@ def test_the_last_entry_of_the_greatest_complete_cache_file_wins(spark):
         ("a", 3, "UTC", "2.json"),
         ("b", 1, "UTC", "1.json"),
         ("c", 1, "UTC", "1.json"),
+        ("d", 6, "UTC", "4.json"),
     ]
 
 
@@ -88,6 +92,7 @@ def test_the_result_with_the_zip_is_picked_and_there_is_no_second_pick(spark):
         lookup("other_zip", first, matching, zip_code="09999"),
         lookup("pick_is_unusable", first, {"postcodes": ["01001"]}, zip_code="01001"),
         lookup("no_results"),
+        lookup("pick_is_text", json.dumps(first)),
     ]
     picked = geocoding.pick_results(table(spark, schemas.GEOCODE_RESPONSES, lookups))
     assert values(picked, "location_id", "result_number", "by_zip") == [("by_zip", 2, True), ("other_zip", 1, False)]
@@ -110,6 +115,12 @@ def test_refreshing_the_cache_adds_new_locations_and_changes_no_old_one(spark, t
     assert file_times(cache_dir) == before
 
 
+def test_all_unresolved_locations_are_stored(spark, tmp_path):
+    lookups = [lookup(f"lost{number}") for number in range(100)]
+    weather_feed.refresh_cache(table(spark, schemas.GEOCODE_RESPONSES, lookups), f"{tmp_path}/cache")
+    assert spark.read.parquet(f"{tmp_path}/cache_unresolved").count() == 100
+
+
 def test_a_cache_split_over_files_reads_back_the_same(spark, sample, tmp_path):
     geocodes = weather.geocodes_of(sample).select(*GEOCODE)
     add_to_cache(geocodes, str(tmp_path), entries_per_file=20)
@@ -159,6 +170,11 @@ def test_a_dry_run_reports_failed_polls_and_publishes_nothing(publish, tmp_path)
     assert not (tmp_path / "topic").exists()
 
 
+def test_skipped_polls_are_stored(spark, publish, tmp_path):
+    publish(poll("b", NOW, ["air"]))
+    assert values(spark.read.parquet(f"{tmp_path}/manifest_skipped_polls"), "reason") == ["missing_feed"]
+
+
 def test_a_location_stays_on_one_partition_and_in_poll_order_across_runs(spark, publish, tmp_path):
     for hours in ([7, 9, 8], [1, 3, 2]):
         publish([answer for hour in hours for name in "ab" for answer in poll(name, ago(hours=hour))])
