@@ -5,6 +5,7 @@ all of that where a straight line does not.
 """
 
 import logging
+import math
 from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -20,18 +21,20 @@ from airward.session import materialize, side_by_side
 log = logging.getLogger(__name__)
 
 INPUTS = tuple(measure for measure in MEASURES if measure != "aqi")
-# Stands for a null input. It lies below every real reading, so a tree can split it off.
+# Stands for a null or infinite input. It lies below every real reading, so a tree can split it off.
 NOT_MEASURED = -1000.0
 HELD_OUT = timedelta(hours=12)
 
 
 def _with_inputs(events: DataFrame) -> DataFrame:
-    inputs = F.array(*[F.coalesce(measure, F.lit(NOT_MEASURED)) for measure in INPUTS])
+    inputs = F.array(*[F.when(F.abs(name) < math.inf, F.col(name)).otherwise(NOT_MEASURED) for name in INPUTS])
     return events.withColumn("features", array_to_vector(inputs))
 
 
 def train(events: DataFrame) -> RandomForestRegressionModel:
-    """Fit a random forest to events that have an AQI."""
+    """Fit a random forest to events that have an AQI. Without any, it predicts 0 throughout."""
+    if events.isEmpty():
+        events = events.sparkSession.range(1).select(*(F.lit(0.0).alias(measure) for measure in MEASURES))
     forest = RandomForestRegressor(
         labelCol="aqi",
         numTrees=10,
