@@ -1,6 +1,6 @@
 """Checks on the health of the extracts, the topic, the fact table and the alert log."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,22 @@ def row_counts(tables: dict[str, DataFrame], *figures: Column) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def stored_days(before: DataFrame, after: DataFrame, today: date) -> DataFrame:
+    """Per event day of the stored fact table, its control totals now and the files that it had and has."""
+    day = F.coalesce(F.col("event_date").cast("string"), F.lit("untimed"))
+    before, after = (rows.withColumns({"event_day": day, "file": F.input_file_name()}) for rows in (before, after))
+    totals = after.groupBy("event_day").agg(
+        F.coalesce(F.max("event_date") < today, F.lit(False)).alias("is_closed"),
+        F.count_distinct(period_number("kafka_timestamp", HOUR)).alias("deliveries"),
+        F.count("*").alias("total_rows"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum("final_risk_score").alias("score_sum"),
+    )
+    for name, rows in (("files_before", before), ("files_after", after)):
+        totals = totals.join(rows.groupBy("event_day").agg(F.count_distinct("file").alias(name)), "event_day", "left")
+    return totals
+
+
 def _with_previous_time(rows: DataFrame, key: str, time: str) -> DataFrame:
     return with_previous(rows, "previous", key, time, period_number(time, HOUR))
 

@@ -34,11 +34,12 @@ class CondensedHistory:
         summaries = [(date.fromisoformat(day), int(load)) for day, load in names]
         return max((summary for summary in summaries if summary[0] <= not_after), default=None)
 
-    def _rows(self, loads: list[int], day: date, last_load: int) -> DataFrame:
-        """A summary with the facts that it does not stand for. Both tests are on folder names."""
-        beyond = (F.col("commit") > last_load) | (F.col("event_date") >= day)
-        facts = self.facts.read_with_commit(loads).where(beyond).drop("commit")
-        return facts.unionByName(dated(self._summary(day).read([last_load])))
+    def _rows(self, facts: DataFrame, day: date, last_load: int) -> DataFrame:
+        """A summary with the facts that it does not stand for. Folder names and statistics rule out the rest."""
+        is_recent = F.col("event_date") >= day
+        is_late = (F.col("commit") > last_load) & (F.isnull("event_date") | ~is_recent)
+        beyond = facts.where(is_recent).union(facts.where(is_late)).drop("commit")
+        return beyond.unionByName(dated(self._summary(day).read([last_load])))
 
     def since(self, day: date) -> DataFrame:
         """All rows observed from that UTC day on, and of the others at least each patient's newest.
@@ -46,10 +47,13 @@ class CondensedHistory:
         A patient's current row, and their newest before any time from that day on, are the same
         here as in the whole table. The day's summary is written if it does not exist yet.
         """
-        loads, last = self.facts.finished(), self._last_summary(day)
-        rows = self._rows(loads, *last) if last else self.facts.read(loads)
-        if not loads or (last and last[0] == day):
+        last_load, last = self.facts.last(), self._last_summary(day)
+        if last_load is None:
+            return self.facts.read([])
+        facts = self.facts.read_with_commit().where(F.col("commit") <= last_load)
+        rows = self._rows(facts, *last) if last else facts.drop("commit")
+        if last and last[0] == day:
             return rows
         older = rows.where(F.isnull("event_date") | (F.col("event_date") < day))
-        self._summary(day).append(current(older), loads[-1])
-        return self._rows(loads, day, loads[-1])
+        self._summary(day).append(current(older), last_load)
+        return self._rows(facts, day, last_load)

@@ -21,7 +21,8 @@ from airward.sources.stored import Commits
 OVERVIEW_LIST_LENGTH = 10
 
 
-def _publish(spark: SparkSession, page_dir: str, **frames: DataFrame) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, page_dir: str, **frames: DataFrame) -> dict[str, DataFrame]:
+    """Write the frames as one refresh, which counts only when all are written, and return them as stored."""
     page = Commits(spark, page_dir)
     commit = page.upcoming()
     folders = {name: files.child(page.folder(commit), name) for name in frames}
@@ -33,10 +34,9 @@ def _publish(spark: SparkSession, page_dir: str, **frames: DataFrame) -> dict[st
 def latest_frames(spark: SparkSession, page_dir: str, *names: str) -> list[DataFrame]:
     """The named frames of a page's last finished refresh."""
     page = Commits(spark, page_dir)
-    refreshes = page.finished()
-    if not refreshes:
+    if (refresh := page.last()) is None:
         raise FileNotFoundError(f"{page_dir} has not been refreshed yet")
-    return [spark.read.parquet(files.child(page.folder(refreshes[-1]), name)) for name in names]
+    return [spark.read.parquet(files.literal(files.child(page.folder(refresh), name))) for name in names]
 
 
 def refresh_overview(
@@ -46,14 +46,16 @@ def refresh_overview(
     alert_log: DataFrame,
     now: datetime,
     page_dir: str,
+    newest_facts: DataFrame | None = None,
 ) -> DataFrame:
     """Write the overview page and return its headline counts.
 
-    The history is reduced to one row per patient once, and six frames are made from that.
+    The history is reduced to one row per patient once, and six frames are made from that. The list of
+    recent events is drawn from `newest_facts` if they are given.
     """
     moves = materialize(population.movements(facts, now))
     recent_alerts = digest.recent_alerts(alert_log)
-    return _publish(
+    return publish(
         facts.sparkSession,
         page_dir,
         headline=population.headline(moves, recent_alerts),
@@ -64,7 +66,7 @@ def refresh_overview(
         risk_weighted_exposure=air_quality.exposure(air_quality.daily_means(facts, now), moves, OVERVIEW_LIST_LENGTH),
         fastest_rising_patients=population.fastest_rising(moves, OVERVIEW_LIST_LENGTH),
         recent_alerts=recent_alerts,
-        recent_events=population.recent_events(facts),
+        recent_events=population.recent_events(facts if newest_facts is None else newest_facts),
     )["headline"]
 
 
@@ -73,7 +75,7 @@ def refresh_weather(
 ) -> DataFrame:
     """Write the weather page and return how many locations break each guideline."""
     means = materialize(air_quality.daily_means(facts, now))
-    return _publish(
+    return publish(
         facts.sparkSession,
         page_dir,
         guideline_breaches=air_quality.guideline_breaches(means),
@@ -86,7 +88,7 @@ def refresh_weather(
 
 def refresh_patients(current: DataFrame, features: DataFrame, page_dir: str) -> DataFrame:
     """Write every patient's page and return its field and value rows. `current` is read three times."""
-    return _publish(
+    return publish(
         current.sparkSession,
         page_dir,
         patient_fields=explorer.page_fields(current, features),
@@ -95,19 +97,24 @@ def refresh_patients(current: DataFrame, features: DataFrame, page_dir: str) ->
     )["patient_fields"]
 
 
-def _history_for_pages(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The condensed history, unless the last day is so quiet that the list of recent events reaches beyond it."""
-    facts, day_ago = warehouse.facts.read(), now - DAY
-    if since(facts, day_ago).limit(population.RECENT_EVENTS).count() < population.RECENT_EVENTS:
-        return facts
-    return warehouse.condensed.since(day_ago.astimezone(timezone.utc).date())
+def _holding_newest(facts: DataFrame, now: datetime) -> DataFrame:
+    """The last day, week or month if that fills the list of recent events, and else all facts."""
+    for days in (1, 7, 30):
+        recent = since(facts, now - days * DAY)
+        if recent.limit(population.RECENT_EVENTS).count() == population.RECENT_EVENTS:
+            return recent
+    return facts
 
 
 def refresh_all(warehouse: Warehouse, pages_dir: str, now: datetime) -> None:
-    """Write the pages overview, weather and patients, from two days of scores and one older row per patient."""
-    facts, features, places = _history_for_pages(warehouse, now), warehouse.features(), warehouse.locations()
-    current = materialize(scores.current(facts))
-    refresh_overview(facts, features, places, warehouse.alerts.read(), now, files.child(pages_dir, "overview"))
+    """Write the pages overview, weather and patients, from two days of scores and one older row per patient.
+
+    Fails, and publishes nothing, until the warehouse has features and locations.
+    """
+    features, places = warehouse.feature_builds.read_required(), warehouse.location_builds.read_required()
+    facts = warehouse.condensed.since((now - DAY).astimezone(timezone.utc).date())
+    current, newest = materialize(scores.current(facts)), _holding_newest(warehouse.facts.read(), now)
+    refresh_overview(facts, features, places, warehouse.alerts.read(), now, files.child(pages_dir, "overview"), newest)
     refresh_weather(facts, current, places, now, files.child(pages_dir, "weather"))
     refresh_patients(current, features, files.child(pages_dir, "patients"))
 

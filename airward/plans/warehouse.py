@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from airward import schemas
 from airward.operators import alerts, audits, digest, locations, scores
 from airward.operators.features import level_moves, one_per_patient
-from airward.operators.recency import latest_time
+from airward.operators.recency import from_micros
 from airward.plans.condensed import CondensedHistory
 from airward.session import materialize, side_by_side
 from airward.sources import files, staging, stored
-from airward.sources.stored import AppendTable, KeyedTable
+from airward.sources.folding import FactTable
+from airward.sources.ledger import Ledger, Totals
+from airward.sources.stored import AppendTable, KeyedTable, ReplacedTable
 from airward.streaming.loading import load_new_files
 
 log = logging.getLogger(__name__)
@@ -32,21 +34,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, dashboard_url: str | None = None) -> None:
         self.spark = spark
         self.dashboard_url = dashboard_url
-        self.facts = AppendTable(spark, files.child(root, "scores"), schemas.SCORES, "event_time")
+        self.facts = FactTable(spark, files.child(root, "scores"))
         self.latest = KeyedTable(spark, files.child(root, "latest_scores"), schemas.SCORES, ["patient_id"])
         self.condensed = CondensedHistory(self.facts, files.child(root, "condensed_scores"))
         self.alerts = AppendTable(spark, files.child(root, "alerts"), schemas.ALERTS, "alert_time")
-        self.features_dir = files.child(root, "features")
-        self.locations_dir = files.child(root, "locations")
+        self.feature_builds = ReplacedTable(spark, files.child(root, "features"), schemas.FEATURES)
+        self.location_builds = ReplacedTable(spark, files.child(root, "locations"), schemas.LOCATIONS)
+        self.fact_ledger = Ledger(self.facts, "kafka_timestamp")
+        self.alert_ledger = Ledger(self.alerts, "alert_time")
+        self.drill_downs = stored.Commits(spark, files.child(root, "drill_downs"))
         self.outbox_dir = files.child(root, "outbox")
 
     def features(self) -> DataFrame:
-        """The patient features; no rows until a load of them has finished."""
-        return stored.read_if_complete(self.spark, self.features_dir, schemas.FEATURES)
+        """The patient features of the last finished load; no rows before the first."""
+        return self.feature_builds.read()
 
     def locations(self) -> DataFrame:
         """The location dimension; no rows until it has been built."""
-        return stored.read_if_complete(self.spark, self.locations_dir, schemas.LOCATIONS)
+        return self.location_builds.read()
 
     def take_over(self, facts: DataFrame | None = None, alert_log: DataFrame | None = None) -> None:
         """Begin a new warehouse with the scores or alerts of an earlier one. Repeating it does nothing."""
@@ -77,24 +82,26 @@ class Warehouse:
         fingerprint = staging.fingerprint(self.spark, staged_dir)
         if fingerprint is None:
             raise FileNotFoundError(f"No Parquet file is staged in {staged_dir}")
-        receipt = files.child(self.features_dir, f"_LOADED_{fingerprint}")
-        if not force and files.exists(self.spark, receipt):
+        if not force and self.feature_builds.is_from(fingerprint):
             return False
         staged = staging.read_all(self.spark, staged_dir, schemas.FEATURES)
-        stored.replace(one_per_patient(staged), self.features_dir)
-        files.touch(self.spark, receipt)
+        self.feature_builds.replace(one_per_patient(staged), fingerprint)
         return True
 
     def reload_features(self, staged_dir: str) -> DataFrame:
         """Replace the features in full after a rebuild, and return how patients moved between levels."""
-        old = materialize(self.features().select("patient_id", "ehr_risk_score", "ehr_risk_level"))
+        old = self.features()
         self.load_features(staged_dir, force=True)
         return level_moves(old, self.features())
 
     def refresh_locations(self, patients: DataFrame | None = None) -> DataFrame:
-        """Replace the location dimension with that of the given patients, by default the loaded ones."""
-        patients = self.features() if patients is None else patients
-        return stored.replace(locations.dimension(patients), self.locations_dir)
+        """Replace the location dimension with that of the given patients, or else of newly loaded ones."""
+        if patients is not None:
+            return self.location_builds.replace(locations.dimension(patients))
+        source = f"features_{self.feature_builds.versions.last()}"
+        if self.location_builds.is_from(source):
+            return self.locations()
+        return self.location_builds.replace(locations.dimension(self.features()), source)
 
     def merge_latest(self, arrivals: DataFrame) -> DataFrame:
         """Upsert scored rows into the latest-score table, and return all its rows with their merge_action."""
@@ -108,14 +115,13 @@ class Warehouse:
     def refresh_latest(self) -> None:
         """Merge the fact loads that the latest-score table has not seen, without reading older ones."""
         merged = stored.Commits(self.spark, files.child(self.latest.path, "_merged_loads"))
-        done = max(merged.finished(), default=-1)
-        if loads := [commit for commit in self.facts.finished() if commit > done]:
+        if loads := self.facts.finished(after=merged.last()):
             self.latest.upsert(scores.improvements(self.latest.read(), self.facts.read(loads)))
             merged.finish(loads[-1])
 
     def raise_alerts(self, current: DataFrame, features: DataFrame, now: datetime) -> DataFrame:
         """Append the alerts that are due at that time to the log, and return them."""
-        due = alerts.due(current, features, self.alerts.read(), now)
+        due = alerts.due(current, features, self.alert_ledger.since(now - alerts.QUIET_PERIOD), now)
         return self.alerts.read([self.alerts.append(due)]).to(schemas.ALERTS)
 
     def post_digest(self, alert_log: DataFrame, run_time: datetime) -> DataFrame:
@@ -126,17 +132,27 @@ class Warehouse:
             message.write.mode("overwrite").json(folder)
         return message
 
-    def _update_scores(self, staged_dir: str) -> list[int]:
-        loads = load_new_files(staged_dir, self.facts)
-        self.refresh_latest()
-        return loads
+    def compact(self, now: datetime) -> DataFrame:
+        """Fold the small files of the fact table's finished days into large ones, without changing a row.
+
+        Returns one row per day, computed only if used, with its control totals and its files before and after.
+        """
+        before, today = self.facts.read(), now.astimezone(timezone.utc).date()
+        log.info("Folded the days %s", self.facts.fold(today))
+        return audits.stored_days(before, self.facts.read(), today)
+
+    def _update_scores(self, staged_dir: str) -> tuple[Totals, Totals]:
+        before = self.fact_ledger.totals()
+        load_new_files(staged_dir, self.facts)
+        _, after = side_by_side(self.spark, self.refresh_latest, self.fact_ledger.totals)
+        return before, after
 
     def _update_patients(self, staged_dir: str) -> bool:
         try:
             loaded = self.load_features(staged_dir)
         except FileNotFoundError:
             # The stage is empty while a rebuild runs, which must not hold up the alerts.
-            if not files.is_complete(self.spark, self.features_dir):
+            if self.feature_builds.versions.last() is None:
                 raise
             log.warning("Nothing is staged in %s; going on with the features loaded before", staged_dir)
             loaded = False
@@ -146,24 +162,25 @@ class Warehouse:
     def run_cycle(self, staged_scores: str, staged_features: str, now: datetime | None = None) -> DataFrame:
         """Load what is staged, raise alerts and post the digest; return each table's new and total rows.
 
-        Alerts are drawn from the latest-score table, so a cycle's work follows the new rows and the
-        number of patients. Of the history only the row counts in the file footers are read, and the
-        arrival times if `now` is left to default to the last of them.
+        Alerts are drawn from the latest-score table and one day of the log, and totals are carried on, so a
+        cycle's work follows the new rows and the number of patients. `now` defaults to the last arrival.
         """
-        loads, has_new_features = side_by_side(
-            self.spark, lambda: self._update_scores(staged_scores), lambda: self._update_patients(staged_features)
+        (old_scores, all_scores), has_new_features, old_alerts = side_by_side(
+            self.spark,
+            lambda: self._update_scores(staged_scores),
+            lambda: self._update_patients(staged_features),
+            self.alert_ledger.totals,
         )
-        facts, features = self.facts.read_with_commit(), self.features()
-        now = now or latest_time(facts)
-        alert_commit = self.alerts.upcoming()
+        features, now = self.features(), now or from_micros(all_scores.newest)
         self.raise_alerts(self.latest.read(), features, now)
-        alert_log = self.alerts.read_with_commit()
-        self.post_digest(alert_log, now)
+        self.post_digest(self.alert_ledger.since(now - digest.NEW_FOR), now)
+        all_alerts, patients = side_by_side(self.spark, self.alert_ledger.totals, features.count)
         log.info("Finished the warehouse cycle of %s", now)
 
-        tables = {
-            "scores": facts.withColumn("is_new", F.col("commit").isin(loads)),
-            "features": features.withColumn("is_new", F.lit(has_new_features)),
-            "alerts": alert_log.withColumn("is_new", F.col("commit") == alert_commit),
+        counts = {
+            "scores": (all_scores.rows - old_scores.rows, all_scores.rows),
+            "features": (patients if has_new_features else 0, patients),
+            "alerts": (all_alerts.rows - old_alerts.rows, all_alerts.rows),
         }
-        return materialize(audits.row_counts(tables, F.count_if("is_new").alias("rows_added")))
+        lines = [F.struct(F.lit(name), *(F.lit(count).cast("long") for count in pair)) for name, pair in counts.items()]
+        return self.spark.range(1).select(F.inline(F.array(*lines)).alias("table_name", "rows_added", "total_rows"))

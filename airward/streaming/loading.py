@@ -13,7 +13,7 @@ def load_new_files(staged_dir: str, table: AppendTable) -> list[int]:
 
     Columns are matched by name, whatever their case and order; a missing column loads as null.
     """
-    before = set(table.finished())
+    before = table.last()
     staged = parquet_stream(table.spark, staged_dir, widened(table.schema), FILES_PER_COMMIT)
     runner.start_into(staged, table, table.append, continuous=False).awaitTermination()
-    return [commit for commit in table.finished() if commit not in before]
+    return table.finished(after=before)

@@ -60,6 +60,43 @@ def test_a_reload_leaves_nothing_of_the_older_build(warehouse, tmp_path):
     assert values(warehouse.refresh_locations(), "location_id") == ["stays_ma"]
 
 
+def test_a_reload_that_fails_midway_leaves_the_build_before(warehouse, tmp_path):
+    stage(tmp_path / "staged/1.parquet", schemas.FEATURES, [cohort_patient("p", city="Alder")])
+    warehouse.load_features(f"{tmp_path}/staged")
+    warehouse.refresh_locations()
+    # Spoilt on purpose.
+    (tmp_path / "staged/2.parquet").write_text("unreadable")
+    with pytest.raises(Exception, match="2.parquet"):
+        warehouse.reload_features(f"{tmp_path}/staged")
+    assert (warehouse.features().count(), warehouse.locations().count()) == (1, 1)
+
+
+def test_folding_keeps_every_row_and_rewrites_only_days_with_late_rows(spark, warehouse, monkeypatch):
+    def load(points, *times):
+        warehouse.facts.append(table(spark, schemas.SCORES, [score("p", points, time) for time in times]))
+
+    def stored_rows():
+        return values(warehouse.facts.read_with_commit(), "commit", "event_date", "final_risk_score")
+
+    for points in (1, 2):
+        load(points, ago(days=2), ago(days=1), ago(days=1), NOW, None)
+    before = stored_rows()
+    assert len(warehouse.facts.read().inputFiles()) == 8
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.facts.folds, "finish", lambda fold: None)
+        warehouse.compact(NOW)
+    assert stored_rows() == before
+    report = values(warehouse.compact(NOW), "event_day", "files_before", "files_after")
+    assert report == [("2025-10-31", 2, 1), ("2025-11-01", 2, 1), ("2025-11-02", 2, 2), ("untimed", 2, 2)]
+    assert stored_rows() == before and warehouse.facts.fold(NOW.date()) == []
+
+    load(3, ago(days=2))
+    with_late_row = [*before, (3, ago(days=2).date(), 3)]
+    assert stored_rows() == with_late_row
+    assert warehouse.facts.fold(NOW.date()) == ["2025-10-31"]
+    assert stored_rows() == with_late_row
+
+
 def test_a_patient_who_is_staged_twice_is_loaded_once(warehouse, tmp_path):
     for month, points in ((1, 9), (2, 4)):
         build = [cohort_patient(name, ehr_risk_score=points, last_updated=date(2025, month, 1)) for name in ("p", None)]
@@ -162,6 +199,16 @@ def test_a_repeated_cycle_adds_nothing(cycle, warehouse, tmp_path):
     assert posted["body"].endswith(warehouse.dashboard_url)
 
 
+def test_a_later_cycle_opens_no_old_score_or_alert(cycle, warehouse, tmp_path):
+    cycle()
+    # Spoilt on purpose: opening one of these files would fail the test.
+    for name in ("scores", "alerts"):
+        for old_file in (tmp_path / "warehouse" / name).glob("commit=*/*/*.parquet"):
+            old_file.write_text("unreadable")
+    later = warehouse.run_cycle(f"{tmp_path}/scores", f"{tmp_path}/features", ago(hours=-25))
+    assert values(later, "*") == [("alerts", 1, 2), ("features", 0, 2), ("scores", 0, 3)]
+
+
 def test_alerts_go_on_while_the_features_are_being_rebuilt(cycle, warehouse, tmp_path):
     def cycle_without_features():
         return values(warehouse.run_cycle(f"{tmp_path}/scores", f"{tmp_path}/not_yet"), "*")
