@@ -9,6 +9,7 @@ from airward.functions.scoring import at_level
 from airward.functions.times import EPOCH, floor_div, micros, period_start
 from airward.operators.cooldown import firings
 from airward.operators.population import is_newly_high, movements
+from airward.operators.ranking import first_per_key
 from airward.operators.recency import since
 from airward.operators.scores import STANDING
 from airward.operators.shaping import look_up
@@ -18,6 +19,8 @@ QUIET_PERIOD = timedelta(hours=24)
 RUN_INTERVAL = timedelta(minutes=10)
 # A replay walks about a year of ten-minute runs per patient in one pass.
 RUNS_PER_PASS = 50_000
+# Bare arrival times are smaller: this is two years of one a minute.
+ARRIVALS_PER_PASS = 1_000_000
 
 _PATIENT_COLUMNS = ("patient_id", "ehr_risk_score", "age", "has_asthma", "has_copd", "uses_oxygen")
 _CAUSE_COLUMNS = ("event_id", "event_time", "location_id", "final_risk_score")
@@ -42,18 +45,21 @@ def _last_alerts(log: DataFrame) -> DataFrame:
 def on_arrival(scores: DataFrame, log: DataFrame) -> DataFrame:
     """The alerts that high scores raise as they arrive, each more than the quiet period after the last.
 
-    Rows of one patient that arrive together act as the one with the highest score.
+    Rows of one patient that arrive together act as the one with the highest score. Only each patient's
+    distinct arrival times are walked, and the rows behind those that fire are joined back.
     """
     gap = micros(QUIET_PERIOD) + 1
-    arrival = F.unix_micros("kafka_timestamp")
-    worst_first = [F.desc("final_risk_score"), F.desc("event_id")]
+    high = scores.where(at_level("high")).withColumn("fires_at", F.unix_micros("kafka_timestamp"))
+    arrival = F.col("fires_at")
     moments = (
-        look_up(scores.where(at_level("high")), _last_alerts(log), "patient_id")
+        look_up(high.select("patient_id", arrival).distinct(), _last_alerts(log), "patient_id")
         .where(F.isnull("last_alert_time") | (arrival >= F.unix_micros("last_alert_time") + gap))
-        .select("patient_id", arrival.alias("opens"), arrival.alias("closes"), *_CAUSE_COLUMNS)
+        .select("patient_id", arrival.alias("opens"), arrival.alias("closes"))
     )
-    fired = firings(moments, "patient_id", gap, ties=worst_first)
-    return fired.withColumn("alert_time", F.timestamp_micros("fires_at")).to(SCORE_ALERTS)
+    alert = ["patient_id", "fires_at"]
+    causes = high.join(firings(moments, "patient_id", gap, spans_per_pass=ARRIVALS_PER_PASS), alert)
+    worst = first_per_key(causes, alert, [F.desc("final_risk_score"), F.desc("event_id")])
+    return worst.withColumnRenamed("kafka_timestamp", "alert_time").to(SCORE_ALERTS)
 
 
 def replay_schedule(scores: DataFrame, until: datetime, interval: timedelta = RUN_INTERVAL) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from airward.operators.events import ID_AND_MEASURES, POSITION, decode, with_weather_scores
 from airward.operators.scores import patient_factors, rescored, with_final_score
-from airward.session import materialize, partition_count
+from airward.schemas import SCORES
+from airward.session import defaults, materialize, partition_count, working_table
 
 # The largest cohort that is broadcast, and what a row is taken to weigh beyond its text.
 BROADCAST_BYTES = 48 * 1024**2
@@ -33,6 +34,11 @@ SPLIT_BUSY_TOWNS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
 }
 
+# Spark cannot split the partitions of a cached cohort, so there every town is spread beforehand: it has
+# several blocks, these are copied into lanes, and each event takes one lane by its place in the topic.
+CACHED_BLOCKS = 8
+CACHED_SPREAD = 64
+
 _BLOCK_KEY = ["location_id", "_block"]
 
 
@@ -59,24 +65,30 @@ class ScoringCohort:
         blocks = F.ceil(F.count("*") / self._block_rows).alias("_blocks")
         return materialize(self._patients.groupBy("location_id").agg(blocks).where(F.col("_blocks") > 1))
 
-    def _with_block_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._crowded_towns), "location_id", "left").fillna(1, ["_blocks"])
+    def _with_layout(self, rows: DataFrame, cached: bool) -> DataFrame:
+        """Add how many `_blocks` and `_lanes` the town of each row has."""
+        blocks = F.greatest("_blocks", F.lit(CACHED_BLOCKS if cached else 1))
+        layout = {"_blocks": blocks, "_lanes": F.ceil((CACHED_SPREAD if cached else 1) / blocks)}
+        return rows.join(F.broadcast(self._crowded_towns), "location_id", "left").withColumns(layout)
+
+    def _in_blocks(self, cached: bool) -> DataFrame:
+        own, blocks = F.pmod(F.xxhash64("patient_id"), "_blocks"), F.col("_blocks")
+        in_every_lane = F.explode(F.sequence(own, F.col("_lanes") * blocks - 1, blocks))
+        return self._with_layout(self._patients, cached).withColumn("_block", in_every_lane).drop("_blocks", "_lanes")
 
     def _laid_out(self) -> DataFrame:
         """The patients as the join takes them: as they are for a broadcast, else each in a block."""
         if self._cached is not None:
             return self._cached
-        if self.is_broadcast:
-            return self._patients
-        block = F.pmod(F.xxhash64("patient_id"), "_blocks")
-        return self._with_block_count(self._patients).withColumn("_block", block).drop("_blocks")
+        return self._patients if self.is_broadcast else self._in_blocks(cached=False)
 
     @contextmanager
     def kept_in_memory(self) -> Iterator[None]:
         """Cache the cohort for many small batches, partitioned so that only the events move in each."""
-        patients = self._laid_out()
+        patients = self._patients
         if not self.is_broadcast:
-            patients = patients.repartition(self._partitions, *_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
+            spread = self._in_blocks(cached=True).repartition(self._partitions, *_BLOCK_KEY)
+            patients = spread.sortWithinPartitions(*_BLOCK_KEY)
         self._cached = patients.cache()
         try:
             yield
@@ -86,24 +98,30 @@ class ScoringCohort:
 
     def _pair_with(self, events: DataFrame) -> DataFrame:
         if self.is_broadcast:
-            return events.join(F.broadcast(self._laid_out()), "location_id")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        copies = self._with_block_count(events).withColumn("_block", every_block)
-        return copies.join(self._laid_out().hint("merge"), _BLOCK_KEY).drop("_block", "_blocks")
+            # A topic keeps a town's messages together; dealing them out evens the output per task.
+            return events.repartition(self._partitions, *POSITION).join(F.broadcast(self._laid_out()), "location_id")
+        lane = F.pmod(F.xxhash64(*POSITION), "_lanes")
+        every_block = F.explode(F.sequence(lane * F.col("_blocks"), (lane + 1) * F.col("_blocks") - 1))
+        copies = self._with_layout(events, cached=self._cached is not None).withColumn("_block", every_block)
+        return copies.join(self._laid_out().hint("merge"), _BLOCK_KEY).drop("_block", "_blocks", "_lanes")
 
     def score(self, messages: DataFrame) -> DataFrame:
         """One row per event among the topic messages and patient of its town, with every term of the score.
 
         The weather is scored before the join, once per event. Works on tables and on streams.
         """
-        if self.is_broadcast:
-            # A topic keeps a town's messages together; dealing them out evens the output per task.
-            messages = messages.repartition(self._partitions, *POSITION)
         scored = with_final_score(self._pair_with(with_weather_scores(decode(messages, ID_AND_MEASURES))))
         return scored.withColumn("cohort_date", F.lit(self.built_for).cast("date"))
 
+    def score_in_batch(self, messages: DataFrame) -> DataFrame:
+        """The fact rows for a table of messages. A shuffled join is run at once, with busy towns split."""
+        facts = self.score(messages).to(SCORES)
+        if self.is_broadcast:
+            return facts
+        with defaults(messages.sparkSession, SPLIT_BUSY_TOWNS):
+            return working_table(facts)
+
     def rescore(self, facts: DataFrame) -> DataFrame:
         """Stored rows scored anew, as `scores.rescored` gives them. Patients match wherever they live now."""
         factors = self._patients.drop("location_id")
-        # With one row per patient the cohort spreads evenly, so it can be hashed and the facts need no sort.
-        return rescored(facts, F.broadcast(factors) if self.is_broadcast else factors.hint("shuffle_hash"))
+        return rescored(facts, F.broadcast(factors) if self.is_broadcast else factors)

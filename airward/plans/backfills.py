@@ -55,6 +55,7 @@ def rescore(facts: DataFrame, cohort: DataFrame, output_dir: str) -> Rescoring:
     """
     rescored = ScoringCohort(one_per_patient(cohort), RESCORING_BROADCAST_BYTES).rescore(facts)
     rows = dated(rescored).withColumn("dropped", at_level("dropped"))
-    rows.write.parquet(output_dir, mode="errorifexists", partitionBy=["dropped", "event_date"])
+    split_by = ["dropped", "event_date"]
+    rows.hint("rebalance", *split_by).write.parquet(output_dir, mode="errorifexists", partitionBy=split_by)
     written = stored.read(facts.sparkSession, output_dir, rows.schema)
     return Rescoring(written.where("NOT dropped").select(*SCORES.names, "event_date"), scores.level_changes(written))

@@ -15,9 +15,11 @@ from airward.functions.scoring import at_level
 from airward.functions.times import utc_hour
 from airward.operators import alerts, readings
 from airward.operators.events import ID_AND_MEASURES, POSITION, decode
-from airward.operators.recency import from_micros, since
+from airward.operators.ranking import first_per_key
+from airward.operators.recency import from_micros
 from airward.operators.scores import STANDING
-from airward.session import working_table
+from airward.session import materialize, working_table
+from airward.sources.ledger import Ledger
 from airward.sources.stored import AppendTable, KeyedTable
 from airward.streaming.runner import start_into
 
@@ -112,21 +114,19 @@ class DistinctEvents:
     def follow(self, messages: DataFrame, continuous: bool = False) -> StreamingQuery:
         """Start appending the first message of every event id, and every event without an id.
 
-        `dropDuplicates` would keep any one of the copies within a batch. Taking the least by
-        arrival keeps the first, and the batch's time tells whether an earlier batch had the id.
+        The state holds ids alone and tells which are new. `dropDuplicates` would keep any one of the
+        copies within a batch, so the batch itself picks the first.
         """
-        arrival = ["kafka_timestamp", *POSITION]
-        event = F.struct(*arrival, *[name for name in self.table.schema.names if name not in arrival])
-        lone_position = F.when(F.col("event_id").isNull(), F.concat_ws(":", *POSITION))
-        first_seen = (
-            decode(messages, ID_AND_MEASURES)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_id", lone_position.alias("lone_position"))
-            .agg(F.min(event).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select("first.*")
-        )
-        return start_into(first_seen, self.table, self.table.append, continuous, "update")
+        events, has_id = decode(messages, ID_AND_MEASURES), F.isnotnull("event_id")
+        new_ids = events.where(has_id).select("event_id").dropDuplicates()
+
+        def write(batch: DataFrame, commit: int) -> None:
+            batch, is_event = materialize(batch), F.isnotnull("location_id")
+            firsts = first_per_key(batch.where(is_event & has_id), ["event_id"], ["kafka_timestamp", *POSITION])
+            unseen = firsts.join(batch.where(~is_event), "event_id", "left_semi")
+            self.table.append(unseen.unionByName(batch.where(~has_id)), commit)
+
+        return start_into(events.unionByName(new_ids, allowMissingColumns=True), self.table, write, continuous)
 
     def read(self) -> DataFrame:
         """Every event once."""
@@ -144,11 +144,13 @@ class ArrivalAlerts:
 
         The log is its own state: each batch reads the days of it that can still keep a patient quiet.
         """
+        ledger = Ledger(self.table, "alert_time")
 
         def write(high: DataFrame, commit: int) -> None:
             earliest = high.agg(F.unix_micros(F.min("kafka_timestamp"))).first()[0]
             if earliest is not None:
-                recent = since(self.table.read(), from_micros(earliest) - alerts.QUIET_PERIOD, "alert_time")
+                ledger.totals()
+                recent = ledger.since(from_micros(earliest) - alerts.QUIET_PERIOD)
                 self.table.append(alerts.on_arrival(high, recent), commit)
 
         return start_into(scores.where(at_level("high")), self.table, write, continuous)

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from airward import schemas, session
-from airward.operators import air_quality, explorer, scores
+from airward.operators import air_quality, alerts, cooldown, explorer, scores
 from airward.operators.events import decode
 from airward.operators.fanout import ScoringCohort
 from airward.operators.shaping import look_up
 from airward.queries import catalog
 from airward.queries.records import cohort_of, features_of
+from airward.sources import files
 from airward.sources.stored import AppendTable
-from tests.helpers import NOW, assert_same, cohort_patient, message, plan, settings, table, values
+from tests.helpers import NOW, ago, assert_same, cohort_patient, message, plan, score, settings, table, values
 
 # Under these settings a few thousand rows are planned like a table that is far too large for one task.
 AS_IF_LARGE = {
@@ -57,6 +58,35 @@ def test_one_event_in_a_crowded_town_is_scored_by_many_tasks(spark, as_if_large)
     assert largest_task_share(scored, "patient_id") < 0.25
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_small_town_with_a_third_of_the_events_is_scored_by_many_tasks(spark, as_if_large, broadcast_bytes):
+    patients = table(spark, schemas.FEATURES, [cohort_patient(f"p{n}", f"town{n % 100}") for n in range(300)])
+    events = [message(n, {"location_id": f"town{n % 100 if n % 3 else 0}"}) for n in range(1500)]
+    cohort = ScoringCohort(patients, broadcast_bytes)
+    with cohort.kept_in_memory():
+        scored = cohort.score(table(spark, schemas.MESSAGES, events))
+        assert largest_task_share(scored, "patient_id") < 0.2
+        assert plan(scored).index("Exchange hashpartitioning") < plan(scored).index("from_json")
+
+
+def test_the_passes_for_a_hot_patient_do_not_grow_with_the_days(spark, monkeypatch):
+    stored_steps = []
+    monkeypatch.setattr(cooldown, "materialize", lambda rows: stored_steps.append(1) or session.materialize(rows))
+    one_row = table(spark, schemas.SCORES, [score("p", 20, NOW)])
+    for days in (20, 200):
+        minutes = F.explode(F.sequence(F.lit(NOW), F.lit(ago(days=-days)), F.expr("INTERVAL 1 MINUTE")))
+        raised = alerts.on_arrival(one_row.withColumn("kafka_timestamp", minutes), table(spark, schemas.ALERTS, []))
+        assert values(raised, "alert_time") == [ago(minutes=-1441 * day) for day in range(days)]
+    assert len(stored_steps) == 2
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with session.scratch_tables(spark) as store:
+        path = store(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_a_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large):
     numbers = spark.range(30_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) AS key", "md5(string(id)) AS x")
