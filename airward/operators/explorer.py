@@ -15,6 +15,7 @@ from airward.operators.ranking import top, top_per_key
 from airward.operators.scores import newest_first
 
 LIST_LENGTH = 1000
+SEARCH_LENGTH = 50
 HISTORY_LENGTH = 200
 TREND_WINDOW = timedelta(days=7)
 
@@ -23,7 +24,8 @@ def _worst_first() -> list[Column]:
     return [F.desc("final_risk_score"), F.asc("patient_id")]
 
 
-def _listing(current: DataFrame, features: DataFrame) -> DataFrame:
+def listing(current: DataFrame, features: DataFrame) -> DataFrame:
+    """What lists show of each patient who has a current score and features."""
     return current.join(features.drop("location_id"), "patient_id").select(
         *["patient_id", "location_id", "final_risk_level", "final_risk_score", "weather_risk_score", "aqi"],
         *["age", "gender", "city", "state", "has_asthma", "has_copd", "uses_oxygen"],
@@ -43,10 +45,15 @@ def patient_list(
     limit: int = LIST_LENGTH,
 ) -> DataFrame:
     """The worst-off patients at the chosen levels ('high' if none is chosen), in one city or in all."""
+    return worst_listed(listing(current, features), levels, city, limit)
+
+
+def worst_listed(listed: DataFrame, levels: Sequence[str], city: str | None, limit: int = LIST_LENGTH) -> DataFrame:
+    """The same as `patient_list`, from a `listing`."""
     if city is not None:
-        features = features.where(F.col("city") == city)
-    listed = top(_listing(_at_levels(current, levels), features), _worst_first(), limit)
-    return listed.withColumn("label_text", F.concat_ws(" | ", "patient_id", "city", "final_risk_level"))
+        listed = listed.where(F.col("city") == city)
+    worst = top(_at_levels(listed, levels), _worst_first(), limit)
+    return worst.withColumn("label_text", F.concat_ws(" | ", "patient_id", "city", "final_risk_level"))
 
 
 def lists_by_city(
@@ -56,14 +63,19 @@ def lists_by_city(
     limit: int = LIST_LENGTH,
 ) -> DataFrame:
     """Every home city's worst-off patients at the chosen levels."""
-    listing = _listing(_at_levels(current, levels), features)
-    return top_per_key(listing, ["city"], _worst_first(), limit).select("list_rank", *listing.columns)
+    listed = listing(_at_levels(current, levels), features)
+    return top_per_key(listed, ["city"], _worst_first(), limit).select("list_rank", *listed.columns)
 
 
-def search(current: DataFrame, features: DataFrame, text: str, limit: int = 50) -> DataFrame:
+def search(current: DataFrame, features: DataFrame, text: str, limit: int = SEARCH_LENGTH) -> DataFrame:
     """The worst-off patients whose id contains the text, in any case. No character is a wildcard."""
+    return search_listed(listing(current, features), text, limit)
+
+
+def search_listed(listed: DataFrame, text: str, limit: int = SEARCH_LENGTH) -> DataFrame:
+    """The same as `search`, from a `listing`."""
     found = F.lower("patient_id").contains(F.lower(F.trim(F.lit(text))))
-    return top(_listing(current, features).where(found), _worst_first(), limit)
+    return top(listed.where(found), _worst_first(), limit)
 
 
 def city_options(current: DataFrame, patients: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
@@ -182,4 +194,4 @@ def page_fields(current: DataFrame, features: DataFrame) -> DataFrame:
         for name, value in values.items()
     ]
     # Sorting first shuffles one row per patient instead of one per field.
-    return _listing(current, features).orderBy("patient_id").select("patient_id", F.inline(F.array(*fields)))
+    return listing(current, features).orderBy("patient_id").select("patient_id", F.inline(F.array(*fields)))

@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airward.operators import air_quality, explorer, locations, population
 from airward.operators.features import chronic_conditions
+from airward.operators.ranking import top
 from airward.operators.recency import latest_time
 from airward.operators.scores import current
 from airward.plans import pages
+from airward.plans.drill_downs import refresh_drill_downs
 from airward.queries.records import features_of, residents_of
+from airward.queries.warehouse import new_warehouse
+from airward.schemas import DRILL_DOWN_ANSWERS
 from airward.session import materialize, new_folder, side_by_side
+from airward.sources import stored
 from airward.sources.tables import Tables
 
 
@@ -190,3 +197,32 @@ def patient_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain-language verdict and three recommended actions for each patient."""
     return explorer.advice(current(Tables(spark, data_dir).score_history))
+
+
+def _as_answer(request: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("request_name", F.lit(request)).to(DRILL_DOWN_ANSWERS)
+
+
+def serve_drill_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer five requests from the stored warehouse, about its largest city and its worst-off patient."""
+    tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
+    features, _, now = side_by_side(
+        spark,
+        lambda: warehouse.feature_builds.replace(features_of(tables)),
+        lambda: warehouse.take_over(tables.score_history),
+        lambda: latest_time(tables.score_history),
+    )
+    served = refresh_drill_downs(warehouse, now)
+    if (worst := served.listing.orderBy(F.desc("final_risk_score"), "patient_id").first()) is None:
+        return stored.empty(spark, DRILL_DOWN_ANSWERS)
+    city = features.groupBy("city").count().orderBy(F.desc("count"), "city").first().city
+    hours = served.location_trend(worst.location_id)
+    as_readings = {"hour_start": "event_time", "avg_aqi": "aqi", "avg_pm25": "pm25", "avg_ozone": "ozone"}
+    answers = {
+        "list": served.patient_list(["medium", "low"], city),
+        "search": served.search(worst.patient_id[:2]),
+        "history": served.history(worst.patient_id),
+        "trend": served.trend(worst.patient_id).withColumnRenamed("point_number", "list_rank"),
+        "location": top(hours, ["hour_start"], hours.count()).withColumnsRenamed(as_readings),
+    }
+    return reduce(DataFrame.union, (_as_answer(*answer) for answer in answers.items()))

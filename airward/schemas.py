@@ -161,6 +161,21 @@ ALERTS = struct(
     has_copd=INT,
     uses_oxygen=INT,
 )
+DRILL_DOWN_ANSWERS = struct(
+    request_name=STRING,
+    list_rank=INT,
+    patient_id=STRING,
+    location_id=STRING,
+    event_time=TIMESTAMP,
+    aqi=DOUBLE,
+    pm25=DOUBLE,
+    ozone=DOUBLE,
+    weather_risk_score=INT,
+    final_risk_score=DOUBLE,
+    final_risk_level=STRING,
+    city=STRING,
+    ehr_risk_score=INT,
+)
 
 # Tables that streams keep up to date
 

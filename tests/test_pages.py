@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airward import schemas
 from airward.operators import air_quality, explorer, locations, scores
 from airward.plans import pages
+from airward.plans.drill_downs import DrillDowns, refresh_drill_downs
 from airward.plans.warehouse import Warehouse
 from airward.queries import catalog, dashboard, warehouse
 from airward.queries.records import features_of
@@ -31,7 +32,7 @@ def assert_frames_equal_queries(tables, page_dir, *names):
 def test_the_overview_page_holds_its_frames_when_made_from_the_condensed_history(spark, odd, features, tmp_path):
     store = Warehouse(spark, f"{tmp_path}/warehouse")
     store.take_over(odd.score_history, odd.alert_log)
-    store.refresh_locations(stored.create(features, store.features_dir))
+    store.refresh_locations(store.feature_builds.replace(features))
     pages.refresh_all(store, str(tmp_path), NOW)
     assert (tmp_path / "warehouse/condensed_scores/before=2025-11-01").exists()
     charts = ["risk_distribution", "risk_trend_24h", "risk_map", "risk_by_condition_pivot"]
@@ -52,6 +53,33 @@ def test_a_failed_refresh_leaves_the_last_whole_page(spark, odd, features, tmp_p
     assert_frames_equal_queries(odd, page_dir, *names)
 
 
+def test_no_page_is_published_without_features(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="not been loaded"):
+        pages.refresh_all(Warehouse(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/pages", NOW)
+    assert not (tmp_path / "pages").exists()
+
+
+def test_drill_downs_follow_the_last_finished_refresh(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("machine lost")
+
+    store = Warehouse(spark, str(tmp_path))
+    store.feature_builds.replace(table(spark, schemas.FEATURES, [cohort_patient("p", city="Alder")]))
+    store.facts.append(table(spark, schemas.SCORES, [score("p", 20, ago(days=9))]))
+    refresh_drill_downs(store, NOW)
+    store.facts.append(table(spark, schemas.SCORES, [score("p", 3, NOW)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(stored.Commits, "finish", fail)
+        refresh_drill_downs(store, NOW)
+    assert values(DrillDowns(store).patient_list(city="Alder"), "final_risk_score") == [20]
+
+    served = refresh_drill_downs(store, NOW)
+    assert values(served.history("p"), "list_rank", "final_risk_score") == [(1, 3), (2, 20)]
+    assert all("/drill_downs/" in path for path in served.history("p").inputFiles())
+    unknown = [served.trend("q"), served.location_trend("x"), served.patient_list(["low"], "Birch"), served.search("q")]
+    assert all(answer.isEmpty() for answer in unknown)
+
+
 def test_one_patient_page_is_fetched_by_id(spark, odd, features, tmp_path):
     fields = pages.refresh_patients(scores.current(odd.score_history), features, str(tmp_path))
     patient = fields.first().patient_id
