@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airward.models import aqi
-from airward.operators import audits, events, geocoding, locations, readings
+from airward.operators import audits, events, geocoding, locations, nearest, readings
 from airward.operators.recency import latest_time
 from airward.plans import patient_tables, weather_feed
 from airward.queries.records import cohort_of, residents_of
@@ -110,6 +110,14 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage_gaps(events.decode(messages, details=()), cohort_of(tables), latest_time(messages))
 
 
+def score_from_nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the cohort patients whose town has no fresh weather against the nearest town that has."""
+    tables = Tables(spark, data_dir)
+    messages = tables.weather_messages
+    decoded = events.decode(messages, events.ID_AND_MEASURES)
+    return nearest.score_from_nearest(decoded, cohort_of(tables), geocodes_of(tables), latest_time(messages))
+
+
 def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, whether events arrive on one partition, in order, once and promptly."""
     return audits.topic_order(events.decode(Tables(spark, data_dir).weather_messages, ["event_id"]))
