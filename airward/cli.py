@@ -15,6 +15,7 @@ ROWS_SHOWN = 50
 # An option means the same in every command that has it.
 OPTION_HELP = {
     "cache_dir": "folder of the geocode cache",
+    "city": "home city, as the town list spells it (default: all)",
     "cohort_dir": "cohort table, which build-features writes beside the feature table",
     "dashboard_url": "link to put at the end of the digest",
     "data_dir": "folder of <table>.parquet inputs",
@@ -23,6 +24,8 @@ OPTION_HELP = {
     "features_dir": "feature table",
     "input_dir": "folder to read",
     "lenient": "forgive padding and any case in town names",
+    "levels": "risk levels, separated by commas (default: %(default)s)",
+    "location": "a location id",
     "lookback_days": "days before the reference date that count as recent (default: %(default)s)",
     "manifest_dir": "folder of the location manifest",
     "messages": "Parquet table of archived topic messages",
@@ -32,6 +35,7 @@ OPTION_HELP = {
     "now": "ISO-8601 time to take as the present, in UTC unless it has an offset (default: the clock)",
     "output_dir": "folder to write",
     "pages_dir": "folder of the dashboard's pages",
+    "patient": "a patient id",
     "payloads": "Parquet table of the weather provider's answers",
     "reference_date": "day from which the records are viewed (default: that of the latest encounter)",
     "responses": "Parquet table of the place search's answers",
@@ -39,6 +43,7 @@ OPTION_HELP = {
     "root": "folder that holds everything the system stores",
     "run_date": "day on which ages are taken (default: today)",
     "scored_dir": "output folder of the scoring stream",
+    "search": "a part of a patient id",
     "staged_features": "folder of a feature build",
     "staged_scores": "folder to which scored files are delivered",
     "start": 'where a new stream begins: earliest, latest (default) or offsets like {"0": 120, "1": 95}',
@@ -46,6 +51,7 @@ OPTION_HELP = {
     "table_dir": "Parquet table with a patient_id column",
     "topic": "kafka://host:port/name, or a folder of Parquet messages",
     "towns": "valid town names, one per line or in the town column of a .parquet table",
+    "trend": "show the last week, numbered from its oldest score",
     "warehouse": "root folder of the warehouse",
 }
 

@@ -14,6 +14,8 @@ from airward.operators import audits, events, geocoding, locations
 from airward.operators.records import LOOKBACK_DAYS
 from airward.plans import backfills, pages, patient_tables, weather_feed
 from airward.plans.bootstrap import Deployment
+from airward.plans.drill_downs import DrillDowns, refresh_drill_downs
+from airward.plans.live_loop import LiveLoop
 from airward.plans.warehouse import Warehouse
 from airward.queries import catalog
 from airward.sources import files, stored
@@ -76,7 +78,7 @@ def poll_targets(spark: SparkSession, *, manifest_dir: str, output_dir: str, min
 
 @command
 def refresh_geocodes(spark: SparkSession, *, responses: str, cache_dir: str) -> DataFrame:
-    """Add the place search's answers to the geocode cache, and show what stays unresolved."""
+    """Add the place search's answers to the geocode cache, and store beside it what stays unresolved."""
     return weather_feed.refresh_cache(stored.read(spark, responses, schemas.GEOCODE_RESPONSES), cache_dir).unresolved
 
 
@@ -170,6 +172,48 @@ def refresh_pages(spark: SparkSession, *, warehouse: str, pages_dir: str, now: d
     pages.refresh_all(Warehouse(spark, warehouse), pages_dir, now or _clock())
 
 
+@command
+def prepare_drill_downs(spark: SparkSession, *, warehouse: str, now: datetime | None = None) -> None:
+    """Store in the warehouse what find-patients, show-patient and show-location answer from."""
+    refresh_drill_downs(Warehouse(spark, warehouse), now or _clock())
+
+
+@command
+def find_patients(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    levels: str = "high",
+    city: str | None = None,
+    search: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """List the worst-off patients by level and city, or with --search by a part of their id alone."""
+    served = DrillDowns(Warehouse(spark, warehouse))
+    return _saved(served.search(search) if search else served.patient_list(levels.split(","), city), output_dir)
+
+
+@command
+def show_patient(
+    spark: SparkSession, *, warehouse: str, patient: str, trend: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Show one patient's newest scores, or with --trend their last week."""
+    served = DrillDowns(Warehouse(spark, warehouse))
+    return _saved(served.trend(patient) if trend else served.history(patient), output_dir)
+
+
+@command
+def show_location(spark: SparkSession, *, warehouse: str, location: str, output_dir: str | None = None) -> DataFrame:
+    """Show one location's hourly pollutant means over the last day."""
+    return _saved(DrillDowns(Warehouse(spark, warehouse)).location_trend(location).orderBy("hour_start"), output_dir)
+
+
+@command
+def compact(spark: SparkSession, *, warehouse: str, now: datetime | None = None) -> None:
+    """Fold the small files of the fact table's finished days into large ones. Meant to be run daily."""
+    Warehouse(spark, warehouse).compact(now or _clock())
+
+
 @command
 def status(spark: SparkSession, *, warehouse: str, now: datetime | None = None) -> DataFrame:
     """Show the warehouse's size and freshness."""
@@ -185,6 +229,16 @@ def start(
     return Deployment(spark, root, open_topic(topic)).start(input_dir, read_towns(spark, towns), now or _clock())
 
 
+@command
+def poll_to_alerts(
+    spark: SparkSession, *, root: str, payloads: str, responses: str, now: datetime | None = None
+) -> DataFrame:
+    """Publish new polls to <root>/topic, score and load them, and show the alerts. Needs a start on that topic."""
+    answers = stored.read(spark, payloads, schemas.PROVIDER_PAYLOADS)
+    lookups = stored.read(spark, responses, schemas.GEOCODE_RESPONSES)
+    return LiveLoop(spark, root).turn(answers, lookups, now or _clock())
+
+
 @command
 def backfill(spark: SparkSession, *, messages: str, cohort_dir: str, output_dir: str) -> None:
     """Score archived messages in batch, and store each term's share per patient and day."""
@@ -238,7 +292,10 @@ def query(spark: SparkSession, *, name: str, data_dir: str, output_dir: str | No
     known = catalog()
     if name not in known:
         raise ValueError(f"No query is called {name}; list-queries shows them all")
-    rows = known[name](spark, data_dir)
+    return _saved(known[name](spark, data_dir), output_dir)
+
+
+def _saved(rows: DataFrame, output_dir: str | None) -> DataFrame:
     return stored.create(rows, output_dir) if output_dir else rows
 
 

@@ -1,15 +1,21 @@
 """Queries on the fact table and the alert log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airward.functions.times import HOUR
 from airward.operators import alerts, audits, digest, scores, sketches
 from airward.operators.fanout import ScoringCohort
 from airward.operators.recency import latest_time
-from airward.plans import backfills
+from airward.operators.reconciliation import reconcile
+from airward.plans import backfills, patient_tables, weather_feed
 from airward.plans.bootstrap import Deployment
+from airward.plans.live_loop import LiveLoop
 from airward.plans.warehouse import Warehouse, create_current_view
 from airward.queries.records import cohort_of, features_of, residents_of
-from airward.schemas import SCORES
+from airward.schemas import ALERTS
 from airward.session import new_folder, side_by_side
 from airward.sources import stored
 from airward.sources.tables import Tables
@@ -30,6 +36,25 @@ def bootstrap_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live loop at the last poll and six hours before it, and give the alerts of both turns."""
+    tables, loop = Tables(spark, data_dir), LiveLoop(spark, new_folder(spark, "live-loop"))
+    payloads, responses = tables.provider_payloads, tables.geocode_responses
+    build, *_ = side_by_side(
+        spark,
+        lambda: patient_tables.build_features(spark, tables.extracts(), loop.features_dir, tables.towns),
+        lambda: loop.warehouse.take_over(tables.score_history, tables.alert_log),
+        lambda: weather_feed.refresh_cache(responses, loop.cache_dir, tables.geocode_cache),
+    )
+    turns = [stored.empty(spark, ALERTS)]
+    if build.summary["all"].patient_count and not payloads.isEmpty():
+        patient_tables.build_manifest(spark, build.features, loop.manifest_dir)
+        last_poll = latest_time(payloads, "polled_at")
+        turns = [loop.turn(payloads, responses, now) for now in (last_poll - 6 * HOUR, last_poll)]
+    numbered = (raised.select(F.lit(number).alias("round_number"), "*") for number, raised in enumerate(turns, 1))
+    return reduce(DataFrame.union, numbered)
+
+
 def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle that loads the score files and a feature build into a warehouse with the alert log."""
     tables = Tables(spark, data_dir)
@@ -45,7 +70,7 @@ def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the scoring stream would write for the retained topic, computed in one batch."""
     tables = Tables(spark, data_dir)
-    return ScoringCohort(cohort_of(tables)).score(tables.weather_messages).to(SCORES)
+    return ScoringCohort(cohort_of(tables)).score_in_batch(tables.weather_messages)
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +186,9 @@ def alert_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a run every ten minutes would have raised over the whole history."""
     facts = Tables(spark, data_dir).score_history
     return alerts.replay_schedule(facts, latest_time(facts))
+
+
+def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every logged alert to the score that was current then, and say whether that bears it out."""
+    tables = Tables(spark, data_dir)
+    return reconcile(tables.alert_log, tables.score_history)

@@ -75,11 +75,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as Parquet, such as an archived topic or a setup without a broker."""
+    """Messages kept as Parquet, such as an archived topic or a setup without a broker.
+
+    A published message is stamped with the clock, or if `timed_by_poll` with the time of its poll.
+    """
 
     path: str
     files_per_batch: int | None = None
     partitions: int = 3
+    timed_by_poll: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -112,9 +116,10 @@ class FolderTopic:
         end = max(self.offsets_at(messages.sparkSession).values(), default=0)
         partition = F.pmod(F.xxhash64("message_key"), F.lit(self.partitions)).alias("kafka_partition")
         placed = messages.select(partition, "message_key", "polled_at", "message_value")
+        arrival = F.col("polled_at") if self.timed_by_poll else F.current_timestamp()
         (
             numbered(placed, ["kafka_partition", "message_key", "polled_at"], "place")
-            .withColumns({"kafka_offset": F.col("place") - 1 + end, "kafka_timestamp": F.current_timestamp()})
+            .withColumns({"kafka_offset": F.col("place") - 1 + end, "kafka_timestamp": arrival})
             .select(MESSAGES.names)
             .write.mode("append")
             .parquet(self.path)

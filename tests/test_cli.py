@@ -9,6 +9,7 @@ from airward import schemas
 from airward.cli import main
 from airward.models.emergency import CERTAINTY_MARGIN
 from airward.plans import pages
+from airward.plans.live_loop import LiveLoop
 from airward.plans.warehouse import Warehouse
 from airward.streaming import live_tables
 from tests.exports import ANN, write_export, write_files
@@ -28,7 +29,9 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_the_commands_chain_from_extracts_to_pages(spark, run, tmp_path):
+@pytest.fixture
+def one_poll(tmp_path):
+    """Write the lookup of Alder and one poll that finds smog there."""
     place = {"results": [{"latitude": 42.1, "longitude": -71.1, "timezone": "America/New_York"}]}
     lookup = {"location_id": "alder_ma", "fetched_at": NOW, "response_body": json.dumps(place)}
     pq.write_table(arrow_table(schemas.GEOCODE_RESPONSES, [lookup]), tmp_path / "lookups.parquet")
@@ -37,6 +40,18 @@ def test_the_commands_chain_from_extracts_to_pages(spark, run, tmp_path):
     answers = [poll | {"feed": feed} for feed in ("weather", "air")]
     pq.write_table(arrow_table(schemas.PROVIDER_PAYLOADS, answers), tmp_path / "answers.parquet")
 
+
+def test_repeating_a_turn_of_the_live_loop_adds_nothing(spark, run, one_poll, tmp_path):
+    run("build-features --input-dir @export --towns @towns.txt --output-dir @system/features")
+    run("build-manifest --input-dir @system/features --output-dir @system/manifest")
+    turn = "poll-to-alerts --root @system --payloads @answers.parquet --responses @lookups.parquet --now 2025-11-02T12"
+    assert ANN in run(turn) and ANN not in run(turn)
+    loop = LiveLoop(spark, f"{tmp_path}/system")
+    tables = (loop.topic.read(spark), loop.warehouse.facts.read(), loop.warehouse.alerts.read())
+    assert [rows.count() for rows in tables] == [1, 1, 1]
+
+
+def test_the_commands_chain_from_extracts_to_pages(spark, run, one_poll, tmp_path):
     run("build-features --input-dir @export --towns @towns.txt --output-dir @features")
     run("build-manifest --input-dir @features --output-dir @manifest")
     assert "|alder_ma|Alder|1|01001|false|" in run("poll-targets --manifest-dir @manifest --output-dir @targets")
@@ -54,6 +69,12 @@ def test_the_commands_chain_from_extracts_to_pages(spark, run, tmp_path):
     page = dict(values(pages.patient_page(spark, f"{tmp_path}/pages/patients", ANN), "field_name", "field_value"))
     assert (page["Final Score"], page["Risk Level"], page["Oxygen"]) == ("22.40", "high", "Yes")
 
+    run("compact --warehouse @store --now 2025-11-03T12:00")
+    run("prepare-drill-downs --warehouse @store --now 2025-11-02T12:00")
+    assert ANN in run("find-patients --warehouse @store --levels high,low --city Alder")
+    assert "|22.4|" in run(f"show-patient --warehouse @store --patient {ANN} --trend")
+    assert "|130.0|" in run("show-location --warehouse @store --location alder_ma")
+
     run("follow-scores --table alerts --scored-dir @scored --output-dir @instant --drain")
     assert values(live_tables.ArrivalAlerts(spark, f"{tmp_path}/instant").read(), "patient_id") == [ANN]
     run("follow-topic --table hourly --topic @topic --output-dir @hourly --drain")

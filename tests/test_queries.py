@@ -19,9 +19,12 @@ ON_EMPTY_TABLES = [
     "backfill_score_components",
     "bootstrap_and_run",
     "ehr_level_summary",
+    "poll_to_alerts",
     "refresh_overview_page",
     "refresh_weather_page",
     "rescore_history",
+    "score_from_nearest_town",
+    "serve_drill_downs",
     "statewide_summary",
     "stream_current_scores",
     "warehouse_status",
