@@ -101,7 +101,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that recur anywhere."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), window_words=35)
-    kept_words = F.trim(F.regexp_replace("clean_text", f"{WHITESPACE}+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("clean_text", F.lit("")), f"{WHITESPACE}+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
+import hashlib
 import random
 from pathlib import Path
 
@@ -16,10 +17,27 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clutter
 STATEMENTS = Statements(Path(queries.__file__).with_name("sql"))
 
 
+@pytest.fixture(scope="module")
+def odd_corpus_dir(spark, sample_dir, tmp_path_factory):
+    """The smallest sample, with null, empty and other odd texts added."""
+    folder, small = tmp_path_factory.mktemp("corpus"), str(sample_dir.with_name("sf0.001"))
+    odd = corpus(spark, ODD_TEXTS, list(range(-len(ODD_TEXTS), 0)))
+    queries.read_table(spark, small, "documents").union(odd).write.parquet(str(folder / "documents.parquet"))
+    queries.read_table(spark, small, "benchmark").write.parquet(str(folder / "benchmark.parquet"))
+    return folder
+
+
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.substring_dedup])
-def test_a_query_matches_its_sql(spark, sample_dir, query):
-    small = sample_dir.with_name("sf0.001")
-    assert_same(query(spark, str(small)), run_sql(STATEMENTS.text(query.__name__), small))
+def test_a_query_matches_its_sql(spark, odd_corpus_dir, query):
+    assert_same(query(spark, str(odd_corpus_dir)), run_sql(STATEMENTS.text(query.__name__), odd_corpus_dir))
+
+
+def test_the_counts_and_the_digest_of_personal_data_describe_the_listed_spans(spark, odd_corpus_dir):
+    for row in by_id(queries.personal_data(spark, str(odd_corpus_dir))):
+        spans = row["spans"].split(",")
+        by_kind = [[span for span in spans if span.startswith(f"{kind}:")] for kind in queries.BASE_KINDS]
+        assert [row[f"n_{kind}"] for kind in queries.BASE_KINDS] == list(map(len, by_kind))
+        assert row["base_sha256"] == hashlib.sha256(",".join(sum(by_kind, [])).encode()).hexdigest()
 
 
 def test_the_classifier_is_right_about_held_out_documents_of_both_kinds(spark, sample_dir):
