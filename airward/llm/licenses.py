@@ -1,6 +1,6 @@
 """Recognise licences by the Dice coefficient of word bigrams, in DataFrame functions alone.
 
-The whole text, each paragraph and each line of a document are normalised and compared with templates.
+The whole text and each paragraph, line and sentence of a document are normalised and compared with templates.
 Dice cannot reach a threshold t unless the two sets' sizes are within a factor of (2 - t) / t, so a
 segment meets only the templates of about its size, and only if enough of its bigrams are in any
 template at all. Nothing is shuffled.
@@ -24,10 +24,12 @@ _COPYRIGHT = r"copyright[ ()c©]{1,8}[0-9]{4}[^\n]{0,200}?(?:(?<=\w\w)\.(?=\s)|(
 _WORD = r"[\p{L}\p{N}]+"
 # A line that is blank, or holds nothing but comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
+_SENTENCE_BREAK = r"[.!?] |\n"
 
 
 def _segments(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")))
+    parts = (F.split(text, separator) for separator in (_PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK))
+    return F.array_distinct(F.concat(F.array(text), *parts))
 
 
 def _words(text: Column) -> Column:

@@ -45,6 +45,7 @@ def test_notices_and_full_texts_are_recognised_wherever_they_stand(spark):
         "Copyright (c) 2019-2021 A. N. Other Ltd. All rights reserved.": ["All-Rights-Reserved"],
         "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         "LICENSED UNDER CC0 1.0\r\nLicensed under the Apache License, Version 2.0.": ["Apache-2.0", "CC0-1.0"],
+        "A small tool for sorting socks by colour. Distributed under the ISC License. Have fun with it!": ["ISC"],
         "She was released under the terms of her bail and studied at MIT.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
