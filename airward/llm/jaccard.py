@@ -5,12 +5,13 @@ That turns the join into one on overlap, done as in Deng, Tao and Li, "Overlap S
 Theoretical Guarantees" (2018): small sets enumerate the two-shingle subsets of their prefix, large sets
 scan the inverted lists of theirs, and the boundary is the size at which both together cost least.
 
-Around that core:
+Around that join:
 
 - A document with too many shingles that nobody else has can link with nothing and goes no further.
 - Equal sets act as one, and so do twins: sets of one size that differ only in shingles of their own.
 - Candidate pairs are never listed. The lists that one set leads form a neighbourhood, which is cut
   into blocks of bounded size, and a task returns a spanning forest of the links between two blocks.
+- The near copies at the heart of a large neighbourhood are compared with its centre, not with each other.
 
 Shingles are compared by 64-bit hashes. No step loses a link.
 """
@@ -18,20 +19,16 @@ Shingles are compared by 64-bit hashes. No step loses a link.
 from fractions import Fraction
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airward.llm.components import smallest_reachable
-from airward.llm.frames import doc_id, valid_text, with_fields, with_totals
+from airward.llm.frames import doc_id, valid_text, with_fields
+from airward.llm.neighbourhoods import BLOCK_SHINGLES, LinkSearch
 from airward.llm.shingles import Shingling
 from airward.llm.tasks import text_function
 from airward.session import Store, scratch_tables, working_table
 
-BLOCK_SHINGLES = 1 << 18
-
-# A set takes up at least this much of a block, which bounds a block's sets as well as its shingles.
-_LEAST_WEIGHT = 256
 # Shuffling one signature costs about as much as scanning this many entries of an inverted list.
 _SIGNATURE_COST = 64
 _LARGEST_BOUNDARY = 4096
@@ -118,37 +115,15 @@ def _neighbourhoods(signatures: DataFrame, store: Store) -> DataFrame:
     return members.select("set_id", "leader", F.slice("leaders", 1, "place").alias("earlier"))
 
 
-def _links(sets: DataFrame, members: DataFrame, shingling: Shingling, block_shingles: int, store: Store) -> DataFrame:
-    """Rows of a linked set (`node`), a set that it reaches (`root`) and a part of its number of `links`."""
-    members = store(members.join(sets.select("set_id", F.size("shared").alias("weight")), "set_id"))
-    blocks = F.ceil(F.sum(F.greatest("weight", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("blocks")
-    placed = with_totals(members, "leader", [blocks], store).join(sets, "set_id")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = placed.select(
-        "leader",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        *("block", "set_id", "size", "copies", "shared", "earlier"),
-    )
-
-    def link(key: tuple, tile: pa.Table) -> pa.Table:
-        return shingling.link(tile, key[1].as_py(), key[2].as_py())
-
-    return tiles.groupBy("leader", "low", "high").applyInArrow(link, "node long, root long, links long")
-
-
-def _classes(
-    sets: DataFrame, shingling: Shingling, boundary: int | None, block_shingles: int, store: Store
-) -> DataFrame:
+def _classes(sets: DataFrame, search: LinkSearch, boundary: int | None, store: Store) -> DataFrame:
     """The `component_id` and `n_links` of each distinct set, by its digest."""
-    threshold = shingling.threshold
+    threshold = search.shingling.threshold
     ranked = store(_ranked(sets, threshold, store))
     alike = [F.first(name).alias(name) for name in ("size", "shared", "reach", "scan_cost")]
     combined = [F.min("set_id").alias("set_id"), F.sum("copies").alias("copies")]
     merged = store(ranked.groupBy("twins").agg(*combined, *alike))
     signatures = _signatures(merged, threshold, cheapest_boundary(merged) if boundary is None else boundary)
-    links = store(_links(merged, _neighbourhoods(signatures, store), shingling, block_shingles, store))
+    links = store(search.links(merged, _neighbourhoods(signatures, store), store))
     roots = smallest_reachable(links.where(F.col("root") < F.col("node")).select("node", "root"), store)
 
     in_common = F.size("shared").cast("long")
@@ -171,6 +146,7 @@ def similarity_classes(
     threshold: float = 0.8,
     boundary: int | None = None,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -179,7 +155,8 @@ def similarity_classes(
 
     - `doc_id`, and `n_shingles`, the size of its set
     - `component_id`: the smallest doc_id that links lead to, its own included
-    - `n_links`: how many other rows it links to directly
+    - `n_links`: how many other rows it links to directly. Without `count_links` there is `is_linked` in
+      its place, which saves comparing near copies that are known to be of one class
 
     A null or wordless text links with nothing. Nor does a row without an id, whose component is null.
     Repeated rows link with each other, other columns are ignored and an empty table stays empty.
@@ -188,13 +165,16 @@ def similarity_classes(
     if shingle_words < 1 or not 0.5 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0.5 and at most 1")
     shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator())
+    search = LinkSearch(shingling, block_shingles, count_links)
+    links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("is_linked")
     with scratch_tables(docs.sparkSession) as store:
         documents = store(_documents(docs, shingling))
         candidates, alone = documents.where(F.isnotnull("digest")), documents.where(F.isnull("digest"))
         sets = store(_distinct_sets(candidates))
-        classed = candidates.join(_classes(sets, shingling, boundary, block_shingles, store), "digest")
+        classed = candidates.join(_classes(sets, search, boundary, store), "digest")
         rows = classed.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
-        return working_table(rows.union(alone.select("doc_id", "size", "doc_id", F.lit(0))))
+        rows = rows.union(alone.select("doc_id", "size", "doc_id", F.lit(0)))
+        return working_table(rows.select("doc_id", "n_shingles", "component_id", links))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -202,7 +182,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Documents that link with nothing all stay, and of repeated rows that have an id and words one stays.
     """
-    classes = similarity_classes(docs, shingle_words, threshold).where(F.col("n_links") > 0)
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False).where("is_linked")
     verdicts = classes.groupBy("doc_id", "component_id").count()
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("count") > 1
     verdicts = working_table(verdicts.where(~is_first | is_repeated))

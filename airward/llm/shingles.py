@@ -87,7 +87,7 @@ class Shingling:
         """Compare the sets of two blocks, or of one with itself, and give a row per linked set and not per pair.
 
         A row has the smallest set that it reaches here and the number of documents that it links to. Two
-        sets that have an `earlier` neighbourhood in common are left to that one, so no link counts twice.
+        sets that were `settled` together, in an earlier neighbourhood or a core, are left out, so no link counts twice.
         """
         tile = tile.sort_by("set_id")
         ids, sizes, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
@@ -98,7 +98,7 @@ class Shingling:
 
         both = in_common("shared")
         either = sizes[low, None] + sizes[high] - both
-        linked = (both * self.threshold.denominator >= either * self.threshold.numerator) & (in_common("earlier") == 0)
+        linked = (both * self.threshold.denominator >= either * self.threshold.numerator) & (in_common("settled") == 0)
         rows, columns = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
         left, right = low[rows], high[columns]
         links = np.zeros(len(ids), np.int64)

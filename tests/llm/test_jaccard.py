@@ -1,8 +1,9 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from airward.llm.components import local_roots, smallest_reachable
 from airward.llm.jaccard import cheapest_boundary, drop_near_duplicates, similarity_classes
+from airward.llm.neighbourhoods import LinkSearch
 from airward.session import scratch_tables
 from tests.helpers import values
 from tests.llm.corpora import ODD_TEXTS, corpus, lower, prose, with_clutter, words_of
@@ -34,8 +36,8 @@ def all_pairs(texts, width, threshold):
         for (i, one), (j, other) in combinations(enumerate(sets), 2)
         if one and len(one & other) >= Fraction(str(threshold)) * (len(one) + len(other) - len(one & other))
     ]
-    roots = roots_of(len(texts), links)
-    return [(i, len(own), roots[i], sum(i in link for link in links)) for i, own in enumerate(sets)]
+    roots, n_links = roots_of(len(texts), links), Counter(chain.from_iterable(links))
+    return [(i, len(own), roots[i], n_links[i]) for i, own in enumerate(sets)]
 
 
 def families(chance):
@@ -47,8 +49,8 @@ def families(chance):
             edited = [prose(chance, 1, 3) if chance.random() < 0.015 else word for word in base]
             texts.append(" ".join(edited[chance.randrange(2) :]))
         texts += [" ".join([*base, f"stamp{number}"]) for number in range(4)]
-    chain, edge = prose(chance, 200).split(), prose(chance, 24).split()
-    texts += [" ".join(chain[start : start + 80]) for start in range(0, 120, 5)]
+    path, edge = prose(chance, 200).split(), prose(chance, 24).split()
+    texts += [" ".join(path[start : start + 80]) for start in range(0, 120, 5)]
     texts += [" ".join(edge[:count]) for count in (19, 20, 23, 24)]
     chance.shuffle(texts)
     return texts
@@ -63,6 +65,37 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(spark, width, thresho
     assert values(found, "doc_id", "n_shingles", "component_id", "n_links") == all_pairs(texts, width, threshold)
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    texts = families(random.Random(7))
+    found = similarity_classes(corpus(spark, texts), block_shingles=1000, count_links=False)
+    expected = [(doc_id, root, n_links > 0) for doc_id, _, root, n_links in all_pairs(texts, 5, 0.8)]
+    assert values(found, "doc_id", "component_id", "is_linked") == expected
+
+
+@pytest.mark.parametrize(("count_links", "most_edits"), [(True, 2), (False, 3)])
+def test_a_crowd_of_near_copies_is_not_compared_block_by_block(spark, monkeypatch, count_links, most_edits):
+    chance = random.Random(4)
+    base = prose(chance, 300).split()
+
+    def edited(edits):
+        changes = {place: prose(chance, 1, 2) for place in chance.sample(range(len(base)), edits)}
+        return " ".join(changes.get(place, word) for place, word in enumerate(base))
+
+    texts = [edited(chance.randint(1, most_edits)) for _ in range(400)] + [edited(edits) for edits in (4, 5, 6)]
+    into_blocks, tiles_per_set = LinkSearch.into_blocks, []
+
+    def recorded(*arguments):
+        placed = into_blocks(*arguments)
+        tiles_per_set.extend(values(placed, "partners"))
+        return placed
+
+    monkeypatch.setattr(LinkSearch, "into_blocks", recorded)
+    found = similarity_classes(corpus(spark, texts), block_shingles=3000, count_links=count_links)
+    expected = [(*row, n_links if count_links else n_links > 0) for *row, n_links in all_pairs(texts, 5, 0.8)]
+    assert values(found, *found.columns) == expected
+    assert sum(tiles_per_set) <= 2 * len(tiles_per_set)
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose(random.Random(1), 100)
     texts = [text, text, f"{text} end", "alone", "twice", "twice", None, "", text]
