@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT = "public_domain", "permissive", "copyleft"
-RESTRICTED, RESERVED = "restricted", "reserved"
+RESTRICTED, RESERVED, UNCLASSIFIED = "restricted", "reserved", "unclassified"
 
 
 class Template(NamedTuple):

@@ -1,6 +1,7 @@
 """Recognise licences by the Dice coefficient of word bigrams, in DataFrame functions alone.
 
 The whole text and each paragraph, line and sentence of a document are normalised and compared with templates.
+So are all its licence-like segments taken together, which finds a licence of many paragraphs in a longer file.
 Dice cannot reach a threshold t unless the two sets' sizes are within a factor of (2 - t) / t, so a
 segment meets only the templates of about its size, and only if enough of its bigrams are in any
 template at all. Nothing is shuffled.
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airward.llm.frames import bind, valid_text, with_fields
-from airward.llm.license_templates import TEMPLATES, Template
+from airward.llm.license_templates import TEMPLATES, UNCLASSIFIED, Template
+from airward.sources import files
 
 # The templates go to every task. This is several times the size of all licences that SPDX lists.
 MAX_TEMPLATE_CHARACTERS = 20_000_000
@@ -95,6 +97,11 @@ class _Catalog:
         return F.array_min(F.transform(F.filter(self._templates, fits_in_size), compared))
 
 
+def _with_union(segments: Column) -> Column:
+    together = F.array(F.array_distinct(F.flatten(segments)))
+    return F.when(F.size(segments) > 1, F.concat(segments, together)).otherwise(segments)
+
+
 def _summary(matches: Column) -> Column:
     main = F.array_min(F.transform(matches, lambda match: F.struct(-match["common"], match.alias("match"))))["match"]
     return F.struct(
@@ -105,6 +112,23 @@ def _summary(matches: Column) -> Column:
     )
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """One template per text file of a folder, such as the SPDX licence list's, named after the file without `.txt`.
+
+    A licence takes the category that the built-in templates give it, or else `unclassified`. The files'
+    sizes are checked against MAX_TEMPLATE_CHARACTERS before any is read.
+    """
+    listed = spark.read.format("binaryFile").load(files.literal(folder))
+    if (listed.agg(F.sum("length")).first()[0] or 0) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The files of {folder} exceed {MAX_TEMPLATE_CHARACTERS} bytes; use several folders")
+    categories = {template.license: template.category for template in TEMPLATES}
+    texts = listed.select(F.regexp_extract("path", r"([^/]+?)(\.txt)?$", 1), valid_text("content"))
+    return sorted(
+        Template(name, categories.get(name.removesuffix("-only").removesuffix("-or-later"), UNCLASSIFIED), text)
+        for name, text in texts.collect()
+    )
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add to every document the licences whose templates some segment of it matches.
 
@@ -122,5 +146,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         raise ValueError(f"Templates may total {MAX_TEMPLATE_CHARACTERS} characters; scan for more in several calls")
     catalog = _Catalog(docs.sparkSession, templates, threshold)
     segments = F.transform(bind(F.coalesce(valid_text(), F.lit("")), _segments), lambda text: bigrams(text))
-    matches = F.array_compact(F.transform(F.filter(segments, catalog.may_match), catalog.best_match))
+    candidates = bind(F.filter(segments, catalog.may_match), _with_union)
+    matches = F.array_compact(F.transform(candidates, catalog.best_match))
     return with_fields(docs, bind(matches, _summary))

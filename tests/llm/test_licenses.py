@@ -6,7 +6,7 @@ import re
 import pytest
 
 from airward.llm.license_templates import TEMPLATES, Template
-from airward.llm.licenses import scan_licenses
+from airward.llm.licenses import read_templates, scan_licenses
 from tests.helpers import plan
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clutter
 
@@ -22,10 +22,12 @@ def test_pruning_loses_no_match(spark):
     lines = [prose(chance, chance.randrange(40), 7) for _ in range(300)]
     texts = ["".join(chance.choice(lines) + chance.choice(["\n", "\n\n"]) for _ in range(3)) for _ in range(100)]
     rows = by_id(scan_licenses(corpus(spark, texts), templates, threshold=0.55))
+    sets = [(name, pairs(wording)) for name, _, wording in templates]
+    known = set().union(*(own for _, own in sets))
     for text, row in zip(texts, rows, strict=True):
-        matches = []
-        for segment in map(pairs, [text, *text.split("\n\n"), *text.split("\n")]):
-            sets = [(name, pairs(wording)) for name, _, wording in templates]
+        matches, segments = [], list(map(pairs, [text, *text.split("\n\n"), *text.split("\n")]))
+        licence_like = [own for own in segments if 200 * len(own & known) >= 55 * (len(own) + len(own & known))]
+        for segment in [*segments, set().union(*licence_like)]:
             order, name, common = min(
                 (-2 * len(segment & own) / (len(segment) + len(own)), name, len(segment & own)) for name, own in sets
             )
@@ -54,6 +56,25 @@ def test_notices_and_full_texts_are_recognised_wherever_they_stand(spark):
     assert not re.search("Python|Arrow|Exchange", plan(scanned))
 
 
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_a_licence_of_many_paragraphs_is_found_inside_a_longer_file(spark, name):
+    wording = max((template.text for template in TEMPLATES if template.license == name), key=len)
+    spread = re.sub(r"\s(?=[123]\. |THIS SOFTWARE IS)", "\n\n", wording)
+    filler = prose(random.Random(3), 2000)
+    (row,) = by_id(scan_licenses(corpus(spark, [f"{filler}\n\n{spread}\n\n{filler}"])))
+    assert row["licenses"] == [name]
+
+
+def test_full_texts_come_from_a_folder(spark, tmp_path):
+    chance = random.Random(4)
+    wordings = {name: "\n\n".join(prose(chance, 60) for _ in range(30)) for name in ("GPL-3.0-only", "Made-Up-1.1")}
+    for name, wording in wordings.items():
+        (tmp_path / f"{name}.txt").write_text(wording)
+    docs = corpus(spark, [f"{prose(chance, 5000)}\n\n{wording}" for wording in wordings.values()])
+    rows = by_id(scan_licenses(docs, [*TEMPLATES, *read_templates(spark, str(tmp_path))]))
+    assert [(row["license"], row["category"]) for row in rows] == list(zip(wordings, ["copyleft", "unclassified"]))
+
+
 def test_every_template_is_its_own_best_match(spark):
     rows = by_id(scan_licenses(corpus(spark, [template.text for template in TEMPLATES])))
     assert [(row["license"], row["category"], row["dice"]) for row in rows] == [(*own[:2], 1) for own in TEMPLATES]
