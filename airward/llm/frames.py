@@ -21,6 +21,11 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
+def row_key() -> Column:
+    """Tells apart different texts that share an id, or have none, and sorts by the id first."""
+    return F.struct(doc_id(), F.xxhash64(valid_text()).alias("text_hash")).alias("key")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply `body` to a value that is computed once per row, however often and wherever it is used."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airward.llm.components import smallest_reachable
-from airward.llm.frames import doc_id, valid_text, with_fields
+from airward.llm.frames import doc_id, row_key, valid_text, with_fields, with_totals
 from airward.llm.neighbourhoods import BLOCK_SHINGLES, LinkSearch
 from airward.llm.shingles import Shingling
 from airward.llm.tasks import text_function
@@ -34,23 +34,29 @@ _SIGNATURE_COST = 64
 _LARGEST_BOUNDARY = 4096
 
 
-def _documents(docs: DataFrame, shingling: Shingling) -> DataFrame:
-    """Every row's doc_id and set size, and the set with its digest if the document may have a link."""
-    spark = docs.sparkSession
-    texts = docs.select(doc_id(), valid_text())
-    probes = text_function(spark, shingling.probes, "array<bigint>")
+def _unshared_counts(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """Per doc_id, a `count` of shingles that no other row has. An id of several rows has none: whose would it be?"""
+    probes = text_function(texts.sparkSession, shingling.probes, "array<bigint>")
     owners = texts.select("doc_id", F.explode(probes("text")).alias("shingle")).groupBy("shingle")
     alone = owners.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")).where(F.col("count") == 1)
-    counted = texts.join(alone.groupBy("doc_id").count(), "doc_id", "left")
-    describe = text_function(spark, shingling.describe, "size long, digest binary, shingles array<bigint>")
+    repeated_ids = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    return alone.groupBy("doc_id").count().join(repeated_ids, "doc_id", "left_anti")
+
+
+def _documents(docs: DataFrame, shingling: Shingling, store: Store) -> DataFrame:
+    """Every row's key and set size, and the set with its digest if the document may have a link."""
+    texts = docs.select(doc_id(), valid_text())
+    counted = texts.join(store(_unshared_counts(texts, shingling)), "doc_id", "left")
+    describe = text_function(docs.sparkSession, shingling.describe, "size long, digest binary, shingles array<bigint>")
     digest = F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest")
-    return with_fields(counted, describe("text", "count")).select("doc_id", "size", digest, "shingles")
+    return with_fields(counted, describe("text", "count")).select(row_key(), "size", digest, "shingles")
 
 
-def _distinct_sets(documents: DataFrame) -> DataFrame:
-    """Each set once, named after its first document and with its number of `copies`."""
+def _distinct_sets(documents: DataFrame, store: Store) -> DataFrame:
+    """Each set once, with its `first` document, its number of `copies` and a `set_id` that storing it fixes."""
     alike = [F.first(name).alias(name) for name in ("size", "shingles")]
-    return documents.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *alike)
+    sets = documents.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"), *alike)
+    return store(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _needed_overlap(threshold: Fraction) -> Column:
@@ -116,7 +122,7 @@ def _neighbourhoods(signatures: DataFrame, store: Store) -> DataFrame:
 
 
 def _classes(sets: DataFrame, search: LinkSearch, boundary: int | None, store: Store) -> DataFrame:
-    """The `component_id` and `n_links` of each distinct set, by its digest."""
+    """For each distinct set, by its digest, its `n_links` and `head`, the smallest key of its class."""
     threshold = search.shingling.threshold
     ranked = store(_ranked(sets, threshold, store))
     alike = [F.first(name).alias(name) for name in ("size", "shared", "reach", "scan_cost")]
@@ -133,11 +139,25 @@ def _classes(sets: DataFrame, search: LinkSearch, boundary: int | None, store: S
     by_twins = by_twins.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     by_twins = by_twins.where(F.isnotnull("together") | F.isnotnull("links")).join(roots, "node", "left")
     linked = ranked.select("set_id", "twins").join(by_twins, "twins")
-    return sets.join(linked, "set_id", "left").select(
-        "digest",
-        F.coalesce("root", "node", "set_id").alias("component_id"),
-        (F.coalesce("together", "copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    root = F.coalesce("root", "node", "set_id").alias("root")
+    n_links = (F.coalesce("together", "copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    rooted = store(sets.join(linked, "set_id", "left").select("digest", "first", root, n_links))
+    return with_totals(rooted, "root", [F.min("first").alias("head")], store)
+
+
+def _classed_rows(docs: DataFrame, search: LinkSearch, boundary: int | None, store: Store) -> DataFrame:
+    """Per row its key, `n_shingles`, `n_links` and `head`, the smallest key of its class."""
+    documents = store(_documents(docs, search.shingling, store))
+    candidates, alone = documents.where(F.isnotnull("digest")), documents.where(F.isnull("digest"))
+    classed = candidates.join(_classes(_distinct_sets(candidates, store), search, boundary, store), "digest")
+    rows = classed.select("key", F.col("size").alias("n_shingles"), "head", "n_links")
+    return rows.union(alone.select("key", "size", "key", F.lit(0)))
+
+
+def _shingling(shingle_words: int, threshold: float) -> Shingling:
+    if shingle_words < 1 or not 0.5 < threshold <= 1:
+        raise ValueError("A shingle needs at least one word, and the threshold must be above 0.5 and at most 1")
+    return Shingling(shingle_words, Fraction(threshold).limit_denominator())
 
 
 def similarity_classes(
@@ -159,35 +179,31 @@ def similarity_classes(
       its place, which saves comparing near copies that are known to be of one class
 
     A null or wordless text links with nothing. Nor does a row without an id, whose component is null.
-    Repeated rows link with each other, other columns are ignored and an empty table stays empty.
+    Rows link by their texts alone: repeated rows do, and sharing an id neither makes nor breaks a link.
+    Other columns are ignored and an empty table stays empty.
     `boundary`, by default chosen by cost, and `block_shingles` shape the work but not the result.
     """
-    if shingle_words < 1 or not 0.5 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0.5 and at most 1")
-    shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator())
-    search = LinkSearch(shingling, block_shingles, count_links)
+    search = LinkSearch(_shingling(shingle_words, threshold), block_shingles, count_links)
+    component_id = F.col("head.doc_id").alias("component_id")
     links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("is_linked")
     with scratch_tables(docs.sparkSession) as store:
-        documents = store(_documents(docs, shingling))
-        candidates, alone = documents.where(F.isnotnull("digest")), documents.where(F.isnull("digest"))
-        sets = store(_distinct_sets(candidates))
-        classed = candidates.join(_classes(sets, search, boundary, store), "digest")
-        rows = classed.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
-        rows = rows.union(alone.select("doc_id", "size", "doc_id", F.lit(0)))
-        return working_table(rows.select("doc_id", "n_shingles", "component_id", links))
+        rows = _classed_rows(docs, search, boundary, store)
+        return working_table(rows.select("key.doc_id", "n_shingles", component_id, links))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document of smallest id in each class of `similarity_classes`.
 
     Documents that link with nothing all stay, and of repeated rows that have an id and words one stays.
+    Among linked texts that share the smallest id, a hash of the text decides.
     """
-    classes = similarity_classes(docs, shingle_words, threshold, count_links=False).where("is_linked")
-    verdicts = classes.groupBy("doc_id", "component_id").count()
-    is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("count") > 1
-    verdicts = working_table(verdicts.where(~is_first | is_repeated))
-    kept = docs.join(verdicts, docs["doc_id"] == verdicts["doc_id"], "left_anti")
-    repeated = verdicts.where(is_first)
-    if repeated.isEmpty():
-        return kept
-    return kept.union(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    search = LinkSearch(_shingling(shingle_words, threshold), count_links=False)
+    is_head = F.col("key") == F.col("head")
+    with scratch_tables(docs.sparkSession) as store:
+        linked = _classed_rows(docs, search, None, store).where(F.col("n_links") > 0)
+        verdicts = working_table(linked.groupBy("key", "head").count().where(~is_head | (F.col("count") > 1)))
+    rows = docs.select(row_key(), F.struct("*").alias("document"))
+    kept, repeated_heads = rows.join(verdicts, "key", "left_anti"), verdicts.where(is_head)
+    if not repeated_heads.isEmpty():
+        kept = kept.union(rows.join(repeated_heads, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("document.*")

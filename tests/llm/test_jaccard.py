@@ -105,6 +105,20 @@ def test_one_document_of_each_class_stays(spark):
     assert kept.columns == [*docs.columns, "count", "component_id", "a.b"]
 
 
+def test_sharing_an_id_neither_makes_nor_breaks_a_link(spark):
+    chance = random.Random(2)
+    texts = families(chance)
+    ids = sorted(chance.randrange(40) for _ in texts)
+    docs, classes = with_clutter(corpus(spark, texts, ids), "key", "document"), all_pairs(texts, 5, 0.8)
+    found = similarity_classes(docs)
+    expected = [(ids[row], size, ids[root], n_links) for row, size, root, n_links in classes]
+    assert Counter(values(found, *found.columns)) == Counter(expected)
+
+    class_of = {texts[row]: root if size else None for row, size, root, _ in classes}
+    kept = [(row.doc_id, class_of[row.text]) for row in drop_near_duplicates(docs).collect()]
+    assert Counter(kept) == Counter((ids[row], class_of[texts[row]]) for row, _, root, _ in classes if row == root)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
 
