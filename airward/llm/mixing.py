@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airward.llm.frames import doc_id, with_position
+from airward.llm.frames import row_key, with_position
 from airward.llm.tasks import text_function
 from airward.llm.words import Words
 from airward.session import scratch_tables, working_table
@@ -25,6 +25,11 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _serial() -> Column:
+    """An arbitrary number for each row. Once stored, it lets many equal rows be numbered by many tasks."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
 def _word_counts(texts: pa.Array) -> pa.Array:
     return pa.array(Words(texts).counts)
 
@@ -58,29 +63,28 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> Dat
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: float = 2, seed: int = 0
 ) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target and copies.
+    """How often the mix takes each row: doc_id, text_hash, source, size, source_size, target and copies.
 
     Sizes count words separated by ASCII white space. `weights` has `source` and `weight`; a source that it
     lacks, or whose weight is not positive, is not taken. Targets are those of `source_targets`. Copies
     are the source's target over its size, rounded down or up, and depend on the rows and the seed alone.
 
     A null source is a source, and a null or wordless text has size 0 and no copies. Ties in size go by a
-    hash of the id. Rows with the same source and id, or none, are one unit with their sizes added up.
+    hash of the id, and then of the text. Every row is a document, even if it is repeated or has no id.
     Other columns are ignored and an empty table gives an empty plan.
     """
     if budget < 0 or max_repeats < 0:
         raise ValueError("The budget and the repeats cannot be negative")
     words = text_function(docs.sparkSession, _word_counts, "long")(F.col("text").cast("string"))
     with scratch_tables(docs.sparkSession) as store:
-        counted = docs.select(_source(), doc_id(), words.alias("size"))
-        units = store(counted.groupBy("source", "doc_id").agg(F.sum("size").alias("size")))
-        both = units.select("source", "size").unionByName(weights.select(_source(), "weight"), allowMissingColumns=True)
+        sized = store(docs.select(_source(), row_key(), words.alias("size")).select("*", _serial()))
+        both = sized.select("source", "size").unionByName(weights.select(_source(), "weight"), allowMissingColumns=True)
         totals = both.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight")
         )
         targets = source_targets(store(totals.where(F.isnotnull("source_size"))), budget, max_repeats)
-        order = [F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
-        lined_up = with_position(units, ["source"], order, store)
+        order = [F.col("size"), F.xxhash64("key.doc_id", F.lit(seed)), F.col("key"), F.col("serial")]
+        lined_up = with_position(sized, ["source"], order, store)
         placed = lined_up.join(targets, lined_up["source"].eqNullSafe(targets["source"])).drop(targets["source"])
 
         # Every document of a source expects the same, so the prefix sum is that times the position.
@@ -88,12 +92,28 @@ def plan_mix(
         offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(10**9)) / 10**9).cast(_COPIES)
         begin, end = (F.floor(offset + (F.col("position") + step).cast(_COUNT) * expected) for step in (0, 1))
         copies = F.when(F.col("size") > 0, end - begin).otherwise(0).cast("long")
-        return working_table(placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
+        return working_table(placed.select("key.*", "source", "size", "source_size", "target", copies.alias("copies")))
+
+
+def _shared_out(repeats: DataFrame) -> DataFrame:
+    """Deal the `copies` that are due to a group of `equals` among its `rows`, as evenly as they go."""
+    order = [F.xxhash64(F.col("document").cast("string")), F.col("serial")]
+    share = F.expr("copies div rows + int(position < copies % rows)").alias("share")
+    with scratch_tables(repeats.sparkSession) as store:
+        numbered = with_position(store(repeats.select("*", _serial())), ["equals"], order, store)
+        return working_table(numbered.select("document", share).where(F.col("share") > 0))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of the documents, with all its columns and its own id, as many times as the plan says."""
-    rows = docs.select(doc_id(), _source(), F.struct("*").alias("document"))
-    same_unit = rows["doc_id"].eqNullSafe(plan["doc_id"]) & rows["source"].eqNullSafe(plan["source"])
-    taken = rows.join(plan.where(F.col("copies") > 0), same_unit)
-    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    """Every row of the documents, with all its columns and its own id, as many times as the plan says.
+
+    Rows that are equal in source, id and text share the copies that the plan gives them together.
+    """
+    rows = docs.select(row_key().withField("source", _source()).alias("equals"), F.struct("*").alias("document"))
+    due = plan.groupBy(F.struct("doc_id", "text_hash", "source").alias("equals"))
+    due = working_table(due.agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).where("copies > 0"))
+    is_even = F.col("copies") % F.col("rows") == 0
+    taken = rows.join(due.where(is_even), "equals").select("document", F.expr("copies div rows").alias("share"))
+    if not due.where(~is_even).isEmpty():
+        taken = taken.union(_shared_out(rows.join(due.where(~is_even), "equals")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "share"))).select("document.*")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -50,11 +51,24 @@ def test_each_source_meets_its_target_within_one_document_however_rows_are_parti
     assert by_id(plan_mix(docs.repartition(5), weights, budget=1.1, seed=5)) == rows
 
 
-def test_repeated_rows_and_rows_without_an_id_are_taken_together(spark):
-    docs = corpus(spark, ["a b", "a b", "c", None], [1, 1, None, 2])
+def test_repeated_rows_and_rows_without_an_id_are_documents_of_their_own(spark):
+    docs = corpus(spark, ["a b", "a b", "c", None, "d e f"], [1, 1, None, 2, 1])
     plan = plan_mix(docs, spark.sql("SELECT 'web' AS source, 1 AS weight"), budget=2)
-    assert values(plan, "doc_id", "size", "copies") == [(None, 1, 2), (1, 4, 2), (2, 0, 0)]
-    assert values(apply_mix(docs, plan), "text") == ["a b"] * 4 + ["c"] * 2
+    assert values(plan, "doc_id", "size", "copies") == [(None, 1, 2), (1, 2, 2), (1, 2, 2), (1, 3, 2), (2, 0, 0)]
+    assert values(apply_mix(docs, plan), "text") == ["a b"] * 4 + ["c"] * 2 + ["d e f"] * 2
+
+
+@pytest.mark.parametrize("budget", [0.4, 1.5])
+def test_a_source_of_few_ids_and_many_equal_rows_still_meets_its_target(spark, budget):
+    texts = ["a b c"] * 200 + [f"word{number} and more" for number in range(100)]
+    docs = corpus(spark, texts, [7] * 250 + [None] * 50, source=[None] * 300)
+    docs = with_clutter(docs, "equals", "rows", "share", "serial")
+    with settings(spark, MANY_RANGES):
+        plan = plan_mix(docs, spark.sql("SELECT string(NULL) AS source, 1 AS weight"), budget)
+        mixed = apply_mix(docs, plan)
+    assert mixed.dtypes == docs.dtypes and abs(mixed.count() - 300 * budget) <= 1
+    planned = Counter(doc_id for doc_id, copies in values(plan, "doc_id", "copies") for _ in range(copies))
+    assert Counter(values(mixed, "doc_id")) == planned
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
