@@ -108,8 +108,9 @@ class QualityClassifier:
         """Learn from at most `max_training_rows` labelled documents, chosen by a hash of their ids.
 
         `labels` has `doc_id` and `quality`, 0 or 1. Other values, nulls and labels without a document are
-        ignored. Repeated rows count once, and labels that disagree as their mean. Only features are
-        collected, at most WORD_BUCKETS and a few per document. With nothing to learn from, all scores are 0.5.
+        ignored. Of rows that share an id, the one whose features sort first counts, and labels that disagree
+        count as their mean. Only features are collected, at most WORD_BUCKETS and a few per document. With
+        nothing to learn from, all scores are 0.5.
         """
         known = labels.where(F.col("quality").cast("double").isin(0, 1)).groupBy(doc_id())
         known = known.agg(F.avg(F.col("quality").cast("double")).alias("label"))
@@ -117,8 +118,9 @@ class QualityClassifier:
         sample = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_training_rows)
         chosen = docs.select(doc_id(), "text", _tags(metadata).alias("tags")).join(F.broadcast(sample), "doc_id")
         featurize = text_function(docs.sparkSession, _feature_lists, "features array<smallint>, values array<float>")
-        examples = with_fields(chosen, featurize(valid_text(), "tags")).drop("text", "tags")
-        table = examples.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+        examples = chosen.select("doc_id", "label", featurize(valid_text(), "tags").alias("example"))
+        one_per_id = examples.groupBy("doc_id", "label").agg(F.min("example").alias("example"))
+        table = one_per_id.select("doc_id", "label", "example.*").toArrow().sort_by("doc_id")
         rows = SparseRows.from_lists(table["features"].combine_chunks(), table["values"].combine_chunks())
         return cls(FactorizationMachine.fit(rows, table["label"].to_numpy(), _PENALTIES, rank, seed=seed), metadata)
 

@@ -56,6 +56,12 @@ def test_an_interaction_of_structure_and_metadata_is_learnt_from_a_bounded_sampl
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
 
 
+def test_texts_that_share_an_id_give_the_same_machine_in_any_order(spark):
+    texts, labels = ["plain words here", "BUY NOW !!!"], spark.sql("SELECT 1 AS doc_id, 1 AS quality")
+    one, other = (QualityClassifier.fit(corpus(spark, own, [1, 1]), labels) for own in (texts, texts[::-1]))
+    assert np.array_equal(one.machine.parameters, other.machine.parameters)
+
+
 def test_without_usable_labels_every_score_is_a_half(spark):
     docs = corpus(spark, ["a b", "c", None], [1, 2, None])
     labels = spark.sql("VALUES (1, NULL), (2, 7), (NULL, 1), (9, 0) AS t(doc_id, quality)")
