@@ -126,10 +126,31 @@ def _cut_occurrences(docs: pa.Table, passages: pa.Table) -> pa.Table:
     return pa.table([docs["document"], *results], ["document", "n_words", "n_removed", "removed_spans", "clean_text"])
 
 
-def _bucket(rows: DataFrame, content: Column, key: Column, bucket_bytes: int) -> Column:
-    """Deals the rows by their key into as many buckets as their measured content fills."""
-    size = rows.agg(F.sum(F.coalesce(F.octet_length(content), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
-    return F.pmod(key, F.lit(math.ceil(size / bucket_bytes)))
+def _bytes(content: str) -> Column:
+    return F.coalesce(F.octet_length(content), F.lit(0)) + _ROW_BYTES
+
+
+def _bucket(rows: DataFrame, size: Column, key: Column, bucket_bytes: int) -> Column:
+    """Deals keys into as many buckets as the measured size of the rows fills."""
+    total = rows.agg(F.sum(size)).first()[0] or 1
+    return F.pmod(key, F.lit(math.ceil(total / bucket_bytes)))
+
+
+def into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Each row as a struct `document`, with the number of a `shard` that is the same on every reading.
+
+    A hash of id and text picks the shard. Equal rows that would overfill one are scattered and stored.
+    """
+    document = F.struct("*").withField("text", valid_text()).alias("document")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("lot"), _bytes("text").alias("bytes"), document)
+    with scratch_tables(docs.sparkSession) as store:
+        loads = store(rows.groupBy("lot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")))
+        shard = _bucket(loads, F.col("bytes"), F.col("lot"), shard_bytes).alias("shard")
+        crowds = working_table(loads.where((F.col("rows") > 1) & (F.col("bytes") > shard_bytes)).select("lot"))
+    if not crowds.isEmpty():
+        scattered = rows.join(crowds, "lot").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows = rows.join(crowds, "lot", "left_anti").union(working_table(scattered))
+    return rows.select(shard, "document")
 
 
 def _passages_by_shard(
@@ -148,7 +169,7 @@ def _passages_by_shard(
 
     shards = texts.groupBy("shard").cogroup(recurring.groupBy("shard"))
     excerpts = store(shards.applyInArrow(excerpts_of, "meeting long, excerpt binary, copies long, shard long"))
-    bucket = _bucket(excerpts, F.col("excerpt"), F.xxhash64("meeting"), shard_bytes)
+    bucket = _bucket(excerpts, _bytes("excerpt"), F.xxhash64("meeting"), shard_bytes)
     distinct = excerpts.groupBy("meeting", "excerpt").agg(F.sum("copies").alias("copies")).withColumn("bucket", bucket)
     confirmed = distinct.groupBy("bucket").applyInArrow(
         lambda rows: windows.confirm(rows), "excerpt binary, pattern string, digest binary"
@@ -177,11 +198,10 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    shard = _bucket(docs, F.col("text"), F.xxhash64("doc_id", "text"), shard_bytes).alias("shard")
+    packed = into_shards(docs, shard_bytes)
     with scratch_tables(docs.sparkSession) as store:
-        texts = docs.select(shard, valid_text())
+        texts = packed.select("shard", "document.text")
         passages = working_table(_passages_by_shard(texts, _Windows(window_words), shard_bytes, crowded_anchor, store))
-    packed = docs.select(shard, F.struct("*").withField("text", valid_text()).alias("document"))
     results = T.StructType.fromDDL(_RESULTS)
     schema = T.StructType([packed.schema["document"], *results])
     cut = packed.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(_cut_occurrences, schema)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from airward.llm.passages import remove_repeated_passages
+from airward.llm.passages import into_shards, remove_repeated_passages
 from tests.helpers import values
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_clutter, words_of
 
@@ -42,5 +42,13 @@ def test_repeated_rows_remove_each_other_and_other_columns_pass_through(spark):
     ]
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_many_shards(spark):
+    chance = random.Random(1)
+    texts = [prose(chance, 20)] * 300 + [prose(chance, 20) for _ in range(600)]
+    docs = with_clutter(corpus(spark, texts, [None] * 300 + list(range(600))), "lot", "bytes")
+    assert max(Counter(values(into_shards(docs, 5000), "shard")).values()) <= 60
+    assert values(remove_repeated_passages(docs, 5, 5000), "n_removed") == [0] * 600 + [20] * 300
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
