@@ -2,10 +2,12 @@
 
 Texts are normalised to their words: runs of digits, letters and characters beyond ASCII, with A-Z
 in lower case. The automaton of the items goes to the documents, which are not shuffled. A benchmark
-too large for one automaton is dealt into several, at the cost of a scan each and one join.
+too large for one automaton is dealt into several. One scan then sets aside, by hashes, the texts that
+hold a window of any of sixteen such parts, and only those texts are streamed through their automata.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from fractions import Fraction
 from functools import lru_cache, reduce
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 
 from airward.llm.frames import SPANS, valid_text, with_fields
 from airward.llm.suffix_automaton import SuffixAutomaton
-from airward.llm.tasks import struct_of, text_function
-from airward.llm.words import ALPHANUMERIC, Words, ranges
-from airward.session import working_table
+from airward.llm.tasks import slices, struct_of, text_function
+from airward.llm.words import ALPHANUMERIC, Words, ranges, window_hashes
+from airward.session import scratch_tables, working_table
 
 # An automaton takes about a hundred times the bytes of its items in a Python worker.
 AUTOMATON_BYTES = 2 << 20
+# The hashes of windows take at most four times the bytes of their items.
+_PARTS_PER_SCREEN = 16
 
 _MATCHES = f"longest_match:bigint,item_ids:array<string>,hit_spans:{SPANS}"
 _FINDINGS = f"struct<n_words:bigint,n_hit:bigint,{_MATCHES},clean_text:string>"
@@ -73,15 +77,47 @@ def _unpack(earlier: pa.StructArray, words: Words) -> tuple[np.ndarray, np.ndarr
     return hit, longest.fill_null(0).to_numpy().copy(), [set(names or ()) for names in item_ids.to_pylist()]
 
 
+class _Screen:
+    """The sorted hashes of some items' windows, by their width."""
+
+    def __init__(self, items: pa.Table, window_words: int) -> None:
+        texts, found = items["text"].combine_chunks(), defaultdict(list)
+        for rows in slices(texts):
+            words = Words(texts[rows], ALPHANUMERIC, lower=True)
+            hashes, widths = words.hashes(), words.counts.clip(max=window_words)
+            for width in set(widths.tolist()) - {0}:
+                starts = words.window_starts(width)
+                found[width].append(window_hashes(hashes, width)[starts[widths[words.owners[starts]] == width]])
+        self._windows = {width: np.sort(np.concatenate(hashes)) for width, hashes in found.items()}
+
+    def may_hit(self, texts: pa.Array) -> pa.Array:
+        """Whether each text holds the hash of a window, as it must if it holds a window."""
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        hashes, suspect = words.hashes(), np.zeros(len(texts), np.bool_)
+        for width, known in self._windows.items():
+            starts = words.window_starts(width)
+            own = window_hashes(hashes, width)[starts]
+            suspect[words.owners[starts[known.take(np.searchsorted(known, own), mode="clip") == own]]] = True
+        return pa.array(suspect)
+
+
 @lru_cache(maxsize=1)
-def _matcher(items: Broadcast, window_words: int) -> _Matcher:
-    return _Matcher(items.value, window_words)
+def _compiled(kind: type, items: Broadcast, window_words: int) -> _Matcher | _Screen:
+    return kind(items.value, window_words)
 
 
 def _scanner(items: DataFrame, window_words: int) -> Callable[[Column, Column], Column]:
     spark = items.sparkSession
-    shared = spark.sparkContext.broadcast(items.toArrow())
-    return text_function(spark, lambda *columns: _matcher(shared, window_words).findings(*columns), _FINDINGS)
+    sent = spark.sparkContext.broadcast(items.toArrow())
+    return text_function(spark, lambda *columns: _compiled(_Matcher, sent, window_words).findings(*columns), _FINDINGS)
+
+
+def _suspects(docs: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """The distinct texts that these parts of the benchmark may hit. None that they do hit is left out."""
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast(reduce(DataFrame.union, parts).select("text").toArrow())
+    may_hit = text_function(spark, lambda texts: _compiled(_Screen, sent, window_words).may_hit(texts), "boolean")
+    return docs.select(valid_text()).where(may_hit("text")).distinct()
 
 
 def _parts(benchmark: DataFrame, automaton_bytes: int) -> list[DataFrame]:
@@ -97,17 +133,19 @@ def _with_earlier_findings(docs: DataFrame, parts: list[DataFrame], window_words
     nothing = F.lit(None).cast(f"struct<{_MATCHES}>")
     if not parts:
         return docs.withColumn("hit_spans", nothing)
-    digest = F.sha2(valid_text(), 256)
-    found = []
-    for part in parts:
-        scanned = with_fields(docs.select("text"), _scanner(part, window_words)(valid_text(), nothing))
-        hits = scanned.where(F.col("n_hit") > 0).withColumn("digest", digest)
-        found.append(working_table(hits.select("digest", "longest_match", "item_ids", "hit_spans").distinct()))
+    digest, found = F.sha2(valid_text(), 256), []
     together = F.struct(
         F.max("longest_match").alias("longest_match"),
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hit_spans")),
     )
-    by_text = working_table(reduce(DataFrame.union, found).groupBy("digest").agg(together.alias("hit_spans")))
+    with scratch_tables(docs.sparkSession) as store:
+        for first in range(0, len(parts), _PARTS_PER_SCREEN):
+            screened = parts[first : first + _PARTS_PER_SCREEN]
+            suspects = store(_suspects(docs, screened, window_words))
+            for part in screened:
+                hits = with_fields(suspects, _scanner(part, window_words)(F.col("text"), nothing)).where("n_hit > 0")
+                found.append(store(hits.select(digest.alias("digest"), "longest_match", "item_ids", "hit_spans")))
+        by_text = working_table(reduce(DataFrame.union, found).groupBy("digest").agg(together.alias("hit_spans")))
     return docs.drop("hit_spans").join(by_text, digest == by_text["digest"], "left").drop(by_text["digest"])
 
 

@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airward.llm.decontamination import decontaminate, find_contamination
 from airward.llm.suffix_automaton import SuffixAutomaton
@@ -63,6 +64,18 @@ def test_hits_equal_a_search_for_every_window_with_one_automaton_or_several(spar
         assert row["contaminated"] == (bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_many_automata_share_a_scan_of_the_corpus(spark):
+    chance = random.Random(3)
+    items = [(number, prose(chance, 20)) for number in range(18)]
+    texts = [f"{prose(chance, 9)} {text}" for _, text in items] + [prose(chance, 40)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = corpus(spark, texts).withColumn("text", counted("text"))
+    found = find_contamination(docs, benchmark(spark, items), automaton_bytes=120)
+    assert [row["item_ids"] for row in by_id(found)] == [*([str(number)] for number in range(18)), []]
+    assert reads.value == 3 * len(texts)
+
+
 def test_a_document_goes_at_five_percent_and_is_cut_below_that(spark):
     chance = random.Random(2)
     item, filler = prose(chance, 13), prose(chance, 247)
