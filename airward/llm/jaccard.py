@@ -43,10 +43,10 @@ def _unshared_counts(texts: DataFrame, shingling: Shingling) -> DataFrame:
     return alone.groupBy("doc_id").count().join(repeated_ids, "doc_id", "left_anti")
 
 
-def _documents(docs: DataFrame, shingling: Shingling, store: Store) -> DataFrame:
+def _documents(docs: DataFrame, shingling: Shingling) -> DataFrame:
     """Every row's key and set size, and the set with its digest if the document may have a link."""
     texts = docs.select(doc_id(), valid_text())
-    counted = texts.join(store(_unshared_counts(texts, shingling)), "doc_id", "left")
+    counted = texts.join(_unshared_counts(texts, shingling), "doc_id", "left")
     describe = text_function(docs.sparkSession, shingling.describe, "size long, digest binary, shingles array<bigint>")
     digest = F.when(F.isnotnull("doc_id"), F.col("digest")).alias("digest")
     return with_fields(counted, describe("text", "count")).select(row_key(), "size", digest, "shingles")
@@ -147,7 +147,7 @@ def _classes(sets: DataFrame, search: LinkSearch, boundary: int | None, store: S
 
 def _classed_rows(docs: DataFrame, search: LinkSearch, boundary: int | None, store: Store) -> DataFrame:
     """Per row its key, `n_shingles`, `n_links` and `head`, the smallest key of its class."""
-    documents = store(_documents(docs, search.shingling, store))
+    documents = store(_documents(docs, search.shingling))
     candidates, alone = documents.where(F.isnotnull("digest")), documents.where(F.isnull("digest"))
     classed = candidates.join(_classes(_distinct_sets(candidates, store), search, boundary, store), "digest")
     rows = classed.select("key", F.col("size").alias("n_shingles"), "head", "n_links")
@@ -198,12 +198,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Among linked texts that share the smallest id, a hash of the text decides.
     """
     search = LinkSearch(_shingling(shingle_words, threshold), count_links=False)
-    is_head = F.col("key") == F.col("head")
+    flags = {"is_head": F.col("key") == F.col("head"), "is_linked": F.col("n_links") > 0}
     with scratch_tables(docs.sparkSession) as store:
-        linked = _classed_rows(docs, search, None, store).where(F.col("n_links") > 0)
-        verdicts = working_table(linked.groupBy("key", "head").count().where(~is_head | (F.col("count") > 1)))
-    rows = docs.select(row_key(), F.struct("*").alias("document"))
-    kept, repeated_heads = rows.join(verdicts, "key", "left_anti"), verdicts.where(is_head)
-    if not repeated_heads.isEmpty():
-        kept = kept.union(rows.join(repeated_heads, "key", "left_semi").dropDuplicates(["key"]))
-    return kept.select("document.*")
+        rows = _classed_rows(docs, search, None, store).withColumns(flags).select("key.doc_id", "key", *flags)
+        ids = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), *(F.bool_or(name).alias(name) for name in flags))
+        doubled = working_table(ids.where("is_linked AND (rows > 1 OR NOT is_head)").select("doc_id", "is_head"))
+        kept = docs.join(doubled, docs["doc_id"] == doubled["doc_id"], "left_anti")
+        # Ids alone settle most rows. Texts are looked at again only where some rows of an id stay.
+        shared_ids = doubled.where("is_head")
+        if shared_ids.isEmpty():
+            return kept
+        heads = working_table(rows.where("is_head").join(shared_ids, "doc_id", "left_semi").distinct())
+    staying = docs.select(row_key(), F.struct("*").alias("document")).join(heads, "key")
+    once = staying.where("is_linked").dropDuplicates(["key"]).union(staying.where("NOT is_linked"))
+    return kept.union(once.select("document.*"))
