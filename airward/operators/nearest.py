@@ -1,11 +1,11 @@
 """Scoring the patients of towns without fresh weather against the nearest town that has some."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airward.operators.audits import STALE_AFTER
@@ -17,15 +17,33 @@ from airward.session import materialize
 
 EARTH_RADIUS_M = 6_371_000
 
-_FIRST_REACH_M = 20_000
-_REACH_GROWTH = 4
+# The first cube holds the earth. A cube's side is cut by _SPLIT until it has few donors or is a metre long.
+_FIRST_SIDE_M = 4**12
+_SPLIT = 4
+_FEW_DONORS = 32
+# A donor up to a metre farther than the nearest can tie with it after rounding.
+_TIE_MARGIN_M = 1.01
 
+_AXES = ("x", "y", "z")
+_PLACE = ("location_id", "lat", "lon")
 
-def _cell(lat: str, lon: str, side: int) -> Column:
-    """The cube of that side in which a point lies. Cubes know neither poles nor a date line."""
+
+def _in_space(lat: str, lon: str) -> dict[str, Column]:
+    """A point's metres from the first cube's corner along each axis. Cubes know neither poles nor a date line."""
     north, east = F.radians(lat), F.radians(lon)
-    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return F.array(*(F.floor(axis * EARTH_RADIUS_M / side) for axis in axes))
+    shares = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return {axis: share * EARTH_RADIUS_M + _FIRST_SIDE_M / 2 for axis, share in zip(_AXES, shares)}
+
+
+def _cube(side: int) -> Column:
+    """The cube of that side in which the row's point lies."""
+    return F.array(F.lit(side), *(F.floor(F.col(axis) / side).cast("int") for axis in _AXES))
+
+
+def _straight_m(point: Callable[[str], Column]) -> Column:
+    """The straight line from the row's point to another, which ranks points as the great circle does."""
+    x, y, z = (point(axis) - F.col(axis) for axis in _AXES)
+    return F.sqrt(x**2 + y**2 + z**2)
 
 
 def _distance_m() -> Column:
@@ -36,28 +54,67 @@ def _distance_m() -> Column:
     return F.round(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(share, F.lit(1.0))))).cast("long")
 
 
+def _parts(spots: DataFrame, side: int) -> DataFrame:
+    """Per cube of that side its parts that have donors: how many, the box around them, and one as a witness."""
+    low, high = (F.struct(*(end(axis).alias(axis) for axis in _AXES)) for end in (F.min, F.max))
+    parts = spots.groupBy(_cube(side).alias("cube"), _cube(side // _SPLIT).alias("part")).agg(
+        F.count("*").alias("donors"), low.alias("low"), high.alias("high"), F.min(F.struct(*_AXES)).alias("witness")
+    )
+    described = F.struct("part", "donors", "low", "high", "witness")
+    return parts.groupBy("cube").agg(F.collect_list(described).alias("parts"))
+
+
+def _narrowed(leads: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace each cube of a place by its parts within `reach`, the distance of the nearest witness so far.
+
+    Parts are sifted while they are still one row's array, so only the few that are left are shuffled.
+    """
+
+    def to_witness(part: Column) -> Column:
+        return _straight_m(lambda axis: part["witness"][axis]) + _TIE_MARGIN_M
+
+    def to_box(part: Column) -> Column:
+        return _straight_m(lambda axis: F.greatest(part["low"][axis], F.least(part["high"][axis], F.col(axis))))
+
+    return (
+        leads.join(parts, "cube")
+        .withColumn("reach", F.least("reach", F.array_min(F.transform("parts", to_witness))))
+        .withColumn("near", F.explode(F.filter("parts", lambda part: to_box(part) <= F.col("reach"))))
+        .withColumns({"cube": F.col("near.part"), "gap": to_box(F.col("near"))})
+        .select(*_PLACE, *_AXES, "cube", "near.donors", "gap", "reach")
+        .withColumn("reach", F.min("reach").over(Window.partitionBy(*_PLACE)))
+        .where(F.col("gap") <= F.col("reach"))
+        .drop("gap")
+    )
+
+
+def _contenders(places: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each place beside the few donors that may be its nearest."""
+    side, ends, cubes = _FIRST_SIDE_M, [], []
+    leads = places.withColumns({"cube": _cube(side), "reach": F.lit(math.inf)})
+    while not ends or not leads.isEmpty():
+        leads = materialize(_narrowed(leads, _parts(spots, side)))
+        side //= _SPLIT
+        is_end = (F.col("donors") <= _FEW_DONORS) | F.lit(side < _SPLIT)
+        ends.append(leads.where(is_end))
+        cubes.append(_cube(side))
+        leads = leads.where(~is_end)
+    members = spots.withColumn("cube", F.explode(F.array(*cubes))).withColumn("point", F.struct(*_AXES)).drop(*_AXES)
+    met = reduce(DataFrame.union, ends).join(members, "cube")
+    return met.where(_straight_m(lambda axis: F.col("point")[axis]) <= F.col("reach"))
+
+
 def nearest_donors(places: DataFrame, donors: DataFrame) -> DataFrame:
     """For each place its nearest donor, however far, and the distance in whole metres; ties go to the least id.
 
-    Both have location_id, lat and lon. A place meets only the donors in the cubes around its own, and goes
-    on to larger cubes until its best donor is so near that none outside could be nearer.
+    Both have location_id, lat and lon. A place goes from large cubes to small ones, and leaves every cube whose
+    donors are all farther than one it has seen. So it meets few donors, however dense or distant they are.
     """
     spots = donors.groupBy(F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon"))
-    donors = materialize(spots.agg(F.min("location_id").alias("donor_location_id")))
-    steps = F.array(*(F.lit(list(step)) for step in product((-1, 0, 1), repeat=3)))
-    best = F.min(F.when(F.isnotnull("donor_lat"), F.struct(_distance_m().alias("distance_m"), "donor_location_id")))
-    found, side = [], _FIRST_REACH_M
-    while True:
-        cell = F.zip_with(_cell("lat", "lon", side), "step", lambda own, step: own + step)
-        around = places.withColumn("step", F.explode(steps)).withColumn("cell", cell)
-        met = around.join(donors.withColumn("cell", _cell("donor_lat", "donor_lon", side)), "cell", "left")
-        tried = materialize(met.groupBy("location_id", "lat", "lon").agg(best.alias("best")))
-        is_settled = F.coalesce(F.col("best.distance_m") < side, F.lit(False))
-        found.append(tried.where(is_settled).select("location_id", "best.donor_location_id", "best.distance_m"))
-        places = tried.where(~is_settled).drop("best")
-        if side > math.pi * EARTH_RADIUS_M or places.isEmpty():
-            return reduce(DataFrame.union, found)
-        side *= _REACH_GROWTH
+    spots = spots.agg(F.min("location_id").alias("donor_location_id")).withColumns(_in_space("donor_lat", "donor_lon"))
+    met = _contenders(places.select(*_PLACE).withColumns(_in_space("lat", "lon")), materialize(spots))
+    best = F.min(F.struct(_distance_m().alias("distance_m"), "donor_location_id")).alias("best")
+    return met.groupBy(*_PLACE).agg(best).select("location_id", "best.donor_location_id", "best.distance_m")
 
 
 def score_from_nearest(events: DataFrame, cohort: DataFrame, geocodes: DataFrame, now: datetime) -> DataFrame:

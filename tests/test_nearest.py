@@ -4,8 +4,12 @@ import math
 from random import Random
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from airward.operators import nearest
 from airward.operators.nearest import EARTH_RADIUS_M, nearest_donors
+from airward.session import materialize
 from tests.helpers import values
 
 
@@ -29,3 +33,36 @@ def test_the_nearest_donor_is_found_at_any_distance_and_across_the_date_line(spa
     assert values(found, "location_id", "distance_m", "donor_location_id") == [
         (place["location_id"], *min((metres(place, own), own["location_id"]) for own in donors)) for place in places
     ]
+
+
+def assert_nearest(spark, place_points, donor_points):
+    places, donors = (
+        [{"location_id": f"t{number:04}", "lat": lat, "lon": lon} for number, (lat, lon) in enumerate(points)]
+        for points in (place_points, donor_points)
+    )
+    found = nearest_donors(*(spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (places, donors)))
+    assert values(found, "location_id", "distance_m", "donor_location_id") == [
+        (place["location_id"], *min((metres(place, own), own["location_id"]) for own in donors)) for place in places
+    ]
+
+
+@pytest.mark.parametrize("latitude", [42.0, 39.0], ids=["among_them", "far_away"])
+def test_a_place_meets_few_of_many_dense_donors(spark, monkeypatch, latitude):
+    def scattered(count, south):
+        return [(south + rng.random() / 20, -72 + rng.random() / 20) for _ in range(count)]
+
+    rng, pairs, kept, distance = Random(2), spark.sparkContext.accumulator(0), [], nearest._distance_m()
+    counted = F.udf(lambda length: pairs.add(1) or length, "long")
+    monkeypatch.setattr(nearest, "_distance_m", lambda: counted(distance))
+    monkeypatch.setattr(nearest, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    assert_nearest(spark, scattered(100, latitude), scattered(2000, 42.0))
+    assert 100 <= pairs.value < 100 * 30
+    assert max(rows.count() for rows in kept) < 100 * 30
+
+
+def test_donors_that_tie_after_rounding_go_to_the_least_id_whatever_their_cubes(spark):
+    rng, degrees = Random(3), math.degrees(1 / EARTH_RADIUS_M)
+    around = [(rng.uniform(499.6, 500.4) * degrees, rng.uniform(0, math.tau)) for _ in range(300)]
+    ring = [(radius * math.sin(turn), radius * math.cos(turn)) for radius, turn in around]
+    heap = [(1 + rng.random() * degrees / 100, 1.0) for _ in range(100)]
+    assert_nearest(spark, [(0.0, 0.0), (1.001, 1.0)], ring + heap)
