@@ -11,6 +11,7 @@ from airward.operators.ranking import first_per_key
 from airward.operators.recency import dated
 from airward.operators.shaping import look_up
 from airward.schemas import SCORES
+from airward.session import materialize
 
 # Of two scored rows the newer is the one that is greater in these columns, nulls being least.
 # Observation time leads, so a late arrival never displaces a newer observation.
@@ -18,6 +19,9 @@ RECENCY = ("event_time", "event_id", "kafka_timestamp", "final_risk_score")
 # All that tells where a patient stands, in an order in which the greater struct is the newer.
 STANDING = (*RECENCY, "location_id", "final_risk_level")
 
+# The most observations that are broadcast, as a 64-bit hash each.
+BROADCAST_OBSERVATIONS = 3_000_000
+
 
 def patient_factors() -> list[Column | str]:
     """All that scoring needs to know of a patient's 33 feature columns."""
@@ -43,6 +47,20 @@ def current(scores: DataFrame) -> DataFrame:
     return first_per_key(scores.to(SCORES), ["patient_id"], newest_first())
 
 
+def contenders(scores: DataFrame, broadcast_rows: int = BROADCAST_OBSERVATIONS) -> DataFrame:
+    """The rows of those observations that are some patient's last in a town, which include every current row.
+
+    `current` sorts all that a task reads, and scored rows are packed so tightly that this can be gigabytes.
+    Finding the last observations takes three columns and no sort. A shared hash only lets more rows through.
+    """
+    town = F.xxhash64("location_id")
+    last = scores.groupBy("patient_id", town.alias("town")).agg(F.max("event_time").alias("event_time"))
+    wanted = materialize(last.select(F.xxhash64("town", "event_time").alias("observation")).distinct())
+    if wanted.count() <= broadcast_rows:
+        wanted = F.broadcast(wanted)
+    return scores.join(wanted, F.xxhash64(town, "event_time") == F.col("observation"), "left_semi")
+
+
 def standings(scores: DataFrame, **cutoffs: datetime) -> DataFrame:
     """Each patient's current location, score and level, and where they stood before each cutoff.
 
@@ -58,12 +76,12 @@ def standings(scores: DataFrame, **cutoffs: datetime) -> DataFrame:
 def improvements(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that become a patient's current row, with merge_action 'inserted' or 'updated'.
 
-    `stored` has one row per patient, which wins a full tie.
+    `stored` has one row per patient, which wins a full tie. The arrivals are read twice.
     """
     held = stored.select("patient_id", F.struct(*RECENCY).alias("held"))
     is_new = F.col("held").isNull()
     return (
-        current(arrivals)
+        current(contenders(arrivals.to(SCORES)))
         .join(held, "patient_id", "left")
         .where(is_new | (F.struct(*RECENCY) > F.col("held")))
         .select(*SCORES.names, F.when(is_new, "inserted").otherwise("updated").alias("merge_action"))

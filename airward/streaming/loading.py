@@ -1,5 +1,8 @@
 """Loading staged Parquet files into a table that only grows."""
 
+from pyspark.sql import DataFrame
+
+from airward.session import defaults
 from airward.sources.staging import parquet_stream, widened
 from airward.sources.stored import AppendTable
 from airward.streaming import runner
@@ -7,13 +10,22 @@ from airward.streaming import runner
 # A backlog is loaded in commits of this many files, so that a failure loses little work.
 FILES_PER_COMMIT = 10_000
 
+# A task gets the rows of few days. With a file open for each, it need not hold them all to sort them by day.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def load_new_files(staged_dir: str, table: AppendTable) -> list[int]:
     """Append the staged files that no earlier load has taken, and return the commits made.
 
     Columns are matched by name, whatever their case and order; a missing column loads as null.
     """
+
+    def append(batch: DataFrame, commit: int) -> None:
+        # The batch's session is the stream's own, so the setting cannot change under another job's write.
+        with defaults(batch.sparkSession, _UNSORTED_WRITE):
+            table.append(batch, commit)
+
     before = table.last()
     staged = parquet_stream(table.spark, staged_dir, widened(table.schema), FILES_PER_COMMIT)
-    runner.start_into(staged, table, table.append, continuous=False).awaitTermination()
+    runner.start_into(staged, table, append, continuous=False).awaitTermination()
     return table.finished(after=before)

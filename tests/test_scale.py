@@ -11,10 +11,12 @@ from airward.operators import air_quality, alerts, cooldown, explorer, scores
 from airward.operators.events import decode
 from airward.operators.fanout import ScoringCohort
 from airward.operators.shaping import look_up
+from airward.plans.warehouse import Warehouse
 from airward.queries import catalog
 from airward.queries.records import cohort_of, features_of
 from airward.sources import files
 from airward.sources.stored import AppendTable
+from airward.streaming.loading import load_new_files
 from tests.helpers import NOW, ago, assert_same, cohort_patient, message, plan, score, settings, table, values
 
 # Under these settings a few thousand rows are planned like a table that is far too large for one task.
@@ -100,6 +102,48 @@ def test_a_patient_is_trimmed_before_the_only_shuffle(odd, operator):
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
 
 
+def test_only_the_last_observations_of_a_load_are_sorted(spark, tmp_path, monkeypatch):
+    history = [score(f"p{n}", 1, ago(hours=hour), location_id=f"town{n % 3}") for n in range(30) for hour in range(50)]
+    sorted_rows, first_per_key = [], scores.first_per_key
+    monkeypatch.setattr(
+        scores, "first_per_key", lambda rows, *order: sorted_rows.append(rows.count()) or first_per_key(rows, *order)
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.take_over(table(spark, schemas.SCORES, history))
+    warehouse.refresh_latest()
+    assert values(warehouse.latest.read(), "event_time") == [NOW] * 30
+    assert sorted_rows == [30]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_every_current_row_is_among_the_contenders(spark, odd, as_if_large, broadcast_rows):
+    awkward = [
+        score("untimed", 1, None),
+        score("untimed", 2, None),
+        score("moved", 3, ago(hours=2)),
+        score("moved", 4, ago(hours=1), location_id="birch_ma"),
+        score("nowhere", 5, NOW, location_id=None),
+        score(None, 6, ago(days=3)),
+    ]
+    history = odd.score_history.union(table(spark, schemas.SCORES, awkward * 2))
+    assert_same(scores.current(scores.contenders(history, broadcast_rows)), scores.current(history))
+
+
+def test_a_load_keeps_a_file_open_per_day_in_its_own_session_only(spark, tmp_path, monkeypatch):
+    def noting_append(rows, commit):
+        open_files.extend(int(own.conf.get(setting)) for own in (rows.sparkSession, spark))
+        return AppendTable.append(facts, rows, commit)
+
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    mixed_days = table(spark, schemas.SCORES, [score(f"p{n}", 1, ago(days=n % 40)) for n in range(200)])
+    mixed_days.write.parquet(f"{tmp_path}/staged")
+    facts = AppendTable(spark, f"{tmp_path}/facts", schemas.SCORES, "event_time")
+    monkeypatch.setattr(facts, "append", noting_append)
+    load_new_files(f"{tmp_path}/staged", facts)
+    assert open_files == [16, 0]
+    assert_same(facts.read().to(schemas.SCORES), mixed_days)
+
+
 def test_one_history_is_filtered_in_the_scan(odd, as_if_large):
     assert "EqualTo(patient_id,p)" in plan(explorer.history(odd.score_history).where("patient_id = 'p'"))
 
