@@ -78,11 +78,11 @@ def learn(extracts: Extracts, towns: DataFrame, model_dir: str, reference_date:
     snapshots = Snapshots(reference_date, days_back=(HORIZON_DAYS, *TRAINING_DAYS_BACK))
     labelled = materialize(labelled_snapshots(extracts, towns, snapshots))
     is_held_out = F.col("last_updated") == snapshots.days_before(HORIZON_DAYS)
-    model = train(labelled.where(~is_held_out))
-    held_out = with_probability(labelled.where(is_held_out), model)
-    _, of_model, of_score = side_by_side(
+    train(labelled.where(~is_held_out)).save(model_dir)
+    # A newly fitted model's summary holds the session, which cannot be sent to tasks once it has observed metrics.
+    held_out = with_probability(labelled.where(is_held_out), load(model_dir))
+    of_model, of_score = side_by_side(
         labelled.sparkSession,
-        lambda: model.save(model_dir),
         lambda: area_under_roc(held_out, F.col("probability")),
         lambda: area_under_roc(held_out, F.col("ehr_risk_score") / RECORD_CAP),
     )

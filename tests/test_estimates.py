@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from airward.models import aqi, emergency
@@ -127,3 +128,10 @@ def test_records_after_the_held_out_snapshot_do_not_move_its_probabilities(odd,
     assert set(values(full, "had_emergency")) == {0, 1}
     assert set(values(blind, "had_emergency")) == {0}
     assert_same(blind.select("patient_id", "probability"), full.select("patient_id", "probability"))
+
+
+def test_the_emergency_model_is_learned_in_a_session_that_has_observed_metrics(spark, odd, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    held_out = emergency.learn(odd.extracts(), odd.towns, f"{tmp_path}/model")
+    least, greatest = held_out.agg(F.min("probability"), F.max("probability")).first()
+    assert 0 < least <= greatest < 1
