@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from fractions import Fraction
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from airward.llm.frames import SPANS, valid_text, with_fields
 from airward.llm.suffix_automaton import SuffixAutomaton
-from airward.llm.tasks import slices, struct_of, text_function
+from airward.llm.tasks import cached_for_stage, slices, struct_of, text_function
 from airward.llm.words import ALPHANUMERIC, Words, ranges, window_hashes
 from airward.session import scratch_tables, working_table
 
@@ -101,7 +101,7 @@ class _Screen:
         return pa.array(suspect)
 
 
-@lru_cache(maxsize=1)
+@cached_for_stage
 def _compiled(kind: type, items: Broadcast, window_words: int) -> _Matcher | _Screen:
     return kind(items.value, window_words)
 

@@ -27,11 +27,13 @@ from airward.llm.frames import doc_id, row_key, valid_text, with_fields, with_to
 from airward.llm.neighbourhoods import BLOCK_SHINGLES, LinkSearch
 from airward.llm.shingles import Shingling
 from airward.llm.tasks import text_function
-from airward.session import Store, scratch_tables, working_table
+from airward.session import Store, defaults, scratch_tables, working_table
 
 # Shuffling one signature costs about as much as scanning this many entries of an inverted list.
 _SIGNATURE_COST = 64
 _LARGEST_BOUNDARY = 4096
+# A row holds a whole text or set. Spark would decode 4,096 at once, into buffers that it neither counts nor spills.
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
 
 def _unshared_counts(texts: DataFrame, shingling: Shingling) -> DataFrame:
@@ -186,7 +188,7 @@ def similarity_classes(
     search = LinkSearch(_shingling(shingle_words, threshold), block_shingles, count_links)
     component_id = F.col("head.doc_id").alias("component_id")
     links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("is_linked")
-    with scratch_tables(docs.sparkSession) as store:
+    with defaults(docs.sparkSession, _FEW_ROWS_AT_ONCE), scratch_tables(docs.sparkSession) as store:
         rows = _classed_rows(docs, search, boundary, store)
         return working_table(rows.select("key.doc_id", "n_shingles", component_id, links))
 
@@ -199,7 +201,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     search = LinkSearch(_shingling(shingle_words, threshold), count_links=False)
     flags = {"is_head": F.col("key") == F.col("head"), "is_linked": F.col("n_links") > 0}
-    with scratch_tables(docs.sparkSession) as store:
+    with defaults(docs.sparkSession, _FEW_ROWS_AT_ONCE), scratch_tables(docs.sparkSession) as store:
         rows = _classed_rows(docs, search, None, store).withColumns(flags).select("key.doc_id", "key", *flags)
         ids = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), *(F.bool_or(name).alias(name) for name in flags))
         doubled = working_table(ids.where("is_linked AND (rows > 1 OR NOT is_head)").select("doc_id", "is_head"))

@@ -1,10 +1,13 @@
 """What Python code needs in order to run inside tasks: this package, small batches and shared files."""
 
+import ctypes
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from pathlib import Path
 from weakref import WeakSet
 
@@ -12,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ SLICE_BYTES = 1 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 _supplied_contexts: WeakSet = WeakSet()
+_stage_caches: list = []
+_current_stage: int | None = None
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -51,6 +57,13 @@ def _ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _release_unused() -> None:
+    pa.default_memory_pool().release_unused()
+    # Unless it is asked, glibc keeps every freed block that lies below one still in use.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 @contextmanager
 def returning_memory() -> Iterator[None]:
     """Give the system back what the block frees. Arrow's usual allocator would keep it in the idle worker."""
@@ -60,8 +73,25 @@ def returning_memory() -> Iterator[None]:
         yield
     finally:
         pa.set_memory_pool(usual)
-        for pool in (usual, pa.system_memory_pool()):
-            pool.release_unused()
+        _release_unused()
+
+
+def cached_for_stage(build: Callable) -> Callable:
+    """Keep the last result of `build` from one task to the next, until the worker enters another stage."""
+    cached = lru_cache(maxsize=1)(build)
+    _stage_caches.append(cached)
+    return cached
+
+
+def enter_stage() -> None:
+    """Inside a task, give back what earlier stages left in its worker, which lives as long as the executor."""
+    global _current_stage
+    stage = TaskContext.get().stageId()
+    if stage != _current_stage:
+        _current_stage = stage
+        for cache in _stage_caches:
+            cache.cache_clear()
+        _release_unused()
 
 
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -79,6 +109,7 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], returns
     prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        enter_stage()
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
     return F.arrow_udf(in_slices, returns)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airward.llm.frames import doc_id, valid_text
-from airward.llm.tasks import create_file, open_file, prepare_workers, returning_memory, slices
+from airward.llm.tasks import create_file, enter_stage, open_file, prepare_workers, returning_memory, slices
 from airward.llm.tokenizing import encoder_for
 from airward.llm.words import lists
 from airward.session import partition_count
@@ -50,6 +50,7 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
+    enter_stage()
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06}-{uuid.uuid4().hex[:12]}"
     encoder, n_documents, n_tokens = encoder_for(definition), 0, 0
@@ -143,6 +144,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     columns |= {"ids": "array<int>"} if with_ids else {}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_stage()
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from (documents.select(list(columns)) for documents in _read_shard(folder, shard))
 

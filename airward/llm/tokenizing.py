@@ -6,13 +6,13 @@ characters. Texts can be cut there, and the ids of the pieces remembered, withou
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from airward.llm.tasks import cached_for_stage
 from airward.llm.words import lists, offsets_of, strings, utf8
 
 MEMORY_BYTES = 64 << 20
@@ -113,7 +113,7 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=1)
+@cached_for_stage
 def encoder_for(definition: str) -> TextEncoder:
-    """The fastest exact encoder for a tokenizer's JSON. A worker keeps it from one task to the next."""
+    """The fastest exact encoder for a tokenizer's JSON. A worker keeps it for all its tasks of a stage."""
     return PieceEncoder(definition) if _can_be_cut(json.loads(definition)) else TextEncoder(definition)
