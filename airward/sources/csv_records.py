Pass four times, not seven, over CSV shards whose values span lines

Symptom: build_features_mixed_export read every line of a shard seven times once a single quoted value in it spanned lines.
Evidence: At ten times sf0.1 it read 28,901,321 rows. The text was scanned again just to count quotes per block, and the stored lines were scanned whole for the quote rule and twice more to join the few split records.
Fix: Count quotes in the one pass that numbers the lines, take each block's parity from its last line, and set the irregular lines aside once for both the quote rule and the joining.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 1169 s, shuffle 1.94 -> 1.96 GB, spill 0.00 -> 0.09 GB, read 11.54 -> 8.08 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 436 -> 805 MB; at 6 GB of input CPU 4647 -> 3790 s, shuffle 11.62 -> 11.74 GB, spill 7.69 -> 1.98 GB, read 69.33 -> 48.53 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 1325 -> 1158 s, shuffle 1.94 -> 1.96 GB, spill 0.11 -> 0.00 GB, read 11.56 -> 8.08 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airward.operators.sequences import with_earlier_max
-from airward.session import working_table
+from airward.session import materialize, working_table
 from airward.sources import files
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r]*+)'
@@ -35,25 +35,32 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), "value")
 
 
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `number` in its block, and whether it `continues` a quoted value and `leaves_open` one."""
+def _counted_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `number` and `quotes`, and in `unpaired` 1 if its block has an odd number of them so far."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counted = lines.withColumn("quotes", quotes)
-    in_file = Window.partitionBy("file_path").orderBy("block")
     in_block = Window.partitionBy("file_path", "block").orderBy("number")
-    blocks = counted.groupBy("file_path", "block").agg(F.sum("quotes").alias("quotes"))
-    carried = blocks.select("file_path", "block", (F.sum("quotes").over(in_file) - F.col("quotes")).alias("carried"))
-    so_far = F.col("carried") + F.sum("quotes").over(in_block)
-    numbered = counted.withColumn("number", F.monotonically_increasing_id()).join(carried, ["file_path", "block"])
-    return numbered.withColumns(
+    return lines.withColumns({"number": F.monotonically_increasing_id(), "quotes": quotes}).withColumns(
         {
             "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-            "continues": (so_far - F.col("quotes")) % 2 == 1,
-            "leaves_open": so_far % 2 == 1,
+            "ends_block": F.lead("number").over(in_block).isNull(),
+            "unpaired": F.sum("quotes").over(in_block) % 2,
         }
     )
 
 
+def _placed_lines(counted: DataFrame) -> DataFrame:
+    """Add to stored `_counted_lines` whether each `continues` a quoted value and `leaves_open` one.
+
+    The blocks' last lines, to which Parquet statistics lead, tell which blocks begin inside a value.
+    A block is an input split, so there are never more of these than Spark has listed for the scan.
+    """
+    block, in_file = F.concat_ws(" ", "block", "file_path"), Window.partitionBy("file_path").orderBy("block")
+    ends = counted.where("ends_block").withColumn("carried", F.sum("unpaired").over(in_file) - F.col("unpaired"))
+    begun_inside = [name for (name,) in ends.where(F.col("carried") % 2 == 1).select(block).collect()]
+    so_far = F.col("unpaired") + block.isin(begun_inside).cast("int")
+    return counted.withColumns({"continues": (so_far + F.col("quotes")) % 2 == 1, "leaves_open": so_far % 2 == 1})
+
+
 def _refuse_broken(lines: DataFrame) -> None:
     completed = F.concat_ws("", F.when(F.col("continues"), '"'), "value", F.when(F.col("leaves_open"), '"'))
     place = F.struct("block", "number", F.left("value", F.lit(200)).alias("text"))
@@ -66,11 +73,13 @@ def _refuse_broken(lines: DataFrame) -> None:
 
 def _joined_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The text of every record after the header, in shards where some span lines."""
-    lines = working_table(_placed_lines(_lines(spark, paths)))
-    _refuse_broken(lines)
+    lines = _placed_lines(working_table(_counted_lines(_lines(spark, paths))))
     place, is_part = F.struct("block", "number"), F.col("continues") | F.col("leaves_open")
+    # A line that is a whole record has no fault and nothing to join, so both steps need only the others.
+    irregular = materialize(lines.where(is_part | ~_is_record(F.col("value"))))
+    _refuse_broken(irregular)
     opening = F.when(~F.col("continues"), place)
-    parts = with_earlier_max(lines.where(is_part), "opened", opening, ["file_path"], "number", F.col("block"))
+    parts = with_earlier_max(irregular.where(is_part), "opened", opening, ["file_path"], "number", F.col("block"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "number", "value")))["value"]
     joined = parts.groupBy("file_path", F.coalesce(opening, "opened")).agg(F.array_join(in_order, "\n").alias("text"))
     records = lines.where(~is_part & ~F.col("is_header")).select("value").union(joined.select("text"))

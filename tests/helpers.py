@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -106,6 +107,21 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the tasks of a job take from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    java_context = context._jsc.sc()
+    java_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, java_context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    return sum(java_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:

@@ -11,7 +11,7 @@ from airward.sources import files
 from airward.sources.extracts import CsvExport, ExtractError, read_towns
 from airward.sources.manifest import read_locations_to_poll
 from tests.exports import ANN, BOB, CY, LEGACY_PATIENTS, write_export, write_files
-from tests.helpers import assert_same, settings, table, values
+from tests.helpers import assert_same, rows_read, settings, table, values
 
 
 @pytest.fixture
@@ -65,6 +65,31 @@ def test_a_stray_or_unclosed_quote_is_reported(spark, tmp_path, broken):
         CsvExport(spark, write_files(tmp_path, {"conditions.csv": text})).conditions.count()
 
 
+def test_a_value_that_spans_lines_costs_its_shard_four_passes(spark, tmp_path):
+    lines = 100_000
+    text = 'START,PATIENT,DESCRIPTION\n2025-01-01,a,"three\nshort\nlines"\n' + "2025-01-01,c,Asthma\n" * lines
+    export = CsvExport(spark, write_files(tmp_path, {"conditions.csv": text}))
+    assert lines < rows_read(spark, lambda: export.conditions.count()) < 4.5 * lines
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "128m"])
+def test_empty_and_repeated_records_stay_beside_values_that_span_lines(spark, tmp_path, split_bytes):
+    records = ',,\n\n,"a\nb","c\n\n""d"",e\nf"\n2025-01-01,,"g,h"\n'
+    shards = {"1/conditions.csv": records * 2, "2/conditions.csv": records.rstrip(), "3/conditions.csv": ""}
+    write_files(tmp_path, {name: f"START,PATIENT,DESCRIPTION\n{text}" for name, text in shards.items()})
+    expected = [(None, None, None), (None, "a\nb", 'c\n\n"d",e\nf'), (date(2025, 1, 1), None, "g,h")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = values(CsvExport(spark, str(tmp_path)).conditions, "start_date", "patient", "description")
+    assert found == [row for row in expected for _ in range(3)]
+
+
+@pytest.mark.parametrize("broken", ['a "bad" note', "a bad\rnote", '"open\nx,"bad",y\nclosed"'])
+def test_a_broken_line_with_paired_quotes_is_reported(spark, tmp_path, broken):
+    text = f'START,PATIENT,DESCRIPTION\n2025-01-01,a,"two\nlines"\n2025-01-01,b,{broken}\n2025-01-01,c,Asthma\n'
+    with pytest.raises(ExtractError, match="conditions.csv has a stray or unclosed quote.*bad"):
+        CsvExport(spark, write_files(tmp_path, {"conditions.csv": text})).conditions.count()
+
+
 def test_legacy_shards_are_read_by_name_and_may_lie_beside_modern_ones(spark, tmp_path, towns):
     narrow = f"ADDRESS,GENDER,ID,BIRTHPLACE,ETHNICITY,RACE,BIRTHDATE\n3 Way Alder MA 01003 US,F,{CY},,,,1950-01-01\n"
     export = write_files(tmp_path / "in", {"old/patients.csv": narrow + "4 Way Alder MA 01004 US,M\n"})
