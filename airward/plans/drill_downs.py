Store drill-down histories as they are ranked, without a second copy

Symptom: serve_drill_downs wrote every patient's history to a working table, read it back twice and shuffled it again only to store the same rows in global order.
Evidence: At ten times sf0.1 that copy took 4,357,616 of 19,444,822 rows read and 181 of 572 MB shuffled. Choosing ranges for the order also repeated the listing's join and the trends' window.
Fix: Write histories and location trends into the refresh as their windows leave them, grouped and sorted by key within each file, and join the listing once from the stored histories. A request skips other files by their Parquet dictionaries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 1105 s, shuffle 5.76 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.54 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4401 -> 3615 s, shuffle 34.94 -> 23.93 GB, spill 0.00 -> 0.00 GB, read 24.01 -> 15.26 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1145 -> 952 s, shuffle 5.86 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.60 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """Answers to the dashboard's requests, from tables that are prepared for all patients and locations.
 
-The tables lie in the order of what requests filter by, so Parquet statistics skip nearly all of them.
+The rows of a patient, city or location lie together in sorted files, so Parquet's dictionaries and
+statistics let a request skip nearly all others.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from airward.operators import air_quality, explorer
 from airward.operators.ranking import top_per_key
 from airward.operators.recency import from_micros
 from airward.operators.scores import newest_first
-from airward.plans.pages import latest_frames, publish
+from airward.plans.pages import latest_frames, publish, write_ahead
 from airward.plans.warehouse import Warehouse
 from airward.schemas import SCORES
 from airward.session import working_table
@@ -64,13 +65,16 @@ def refresh_drill_downs(warehouse: Warehouse, now: datetime) -> DrillDowns:
         loads = facts.finished(after=earlier.last_load)
         last_load = max([earlier.last_load, *loads])
         scores = facts.read(loads).to(SCORES).union(earlier.newest_scores.to(SCORES))
-    newest = working_table(top_per_key(scores, ["patient_id"], newest_first(), explorer.HISTORY_LENGTH))
+    # Histories and trends leave their windows grouped and sorted by key, and are stored just as they come.
+    histories = top_per_key(scores, ["patient_id"], newest_first(), explorer.HISTORY_LENGTH)
+    newest = write_ahead(warehouse.spark, refreshes.path, "newest_scores", histories.sortWithinPartitions("patient_id"))
+    # Ordering reads its input twice, the first time to choose the ranges, and would repeat the join.
+    listing = working_table(explorer.listing(newest.where(F.col("list_rank") == 1), features))
     publish(
         warehouse.spark,
         refreshes.path,
-        listing=explorer.listing(newest.where(F.col("list_rank") == 1), features).orderBy("city", "patient_id"),
-        newest_scores=newest.orderBy("patient_id"),
-        location_trends=air_quality.hourly_trend_by_location(facts.read(), now).orderBy("location_id"),
+        listing=listing.orderBy("city", "patient_id"),
+        location_trends=air_quality.hourly_trend_by_location(facts.read(), now).sortWithinPartitions("location_id"),
         as_of=warehouse.spark.range(1).select(F.lit(now).alias("now"), F.lit(last_load).alias("last_load")),
     )
     return DrillDowns(warehouse)

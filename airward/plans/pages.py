@@ -21,6 +21,12 @@ from airward.sources.stored import Commits
 OVERVIEW_LIST_LENGTH = 10
 
 
+def write_ahead(spark: SparkSession, page_dir: str, name: str, frame: DataFrame) -> DataFrame:
+    """Write one frame of the refresh that `publish` finishes next, and return it as stored to make others from."""
+    page = Commits(spark, page_dir)
+    return stored.replace(frame, files.child(page.folder(page.upcoming()), name))
+
+
 def publish(spark: SparkSession, page_dir: str, **frames: DataFrame) -> dict[str, DataFrame]:
     """Write the frames as one refresh, which counts only when all are written, and return them as stored."""
     page = Commits(spark, page_dir)

@@ -14,7 +14,7 @@ from airward.queries import catalog, dashboard, warehouse
 from airward.queries.records import features_of
 from airward.session import materialize
 from airward.sources import stored
-from tests.helpers import NOW, ago, assert_same, cohort_patient, dicts, score, table, values
+from tests.helpers import NOW, ago, assert_same, cohort_patient, dicts, rows_read, score, settings, table, values
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,30 @@ def test_drill_downs_follow_the_last_finished_refresh(spark, tmp_path, monkeypat
     assert all(answer.isEmpty() for answer in unknown)
 
 
+def test_histories_are_stored_once_and_fetched_without_reading_the_others(spark, tmp_path):
+    rows = [score(f"p{number}", 5, ago(days=9, hours=hour)) for number in range(200) for hour in range(50)]
+    store = Warehouse(spark, str(tmp_path))
+    store.feature_builds.replace(table(spark, schemas.FEATURES, [cohort_patient("p7", city="Alder")]))
+    store.take_over(table(spark, schemas.SCORES, rows))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(rows) < rows_read(spark, lambda: refresh_drill_downs(store, NOW)) < 2.5 * len(rows)
+    assert 50 <= rows_read(spark, DrillDowns(store).history("p7").collect) < len(rows) / 4
+
+
+def test_drill_downs_keep_repeated_rows_and_those_without_a_patient_place_or_time(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    features = store.feature_builds.replace(table(spark, schemas.FEATURES, [*map(cohort_patient, ["p", "p", None])]))
+    assert refresh_drill_downs(store, NOW).listing.isEmpty()
+
+    rows = [score("p", 20, NOW, aqi=7), score("p", 3, None), score(None, 9, NOW), score("q", 1, NOW, location_id=None)]
+    facts = table(spark, schemas.SCORES, rows * 2)
+    store.facts.append(facts)
+    served = refresh_drill_downs(store, NOW)
+    assert_same(explorer.history(served.newest_scores), explorer.history(facts))
+    assert_same(served.listing, explorer.listing(scores.current(facts), features))
+    assert_same(served.location_trends, air_quality.hourly_trend_by_location(facts, NOW))
+
+
 def test_one_patient_page_is_fetched_by_id(spark, odd, features, tmp_path):
     fields = pages.refresh_patients(scores.current(odd.score_history), features, str(tmp_path))
     patient = fields.first().patient_id
