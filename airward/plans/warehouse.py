@@ -14,7 +14,7 @@ from airward.plans.condensed import CondensedHistory
 from airward.session import materialize, side_by_side
 from airward.sources import files, staging, stored
 from airward.sources.folding import FactTable
-from airward.sources.ledger import Ledger, Totals
+from airward.sources.ledger import Ledger, Totals, ledger_figures
 from airward.sources.stored import AppendTable, KeyedTable, ReplacedTable
 from airward.streaming.loading import load_new_files
 
@@ -34,7 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, dashboard_url: str | None = None) -> None:
         self.spark = spark
         self.dashboard_url = dashboard_url
-        self.facts = FactTable(spark, files.child(root, "scores"))
+        self.facts = FactTable(spark, files.child(root, "scores"), ledger_figures("kafka_timestamp"))
         self.latest = KeyedTable(spark, files.child(root, "latest_scores"), schemas.SCORES, ["patient_id"])
         self.condensed = CondensedHistory(self.facts, files.child(root, "condensed_scores"))
         self.alerts = AppendTable(spark, files.child(root, "alerts"), schemas.ALERTS, "alert_time")
@@ -174,7 +174,7 @@ class Warehouse:
         features, now = self.features(), now or from_micros(all_scores.newest)
         self.raise_alerts(self.latest.read(), features, now)
         self.post_digest(self.alert_ledger.since(now - digest.NEW_FOR), now)
-        all_alerts, patients = side_by_side(self.spark, self.alert_ledger.totals, features.count)
+        all_alerts, patients = side_by_side(self.spark, self.alert_ledger.totals, self.feature_builds.count)
         log.info("Finished the warehouse cycle of %s", now)
 
         counts = {

@@ -48,7 +48,7 @@ def refresh_cache(responses: DataFrame, cache_dir: str, start_from: DataFrame |
         lambda: add_to_cache(geocodes.where(F.col("origin") == "added") if in_place else geocodes, cache_dir),
         lambda: report.replace(unresolved),
     )
-    log.info("Saved %d locations; %d are unresolved, see %s", saved, reported.count(), report.versions.path)
+    log.info("Saved %d locations; %d are unresolved, see %s", saved, report.count(), report.versions.path)
     return CacheRefresh(geocodes, reported)
 
 

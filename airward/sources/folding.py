@@ -44,8 +44,8 @@ class FactTable(AppendTable):
     A fold counts once it is marked complete, so they see every row once whenever it stops. The loads stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.SCORES, "event_time")
+    def __init__(self, spark: SparkSession, path: str, figures: Sequence[Column] = ()) -> None:
+        super().__init__(spark, path, schemas.SCORES, "event_time", figures)
         self.folds = Commits(spark, files.child(path, "_folds"))
 
     def _coverage(self) -> _Coverage:

@@ -5,7 +5,7 @@ from bisect import bisect_left
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airward.operators.recency import from_micros, since
@@ -20,8 +20,16 @@ class Totals(NamedTuple):
     newest: int = 0
 
 
+def ledger_figures(time_column: str) -> list[Column]:
+    """The aggregates behind `Totals`."""
+    return [F.count("*").alias("rows"), F.coalesce(F.unix_micros(F.max(time_column)), F.lit(0)).alias("newest")]
+
+
 class Ledger:
-    """Notes in each finished commit the totals up to it. A missing note is made again from the rows."""
+    """Notes in each finished commit the totals up to it.
+
+    A missing note is made from the `ledger_figures` that the table took while writing, or else from the rows.
+    """
 
     def __init__(self, table: AppendTable, time_column: str) -> None:
         self.table = table
@@ -34,6 +42,14 @@ class Ledger:
         spark, note = self.table.spark, self._note(commit)
         return Totals(**json.loads(files.first_line(spark, note))) if files.exists(spark, note) else None
 
+    def _added(self, commits: list[int]) -> dict[int, Totals]:
+        """Each commit's own totals. One without rows may be left out."""
+        added = {commit: Totals(**figures) for commit in commits if (figures := self.table.figures_of(commit))}
+        if unknown := [commit for commit in commits if commit not in added]:
+            counted = self.table.read_with_commit(unknown).groupBy("commit").agg(*ledger_figures(self.time_column))
+            added |= {commit: Totals(rows, newest) for commit, rows, newest in counted.collect()}
+        return added
+
     def totals(self) -> Totals:
         """The totals of the whole table."""
         totals, unnoted = Totals(), []
@@ -43,8 +59,7 @@ class Ledger:
                 break
             unnoted.append(commit)
         if unnoted:
-            figures = F.struct(F.count("*"), F.coalesce(F.unix_micros(F.max(self.time_column)), F.lit(0)))
-            added = dict(self.table.read_with_commit(unnoted).groupBy("commit").agg(figures).collect())
+            added = self._added(unnoted)
             for commit in reversed(unnoted):
                 rows, newest = added.get(commit, Totals())
                 totals = Totals(totals.rows + rows, max(totals.newest, newest))

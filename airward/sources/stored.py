@@ -6,9 +6,11 @@ replaces only its own leftovers, and a finished one is never touched again. A ta
 writer at a time.
 """
 
+import json
 from collections.abc import Iterator, Sequence
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +19,9 @@ from airward.operators.ranking import first_per_key
 from airward.operators.recency import DATE_COLUMNS, dated
 from airward.sources import files
 
+# Spark reports observed figures by an event that it may drop under load, so a writer waits no longer than this.
+FIGURES_WAIT_SECONDS = 10
+
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table of that schema without rows."""
@@ -100,28 +105,58 @@ class Commits:
 
 
 class AppendTable(Commits):
-    """A table that only grows. With `dated_by`, each commit is split by that column's UTC date."""
+    """A table that only grows. With `dated_by`, each commit is split by that column's UTC date.
+
+    `figures` are named aggregates that are taken while a commit is written, so that it need not be read for them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, dated_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        dated_by: str | None = None,
+        figures: Sequence[Column] = (),
+    ):
         super().__init__(spark, path)
         self.schema = schema
         self.dated_by = dated_by
+        self.figures = figures
         self._split_by = [DATE_COLUMNS[dated_by]] if dated_by else []
 
+    def _figures_file(self, commit: int) -> str:
+        return files.child(self.folder(commit), "_figures.json")
+
+    def _note_figures(self, commit: int, observed: Observation) -> None:
+        note = self._figures_file(commit)
+        noting = Thread(target=lambda: files.write_line(self.spark, note, json.dumps(observed.get)), daemon=True)
+        noting.start()
+        noting.join(FIGURES_WAIT_SECONDS)
+
     def append(self, rows: DataFrame, commit: int | None = None) -> int:
         """Add the rows and return their commit number. Repeating a finished number does nothing."""
         commit = self.upcoming() if commit is None else commit
         if not self.has(commit):
-            rows = rows.to(self.schema)
+            rows, observed = rows.to(self.schema), Observation()
             if self.dated_by:
                 # Without this every task would write a file for every date.
                 rows = dated(rows, self.dated_by).hint("rebalance", *self._split_by)
+            if self.figures:
+                # After the last shuffle, Spark counts each task once however often it is retried.
+                rows = rows.observe(observed, *self.figures)
             rows.write.option("partitionOverwriteMode", "static").parquet(
                 self.folder(commit), mode="overwrite", partitionBy=self._split_by or None
             )
             self.finish(commit)
+            if self.figures:
+                self._note_figures(commit, observed)
         return commit
 
+    def figures_of(self, commit: int) -> dict | None:
+        """The `figures` of a finished commit by name, or None if its writer noted none."""
+        note = self._figures_file(commit)
+        return json.loads(files.first_line(self.spark, note)) if files.exists(self.spark, note) else None
+
     def read_with_commit(self, commits: Sequence[int] | None = None) -> DataFrame:
         """The same as `read`, with each row's commit number in a `commit` column."""
         commits = self.finished() if commits is None else commits
@@ -141,7 +176,7 @@ class ReplacedTable:
     """A table that is only ever replaced in full. Readers keep seeing one version until the next is complete."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
-        self.versions = AppendTable(spark, path, schema)
+        self.versions = AppendTable(spark, path, schema, figures=[F.count("*").alias("rows")])
 
     def _receipt(self, version: int, source: str) -> str:
         return files.child(self.versions.folder(version), f"_FROM_{source}")
@@ -163,6 +198,12 @@ class ReplacedTable:
         version = self.versions.last()
         return self.versions.read([] if version is None else [version])
 
+    def count(self) -> int:
+        """The number of rows of the present version."""
+        version = self.versions.last()
+        figures = None if version is None else self.versions.figures_of(version)
+        return figures["rows"] if figures else self.read().count()
+
     def read_required(self) -> DataFrame:
         """The present version, for jobs that must not go on without one."""
         if self.versions.last() is None:

@@ -1,15 +1,17 @@
 """Stored tables under retries and half-finished writes."""
 
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from airward import schemas
 from airward.sources import stored
-from airward.sources.stored import AppendTable, KeyedTable
-from tests.helpers import ago, score, table, values
+from airward.sources.stored import AppendTable, KeyedTable, ReplacedTable
+from tests.helpers import ago, rows_read, score, table, values
 
 PAIRS = schemas.struct(key=schemas.STRING, amount=schemas.LONG)
 
@@ -67,6 +69,18 @@ def test_a_dated_table_keeps_its_untimed_rows(spark, tmp_path):
     assert values(facts.read(), "event_date") == [None, date(2025, 11, 1), date(2025, 11, 2)]
 
 
+def test_a_version_is_read_to_count_it_only_if_spark_never_reported_its_figures(spark, tmp_path, monkeypatch):
+    replaced = ReplacedTable(spark, str(tmp_path), PAIRS)
+    assert replaced.count() == 0
+    replaced.replace(pairs(spark, a=1, b=None))
+    assert (replaced.count(), rows_read(spark, replaced.count)) == (2, 0)
+
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    monkeypatch.setattr(stored, "FIGURES_WAIT_SECONDS", 0)
+    replaced.replace(pairs(spark, a=1))
+    assert (replaced.count(), rows_read(spark, replaced.count)) == (1, 1)
+
+
 def test_a_half_written_table_reads_as_empty(spark, tmp_path):
     leave_half_written(pairs(spark, a=1), f"{tmp_path}/table")
     assert stored.read_if_complete(spark, f"{tmp_path}/table", PAIRS).count() == 0

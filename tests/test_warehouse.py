@@ -9,11 +9,23 @@ from pyspark.errors import AnalysisException
 
 from airward import schemas
 from airward.operators import population, scores
-from airward.operators.recency import since
+from airward.operators.recency import from_micros, since
 from airward.plans import backfills
 from airward.plans.warehouse import Warehouse, create_current_view
 from airward.sources.staging import widened
-from tests.helpers import NOW, ago, arrow_table, assert_same, cohort_patient, dicts, message, score, table, values
+from tests.helpers import (
+    NOW,
+    ago,
+    arrow_table,
+    assert_same,
+    cohort_patient,
+    dicts,
+    message,
+    rows_read,
+    score,
+    table,
+    values,
+)
 
 
 @pytest.fixture
@@ -209,6 +221,31 @@ def test_a_later_cycle_opens_no_old_score_or_alert(cycle, warehouse, tmp_path):
     assert values(later, "*") == [("alerts", 1, 2), ("features", 0, 2), ("scores", 0, 3)]
 
 
+def test_totals_are_known_without_reading_back_what_was_loaded(spark, odd, warehouse, tmp_path):
+    warehouse.take_over(odd.score_history)
+    stage(tmp_path / "scores/1.parquet", schemas.SCORES, [score("p", 20, NOW)])
+    warehouse.load_scores(f"{tmp_path}/scores")
+    assert rows_read(spark, warehouse.fact_ledger.totals) == 0
+    assert warehouse.fact_ledger.totals().rows == odd.score_history.count() + 1
+
+
+@pytest.mark.parametrize("blank_rows", [0, 2])
+def test_a_load_without_any_arrival_time_is_counted(spark, warehouse, blank_rows):
+    warehouse.take_over(table(spark, schemas.SCORES, [{}] * blank_rows))
+    assert warehouse.fact_ledger.totals() == (blank_rows, 0)
+
+
+@pytest.mark.parametrize("lost", ["nothing", "scores/commit=0", "*/commit=*"])
+def test_blank_repeated_and_untimed_rows_add_up_the_same_when_notes_are_lost(spark, cycle, warehouse, tmp_path, lost):
+    warehouse.take_over(table(spark, schemas.SCORES, [{}, score(None, 1, None, kafka_timestamp=ago(hours=-1))] * 2))
+    warehouse.load_scores(f"{tmp_path}/scores")
+    warehouse.load_features(f"{tmp_path}/features")
+    for note in (tmp_path / "warehouse").glob(f"{lost}/_figures.json"):
+        note.unlink()
+    assert from_micros(warehouse.fact_ledger.totals().newest) == ago(hours=-1)
+    assert cycle() == [("alerts", 1, 1), ("features", 0, 2), ("scores", 0, 7)]
+
+
 def test_alerts_go_on_while_the_features_are_being_rebuilt(cycle, warehouse, tmp_path):
     def cycle_without_features():
         return values(warehouse.run_cycle(f"{tmp_path}/scores", f"{tmp_path}/not_yet"), "*")
